@@ -1,4 +1,4 @@
-"""Ratios that are defined for empty groups and do not depend on the order of summation."""
+"""Means, rounding and binning whose results do not depend on the order of summation."""
 
 from __future__ import annotations
 
@@ -8,16 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient, or null where the denominator is 0."""
-    return F.try_divide(numerator, denominator)
-
-
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient, or 0 where it is undefined, as is usual for precision and recall."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
-
-
 def cents(amount: Column) -> Column:
     """An amount of money as a whole number of cents, which a double holds exactly."""
     return (amount * 100).cast("double")
@@ -29,7 +19,12 @@ def mean_amount(column: str) -> Column:
     The sum is exact and there is a single division, so the result is the same however the rows are
     partitioned, and a mean that lies exactly on half a cent is still seen to when it is rounded.
     """
-    return ratio(cents(F.sum(column)), F.count(column) * 100)
+    return F.try_divide(cents(F.sum(column)), F.count(column) * 100)
+
+
+def to_hundredths(value: Column | str) -> Column:
+    """``value`` as a decimal with two places; exact halves go to the even neighbour."""
+    return F.bround(value, 2).cast("decimal(18,2)")
 
 
 def clip(value: Column, lowest: float, highest: float) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 DECISION_THRESHOLD = 0.5
 # The risk levels low, medium and high, each with the probability at which it starts.
 RISK_LEVELS = {"baixo": 0.0, "medio": 0.4, "alto": 0.7}
+ANSWER_COLUMNS = ("delay_probability", "is_delayed_prediction", "risk_level")
 
 
 def is_probability(value: Column) -> Column:
@@ -28,8 +29,5 @@ def risk_level(probability: Column) -> Column:
 
 def answer_columns(probability: Column) -> list[Column]:
     """Probability to four decimals, decision and risk level. The last two use the exact probability."""
-    return [
-        F.bround(probability, 4).alias("delay_probability"),
-        predicted_late(probability).alias("is_delayed_prediction"),
-        risk_level(probability).alias("risk_level"),
-    ]
+    answers = (F.bround(probability, 4), predicted_late(probability), risk_level(probability))
+    return [answer.alias(name) for answer, name in zip(answers, ANSWER_COLUMNS)]

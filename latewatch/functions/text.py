@@ -38,3 +38,13 @@ def short_id(column: str) -> Column:
 def seller_alias(id_column: str) -> Column:
     """A display name for a seller who has none."""
     return F.concat(F.lit("Vendedor "), short_id(id_column))
+
+
+def quote_name(name: str) -> str:
+    """Any column name, such as one from a file's header, in a form that is safe inside a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str) -> str:
+    """Any text as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

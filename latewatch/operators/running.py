@@ -1,4 +1,4 @@
-"""Running totals over groups of any size.
+"""Running totals and positions over groups of any size.
 
 A window sorts each group in a single task. Exact quantiles, AUC, drift distances and stratified splits
 all run over a handful of huge groups, so here the sorted rows are cut into equal slices, each slice is
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from latewatch.session import is_small
@@ -17,65 +17,68 @@ from latewatch.sources.scratch import materialize
 
 
 def with_running_totals(
-    frame: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    amounts: Sequence[str] = (),
+    rising: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``<amount>_through`` and ``<amount>_total`` for each of the non-null ``amounts``.
+    """Walk through each group in ``order``, and add what has been seen on the way.
 
-    The first sums the group's rows up to and including this one, in ascending ``order``; the second sums
-    the whole group. ``by`` and ``order`` together should tell the rows apart, so aggregate ties first.
+    For each of the non-null ``amounts``, ``<name>_through`` sums the rows up to and including this one and
+    ``<name>_total`` sums the whole group. For each ``rising`` column, which must never fall along the way,
+    ``<name>_before`` is its last non-null value in an earlier row. Rows that tie come in any order.
     """
     if not is_small(frame):
         # Writing the slices fixes their sampled boundaries for both passes and for any retry.
-        sliced = frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-        frame = materialize(sliced)
-        if not is_small(frame):
-            return _across_slices(frame, by, order, amounts)
-    group = Window.partitionBy(*by).orderBy(*order)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return frame.drop("_slice").select(
-        "*",
-        *(F.sum(amount).over(so_far).alias(f"{amount}_through") for amount in amounts),
-        *(F.sum(amount).over(whole).alias(f"{amount}_total") for amount in amounts),
+        sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+        if not is_small(sliced):
+            return _across_slices(sliced, by, order, amounts, rising)
+        frame = sliced.drop("_slice")
+    earlier, so_far, whole = _frames(Window.partitionBy(*by).orderBy(*order))
+    return frame.withColumns(
+        {f"{name}_through": F.sum(name).over(so_far) for name in amounts}
+        | {f"{name}_total": F.sum(name).over(whole) for name in amounts}
+        | {f"{name}_before": F.max(name).over(earlier) for name in rising}
     )
 
 
+def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Add each row's ``position`` in its group, counted from 1, and the ``group_size``."""
+    counted = with_running_totals(frame.withColumn("_row", F.lit(1)), by, order, ["_row"])
+    return counted.drop("_row").withColumnsRenamed({"_row_through": "position", "_row_total": "group_size"})
+
+
+def _frames(window: WindowSpec) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
+    """The rows before the current one, those up to and including it, and all rows."""
+    ends = (-1, Window.currentRow, Window.unboundedFollowing)
+    return tuple(window.rowsBetween(Window.unboundedPreceding, end) for end in ends)
+
+
 def _across_slices(
-    sliced: DataFrame, by: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    amounts: Sequence[str],
+    rising: Sequence[str],
 ) -> DataFrame:
-    columns = [name for name in sliced.columns if name != "_slice"]
     # As fields of a struct, null group values join like any others.
-    rows = sliced.withColumn("_part", F.struct(*by, "_slice"))
-
-    slices = Window.partitionBy(*(f"_part.{name}" for name in by)).orderBy("_part._slice")
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        rows.groupBy("_part")
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            "_part",
-            *(F.coalesce(F.sum(amount).over(earlier), F.lit(0)).alias(f"{amount}_before") for amount in amounts),
-            *(F.sum(amount).over(whole).alias(f"{amount}_total") for amount in amounts),
-        )
-    )
+    rows = sliced.withColumn("_part", F.struct(*by, "_slice")).drop("_slice")
 
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumns({f"{amount}_within": F.sum(amount).over(so_far) for amount in amounts})
-    return within.join(offsets, "_part").select(
-        *columns,
-        *((F.col(f"{amount}_before") + F.col(f"{amount}_within")).alias(f"{amount}_through") for amount in amounts),
-        *(f"{amount}_total" for amount in amounts),
+    earlier, _, whole = _frames(Window.partitionBy(*(f"_part.{name}" for name in by)).orderBy("_part._slice"))
+    summaries = rows.groupBy("_part").agg(
+        *(F.sum(name).alias(name) for name in amounts), *(F.max(name).alias(name) for name in rising)
+    )
+    carried = summaries.select(
+        "_part",
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_carried") for name in amounts),
+        *(F.max(name).over(earlier).alias(f"{name}_carried") for name in rising),
+        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
     )
 
-
-def with_random_rank(frame: DataFrame, key: str, stratum: str, seed: int) -> DataFrame:
-    """Add ``rank`` (from 1) and ``stratum_size``: a shuffle of the unique ``key`` within each stratum.
-
-    The order comes from a hash of key and seed, so it does not depend on how the rows are stored.
-    """
-    drawn = frame.withColumns({"_draw": F.xxhash64(F.lit(seed), key), "_one": F.lit(1)})
-    ranked = with_running_totals(drawn, [stratum], ["_draw", key], ["_one"])
-    return ranked.select(
-        *frame.columns, F.col("_one_through").alias("rank"), F.col("_one_total").alias("stratum_size")
+    earlier, so_far, _ = _frames(Window.partitionBy("_part").orderBy(*order))
+    walked = rows.join(carried, "_part").withColumns(
+        {f"{name}_through": F.col(f"{name}_carried") + F.sum(name).over(so_far) for name in amounts}
+        | {f"{name}_before": F.greatest(f"{name}_carried", F.max(name).over(earlier)) for name in rising}
     )
+    return walked.drop("_part", *(f"{name}_carried" for name in (*amounts, *rising)))

@@ -1 +1 @@
-"""Batch jobs over the order data: ingest, marts, checks, snapshots and reports."""
+"""Batch jobs that build and maintain the warehouse: ingest, marts, checks, snapshots and refreshes."""

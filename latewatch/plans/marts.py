@@ -5,11 +5,11 @@ Jobs read the raw tables in the folder ``source`` and publish to the folder ``ta
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from latewatch.operators.frames import union_all
 from latewatch.plans.models import LAYERS, Models
 from latewatch.session import run_together
 from latewatch.sources.schemas import OPTIONAL_COLUMNS, RAW_TABLES
@@ -53,7 +53,7 @@ def publish_marts(raw: Warehouse, target: Warehouse) -> Models:
         ("dim_customers", "dim_sellers", "fct_order_items"),
         ("fct_delivery_performance", "fct_seller_performance"),
     ):
-        writes = {name: partial(target.table(name).replace, models[name]) for name in wave}
+        writes = {name: partial(target.table(name).replace, models.named(name)) for name in wave}
         models.stored.update(run_together(raw.spark, writes))
     models.stored["int_order_items_enriched"] = models.stored["fct_order_items"]
     return models
@@ -62,24 +62,19 @@ def publish_marts(raw: Warehouse, target: Warehouse) -> Models:
 def build_marts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the marts, expose the layers beneath them as temporary views, and count every model's rows."""
     models = publish_marts(Warehouse(spark, source), Warehouse(spark, target))
-    counts = []
-    for layer, names in LAYERS.items():
-        for name in names:
-            if layer != "marts":
-                models[name].createOrReplaceTempView(name)
-            counts.append(
-                models[name].select(
-                    F.lit(name).alias("model"),
-                    F.lit(layer).alias("layer"),
-                    F.lit(layer == "marts").alias("is_table"),
-                    F.count("*").alias("n_rows"),
-                )
-            )
-    return reduce(DataFrame.unionByName, counts)
+    for name in (*LAYERS["staging"], *LAYERS["intermediate"]):
+        models.named(name).createOrReplaceTempView(name)
+    return union_all(
+        models.named(name).selectExpr(
+            f"'{name}' AS model", f"'{layer}' AS layer", f"{layer == 'marts'} AS is_table", "count(*) AS n_rows"
+        )
+        for layer, names in LAYERS.items()
+        for name in names
+    )
 
 
 def _publish_one(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    return Warehouse(spark, target).table(name).replace(Models.at(spark, source)[name])
+    return Warehouse(spark, target).table(name).replace(Models.at(spark, source).named(name))
 
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

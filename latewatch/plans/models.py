@@ -8,7 +8,7 @@ audit show where that happens.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,29 +70,42 @@ class Models:
     """
 
     def __init__(self, read_raw: Callable[[str], DataFrame], **stored: DataFrame):
-        self.read_raw = read_raw
+        self.read_raw = cache(read_raw)
         self.stored = stored
-        self._staged: dict[str, DataFrame] = {}
         self._hot_keys: dict[tuple[str, str], frozenset] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, source: str) -> Models:
-        """The models over the raw tables in the folder ``source``."""
+        """The models as derived from the raw tables in the folder ``source``."""
         return cls(Warehouse(spark, source).read)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    @classmethod
+    def published(cls, spark: SparkSession, source: str) -> Models:
+        """Like ``at``, but marts that are published in ``source`` are read instead of derived."""
+        tables = Warehouse(spark, source)
+        return cls(tables.read, **{name: tables.read(name) for name in tables.present(LAYERS["marts"])})
+
+    def named(self, name: str) -> DataFrame:
         if name in self.stored:
             return self.stored[name]
         if name in LAYERS["staging"]:
             return self.staged(name.removeprefix("stg_"))
-        if not any(name in names for names in LAYERS.values()):
+        if name not in (*LAYERS["intermediate"], *LAYERS["marts"], "order_item_summary"):
             raise KeyError(f"there is no model named {name!r}")
         return getattr(self, name)
 
+    def raw(self, feed: str) -> DataFrame:
+        return self.read_raw(f"raw_{feed}")
+
     def staged(self, feed: str) -> DataFrame:
-        if feed not in self._staged:
-            self._staged[feed] = stage(feed, self.read_raw(f"raw_{feed}"))
-        return self._staged[feed]
+        name = f"stg_{feed}"
+        if name not in self.stored:
+            self.stored[name] = stage(feed, self.raw(feed))
+        return self.stored[name]
+
+    def with_orders(self, raw_orders: DataFrame) -> Models:
+        """The same models for other orders."""
+        return Models(self.read_raw, **{**self.stored, "stg_orders": stage("orders", raw_orders)})
 
     def hot(self, feed: str, key: str) -> frozenset:
         """The hot values of a key, looked up in the feed's own table rather than in a join's output."""
@@ -133,7 +146,7 @@ class Models:
         # Products first: the category is all they add, while seller names can be long.
         lines = self.join(self.staged("order_items"), "products", "product_id", "left", after=("order_items",))
         lines = self.join(lines, "sellers", "seller_id", "left", after=("order_items",))
-        return lines.select(
+        return lines.selectExpr(
             "order_id",
             "order_item_id",
             "product_id",
@@ -144,7 +157,7 @@ class Models:
             "seller_city",
             "price",
             "freight_value",
-            (F.col("price") + F.col("freight_value")).cast("decimal(18,2)").alias("item_total_value"),
+            "cast(price + freight_value AS decimal(18,2)) AS item_total_value",
         )
 
     @cached_property
@@ -163,7 +176,7 @@ class Models:
     def order_item_summary(self) -> DataFrame:
         """One row per order's basket. The primary state and category are the alphabetically first."""
         return (
-            self["fct_order_items"]
+            self.named("fct_order_items")
             .groupBy("order_id")
             .agg(
                 F.count("*").alias("n_items"),
@@ -178,7 +191,7 @@ class Models:
     def fct_seller_performance(self) -> DataFrame:
         """Orders, revenue and mean price per seller, over all lines whether delivered or not."""
         return (
-            self["fct_order_items"]
+            self.named("fct_order_items")
             .groupBy("seller_id", "seller_name", "seller_state", "seller_city")
             .agg(
                 F.count_distinct("order_id").alias("total_orders"),
@@ -191,15 +204,17 @@ class Models:
     def fct_delivery_performance(self) -> DataFrame:
         """Delivered, reviewed orders with their delay, customer, basket and payment."""
         facts = self.with_order_details(self.int_order_reviews_joined, after=("orders", "order_reviews"))
-        return facts.select(*DELIVERY_COLUMNS)
+        return facts.selectExpr(*DELIVERY_COLUMNS)
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """The rows of the delivery mart without the basket columns, and so without reading order lines."""
+        if "fct_delivery_performance" in self.stored:
+            return self.stored["fct_delivery_performance"].drop(*BASKET_COLUMNS)
         facts = self.with_order_details(
             self.int_order_reviews_joined, after=("orders", "order_reviews"), basket=False
         )
-        return facts.select(*(name for name in DELIVERY_COLUMNS if name not in BASKET_COLUMNS))
+        return facts.selectExpr(*(name for name in DELIVERY_COLUMNS if name not in BASKET_COLUMNS))
 
     def with_order_details(self, orders: DataFrame, after: tuple[str, ...], basket: bool = True) -> DataFrame:
         """``orders`` once per payment and customer row, with the basket. Each of the three may be missing.
@@ -207,21 +222,22 @@ class Models:
         The joins on the order id come first, so that they share one partitioning.
         """
         if basket:
+            baskets = self.named("order_item_summary")
             hot_orders = frozenset().union(*(self.hot(feed, "order_id") for feed in after))
-            orders = salted_join(orders, self.order_item_summary, "order_id", "left", hot_orders, NO_HOT_KEYS)
+            orders = salted_join(orders, baskets, "order_id", "left", hot_orders, NO_HOT_KEYS)
         paid = self.join(orders, "order_payments", "order_id", "left", after)
         return self.join(paid, "customers", "customer_id", "left", after=("orders",))
 
 
-def load_mart(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """The mart published in the folder ``source``, or else the same rows derived from its raw tables."""
-    tables = Warehouse(spark, source)
-    return tables.read(name) if tables.has(name) else Models(tables.read)[name]
+def delivery_mart(spark: SparkSession, source: str, basket: bool = True) -> DataFrame:
+    """The delivery mart published in ``source``, or else the same rows derived from its raw tables.
+
+    Reports that need no ``basket`` columns spare the derivation the order lines, the largest table.
+    """
+    models = Models.published(spark, source)
+    return models.named("fct_delivery_performance") if basket else models.deliveries
 
 
-def load_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """The delivery mart of ``source`` for reports that need no basket columns."""
-    tables = Warehouse(spark, source)
-    if tables.has("fct_delivery_performance"):
-        return tables.read("fct_delivery_performance").drop(*BASKET_COLUMNS)
-    return Models(tables.read).deliveries
+def seller_mart(spark: SparkSession, source: str) -> DataFrame:
+    """The seller mart published in ``source``, or else the same rows derived from its raw tables."""
+    return Models.published(spark, source).named("fct_seller_performance")

@@ -9,13 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions.parsing import parse_postal_prefix, parse_time
 from latewatch.functions.text import clean_code, clean_name
+from latewatch.operators.frames import union_all
 from latewatch.sources.schemas import FEEDS, OPTIONAL_COLUMNS
 from latewatch.sources.tables import Warehouse
 
@@ -70,16 +70,15 @@ STAGING = {
 def stage(feed: str, raw: DataFrame) -> DataFrame:
     """The staging model of ``feed``, from rows with the columns of its raw table."""
     staging = STAGING[feed]
-    rules = {**staging.cleaned, **staging.converted}
-
-    def staged(name: str) -> Column | str:
-        if name in rules:
-            return rules[name](name).alias(name)
-        if name in OPTIONAL_COLUMNS and name not in raw.columns:
-            return F.lit(None).cast(FEEDS[feed][name].dataType).alias(name)
-        return name
-
-    return raw.select(*(staged(name) for name in FEEDS[feed].names if name not in staging.left_out))
+    absent = OPTIONAL_COLUMNS.intersection(FEEDS[feed].names).difference(raw.columns)
+    kept = raw.selectExpr(
+        *(
+            f"cast(NULL AS {column.dataType.simpleString()}) AS {column.name}" if column.name in absent else column.name
+            for column in FEEDS[feed]
+            if column.name not in staging.left_out
+        )
+    )
+    return kept.withColumns({name: rule(name) for name, rule in {**staging.cleaned, **staging.converted}.items()})
 
 
 def conversion_losses(feed: str, raw: DataFrame) -> DataFrame:
@@ -100,7 +99,7 @@ def staging_conversion_report(spark: SparkSession, source: str) -> DataFrame:
     """How many values of each converted column are lost in staging, over all feeds."""
     raw = Warehouse(spark, source)
     losses = [conversion_losses(feed, raw.read(f"raw_{feed}")) for feed in STAGING if STAGING[feed].converted]
-    return reduce(DataFrame.unionByName, losses)
+    return union_all(losses)
 
 
 def _stage_and_report(spark: SparkSession, source: str, feed: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -19,21 +20,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Order keys are random, so sorting both sides of a join buys nothing when one side fits in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The streams remember every key, because nothing is too late to count. That state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Checkpoints of training rows go away with the last DataFrame that uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Inputs estimated at no more than this many bytes skip the work of spreading them over many tasks.
+# Inputs of no more than this many stored bytes skip the work of spreading hot keys and huge groups.
 SMALL_INPUT_BYTES = "spark.latewatch.smallInputBytes"
 # A join key with about this many rows or more is split over several tasks.
 HOT_KEY_ROWS = "spark.latewatch.hotKeyRows"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 16 * 1024 * 1024, HOT_KEY_ROWS: 1_000_000}
+_DEFAULTS = {SMALL_INPUT_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 1_000_000}
 _MAX_CONCURRENT_JOBS = 10
 
 
@@ -50,18 +48,24 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate shows that one task handles ``frame`` with ease. Runs no job.
+def input_bytes(frame: DataFrame) -> int:
+    """The size of the files and cached rows that ``frame`` reads; huge where unknown. Runs no job."""
+    inputs = frame._jdf.queryExecution().withCachedData().collectLeaves()
+    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+
 
-    The estimate starts from file sizes and assumes the worst of every join.
-    """
-    estimate = frame._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return int(estimate) <= setting(frame.sparkSession, SMALL_INPUT_BYTES)
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that ``frame`` reads is less than Spark would give a single task anyway."""
+    return input_bytes(frame) <= setting(frame.sparkSession, SMALL_INPUT_BYTES)
 
 
 def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent jobs at once, so that one's last tasks do not leave the cluster idle."""
-    in_session = inheritable_thread_target(spark)
+
+    def submit(pool: ThreadPoolExecutor, job: Callable[[], V]):
+        with_job_group = inheritable_thread_target(spark)(lambda: job())
+        return pool.submit(contextvars.copy_context().run, with_job_group)
+
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(in_session(lambda job=job: job())) for name, job in jobs.items()}
+        running = {name: submit(pool, job) for name, job in jobs.items()}
         return {name: future.result() for name, future in running.items()}

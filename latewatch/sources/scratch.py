@@ -5,13 +5,17 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.sources import files
+from latewatch.sources.files import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,22 +25,31 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _lock:
-        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        in_use = context.getCheckpointDir()
+        folder = spark.conf.get(_CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = f"file://{tempfile.gettempdir()}/latewatch-{uuid.uuid4().hex}"
-            files.create_temporary_folder(spark, folder)
-        if context.getCheckpointDir() is None:
+            folder = _new_folder(spark, f"file://{tempfile.gettempdir()}").path
+        if in_use is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder in the shared folder, which lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/latewatch-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder in the shared folder. It lasts until the application or the scope ends."""
+    folder = _new_folder(spark, shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a job that runs for weeks leaves no pile."""
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -55,3 +68,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut the lineage of ``frame`` in the shared folder, keeping its partitions and row order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{parent}/latewatch-{uuid.uuid4().hex}")

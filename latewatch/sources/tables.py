@@ -1,7 +1,7 @@
 """Stored tables that readers never see half-written.
 
 Overwriting a folder in place leaves nothing readable if the job stops midway. So every write goes to a
-new numbered folder and counts only once its marker file exists::
+new numbered folder of ordinary Parquet or CSV files, and counts only once its marker file exists::
 
     fct_order_items/000001-full/          replaced by the next one
     fct_order_items/000002-full/          the table's rows
@@ -16,7 +16,7 @@ one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -32,13 +32,17 @@ _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-batch(?P<bat
 
 # RFC 4180 with a header. Null is an empty field and empty text is "", and padding is kept, so that
 # values read back exactly as they were written.
-CSV_OPTIONS = {
+_CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# Spark would read "" as null too, unless null is given a spelling that no field has.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
+# CSV files that are compressed or hold line breaks cannot be split, so each is kept to one task's worth.
+_CSV_RECORDS_PER_FILE = 2_000_000
 
 
 class MissingTableError(FileNotFoundError):
@@ -66,17 +70,19 @@ class Table:
         self.schema = schema
 
     def exists(self) -> bool:
-        return bool(self.versions())
+        return self.latest() is not None
+
+    def latest(self) -> Version | None:
+        return next(self._committed(), None)
 
     def versions(self) -> list[Version]:
         """The committed folders that make up the table: the newest full one and the parts after it."""
         current = []
-        for version in reversed(self._all_versions()):
-            if files.exists(self.spark, f"{version.path}/{_MARKER}"):
-                current.insert(0, version)
-                if version.is_full:
-                    break
-        return current
+        for version in self._committed():
+            current.append(version)
+            if version.is_full:
+                break
+        return current[::-1]
 
     def folders(self) -> list[str]:
         """The folders to read; for a table that is only ever replaced, exactly one."""
@@ -88,12 +94,14 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no new reader will open: replaced versions and abandoned writes."""
         current = self.versions()
-        if not current:
-            return []
-        return [old.path for old in self._all_versions() if old < current[-1] and old not in current]
+        return [old.path for old in self._listed() if current and old < current[-1] and old not in current]
 
     def read(self) -> DataFrame:
-        return self._scan(self.folders())
+        return self.scan(self.folders())
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*folders)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return a scan of what is stored."""
@@ -103,19 +111,26 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, "part", batch)
 
-    def commit(self, write: Callable[[str], None], kind: str = "full", batch: int | None = None) -> None:
-        """Let ``write`` fill a new folder, then make that folder visible."""
+    def commit(self, write: Callable[[str], object], kind: str = "full", batch: int | None = None) -> str:
+        """Let ``write`` fill a new folder, then make that folder visible and return its path."""
         folder = f"{self.path}/{self.next_number():06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
         write(folder)
-        files.create_empty(self.spark, f"{folder}/{_MARKER}")
+        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        return folder
 
     def holds(self, batch: int) -> bool:
-        return any(version.batch is not None and version.batch >= batch for version in self.versions())
+        """Whether ``batch`` is a replay. A stream only ever replays its last batch."""
+        latest = self.latest()
+        if latest is None or latest.batch is None:
+            return False
+        if latest.batch > batch:
+            raise RuntimeError(f"{self.path} is ahead of its stream, whose saved progress must be lost")
+        return latest.batch == batch
 
     def next_number(self) -> int:
-        return 1 + max((version.number for version in self._all_versions()), default=0)
+        return 1 + max((version.number for version in self._listed()), default=0)
 
-    def _all_versions(self) -> list[Version]:
+    def _listed(self) -> list[Version]:
         names = filter(None, map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path)))
         return sorted(
             Version(
@@ -127,6 +142,11 @@ class Table:
             for name in names
         )
 
+    def _committed(self) -> Iterator[Version]:
+        """The committed versions, newest first."""
+        newest_first = reversed(self._listed())
+        return (version for version in newest_first if files.exists(self.spark, f"{version.path}/{_MARKER}"))
+
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
         self.schema = rows.schema
         if batch is None or not self.holds(batch):
@@ -135,39 +155,32 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders)
-
 
 class CsvTable(Table):
-    """A table kept as CSV files with a header, for people and tools that do not read Parquet."""
+    """A table kept as CSV files with a header, for people and tools that do not read Parquet.
+
+    Reading fails on a malformed record, and on a header that does not name the columns of ``schema``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, compression: str = "gzip"):
         super().__init__(spark, path, schema)
         self.compression = compression
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Such files cannot be split when read, so they are kept to a size that suits one task.
-        options = {**CSV_OPTIONS, "compression": self.compression, "maxRecordsPerFile": 2_000_000}
-        return rows.write.format("csv").options(**options)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return scan_csv(self.spark, folders, self.schema)
-
+    def scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(enforceSchema="false", **_CSV_READ_OPTIONS)
+        return reader.csv(folders)
 
-def scan_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read well-formed CSV files whose header names the columns of ``schema``; fail on anything else."""
-    # Spark would read "" as null too, unless null is given a spelling that no field has.
-    options = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\0", "enforceSchema": "false"}
-    return spark.read.schema(schema).options(mode="FAILFAST", **options).csv(paths)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("csv").options(
+            compression=self.compression, maxRecordsPerFile=_CSV_RECORDS_PER_FILE, **_CSV_OPTIONS
+        )
 
 
 class KeyedTable:
     """A table whose rows are replaced key by key, at a cost that follows the size of the change.
 
-    A patch stores the new rows and one note per changed key, which retires that key's older rows when
-    the table is read. Once ``max_patches`` have piled up they are folded into a new full version.
+    A patch is appended, and hides the older rows of its keys when the table is read. Once ``max_patches``
+    have piled up they are folded into a new full version.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_patches: int = 24):
@@ -178,41 +191,38 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.stored.exists()
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        self.stored.replace(self._stamped(rows.withColumn("_retires", F.lit(False))), batch)
+    def replace(self, rows: DataFrame) -> None:
+        self.stored.replace(self._stamped(rows))
 
-    def patch(self, rows: DataFrame, keys: DataFrame, batch: int | None = None) -> None:
-        """Put ``rows`` in the place of all rows of the distinct ``keys``; a key without rows is removed."""
-        notes = keys.select(self.key, F.lit(True).alias("_retires"))
-        change = rows.withColumn("_retires", F.lit(False)).unionByName(notes, allowMissingColumns=True)
-        self.stored.append(self._stamped(change), batch)
+    def patch(self, rows: DataFrame, cleared: DataFrame | None = None, batch: int | None = None) -> None:
+        """Put ``rows`` in the place of all stored rows with their keys, or with a key in ``cleared``."""
+        change = self._stamped(rows)
+        if cleared is not None:
+            notes = self._stamped(cleared.select(self.key), is_row=False)
+            change = change.unionByName(notes, allowMissingColumns=True)
+        self.stored.append(change, batch)
         if len(self.stored.versions()) > self.max_patches:
             self.compact()
 
     def compact(self) -> None:
         """Fold the patches in, so that reading is a plain scan again."""
-        rows = self._stamped(self.read().withColumn("_retires", F.lit(False)))
-        self.stored.commit(rows.write.parquet, "full", self.stored.versions()[-1].batch)
+        self.stored.commit(self._stamped(self.read()).write.parquet, "full", self.stored.latest().batch)
 
     def history(self) -> DataFrame:
-        """The current rows and the retired ones not yet folded away. Cheaper than ``read``: no join."""
-        return self.stored.read().where("NOT _retires").drop("_retires", "_version")
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of ``keys``."""
-        rows = self.stored.read().where("NOT _retires")
-        if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi").select(*rows.columns)
-        patches = [version.path for version in self.stored.versions() if not version.is_full]
+        """The current rows and the hidden ones not yet folded away. Cheaper than ``read``: no join."""
+        return self.stored.read().where("_is_row").drop("_is_row", "_version")
+
+    def read(self) -> DataFrame:
+        rows = self.stored.read().where("_is_row")
+        patches = self.stored.folders()[1:]
         if patches:
-            notes = self.stored.spark.read.schema(rows.schema).parquet(*patches).where("_retires")
-            notes = notes.select(F.col(self.key).alias("_key"), F.col("_version").alias("_retired_in"))
-            retired = (F.col(self.key) == F.col("_key")) & (F.col("_version") < F.col("_retired_in"))
-            rows = rows.join(notes, retired, "left_anti")
-        return rows.drop("_retires", "_version")
+            patched = self.stored.scan(patches).groupBy(F.col(self.key).alias("_key"))
+            newest = patched.agg(F.max("_version").alias("_newest"))
+            rows = rows.join(newest, F.expr(f"{self.key} = _key AND _version < _newest"), "left_anti")
+        return rows.drop("_is_row", "_version")
 
-    def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_version", F.lit(self.stored.next_number()))
+    def _stamped(self, rows: DataFrame, is_row: bool = True) -> DataFrame:
+        return rows.withColumns({"_is_row": F.lit(is_row), "_version": F.lit(self.stored.next_number())})
 
 
 class Warehouse:
@@ -220,7 +230,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = (location or scratch_folder(spark)).rstrip("/")
+        self.location = str(location or scratch_folder(spark)).rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -234,19 +244,25 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return files.exists(self.spark, self._plain_path(name)) or self.table(name).exists()
 
+    def present(self, names: Sequence[str]) -> list[str]:
+        """Those of ``names`` that can be read here. One look is enough where there are none."""
+        if not files.any_match(self.spark, f"{self.location}/{{{','.join(names)}}}*"):
+            return []
+        return [name for name in names if self.has(name)]
+
     def read(self, name: str, declared: bool = True) -> DataFrame:
         """Read a stored table, or the plain file or folder ``<name>.parquet`` if there is one.
 
         Input tables are read with their declared schema unless ``declared`` is false.
         """
-        schema = INPUT_TABLES.get(name) if declared else None
-        if files.exists(self.spark, self._plain_path(name)):
-            reader = self.spark.read.schema(schema) if schema else self.spark.read
-            return reader.parquet(self._plain_path(name))
-        return Table(self.spark, self.path(name), schema).read()
+        table = Table(self.spark, self.path(name), INPUT_TABLES.get(name) if declared else None)
+        plain = self._plain_path(name)
+        return table.scan([plain]) if files.exists(self.spark, plain) else table.read()
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the Parquet files that arrive at ``<name>.parquet``, with the table's declared schema."""
+        if not files.exists(self.spark, self._plain_path(name)):
+            raise MissingTableError(f"there is nothing to follow at {self._plain_path(name)}")
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -255,3 +271,15 @@ class Warehouse:
 
     def _plain_path(self, name: str) -> str:
         return f"{self.path(name)}.parquet"
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Read whatever a user points at: a stored table, or a Parquet or CSV file or folder.
+
+    The columns of CSV files come from their header, and the types are inferred.
+    """
+    stored = Table(spark, path)
+    paths = stored.folders() if stored.exists() else [path]
+    if path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{paths[0]}/*.{{csv,csv.gz}}"):
+        return spark.read.options(inferSchema="true", **_CSV_READ_OPTIONS).csv(paths)
+    return spark.read.parquet(*paths)
