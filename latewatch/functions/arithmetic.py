@@ -13,13 +13,13 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("double")
 
 
-def mean_amount(column: str) -> Column:
-    """Aggregate: the mean of a money column, as the double nearest to the exact mean.
+def exact_mean(total: str, count: str) -> Column:
+    """The double nearest to the mean of money amounts, from SQL for their ``total`` and their ``count``.
 
     The sum is exact and there is a single division, so the result is the same however the rows are
     partitioned, and a mean that lies exactly on half a cent is still seen to when it is rounded.
     """
-    return F.try_divide(cents(F.sum(column)), F.count(column) * 100)
+    return F.expr(f"try_divide(double(100 * {total}), 100 * {count})")
 
 
 def to_hundredths(value: Column | str) -> Column:

@@ -15,11 +15,11 @@ BUCKET_EDGES = (-3, 0, 7)
 
 def seconds_between(start: str, end: str) -> Column:
     """The exact span between two wall-clock times, untouched by daylight saving in the session's zone."""
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)")
+    return F.expr(f"cast({end} - {start} AS decimal(18,6))")
 
 
 def days_between(start: str, end: str) -> Column:
-    return seconds_between(start, end).cast("double") / SECONDS_PER_DAY
+    return seconds_between(start, end) / float(SECONDS_PER_DAY)
 
 
 def delay_seconds() -> Column:
@@ -33,20 +33,18 @@ def delay_days() -> Column:
 
 def is_delivered() -> Column:
     """Whether an order with a cleaned status has reached its customer."""
-    return (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
+    return F.expr("order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL")
 
 
-def is_delayed(delay: Column) -> Column:
+def is_delayed(days: str = "delay_days") -> Column:
     """1 for a late order, else 0. An order without a promised date cannot be late."""
-    return F.when(delay > 0, 1).otherwise(0)
+    return F.expr(f"if({days} > 0, 1, 0)")
 
 
-def delay_bucket(delay: Column) -> Column:
-    """The bucket of a delay in days. An unknown delay falls into the first bucket."""
-    bucket = F.lit(DELAY_BUCKETS[0])
-    for edge, name in zip(BUCKET_EDGES, DELAY_BUCKETS[1:]):
-        bucket = F.when(delay > edge, name).otherwise(bucket)
-    return bucket
+def delay_bucket(days: str = "delay_days") -> Column:
+    """The bucket of a delay. An unknown delay falls into the first bucket."""
+    cases = [f"WHEN {days} > {edge} THEN '{name}'" for edge, name in zip(BUCKET_EDGES, DELAY_BUCKETS[1:])]
+    return F.expr(f"CASE {' '.join(reversed(cases))} ELSE '{DELAY_BUCKETS[0]}' END")
 
 
 def bucket_position(bucket: str = "delay_bucket") -> Column:
@@ -56,9 +54,8 @@ def bucket_position(bucket: str = "delay_bucket") -> Column:
 
 def purchase_features() -> dict[str, Column]:
     """What the order's own times say at the moment of purchase. Sunday is day 0."""
-    purchase = "order_purchase_timestamp"
     return {
-        "estimated_delivery_days": days_between(purchase, "order_estimated_delivery_date"),
-        "purchase_month": F.month(purchase),
-        "purchase_day_of_week": F.dayofweek(purchase) - 1,
+        "estimated_delivery_days": days_between("order_purchase_timestamp", "order_estimated_delivery_date"),
+        "purchase_month": F.expr("month(order_purchase_timestamp)"),
+        "purchase_day_of_week": F.expr("dayofweek(order_purchase_timestamp) - 1"),
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,3 +50,8 @@ def quote_name(name: str) -> str:
 def quote_text(text: str) -> str:
     """Any text as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_texts(texts: Iterable[str]) -> str:
+    """Texts as a comma-separated list of SQL string literals."""
+    return ", ".join(map(quote_text, texts))

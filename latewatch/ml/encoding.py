@@ -5,24 +5,24 @@ The encoding is learned from training rows only. A value that they do not hold s
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.errors import TrainingError
+from latewatch.functions.text import quote_texts
 from latewatch.ml.features import CATEGORICAL, FEATURES, NUMERIC, is_complete, labelled_export
-from latewatch.operators.joins import NO_HOT_KEYS, salted_join
 from latewatch.operators.running import with_position
 from latewatch.sources.tables import Warehouse
 
-log = logging.getLogger(__name__)
-
 INPUTS = "_inputs"
-# A model is sent to every task, so its size needs a bound. Levels rarer than this many count as unseen.
-MAX_MODEL_LEVELS = 500_000
+# A model is sent to every task, so its size needs a bound. More values than this point at an id column.
+MAX_MODEL_INPUTS = 500_000
+
+_INDICES = [f"_index_{name}" for name in CATEGORICAL]
 
 
 def input_statistics(rows: DataFrame) -> DataFrame:
@@ -39,62 +39,48 @@ def input_statistics(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Encoding:
-    """An encoding in the form that Spark ML stages take, so that it is saved and loaded with the model."""
+    """An encoding that yields Spark ML stages, so that it is saved and loaded with the model."""
 
+    # The centre and scale of each numeric feature, and the sorted values of each categorical one.
     scaling: dict[str, tuple[float, float]]
-    # The values of each categorical feature, the commonest first.
     levels: dict[str, list[str]]
 
     @classmethod
     def learn(cls, rows: DataFrame) -> Encoding:
-        commonest_first = input_statistics(rows).orderBy(F.desc("n_rows"), "level", "feature")
-        inputs = commonest_first.take(len(NUMERIC) + MAX_MODEL_LEVELS)
-        if len(inputs) == len(NUMERIC) + MAX_MODEL_LEVELS:
-            log.warning("the model tells only the %d commonest categorical values apart", MAX_MODEL_LEVELS)
+        inputs = input_statistics(rows).take(MAX_MODEL_INPUTS + 1)
+        if len(inputs) > MAX_MODEL_INPUTS:
+            raise TrainingError(f"the categorical features have more than {MAX_MODEL_INPUTS:,} values")
         return cls(
             {row.feature: (row.centre, row.scale) for row in inputs if row.feature in NUMERIC},
-            {name: [row.level for row in inputs if row.feature == name] for name in CATEGORICAL},
+            {name: sorted(row.level for row in inputs if row.feature == name) for name in CATEGORICAL},
         )
 
-    def terms(self) -> list[str]:
-        """The names of the inputs that ``indicator_stages`` builds, in their order."""
-        return [*NUMERIC, *(term for name in CATEGORICAL for term in self._terms_of(name))]
-
     def indicator_stages(self) -> list[Estimator | Transformer]:
         """Inputs for a linear model. The index of unseen values comes last, and its indicator is dropped."""
-        indicators = [f"_is_{name}" for name in CATEGORICAL]
-        one_hot = OneHotEncoder(inputCols=_INDICES, outputCols=indicators, dropLast=True)
-        return [*self._indexing_stages(), one_hot, _assembler(indicators)]
-
-    def category_stages(self, max_levels: int) -> list[Transformer]:
-        """Inputs for trees, which split on sets of values. Those rarer than ``max_levels`` share one index."""
-        return [*self._indexing_stages(max_levels), _assembler(_INDICES)]
-
-    def _indexing_stages(self, max_levels: int | None = None) -> list[Transformer]:
-        numbers = [
-            f"(double({name}) - double('{centre!r}')) / double('{scale!r}') AS _z_{name}"
-            for name, (centre, scale) in self.scaling.items()
-        ]
+        scaling = [(name, *self.scaling[name]) for name in NUMERIC]
+        z_scores = [f"(double({name}) - {centre!r}D) / {scale!r}D AS _z_{name}" for name, centre, scale in scaling]
         # Spark ML cannot name an input after empty text, so each value is prefixed with its feature.
         terms = [f"concat('{name}=', {name}) AS _term_{name}" for name in CATEGORICAL]
-        indexer = StringIndexerModel.from_arrays_of_labels(
-            [self._terms_of(name)[:max_levels] for name in CATEGORICAL],
-            inputCols=[f"_term_{name}" for name in CATEGORICAL],
-            outputCols=_INDICES,
-            handleInvalid="keep",
-        )
-        return [SQLTransformer(statement=f"SELECT *, {', '.join(numbers + terms)} FROM __THIS__"), indexer]
+        indicators = [f"_is_{name}" for name in CATEGORICAL]
+        return [
+            SQLTransformer(statement=f"SELECT *, {', '.join(z_scores + terms)} FROM __THIS__"),
+            _indexer([f"_term_{name}" for name in CATEGORICAL]),
+            OneHotEncoder(inputCols=_INDICES, outputCols=indicators, dropLast=True),
+            _assembler([f"_z_{name}" for name in NUMERIC] + indicators),
+        ]
 
-    def _terms_of(self, feature: str) -> list[str]:
-        return [f"{feature}={level}" for level in self.levels[feature]]
+    @staticmethod
+    def category_stages() -> list[Estimator | Transformer]:
+        """Inputs for trees, which need no scaling and split on sets of categorical values."""
+        return [_indexer(list(CATEGORICAL)), _assembler([*NUMERIC, *_INDICES])]
 
 
-_INDICES = [f"_index_{name}" for name in CATEGORICAL]
+def _indexer(columns: list[str]) -> StringIndexer:
+    return StringIndexer(inputCols=columns, outputCols=_INDICES, stringOrderType="alphabetAsc", handleInvalid="keep")
 
 
-def _assembler(categorical: list[str]) -> VectorAssembler:
-    numbers = [f"_z_{name}" for name in NUMERIC]
-    return VectorAssembler(inputCols=numbers + categorical, outputCol=INPUTS, handleInvalid="keep")
+def _assembler(columns: list[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=columns, outputCol=INPUTS, handleInvalid="keep")
 
 
 def feature_encoder_fit(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -103,7 +89,7 @@ def feature_encoder_fit(spark: SparkSession, source: str, target: str | None = N
     Positions run from 0 through the numeric features, then through each categorical one's sorted values.
     """
     inputs = input_statistics(labelled_export(spark, source))
-    numbered = inputs.withColumn("feature_no", F.expr(f"array_position(array{FEATURES}, feature)"))
+    numbered = inputs.selectExpr("*", f"array_position(array({quote_texts(FEATURES)}), feature) AS feature_no")
     encoding = with_position(numbered, [], ["feature_no", "level"]).selectExpr(
         "int(position - 1) AS position", "feature", "level", "n_rows", "centre", "scale"
     )
@@ -113,18 +99,18 @@ def feature_encoder_fit(spark: SparkSession, source: str, target: str | None = N
 def encode(rows: DataFrame, encoding: DataFrame) -> DataFrame:
     """Replace the features of complete ``rows`` by z-scores and by the positions of their indicators.
 
-    ``encoding`` is a table saved by ``feature_encoder_fit``. Its levels are joined, so they may be any number.
+    ``encoding`` is a table saved by ``feature_encoder_fit``. Its levels are joined, so they may be any number;
+    Spark sees the table's size and broadcasts it as long as it is small.
     """
+    # One row per numeric feature, or none if there were no training rows. Then no row can be encoded.
     learned = {row.feature: (row.centre, row.scale) for row in encoding.where("level IS NULL").collect()}
-    # An encoding learned from no rows encodes none.
-    encoded = rows.where(is_complete() & F.lit(bool(learned)))
     scaling = {name: learned.get(name, (0.0, 1.0)) for name in NUMERIC}
-    encoded = encoded.withColumns(
+    encoded = rows.where(is_complete() & bool(learned)).withColumns(
         {f"z_{name}": (F.col(name) - centre) / scale for name, (centre, scale) in scaling.items()}
     )
     for name in CATEGORICAL:
         levels = encoding.where(f"feature = '{name}'").selectExpr(f"level AS {name}", f"position AS at_{name}")
-        encoded = salted_join(encoded, levels, name, "left", hot_right=NO_HOT_KEYS)
+        encoded = encoded.join(levels, name, "left")
     return encoded.drop(*FEATURES)
 
 

@@ -15,11 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.errors import MissingClassError, MissingTableError
 from latewatch.ml.encoding import INPUTS, Encoding
-from latewatch.ml.features import FEATURES, LABEL, SEED, is_complete
+from latewatch.ml.features import FEATURES, LABEL, NUMERIC, SEED, is_complete
 from latewatch.session import run_together
 from latewatch.sources.scratch import checkpoint
-from latewatch.sources.tables import MissingTableError, Table
+from latewatch.sources.tables import Table
 
 _WEIGHT = "_weight"
 _COLUMNS = {
@@ -33,10 +34,6 @@ _COLUMNS = {
 _ROWS_PER_TASK = (25_000, 1_000_000)
 
 
-class MissingClassError(ValueError):
-    """The training rows do not hold both late and punctual orders."""
-
-
 @dataclass(frozen=True)
 class TrainingSet:
     """Complete, labelled rows laid out for fitting, with what has been learned about them so far.
@@ -88,6 +85,13 @@ class LogisticBaseline:
         )
         return _fit(training.encoding.indicator_stages(), classifier, training.weighted(self.balanced))
 
+    @staticmethod
+    def coefficients(model: PipelineModel) -> dict[str, float]:
+        """A fitted baseline's intercept and coefficients by term, such as 'payment_type=boleto'."""
+        _, indexer, *_, fitted = model.stages
+        terms = [*NUMERIC, *(term for labels in indexer.labelsArray for term in labels)]
+        return {"intercept": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True))}
+
 
 @dataclass(frozen=True)
 class GradientBoosting:
@@ -99,10 +103,9 @@ class GradientBoosting:
     depth: int = 3
     learning_rate: float = 0.05
     seed: int = SEED
-    max_levels: int = 255
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        most_levels = min(self.max_levels, max(map(len, training.encoding.levels.values())))
+        most_levels = max(map(len, training.encoding.levels.values()))
         classifier = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -112,7 +115,7 @@ class GradientBoosting:
             maxBins=max(32, most_levels + 1),
             **_COLUMNS,
         )
-        return _fit(training.encoding.category_stages(most_levels), classifier, training.weighted(self.balanced))
+        return _fit(training.encoding.category_stages(), classifier, training.weighted(self.balanced))
 
 
 Candidate = LogisticBaseline | GradientBoosting

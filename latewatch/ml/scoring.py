@@ -99,7 +99,7 @@ def score_open_orders(spark: SparkSession, source: str, model: str | None = None
     models = Models.published(spark, source)
     is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.col("order_id").isNotNull()
     orders = models.staged("orders").where(is_open).withColumns(purchase_features())
-    candidates = models.with_order_details(orders, after=("orders",)).selectExpr("order_id", *FEATURES)
+    candidates = models.with_order_details(orders, ["orders"]).selectExpr("order_id", *FEATURES)
     riskiest = (
         with_probability(classifier, candidates)
         .groupBy("order_id")

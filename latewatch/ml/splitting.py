@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.ml.features import FEATURES, LABEL, SEED, has_label, is_complete
-from latewatch.operators.joins import NO_HOT_KEYS, salted_join
+from latewatch.operators.joins import look_up
 from latewatch.operators.sampling import with_random_position
 from latewatch.plans.models import delivery_mart
 from latewatch.sources.scratch import materialize
@@ -47,7 +47,7 @@ def split_rows(mart: DataFrame, seed: int = SEED) -> DataFrame:
     """The trainable rows of ``mart``, each with the split and fold of its order."""
     rows = materialize(trainable_rows(mart))
     sides = assign_orders(rows, seed).select("order_id", "split", "cv_fold")
-    return salted_join(rows, sides, "order_id", "inner", hot_right=NO_HOT_KEYS)
+    return look_up(rows, sides, "order_id", "inner")
 
 
 def with_folds(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.errors import MissingClassError, TrainingError
 from latewatch.ml.features import FEATURES, LABEL, exported, is_complete, labelled_export
 from latewatch.ml.models import (
     CANDIDATES,
     Candidate,
     GradientBoosting,
     LogisticBaseline,
-    MissingClassError,
     TrainingSet,
     save_model,
     with_probability,
@@ -74,7 +74,7 @@ def train_and_publish(
         "count_if(split = 'test') AS n_test",
     ).first()
     if not sizes.n_test:
-        raise MissingClassError(f"{sizes.n_rows} complete rows are too few to hold any orders out")
+        raise TrainingError(f"{sizes.n_rows} complete rows are too few to hold any orders out")
 
     models = fit_all(train, candidates)
     measured = {row.model_name: row for row in evaluate(score_all(models, test), ["model_name"]).collect()}
@@ -151,14 +151,11 @@ def train_delay_model(
     return train_and_publish(training_input(spark, source, snapshot), Warehouse(spark, target), candidates, folds)
 
 
-def fit_on_export(
-    spark: SparkSession, source: str, target: Warehouse, candidate: Candidate
-) -> tuple[PipelineModel, TrainingSet]:
+def fit_on_export(spark: SparkSession, source: str, target: Warehouse, candidate: Candidate) -> PipelineModel:
     """Fit ``candidate`` on the exported training rows, and save it under its name in ``target``."""
-    training = TrainingSet.of(labelled_export(spark, source))
-    model = candidate.fit(training)
+    model = candidate.fit(TrainingSet.of(labelled_export(spark, source)))
     save_model(spark, model, target.path(candidate.name))
-    return model, training
+    return model
 
 
 def fit_logistic_baseline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -168,12 +165,10 @@ def fit_logistic_baseline(spark: SparkSession, source: str, target: str | None =
     """
     schema = "term string, coefficient double"
     try:
-        model, training = fit_on_export(spark, source, Warehouse(spark, target), LogisticBaseline())
+        model = fit_on_export(spark, source, Warehouse(spark, target), LogisticBaseline())
     except MissingClassError:
         return literal_rows(spark, [], schema)
-    fitted = model.stages[-1]
-    terms = zip(training.encoding.terms(), fitted.coefficients.toArray().tolist(), strict=True)
-    return literal_rows(spark, [("intercept", fitted.intercept), *terms], schema)
+    return literal_rows(spark, LogisticBaseline.coefficients(model).items(), schema)
 
 
 def fit_gradient_boosting(
@@ -184,7 +179,7 @@ def fit_gradient_boosting(
     Without both classes there is no model and no row.
     """
     try:
-        model, _ = fit_on_export(spark, source, Warehouse(spark, target), GradientBoosting(trees=trees))
+        model = fit_on_export(spark, source, Warehouse(spark, target), GradientBoosting(trees=trees))
     except MissingClassError:
         return literal_rows(spark, [], f"row_id bigint, {LABEL} int, probability double")
     current = exported(spark, source, "current").where(is_complete())

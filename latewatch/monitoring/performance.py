@@ -12,7 +12,7 @@ from latewatch.functions.risk import RISK_LEVELS, answer_columns, is_probability
 from latewatch.ml.features import LABEL, has_label
 from latewatch.monitoring.metrics import confusion, evaluate, rate, with_rates
 from latewatch.monitoring.run_log import log_run
-from latewatch.operators.joins import NO_HOT_KEYS, hot_keys, salted_join
+from latewatch.operators.joins import hot_keys, look_up
 from latewatch.sources.scratch import materialize
 from latewatch.sources.tables import Warehouse
 
@@ -35,7 +35,7 @@ def scored_rows(spark: SparkSession, source: str, features: Sequence[str] = ())
     tables = Warehouse(spark, source)
     scores = usable_scores(tables.read("model_scores"))
     outcomes = tables.read("feature_exports").where(has_label()).select("row_id", LABEL, *features)
-    return salted_join(scores.distinct(), outcomes, "row_id", "inner", hot_keys(scores, "row_id"), NO_HOT_KEYS)
+    return look_up(scores.distinct(), outcomes, "row_id", "inner", hot_keys(scores, "row_id"))
 
 
 def risk_decisions(spark: SparkSession, source: str) -> DataFrame:

@@ -20,10 +20,3 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     row_type = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
-
-
-def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The inner join on grouping columns, where null is a group like any other."""
-    renamed = right.withColumnsRenamed({name: f"_{name}" for name in by})
-    same_group = F.expr(" AND ".join(f"{name} <=> _{name}" for name in by))
-    return left.join(renamed, same_group).drop(*(f"_{name}" for name in by))

@@ -8,64 +8,52 @@ the plan is an ordinary join, free to broadcast or to reuse a partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Set
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.session import HOT_KEY_ROWS, is_small, setting
+from latewatch.operators.sizing import is_small, task_rows
 
 NO_HOT_KEYS: frozenset = frozenset()
 
-# A key beyond the thousand largest has under a thousandth of the rows; it is joined unsalted.
+# A key beyond the thousand largest has under a thousandth of the rows. It is joined in full, but unsalted.
 _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
 def hot_keys(frame: DataFrame, key: str) -> frozenset:
-    """The values of ``key``, null included, that hold too many rows for one task.
+    """The values of ``key``, null included, that hold more than a task's worth of rows.
 
     They are found in a thin sample of the one column. The answer affects the plan, never the result.
     """
     if is_small(frame):
         return NO_HOT_KEYS
-    threshold = setting(frame.sparkSession, HOT_KEY_ROWS)
+    threshold = task_rows(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sampled = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
     largest = sampled.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
     return frozenset(row[key] for row in largest.take(_MAX_HOT_KEYS))
 
 
-def salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str,
-    hot_left: Set | None = None,
-    hot_right: Set | None = None,
-) -> DataFrame:
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Set, hot_right: Set) -> DataFrame:
     """The inner or left join of two frames on ``key``, with each hot key's rows spread over many tasks.
 
-    A side whose hot keys are not given is searched for them. Give them for a side that is costly to
-    compute or known to be unique. Every key in ``hot_right`` must occur in ``right``.
+    Every key in ``hot_right`` must occur in ``right``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be salted, not {how!r}")
-    hot_left = hot_keys(left, key) if hot_left is None else hot_left
-    hot_right = (hot_keys(right, key) if hot_right is None else hot_right) - {None}
+    hot_right = hot_right - {None}
     if not hot_left and not hot_right:
         return left.join(right, key, how)
 
-    ways = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salting by input partition also separates identical rows, and a retried task salts the same way.
-    salt = F.spark_partition_id() % ways
     salts = []
     right = right.where(F.col(key).isNotNull()).withColumn("_matched", F.lit(True))
     if hot_left:
-        left, right = _spread(left, right, _is_in(key, hot_left), "_left_salt", salt, ways)
+        left, right = _spread(left, right, _is_in(key, hot_left), "_left_salt")
         salts.append("_left_salt")
     if hot_right:
-        right, left = _spread(right, left, _is_in(key, hot_right), "_right_salt", salt, ways)
+        right, left = _spread(right, left, _is_in(key, hot_right), "_right_salt")
         salts.append("_right_salt")
     joined = left.join(right, [key, *salts], how)
     if hot_right and how == "left":
@@ -74,18 +62,28 @@ def salted_join(
     return joined.drop("_matched", *salts)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Set | None = None) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has each key at most once.
+
+    ``rows`` are searched for hot keys unless ``hot`` names them. Name them if ``rows`` are costly to compute.
+    """
+    return salted_join(rows, table, key, how, hot_keys(rows, key) if hot is None else hot, NO_HOT_KEYS)
+
+
+def join_groups(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give each row the one summary of its group, where null is a group like any other."""
+    group = F.struct(*by).alias("_group")
+    return rows.select("*", group).join(summaries.select("*", group).drop(*by), "_group").drop("_group")
+
+
 def _is_in(key: str, values: Set) -> Column:
-    return F.coalesce(F.col(key).isin([value for value in values if value is not None]), F.lit(False)) | (
-        F.col(key).isNull() & F.lit(None in values)
-    )
+    return F.coalesce(F.col(key).isin(list(values - {None})), F.lit(False)) | (F.col(key).isNull() & (None in values))
 
 
-def _spread(
-    split: DataFrame, copied: DataFrame, is_hot: Column, name: str, salt: Column, ways: int
-) -> tuple[DataFrame, DataFrame]:
-    """Deal one side's hot rows over ``ways`` salts, and copy their partners to every salt."""
+def _spread(split: DataFrame, copied: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's hot rows over as many salts as a shuffle has partitions; copy their partners to each."""
+    ways = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Salting by input partition also separates identical rows, and a retried task salts the same way.
+    own_salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return (
-        split.withColumn(name, F.when(is_hot, salt).otherwise(0)),
-        copied.withColumn(name, F.explode(every_salt)),
-    )
+    return split.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(every_salt))

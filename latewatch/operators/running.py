@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from latewatch.session import is_small
+from latewatch.operators.sizing import is_small
 from latewatch.sources.scratch import materialize
 
 

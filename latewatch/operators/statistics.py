@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.arithmetic import bin_of
-from latewatch.operators.frames import join_groups, literal_rows
+from latewatch.operators.frames import literal_rows
+from latewatch.operators.joins import join_groups
 from latewatch.operators.running import with_running_totals
 
 

@@ -12,11 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.errors import DeliveryError
 from latewatch.functions import csv
 from latewatch.functions.parsing import parse_as
 from latewatch.operators.frames import union_all
 from latewatch.session import run_together
-from latewatch.sources.delivery import DeliveryError, read_delivery
+from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS, OPTIONAL_COLUMNS, TEXT
 from latewatch.sources.tables import Warehouse
 

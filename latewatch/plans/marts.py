@@ -9,15 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.errors import MissingTableError, SourceError
 from latewatch.operators.frames import union_all
 from latewatch.plans.models import LAYERS, Models
 from latewatch.session import run_together
 from latewatch.sources.schemas import OPTIONAL_COLUMNS, RAW_TABLES
-from latewatch.sources.tables import MissingTableError, Warehouse
-
-
-class SourceError(ValueError):
-    """Raw tables are missing or do not have their declared columns."""
+from latewatch.sources.tables import Warehouse
 
 
 def check_sources(raw: Warehouse) -> None:
@@ -45,13 +42,13 @@ def check_sources(raw: Warehouse) -> None:
 def publish_marts(raw: Warehouse, target: Warehouse) -> Models:
     """Replace the five mart tables, and return the models with the marts read from those tables.
 
-    The order lines are stored first. Both other facts aggregate them, so their joins run only once.
+    The delivery mart comes last. It sums up the stored order lines, so their joins run only once.
     """
     check_sources(raw)
     models = Models(raw.read)
     for wave in (
-        ("dim_customers", "dim_sellers", "fct_order_items"),
-        ("fct_delivery_performance", "fct_seller_performance"),
+        ("dim_customers", "dim_sellers", "fct_order_items", "fct_seller_performance"),
+        ("fct_delivery_performance",),
     ):
         writes = {name: partial(target.table(name).replace, models.named(name)) for name in wave}
         models.stored.update(run_together(raw.spark, writes))

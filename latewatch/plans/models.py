@@ -2,34 +2,30 @@
 
 Nothing is deduplicated. An order with two payments has two rows in the delivery mart, a seller who is
 listed twice doubles each of their lines, and null keys match nothing. The quality checks and the fan-out
-audit show where that happens.
+audit show where that happens. Models that only sum such rows up count the copies instead of making them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cache, cached_property
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions import delay
-from latewatch.functions.arithmetic import mean_amount
-from latewatch.operators.joins import NO_HOT_KEYS, hot_keys, salted_join
+from latewatch.functions.arithmetic import exact_mean
+from latewatch.operators.joins import NO_HOT_KEYS, hot_keys, look_up, salted_join
+from latewatch.operators.sizing import is_small, materialize_if_large
 from latewatch.plans.staging import STAGING, stage
+from latewatch.session import run_together
 from latewatch.sources.tables import Warehouse
 
 # Every model by layer, in dependency order.
 LAYERS = {
     "staging": tuple(f"stg_{feed}" for feed in STAGING),
     "intermediate": ("int_orders_with_delivery_delay", "int_order_reviews_joined", "int_order_items_enriched"),
-    "marts": (
-        "dim_customers",
-        "dim_sellers",
-        "fct_order_items",
-        "fct_delivery_performance",
-        "fct_seller_performance",
-    ),
+    "marts": ("dim_customers", "dim_sellers", "fct_order_items", "fct_delivery_performance", "fct_seller_performance"),
 }
 
 BASKET_COLUMNS = (
@@ -61,6 +57,9 @@ DELIVERY_COLUMNS = (
     "payment_value",
 )
 
+_ITEM_TOTAL = "cast(price + freight_value AS decimal(18,2)) AS item_total_value"
+_SELLER_DETAILS = ("seller_name", "seller_state", "seller_city")
+
 
 class Models:
     """All models over one set of raw tables. Each is planned when first used, and nothing is stored.
@@ -107,16 +106,25 @@ class Models:
         """The same models for other orders."""
         return Models(self.read_raw, **{**self.stored, "stg_orders": stage("orders", raw_orders)})
 
-    def hot(self, feed: str, key: str) -> frozenset:
-        """The hot values of a key, looked up in the feed's own table rather than in a join's output."""
-        if (feed, key) not in self._hot_keys:
-            self._hot_keys[feed, key] = hot_keys(self.staged(feed), key)
-        return self._hot_keys[feed, key]
-
-    def join(self, left: DataFrame, feed: str, key: str, how: str, after: tuple[str, ...]) -> DataFrame:
-        """Join a staged feed to rows that were built from the feeds named in ``after``."""
-        hot_left = frozenset().union(*(self.hot(earlier, key) for earlier in after))
-        return salted_join(left, self.staged(feed), key, how, hot_left, self.hot(feed, key))
+    def hot(self, key: str, *feeds: str) -> frozenset:
+        """The values of ``key`` that are hot in any of ``feeds``. Tables are cheaper to search than joins."""
+        self._search_hot_keys([(feed, key) for feed in feeds])
+        return NO_HOT_KEYS.union(*(self._hot_keys[feed, key] for feed in feeds))
+
+    def _search_hot_keys(self, columns: Sequence[tuple[str, str]]) -> None:
+        searches = {}
+        for feed, key in set(columns).difference(self._hot_keys):
+            rows = self.staged(feed)
+            if is_small(rows):
+                self._hot_keys[feed, key] = NO_HOT_KEYS
+            else:
+                searches[feed, key] = partial(hot_keys, rows, key)
+        if searches:
+            self._hot_keys.update(run_together(rows.sparkSession, searches))
+
+    def _join(self, left: DataFrame, feed: str, key: str, how: str, built_from: Sequence[str]) -> DataFrame:
+        """Join a staged feed to rows that were ``built_from`` other feeds, and so have their hot keys."""
+        return salted_join(left, self.staged(feed), key, how, self.hot(key, *built_from), self.hot(key, feed))
 
     @cached_property
     def int_orders_with_delivery_delay(self) -> DataFrame:
@@ -125,39 +133,33 @@ class Models:
         timed = delivered.withColumns(
             {
                 "delay_days": delay.delay_days(),
-                "total_delivery_days": delay.days_between(
-                    "order_purchase_timestamp", "order_delivered_customer_date"
-                ),
+                "total_delivery_days": delay.days_between("order_purchase_timestamp", "order_delivered_customer_date"),
                 **delay.purchase_features(),
             }
         )
-        days = F.col("delay_days")
-        return timed.withColumns({"is_delayed": delay.is_delayed(days), "delay_bucket": delay.delay_bucket(days)})
+        return timed.withColumns({"is_delayed": delay.is_delayed(), "delay_bucket": delay.delay_bucket()})
 
     @cached_property
     def int_order_reviews_joined(self) -> DataFrame:
         """Delivered orders, once per review. Orders without a review drop out."""
         delivered = self.int_orders_with_delivery_delay
-        return self.join(delivered, "order_reviews", "order_id", "inner", after=("orders",)).drop("review_id")
+        return self._join(delivered, "order_reviews", "order_id", "inner", ["orders"]).drop("review_id")
 
     @cached_property
     def int_order_items_enriched(self) -> DataFrame:
         """Order lines with their seller, product category and total value."""
         # Products first: the category is all they add, while seller names can be long.
-        lines = self.join(self.staged("order_items"), "products", "product_id", "left", after=("order_items",))
-        lines = self.join(lines, "sellers", "seller_id", "left", after=("order_items",))
-        return lines.selectExpr(
+        lines = self._join(self.staged("order_items"), "products", "product_id", "left", ["order_items"])
+        return self._join(lines, "sellers", "seller_id", "left", ["order_items"]).selectExpr(
             "order_id",
             "order_item_id",
             "product_id",
             "product_category_name",
             "seller_id",
-            "seller_name",
-            "seller_state",
-            "seller_city",
+            *_SELLER_DETAILS,
             "price",
             "freight_value",
-            "cast(price + freight_value AS decimal(18,2)) AS item_total_value",
+            _ITEM_TOTAL,
         )
 
     @cached_property
@@ -175,58 +177,97 @@ class Models:
     @cached_property
     def order_item_summary(self) -> DataFrame:
         """One row per order's basket. The primary state and category are the alphabetically first."""
+        mean_freight = exact_mean("sum(freight_value * copies)", "sum(nvl2(freight_value, copies, 0))")
         return (
-            self.named("fct_order_items")
+            self._basket_lines()
             .groupBy("order_id")
             .agg(
-                F.count("*").alias("n_items"),
-                F.sum("item_total_value").alias("order_total_value"),
-                mean_amount("freight_value").alias("avg_freight_value"),
-                F.min("seller_state").alias("primary_seller_state"),
-                F.min("product_category_name").alias("primary_product_category"),
+                F.expr("sum(copies) AS n_items"),
+                F.expr("cast(sum(item_total_value * copies) AS decimal(28,2)) AS order_total_value"),
+                mean_freight.alias("avg_freight_value"),
+                F.expr("min(seller_state) AS primary_seller_state"),
+                F.expr("min(product_category_name) AS primary_product_category"),
             )
         )
 
+    def _basket_lines(self) -> DataFrame:
+        """The enriched order lines, each standing for as many rows of ``fct_order_items`` as ``copies`` says."""
+        if "fct_order_items" in self.stored:
+            return self.stored["fct_order_items"].withColumn("copies", F.lit(1))
+        products = self.staged("products").groupBy("product_id")
+        products = products.agg(
+            F.expr("count(*) AS product_rows"), F.expr("min(product_category_name) AS product_category_name")
+        )
+        sellers = self.staged("sellers").groupBy("seller_id")
+        sellers = sellers.agg(F.expr("count(*) AS seller_rows"), F.expr("min(seller_state) AS seller_state"))
+        lines = look_up(self.staged("order_items"), products, "product_id", hot=self.hot("product_id", "order_items"))
+        lines = look_up(lines, sellers, "seller_id", hot=self.hot("seller_id", "order_items"))
+        return lines.selectExpr("*", _ITEM_TOTAL, "coalesce(product_rows, 1) * coalesce(seller_rows, 1) AS copies")
+
     @cached_property
     def fct_seller_performance(self) -> DataFrame:
         """Orders, revenue and mean price per seller, over all lines whether delivered or not."""
-        return (
-            self.named("fct_order_items")
-            .groupBy("seller_id", "seller_name", "seller_state", "seller_city")
-            .agg(
-                F.count_distinct("order_id").alias("total_orders"),
-                F.sum("item_total_value").alias("total_revenue"),
-                mean_amount("price").alias("avg_item_price"),
-            )
-        )
+        # Only the few products that are listed several times matter here. Once Spark sees how few they
+        # are, it can broadcast them and spare the order lines a shuffle.
+        products = self.staged("products").groupBy("product_id").agg(F.count("*").alias("product_rows"))
+        repeated = materialize_if_large(products.where("product_rows > 1"))
+        lines = look_up(self.staged("order_items"), repeated, "product_id", hot=self.hot("product_id", "order_items"))
+        return seller_sales(lines.selectExpr("*", "coalesce(product_rows, 1) AS copies"), self.staged("sellers"))
 
     @cached_property
     def fct_delivery_performance(self) -> DataFrame:
         """Delivered, reviewed orders with their delay, customer, basket and payment."""
-        facts = self.with_order_details(self.int_order_reviews_joined, after=("orders", "order_reviews"))
-        return facts.selectExpr(*DELIVERY_COLUMNS)
+        return self._delivery_facts(basket=True).selectExpr(*DELIVERY_COLUMNS)
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """The rows of the delivery mart without the basket columns, and so without reading order lines."""
-        if "fct_delivery_performance" in self.stored:
-            return self.stored["fct_delivery_performance"].drop(*BASKET_COLUMNS)
-        facts = self.with_order_details(
-            self.int_order_reviews_joined, after=("orders", "order_reviews"), basket=False
-        )
+        facts = self.stored.get("fct_delivery_performance") or self._delivery_facts(basket=False)
         return facts.selectExpr(*(name for name in DELIVERY_COLUMNS if name not in BASKET_COLUMNS))
 
-    def with_order_details(self, orders: DataFrame, after: tuple[str, ...], basket: bool = True) -> DataFrame:
+    def _delivery_facts(self, basket: bool) -> DataFrame:
+        # Searched all at once here, the keys need not be searched one by one as each join is planned.
+        self._search_hot_keys(
+            [(feed, "order_id") for feed in ("orders", "order_reviews", "order_payments")]
+            + [(feed, "customer_id") for feed in ("orders", "customers")]
+            + [("order_items", key) for key in ("product_id", "seller_id") if basket and self._derives_baskets]
+        )
+        return self.with_order_details(self.int_order_reviews_joined, ["orders", "order_reviews"], basket)
+
+    @property
+    def _derives_baskets(self) -> bool:
+        return not self.stored.keys() & {"fct_order_items", "order_item_summary"}
+
+    def with_order_details(self, orders: DataFrame, built_from: Sequence[str], basket: bool = True) -> DataFrame:
         """``orders`` once per payment and customer row, with the basket. Each of the three may be missing.
 
         The joins on the order id come first, so that they share one partitioning.
         """
         if basket:
-            baskets = self.named("order_item_summary")
-            hot_orders = frozenset().union(*(self.hot(feed, "order_id") for feed in after))
-            orders = salted_join(orders, baskets, "order_id", "left", hot_orders, NO_HOT_KEYS)
-        paid = self.join(orders, "order_payments", "order_id", "left", after)
-        return self.join(paid, "customers", "customer_id", "left", after=("orders",))
+            orders = look_up(orders, self.named("order_item_summary"), "order_id", hot=self.hot("order_id", *built_from))
+        paid = self._join(orders, "order_payments", "order_id", "left", built_from)
+        return self._join(paid, "customers", "customer_id", "left", ["orders"])
+
+
+def seller_sales(lines: DataFrame, sellers: DataFrame, details: Sequence[str] = _SELLER_DETAILS) -> DataFrame:
+    """Orders, revenue and mean price per seller id and set of ``details``, from lines with their ``copies``.
+
+    A line counts once per row of its seller. The lines are summed up before they meet the sellers, so no
+    task gets all lines of a big seller, and no name is shuffled with every line.
+    """
+    sales = lines.groupBy("seller_id").agg(
+        F.expr("count(DISTINCT order_id) AS total_orders"),
+        F.expr("sum((price + freight_value) * copies) AS revenue"),
+        exact_mean("sum(price * copies)", "sum(nvl2(price, copies, 0))").alias("avg_item_price"),
+    )
+    listings = sellers.groupBy("seller_id", *details).agg(F.count("*").alias("seller_rows"))
+    return sales.join(listings, "seller_id", "left").selectExpr(
+        "seller_id",
+        *details,
+        "total_orders",
+        "cast(revenue * coalesce(seller_rows, 1) AS decimal(28,2)) AS total_revenue",
+        "avg_item_price",
+    )
 
 
 def delivery_mart(spark: SparkSession, source: str, basket: bool = True) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.errors import ChecksFailed
 from latewatch.operators.checks import (
     Check,
     accepted_values,
@@ -16,7 +17,7 @@ from latewatch.operators.checks import (
     relationships,
     unique,
 )
-from latewatch.operators.joins import NO_HOT_KEYS, salted_join
+from latewatch.operators.joins import look_up
 from latewatch.plans.models import Models
 from latewatch.plans.snapshots import delivery_rows
 from latewatch.sources.scratch import materialize
@@ -62,14 +63,6 @@ CHECKS = (
 )
 
 
-class ChecksFailed(RuntimeError):
-    """Some checks have violations; ``failed`` names them."""
-
-    def __init__(self, failed: Sequence[str]):
-        super().__init__(f"{len(failed)} checks failed: {', '.join(failed)}")
-        self.failed = failed
-
-
 def require_passed(results: DataFrame) -> None:
     """The verdict on the results of ``quality_checks``: returns if all passed, else raises ``ChecksFailed``."""
     failed = results.where("NOT passed").collect()
@@ -104,14 +97,9 @@ def quality_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     def rows_per(key: str, feed: str, name: str) -> DataFrame:
         return models.staged(feed).groupBy(key).agg(F.count("*").alias(name))
 
-    addressed = salted_join(
-        models.int_orders_with_delivery_delay,
-        rows_per("customer_id", "customers", "n_addresses"),
-        "customer_id",
-        "left",
-        models.hot("orders", "customer_id"),
-        NO_HOT_KEYS,
-    )
+    addresses = rows_per("customer_id", "customers", "n_addresses")
+    delivered = models.int_orders_with_delivery_delay
+    addressed = look_up(delivered, addresses, "customer_id", hot=models.hot("customer_id", "orders"))
     repeated = (
         addressed.groupBy("order_id")
         .agg(F.expr("count(*) AS n_order_rows"), F.expr("sum(coalesce(n_addresses, 1)) AS n_customer_rows"))

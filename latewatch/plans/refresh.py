@@ -9,13 +9,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.errors import ChecksFailed, RefreshFailed
 from latewatch.ml.training import train_and_publish
 from latewatch.operators.checks import check_results
 from latewatch.operators.frames import literal_rows, union_all
 from latewatch.plans.ingest import load_feeds
 from latewatch.plans.marts import publish_marts
 from latewatch.plans.models import Models
-from latewatch.plans.quality import CHECKS, ChecksFailed, require_passed
+from latewatch.plans.quality import CHECKS, require_passed
 from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.tables import Warehouse
@@ -38,14 +39,6 @@ class Outcome(NamedTuple):
     error: Exception | None = None
 
 
-class RefreshFailed(RuntimeError):
-    """A stage failed. ``report`` has the rows that a successful run would have returned."""
-
-    def __init__(self, stage: str, error: Exception, report: DataFrame):
-        super().__init__(f"the {stage} stage failed: {error}")
-        self.report = report
-
-
 def weekly_refresh(
     spark: SparkSession,
     source: str,

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from latewatch.functions.arithmetic import mean_amount, to_hundredths
+from latewatch.functions.arithmetic import to_hundredths
 from latewatch.functions.text import seller_alias, title_case
 from latewatch.operators.joins import salted_join
-from latewatch.plans.models import Models
+from latewatch.plans.models import Models, seller_sales
 from latewatch.session import run_together
 from latewatch.sources.schemas import BIGINT, INT, TEXT, columns
 from latewatch.sources.tables import CsvTable, Warehouse
@@ -43,29 +43,22 @@ def delivery_rows(models: Models) -> DataFrame:
         models.raw("customers"),
         "customer_id",
         "left",
-        models.hot("orders", "customer_id"),
-        models.hot("customers", "customer_id"),
+        models.hot("customer_id", "orders"),
+        models.hot("customer_id", "customers"),
     )
     return located.withColumn("delay_days", to_hundredths("delay_days")).selectExpr(*DELIVERY.schema.names)
 
 
 def seller_rows(models: Models) -> DataFrame:
     """Orders, revenue and mean price per seller and address, with a label made from id and city."""
-    lines = salted_join(
-        models.staged("order_items"),
-        models.raw("sellers"),
-        "seller_id",
-        "left",
-        models.hot("order_items", "seller_id"),
-        models.hot("sellers", "seller_id"),
-    )
-    sellers = lines.groupBy("seller_id", "seller_state", "seller_city").agg(
-        F.expr("count(DISTINCT order_id) AS total_orders"),
-        F.expr("cast(coalesce(sum(price + freight_value), 0) AS decimal(28,2)) AS total_revenue"),
-        to_hundredths(mean_amount("price")).alias("avg_item_price"),
+    lines = models.staged("order_items").withColumn("copies", F.lit(1))
+    return seller_sales(lines, models.raw("sellers"), ["seller_state", "seller_city"]).withColumns(
+        {
+            "total_revenue": F.expr("coalesce(total_revenue, 0)"),
+            "avg_item_price": to_hundredths("avg_item_price"),
+            "seller_name": F.concat(seller_alias("seller_id"), F.lit(" ("), title_case("seller_city"), F.lit(")")),
+        }
     )
-    label = F.concat(seller_alias("seller_id"), F.lit(" ("), title_case("seller_city"), F.lit(")"))
-    return sellers.withColumn("seller_name", label)
 
 
 def training_rows(models: Models) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.arithmetic import cents
 from latewatch.functions.text import seller_alias, short_id
-from latewatch.operators.frames import join_groups
+from latewatch.operators.joins import join_groups
+from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.models import seller_mart
-from latewatch.sources.scratch import materialize
 
 UNKNOWN_STATE = "N/D"
 
@@ -43,7 +43,7 @@ def top_sellers_by_state(spark: SparkSession, source: str, ranks: int = 5) -> Da
     which lets Spark cut each task's sellers down to its best before they meet: no task holds a whole state.
     """
     columns = ["seller_id", "seller_state", "total_revenue", "total_orders"]
-    sellers = materialize(seller_mart(spark, source).select(*columns))
+    sellers = materialize_if_large(seller_mart(spark, source).select(*columns))
     by_revenue = Window.partitionBy("seller_state").orderBy(F.desc_nulls_last("total_revenue"))
     best = sellers.withColumn("rank_in_state", F.rank().over(by_revenue)).where(F.col("rank_in_state") <= ranks)
     states = sellers.groupBy("seller_state").agg(F.sum("total_revenue").alias("state_revenue"))

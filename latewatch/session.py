@@ -1,14 +1,14 @@
-"""Spark sessions, the library's own settings, and running independent jobs side by side."""
+"""Starting a Spark session, and running independent jobs side by side in it."""
 
 from __future__ import annotations
 
 import contextvars
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 K = TypeVar("K")
 V = TypeVar("V")
@@ -26,13 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Inputs of no more than this many stored bytes skip the work of spreading hot keys and huge groups.
-SMALL_INPUT_BYTES = "spark.latewatch.smallInputBytes"
-# A join key with about this many rows or more is split over several tasks.
-HOT_KEY_ROWS = "spark.latewatch.hotKeyRows"
-
-_DEFAULTS = {SMALL_INPUT_BYTES: 32 * 1024 * 1024, HOT_KEY_ROWS: 1_000_000}
-_MAX_CONCURRENT_JOBS = 10
+_MAX_CONCURRENT_JOBS = 12
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -43,26 +37,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def setting(spark: SparkSession, name: str) -> int:
-    """The session's value of one of the library's numeric settings."""
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the files and cached rows that ``frame`` reads; huge where unknown. Runs no job."""
-    inputs = frame._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is less than Spark would give a single task anyway."""
-    return input_bytes(frame) <= setting(frame.sparkSession, SMALL_INPUT_BYTES)
-
-
 def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent jobs at once, so that one's last tasks do not leave the cluster idle."""
 
-    def submit(pool: ThreadPoolExecutor, job: Callable[[], V]):
+    def submit(pool: ThreadPoolExecutor, job: Callable[[], V]) -> Future[V]:
         with_job_group = inheritable_thread_target(spark)(lambda: job())
         return pool.submit(contextvars.copy_context().run, with_job_group)
 

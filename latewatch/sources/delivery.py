@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.errors import DeliveryError
 from latewatch.functions import csv
 from latewatch.sources import files
 from latewatch.sources.schemas import FEEDS
@@ -23,10 +24,6 @@ CSV_FILES = "*.{csv,csv.gz}"
 _MAX_LINES_PER_RECORD = 100_000
 
 
-class DeliveryError(ValueError):
-    """The delivery as a whole cannot be loaded."""
-
-
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The records delivered in ``folder``. A folder without CSV files is an error, not an empty delivery."""
     if files.any_match(spark, f"{folder}/{CSV_FILES}"):

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from latewatch.errors import LostProgressError, MissingTableError
 from latewatch.sources import files
 from latewatch.sources.schemas import INPUT_TABLES
 from latewatch.sources.scratch import scratch_folder
@@ -45,10 +46,6 @@ _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\0null\0
 _CSV_RECORDS_PER_FILE = 2_000_000
 
 
-class MissingTableError(FileNotFoundError):
-    """A table or model that a job needs has not been written."""
-
-
 @dataclass(frozen=True, order=True)
 class Version:
     number: int
@@ -124,7 +121,7 @@ class Table:
         if latest is None or latest.batch is None:
             return False
         if latest.batch > batch:
-            raise RuntimeError(f"{self.path} is ahead of its stream, whose saved progress must be lost")
+            raise LostProgressError(f"{self.path} is ahead of its stream, whose saved progress must be lost")
         return latest.batch == batch
 
     def next_number(self) -> int:

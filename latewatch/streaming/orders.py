@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latewatch.functions import delay
 from latewatch.functions.text import clean_name
 from latewatch.operators.frames import union_all
-from latewatch.operators.joins import NO_HOT_KEYS, salted_join
+from latewatch.operators.joins import look_up
 from latewatch.plans.changes import ORDER_COLUMNS, winner
 from latewatch.plans.models import Models
 from latewatch.session import run_together
@@ -30,7 +30,7 @@ def stream_order_state(
 
     def store(changed: DataFrame, batch: int) -> None:
         winners = changed.select("winner.*", "n_updates")
-        cleaned = winners.where("order_id IS NOT NULL").withColumn("order_status", clean_name("order_status"))
+        cleaned = winners.where("order_id IS NOT NULL").withColumn("order_status", clean_name("order_status")).withColumn("delay_days", delay.delay_days())
         current = cleaned.select(
             "order_id",
             F.col("update_id").alias("last_update_id"),
@@ -38,7 +38,7 @@ def stream_order_state(
             "n_updates",
             "order_status",
             F.when(delay.is_delivered(), delay.delay_days()).alias("delay_days"),
-            F.when(delay.is_delivered(), delay.delay_bucket(delay.delay_days())).alias("delay_bucket"),
+            F.when(delay.is_delivered(), delay.delay_bucket()).alias("delay_bucket"),
         )
         orphans = winners.where("order_id IS NULL").drop("n_updates")
         writes = {
@@ -74,7 +74,7 @@ def stream_late_rate_by_state(
     states = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
 
     def store(changed: DataFrame, batch: int) -> None:
-        located = salted_join(changed.select("order_id", "winner.*"), states, "customer_id", "left", None, NO_HOT_KEYS)
+        located = look_up(changed.select("order_id", "winner.*"), states, "customer_id")
         shares = located.select("order_id", "customer_state", "n_delivered", "n_late")
         entries = [shares.drop("order_id")]
         if ledger.exists():
@@ -93,7 +93,8 @@ def stream_late_rate_by_state(
         updates.where("order_id IS NOT NULL")
         .withColumn("order_status", clean_name("order_status"))
         .withColumn("n_delivered", F.when(delay.is_delivered(), 1).otherwise(0))
-        .withColumn("n_late", F.col("n_delivered") * delay.is_delayed(delay.delay_days()))
+        .withColumn("delay_days", delay.delay_days())
+        .withColumn("n_late", F.col("n_delivered") * delay.is_delayed())
     )
     changed = counted.groupBy("order_id").agg(winner("customer_id", "n_delivered", "n_late"))
     run_stream(changed, outputs, "live_late_rates", store, pace, "update")

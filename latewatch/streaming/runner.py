@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.sources.scratch import scratch_scope
+from latewatch.sources.scratch import materialize, scratch_scope
 from latewatch.sources.tables import Warehouse
 
 # No row is ever too late to count, so the streams remember every key. That state belongs on disk.
@@ -50,14 +50,9 @@ def run_stream(
     """Call ``store`` with each batch of the streaming ``rows`` and its number."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
+        with scratch_scope():
             # This advances the stream's state once, however many tables take or skip the batch.
-            batch.count()
-            with scratch_scope():
-                store(batch.select("*"), number)
-        finally:
-            batch.unpersist()
+            store(materialize(batch), number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
