@@ -21,7 +21,8 @@ def _cast_if(text: Column, pattern: str, data_type: DataType | str) -> Column:
 
 def finite(number: Column) -> Column:
     """The number itself, or null in place of NaN and infinity."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder turns infinity into NaN and keeps all else. Unlike a condition, it names the number once.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def parse_time(text: Column) -> Column:

@@ -16,7 +16,7 @@ from latewatch.errors import TrainingError
 from latewatch.functions.text import quote_texts
 from latewatch.ml.features import CATEGORICAL, FEATURES, NUMERIC, is_complete, labelled_export
 from latewatch.operators.running import with_position
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 INPUTS = "_inputs"
 # A model is sent to every task, so its size needs a bound. More values than this point at an id column.

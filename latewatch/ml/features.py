@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch.sources.schemas import ORDER_FEATURES, TEXT
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 FEATURES = tuple(ORDER_FEATURES.names)
 NUMERIC = tuple(column.name for column in ORDER_FEATURES if column.dataType != TEXT)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from latewatch.errors import MissingClassError, MissingTableError
 from latewatch.ml.encoding import INPUTS, Encoding
 from latewatch.ml.features import FEATURES, LABEL, NUMERIC, SEED, is_complete
 from latewatch.session import run_together
-from latewatch.sources.scratch import checkpoint
+from latewatch.sources.scratch import checkpoint, scratch_folder
 from latewatch.sources.tables import Table
 
 _WEIGHT = "_weight"
@@ -83,7 +83,12 @@ class LogisticBaseline:
         classifier = LogisticRegression(
             regParam=1 / training.size, standardization=False, maxIter=self.max_iterations, **_COLUMNS
         )
-        return _fit(training.encoding.indicator_stages(), classifier, training.weighted(self.balanced))
+        *encoders, fitted = _fit(training.encoding.indicator_stages(), classifier, training.weighted(self.balanced)).stages
+        # A fresh model carries a training summary, and with it the session, into every task that applies
+        # it. That fails once the session has observed any metrics. A reloaded model has no summary.
+        path = f"{scratch_folder(training.rows.sparkSession)}/classifier"
+        fitted.save(path)
+        return PipelineModel([*encoders, LogisticRegressionModel.load(path)])
 
     @staticmethod
     def coefficients(model: PipelineModel) -> dict[str, float]:

@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from latewatch.functions.parsing import parse_json_number
 from latewatch.ml.features import CATEGORICAL, FEATURES, NUMERIC
 from latewatch.sources.schemas import INT, ORDER_FEATURES
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 # The allowed values of whole-number features. Sunday is day 0. Any other must fit 32 bits.
 RANGES = {"purchase_month": (1, 12), "purchase_day_of_week": (0, 6)}
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
-# A number may come in quotes, so its text is all that matters. Text must be a JSON string, and only a
-# variant still tells "35" from 35.
-_MEMBERS = ", ".join([*(f"{name} string" for name in NUMERIC), *(f"{name} variant" for name in CATEGORICAL)])
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,24 +26,17 @@ def validate(requests: DataFrame) -> DataFrame:
 
     ``errors`` names the failing features, or is 'body' where that is no single, well-formed object.
     """
-    # Spark stops reading after the first value, so the body is read inside braces and inside brackets.
-    # Whatever trails the value breaks at least one of the two.
-    in_braces = F.from_json(
-        F.expr("""concat('{"members":', body, '}')"""), f"members struct<{_MEMBERS}>, malformed string", _STRICT_JSON
-    )
-    is_single = "_read.malformed IS NULL AND json_array_length(concat('[', body, ']')) = 1"
-    # Behind a generator the body is parsed once, however many later filters look at the result.
-    opened = requests.withColumn("_read", F.explode(F.array(in_braces))).selectExpr(
-        "*", f"if({is_single}, _read.members, NULL) AS _members"
-    )
-    typed = opened.withColumns(
-        {name: parse_json_number(F.col(f"_members.{name}")) for name in NUMERIC}
-        | {name: _text(name) for name in CATEGORICAL}
-    ).withColumns({name: _whole_number(name) for name in NUMERIC if ORDER_FEATURES[name].dataType == INT})
+    values = [parse_json_number(F.col(f"_members.{name}")).alias(name) for name in NUMERIC]
+    values += [F.expr(f"if(_marked.` {name}` LIKE ' %', _members.{name}, NULL) AS {name}") for name in CATEGORICAL]
+    typed = _with_members(requests).select("*", _once(F.struct(*values)))
+    typed = typed.withColumns({name: _whole_number(name) for name in NUMERIC if ORDER_FEATURES[name].dataType == INT})
     failing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(FEATURES))
-    judged = typed.selectExpr("*", f"if(_members IS NULL, 'body', nullif(concat_ws(',', {failing}), '')) AS errors")
-    return judged.selectExpr(
-        *requests.columns, "if(errors IS NULL, 'valid', 'rejected') AS status", "errors", *FEATURES
+    is_valid = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
+    return typed.selectExpr(
+        *requests.columns,
+        f"if({is_valid}, 'valid', 'rejected') AS status",
+        f"CASE WHEN _members IS NULL THEN 'body' WHEN NOT ({is_valid}) THEN concat_ws(',', {failing}) END AS errors",
+        *FEATURES,
     )
 
 
@@ -57,8 +47,32 @@ def validate_requests(spark: SparkSession, source: str) -> DataFrame:
     return validate(requests).drop("body").distinct()
 
 
-def _text(name: str) -> Column:
-    return F.expr(f"if(schema_of_variant(_members.{name}) = 'STRING', string(_members.{name}), NULL)")
+def _with_members(requests: DataFrame) -> DataFrame:
+    """Add two structs of the body's members as text. Both are null unless it is a single, well-formed object.
+
+    Spark's parser ignores whatever follows the first value, and reads 35 and "35" alike. So the body is read
+    twice. ``_members`` is read inside braces and ``_marked`` inside brackets, and trailing text breaks at least
+    one of the two. ``_marked`` also gets a space after every quote, so that only its strings start with one.
+    """
+    members = ", ".join(f"{name} string" for name in FEATURES)
+    in_braces = F.expr("""concat('{"members":', body, '}')""")
+    marked = ", ".join(f"` {name}` string" for name in CATEGORICAL)
+    in_brackets = F.expr("""concat('[', replace(body, '"', '" '), ']')""")
+    readings = F.struct(
+        F.from_json(in_braces, f"members struct<{members}>, malformed string", _STRICT_JSON).alias("_first"),
+        F.from_json(in_brackets, f"array<struct<{marked}>>").alias("_second"),
+    )
+    is_single = "_first.malformed IS NULL AND array_size(_second) = 1"
+    return requests.select("*", _once(readings)).selectExpr(
+        *requests.columns,
+        f"if({is_single}, _first.members, NULL) AS _members",
+        f"if({is_single}, get(_second, 0), NULL) AS _marked",
+    )
+
+
+def _once(fields: Column) -> Column:
+    """A struct's fields as columns. Behind this generator, later filters cannot make Spark compute them again."""
+    return F.inline_outer(F.array(fields))
 
 
 def _whole_number(name: str) -> Column:

@@ -22,7 +22,7 @@ from latewatch.ml.training import fit_on_export
 from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 # The statuses of orders that are still under way.
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")

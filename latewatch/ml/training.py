@@ -29,7 +29,7 @@ from latewatch.operators.frames import literal_rows, union_all
 from latewatch.plans.models import delivery_mart
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse, read_rows
+from latewatch.sources.warehouse import Warehouse, read_rows
 
 SELECTED_MODEL = "delay_model"
 DRIFT_REFERENCE = "drift_reference"

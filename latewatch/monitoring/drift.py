@@ -18,7 +18,7 @@ from latewatch.ml.requests import validate_requests
 from latewatch.operators import distances
 from latewatch.operators.distances import cells, count_cells
 from latewatch.plans.models import delivery_mart
-from latewatch.sources.tables import Warehouse, read_rows
+from latewatch.sources.warehouse import Warehouse, read_rows
 
 log = logging.getLogger(__name__)
 

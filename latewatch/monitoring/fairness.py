@@ -15,7 +15,7 @@ from latewatch.monitoring.metrics import CONFUSION, confusion, rate, with_rates
 from latewatch.monitoring.performance import scored_rows
 from latewatch.operators.running import with_running_totals
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.arithmetic import bin_of
 from latewatch.functions.risk import RISK_LEVELS, answer_columns, is_probability, risk_level
+from latewatch.functions.text import quote_texts
 from latewatch.ml.features import LABEL, has_label
 from latewatch.monitoring.metrics import confusion, evaluate, rate, with_rates
 from latewatch.monitoring.run_log import log_run
 from latewatch.operators.joins import hot_keys, look_up
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 # A class is summarised by this many evenly spaced quantiles, each of a rank that is right to one part in
 # the second number. Both classes together then move an AUC by at most 1/1000 + 2/4000.
@@ -103,7 +104,7 @@ def model_threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
 def risk_level_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Check how often orders of each risk level really came late."""
     scored = scored_rows(spark, source).withColumn("risk_level", risk_level(F.col("probability")))
-    return _outcomes_per_band(scored, "risk_level", f"array{tuple(RISK_LEVELS)}").selectExpr(
+    return _outcomes_per_band(scored, "risk_level", f"array({quote_texts(RISK_LEVELS)})").selectExpr(
         "model_name",
         "risk_level",
         "n_rows",

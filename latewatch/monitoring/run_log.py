@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 RUN_LOG = "model_runs"
 

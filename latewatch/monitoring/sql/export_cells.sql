@@ -1,4 +1,5 @@
 -- One row per exported row and column. The value is in number or in text; both are null where it is missing.
+-- A made-up row of nulls keeps every column in sight when nothing has been exported.
 SELECT * REPLACE (if(isfinite(number), number, NULL) AS number)
 FROM (
     SELECT
@@ -20,5 +21,5 @@ FROM (
             list_resize([]::VARCHAR[], 8)
             || [customer_state, primary_seller_state, primary_product_category, payment_type]
         ) AS text
-    FROM feature_exports
+    FROM (SELECT * FROM feature_exports UNION ALL BY NAME SELECT NULL::BIGINT AS row_id)
 )

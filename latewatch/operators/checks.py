@@ -2,22 +2,32 @@
 
 Every kind of check is a question about how often a value occurs: null at all, more than once, outside a
 list, or in a child but never in its parent. So each model is scanned once, the values of its checked
-columns are counted side by side with those of related columns, and the checks read the counts. There is
-no join, and a value that fills a third of a table shrinks to one row per task before the shuffle.
+columns are counted side by side with those of related columns, and the checks read the counts. Models are
+never joined, and a value that fills a third of a table shrinks to one row per task before the shuffle.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.functions.text import quote_name
 from latewatch.operators.frames import literal_rows, union_all
 
-_CHECK_COLUMNS = "check int, model string, column_name string, check_name string"
+# When a value breaks a check of each kind, given the rows that hold it in the model and in its parent.
+_IS_BROKEN = {
+    "not_null": "value IS NULL",
+    "unique": "value IS NOT NULL AND counts[slot] > 1",
+    "accepted_values": "NOT array_contains(accepted, value)",
+    "relationships": "value IS NOT NULL AND counts[parent_slot] = 0",
+}
+# These kinds count every offending row as a violation, the others every offending value.
+_VIOLATIONS = "sum(if(check_name IN ('not_null', 'relationships'), n_rows, 1))"
+_NAME = ("model", "column_name", "check_name")
 
 
 @dataclass(frozen=True)
@@ -31,10 +41,9 @@ class Check:
     parent: str | None = None
     parent_column: str | None = None
 
-    @property
-    def counts_rows(self) -> bool:
-        """Whether every offending row is a violation, as opposed to every offending value."""
-        return self.kind in ("not_null", "relationships")
+    def __post_init__(self) -> None:
+        if self.kind not in _IS_BROKEN:
+            raise ValueError(f"there is no kind of check called {self.kind!r}")
 
 
 def not_null(model: str, column: str) -> Check:
@@ -56,81 +65,70 @@ def relationships(model: str, column: str, parent: str, parent_column: str | Non
     return Check("relationships", model, column, parent=parent, parent_column=parent_column or column)
 
 
-class _Counted(NamedTuple):
-    """A column whose values are counted. Equal values of columns with the same topic meet in one row."""
-
-    topic: str
-    model: str
-    column: str
-
-
 def failing_values(checks: Sequence[Check], model_named: Callable[[str], DataFrame]) -> DataFrame:
     """Every value that breaks a check, as text, with the number of the model's rows that hold it."""
-    failures = _failures(checks, model_named)
-    return failures.join(F.broadcast(_named(failures, checks)), "check").select(
-        "model", "column_name", "check_name", "value", "n_rows"
-    )
+    _, failures = _run(checks, model_named)
+    return failures.select(*_NAME, "value", "n_rows")
 
 
 def check_results(checks: Sequence[Check], model_named: Callable[[str], DataFrame]) -> DataFrame:
     """One row per check, with its number of violations. A failing check does not stop the others."""
-    failures = _failures(checks, model_named)
-    by_rows = F.col("check").isin([number for number, check in enumerate(checks) if check.counts_rows])
-    totals = failures.groupBy("check").agg(F.sum(F.when(by_rows, F.col("n_rows")).otherwise(1)).alias("n"))
-    return _named(failures, checks).join(F.broadcast(totals), "check", "left").selectExpr(
-        "model", "column_name", "check_name", "coalesce(n, 0) AS violations", "n IS NULL AS passed"
+    declared, failures = _run(checks, model_named)
+    # At most one row per check.
+    totals = F.broadcast(failures.groupBy("check").agg(F.expr(f"{_VIOLATIONS} AS n")))
+    return declared.join(totals, "check", "left").selectExpr(
+        *_NAME, "coalesce(n, 0) AS violations", "n IS NULL AS passed"
     )
 
 
-def _named(beside: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    names = [(number, check.model, check.column, check.kind) for number, check in enumerate(checks)]
-    return literal_rows(beside.sparkSession, names, _CHECK_COLUMNS)
-
-
-def _child(check: Check) -> _Counted:
-    return _Counted(check.parent_column or check.column, check.model, check.column)
-
-
-def _parent(check: Check) -> _Counted:
-    return _Counted(check.parent_column, check.parent, check.parent_column)
-
-
-def _failures(checks: Sequence[Check], model_named: Callable[[str], DataFrame]) -> DataFrame:
-    """Rows of check (its place in ``checks``), value and n_rows."""
+class _Tally:
+    """Where each checked column is counted.
+
+    A column shares a topic with its parent and its namesakes, and has a slot of its own within the topic.
+    Counting gives one row per topic and value, whose ``counts`` array is indexed by slot.
+    """
+
+    def __init__(self) -> None:
+        self._topics: dict[str, dict[tuple[str, str], int]] = {}
+
+    def add(self, check: Check) -> tuple[int, int, int | None]:
+        """Have the check's columns counted. Returns its topic, its slot and its parent's slot."""
+        name = check.parent_column or check.column
+        slots = self._topics.setdefault(name, {})
+        own = slots.setdefault((check.model, check.column), len(slots))
+        parent = slots.setdefault((check.parent, name), len(slots)) if check.parent else None
+        return list(self._topics).index(name), own, parent
+
+    def count(self, model_named: Callable[[str], DataFrame], only_nulls: Sequence[int]) -> DataFrame:
+        """Rows of topic, value and counts. Of the topics in ``only_nulls`` no other values are counted."""
+        cells = defaultdict(list)
+        for topic, slots in enumerate(self._topics.values()):
+            for (model, column), slot in slots.items():
+                cells[model].append(f"{topic}, {slot}, string({quote_name(column)})")
+        values = union_all(
+            model_named(model).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (topic, slot, value)")
+            for model, own in cells.items()
+        )
+        counts = ", ".join(f"count_if(slot = {slot})" for slot in range(max(map(len, self._topics.values()))))
+        wanted = values.where(F.col("value").isNull() | ~F.col("topic").isin(list(only_nulls)))
+        return wanted.groupBy("topic", "value").agg(F.expr(f"array({counts}) AS counts"))
+
+
+def _run(checks: Sequence[Check], model_named: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The checks as rows, and those rows once for every value that breaks them."""
     if not checks:
         raise ValueError("there are no checks to run")
-    counted = sorted({*map(_child, checks), *(_parent(check) for check in checks if check.parent)})
-    topics = sorted({column.topic for column in counted})
-    # Within its topic each column has a slot, and the counts of a value are n_0, n_1 and so on by slot.
-    slots = {column: [peer for peer in counted if peer.topic == column.topic].index(column) for column in counted}
-
-    def values_of(model: str) -> DataFrame:
-        cells = [
-            f"{topics.index(column.topic)}, {slots[column]}, string(`{column.column}`)"
-            for column in counted
-            if column.model == model
-        ]
-        return model_named(model).selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (topic, slot, value)")
-
-    def offending_rows(check: Check) -> Column:
-        own = f"n_{slots[_child(check)]}"
-        match check.kind:
-            case "not_null":
-                broken = F.expr("value IS NULL")
-            case "unique":
-                broken = F.expr(f"value IS NOT NULL AND {own} > 1")
-            case "accepted_values":
-                broken = F.col("value").isNotNull() & ~F.col("value").isin(*check.accepted)
-            case "relationships":
-                broken = F.expr(f"value IS NOT NULL AND n_{slots[_parent(check)]} = 0")
-            case other:
-                raise ValueError(f"there is no kind of check called {other!r}")
-        return F.when(F.expr(f"topic = {topics.index(_child(check).topic)} AND {own} > 0") & broken, F.col(own))
-
-    values = union_all(values_of(model) for model in sorted({column.model for column in counted}))
-    counts = values.groupBy("topic", "value").agg(
-        *(F.expr(f"count_if(slot = {slot}) AS n_{slot}") for slot in sorted(set(slots.values())))
+    tally = _Tally()
+    places = {check: tally.add(check) for check in checks}
+    topics = {check: topic for check, (topic, _, _) in places.items()}
+    only_nulls = set(topics.values()) - {topics[check] for check in checks if check.kind != "not_null"}
+    counts = tally.count(model_named, sorted(only_nulls))
+    declared = literal_rows(
+        counts.sparkSession,
+        [(no, check.model, check.column, check.kind, check.accepted, *places[check]) for no, check in enumerate(places)],
+        "check int, model string, column_name string, check_name string, accepted array<string>, "
+        "topic int, slot int, parent_slot int",
     )
-    offences = [offending_rows(check) for check in checks]
-    offenders = counts.where(F.coalesce(*offences).isNotNull())
-    return offenders.select("value", F.posexplode(F.array(*offences)).alias("check", "n_rows")).where("n_rows > 0")
+    is_broken = " ".join(f"WHEN '{kind}' THEN {condition}" for kind, condition in _IS_BROKEN.items())
+    failures = counts.join(F.broadcast(declared), "topic").where(f"counts[slot] > 0 AND CASE check_name {is_broken} END")
+    return declared, failures.selectExpr("*", "counts[slot] AS n_rows")

@@ -8,61 +8,72 @@ the plan is an ordinary join, free to broadcast or to reuse a partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence, Set
+import math
+from collections.abc import Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.sizing import is_small, task_rows
+from latewatch.operators.frames import literal_rows
+from latewatch.operators.sizing import fits_broadcast, is_small, task_rows
 
-NO_HOT_KEYS: frozenset = frozenset()
+# Each hot value of a key, with the number of pieces to cut its rows into.
+HotKeys = Mapping[str | int | None, int]
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
-# A key beyond the thousand largest has under a thousandth of the rows. It is joined in full, but unsalted.
-_MAX_HOT_KEYS = 1000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+# A key beyond the 10,000 largest has under 0.01% of the rows. It is joined in full, but unsalted.
+_MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_TASK = 100
+# Pieces are hashed to tasks, where several may meet, so each is kept to a part of a task's worth.
+_PIECES_PER_TASK = 4
 
 
-def hot_keys(frame: DataFrame, key: str) -> frozenset:
+def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     """The values of ``key``, null included, that hold more than a task's worth of rows.
 
     They are found in a thin sample of the one column. The answer affects the plan, never the result.
     """
     if is_small(frame):
         return NO_HOT_KEYS
-    threshold = task_rows(frame.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sampled = frame.select(key).sample(fraction, seed=0).groupBy(key).count()
-    largest = sampled.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return frozenset(row[key] for row in largest.take(_MAX_HOT_KEYS))
-
-
-def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot_left: Set, hot_right: Set) -> DataFrame:
+    spark = frame.sparkSession
+    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows(spark))
+    in_tasks = (F.count("*") / (fraction * task_rows(spark))).alias("tasks")
+    sizes = frame.select(key).sample(fraction, seed=0).groupBy(key).agg(in_tasks)
+    largest = sizes.where("tasks >= 1").orderBy(F.desc("tasks")).take(_MAX_HOT_KEYS)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {value: math.ceil(_PIECES_PER_TASK * min(tasks, partitions)) for value, tasks in largest}
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: HotKeys, hot_right: HotKeys
+) -> DataFrame:
     """The inner or left join of two frames on ``key``, with each hot key's rows spread over many tasks.
 
     Every key in ``hot_right`` must occur in ``right``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be salted, not {how!r}")
-    hot_right = hot_right - {None}
-    if not hot_left and not hot_right:
+    hot_right = {value: pieces for value, pieces in hot_right.items() if value is not None}
+    if not (hot_left or hot_right) or fits_broadcast(right):
         return left.join(right, key, how)
 
     salts = []
-    right = right.where(F.col(key).isNotNull()).withColumn("_matched", F.lit(True))
+    right = right.where(f"{key} IS NOT NULL").withColumn("_matched", F.lit(True))
     if hot_left:
-        left, right = _spread(left, right, _is_in(key, hot_left), "_left_salt")
-        salts.append("_left_salt")
+        left, right = _dealt(left, key, hot_left, "_left"), _copied(right, key, hot_left, "_left")
+        salts += ["_left_pieces", "_left_salt"]
     if hot_right:
-        right, left = _spread(right, left, _is_in(key, hot_right), "_right_salt")
-        salts.append("_right_salt")
+        left, right = _copied(left, key, hot_right, "_right"), _dealt(right, key, hot_right, "_right")
+        salts += ["_right_pieces", "_right_salt"]
     joined = left.join(right, [key, *salts], how)
     if hot_right and how == "left":
-        # A copy that met none of its key's rows is no unmatched row: its partners have other salts.
-        joined = joined.where(F.col("_matched").isNotNull() | ~_is_in(key, hot_right))
+        # A copy that met none of its key's rows is no unmatched row: its partners are in other pieces.
+        joined = joined.where("_matched OR _right_pieces = 1")
     return joined.drop("_matched", *salts)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Set | None = None) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: HotKeys | None = None) -> DataFrame:
     """Join ``rows`` to a ``table`` that has each key at most once.
 
     ``rows`` are searched for hot keys unless ``hot`` names them. Name them if ``rows`` are costly to compute.
@@ -70,20 +81,35 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot:
     return salted_join(rows, table, key, how, hot_keys(rows, key) if hot is None else hot, NO_HOT_KEYS)
 
 
+def restrict(rows: DataFrame, keys_of: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
+    """Those ``rows`` whose key occurs in ``keys_of``. While that is small, the rows are not shuffled."""
+    return look_up(rows, keys_of.select(key).distinct(), key, "inner", hot).selectExpr(*rows.columns)
+
+
 def join_groups(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the one summary of its group, where null is a group like any other."""
+    """Give each row the one summary of its group, where null is a group like any other.
+
+    Both sides are shuffled afresh unless one is broadcast, so adaptive execution can split a huge group.
+    """
     group = F.struct(*by).alias("_group")
     return rows.select("*", group).join(summaries.select("*", group).drop(*by), "_group").drop("_group")
 
 
-def _is_in(key: str, values: Set) -> Column:
-    return F.coalesce(F.col(key).isin(list(values - {None})), F.lit(False)) | (F.col(key).isNull() & (None in values))
+def _dealt(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
+    """Each row in one piece of its key."""
+    # Salting by input partition also separates identical rows, and a retried task salts the same way.
+    return _with_pieces(frame, key, hot, side).selectExpr("*", f"spark_partition_id() % {side}_pieces AS {side}_salt")
 
 
-def _spread(split: DataFrame, copied: DataFrame, is_hot: Column, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal one side's hot rows over as many salts as a shuffle has partitions; copy their partners to each."""
-    ways = int(split.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Salting by input partition also separates identical rows, and a retried task salts the same way.
-    own_salt = F.when(is_hot, F.spark_partition_id() % ways).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return split.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(every_salt))
+def _copied(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
+    """Each row in every piece of its key."""
+    every_salt = f"explode(sequence(0, {side}_pieces - 1)) AS {side}_salt"
+    return _with_pieces(frame, key, hot, side).selectExpr("*", every_salt)
+
+
+def _with_pieces(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
+    pieces = literal_rows(frame.sparkSession, hot.items(), f"_hot {dict(frame.dtypes)[key]}, _pieces int")
+    # At most _MAX_HOT_KEYS rows for each table that was searched.
+    return frame.join(F.broadcast(pieces), F.expr(f"{key} <=> _hot"), "left").selectExpr(
+        *frame.columns, f"coalesce(_pieces, 1) AS {side}_pieces"
+    )

@@ -1,15 +1,16 @@
 """Running totals and positions over groups of any size.
 
 A window sorts each group in a single task. Exact quantiles, AUC, drift distances and stratified splits
-all run over a handful of huge groups, so here the sorted rows are cut into equal slices, each slice is
-summed in its own task, and the sums of the slices before it are added afterwards.
+all run over a handful of huge groups, so here the sorted rows are cut into equal slices, and each slice is
+walked in its own task, starting from what the slices before it add up to. A plain window is used only
+where the whole input is no more than one task's worth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.operators.sizing import is_small
@@ -29,56 +30,46 @@ def with_running_totals(
     ``<name>_total`` sums the whole group. For each ``rising`` column, which must never fall along the way,
     ``<name>_before`` is its last non-null value in an earlier row. Rows that tie come in any order.
     """
-    if not is_small(frame):
-        # Writing the slices fixes their sampled boundaries for both passes and for any retry.
-        sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-        if not is_small(sliced):
-            return _across_slices(sliced, by, order, amounts, rising)
-        frame = sliced.drop("_slice")
-    earlier, so_far, whole = _frames(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumns(
-        {f"{name}_through": F.sum(name).over(so_far) for name in amounts}
-        | {f"{name}_total": F.sum(name).over(whole) for name in amounts}
-        | {f"{name}_before": F.max(name).over(earlier) for name in rising}
+    group_totals = {name: F.sum(name) for name in amounts}
+    if is_small(frame):
+        return _walk(frame, by, order, group_totals, rising)
+
+    # Writing the slices fixes their sampled boundaries for both passes and for any retry.
+    sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    summaries = sliced.groupBy(*by, "_slice").agg(
+        *(F.sum(name).alias(name) for name in amounts), *(F.max(name).alias(name) for name in rising)
+    )
+    # Like a balance brought forward, an opening row stands for all that its group has in earlier slices.
+    openings = _walk(summaries, by, ["_slice"], group_totals, rising).selectExpr(
+        *by,
+        "_slice",
+        "true AS _opening",
+        *(f"{name}_through - {name} AS {name}" for name in amounts),
+        *(f"{name}_before AS {name}" for name in rising),
+        *(f"{name}_total" for name in amounts),
     )
+    opened = sliced.withColumn("_opening", F.lit(False)).unionByName(openings, allowMissingColumns=True)
+    slice_per_task = opened.repartitionById(max(1, len(sliced.inputFiles())), "_slice")
+    opening_totals = {name: F.max(f"{name}_total") for name in amounts}
+    walked = _walk(slice_per_task, [*by, "_slice"], [F.desc("_opening"), *order], opening_totals, rising)
+    return walked.where("NOT _opening").drop("_slice", "_opening")
 
 
 def with_position(frame: DataFrame, by: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 1, and the ``group_size``."""
     counted = with_running_totals(frame.withColumn("_row", F.lit(1)), by, order, ["_row"])
-    return counted.drop("_row").withColumnsRenamed({"_row_through": "position", "_row_total": "group_size"})
+    return counted.selectExpr(*frame.columns, "_row_through AS position", "_row_total AS group_size")
 
 
-def _frames(window: WindowSpec) -> tuple[WindowSpec, WindowSpec, WindowSpec]:
-    """The rows before the current one, those up to and including it, and all rows."""
-    ends = (-1, Window.currentRow, Window.unboundedFollowing)
-    return tuple(window.rowsBetween(Window.unboundedPreceding, end) for end in ends)
-
-
-def _across_slices(
-    sliced: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str | Column],
-    amounts: Sequence[str],
-    rising: Sequence[str],
+def _walk(
+    frame: DataFrame, by: Sequence[str], order: Sequence[str | Column], totals: dict[str, Column], rising: Sequence[str]
 ) -> DataFrame:
-    # As fields of a struct, null group values join like any others.
-    rows = sliced.withColumn("_part", F.struct(*by, "_slice")).drop("_slice")
-
-    earlier, _, whole = _frames(Window.partitionBy(*(f"_part.{name}" for name in by)).orderBy("_part._slice"))
-    summaries = rows.groupBy("_part").agg(
-        *(F.sum(name).alias(name) for name in amounts), *(F.max(name).alias(name) for name in rising)
-    )
-    carried = summaries.select(
-        "_part",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_carried") for name in amounts),
-        *(F.max(name).over(earlier).alias(f"{name}_carried") for name in rising),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in amounts),
-    )
-
-    earlier, so_far, _ = _frames(Window.partitionBy("_part").orderBy(*order))
-    walked = rows.join(carried, "_part").withColumns(
-        {f"{name}_through": F.col(f"{name}_carried") + F.sum(name).over(so_far) for name in amounts}
-        | {f"{name}_before": F.greatest(f"{name}_carried", F.max(name).over(earlier)) for name in rising}
+    """The walk in plain windows. ``totals`` has each amount with the aggregate that gives its total."""
+    window = Window.partitionBy(*by).orderBy(*order)
+    ends = (-1, Window.currentRow, Window.unboundedFollowing)
+    earlier, so_far, whole = (window.rowsBetween(Window.unboundedPreceding, end) for end in ends)
+    return frame.withColumns(
+        {f"{name}_through": F.sum(name).over(so_far) for name in totals}
+        | {f"{name}_total": total.over(whole) for name, total in totals.items()}
+        | {f"{name}_before": F.max(name).over(earlier) for name in rising}
     )
-    return walked.drop("_part", *(f"{name}_carried" for name in (*amounts, *rising)))

@@ -2,6 +2,7 @@
 
 Spreading hot keys and huge groups takes extra passes, which are wasted on inputs that one task would
 handle anyway. The yardstick is the session's own ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+Sizes are Spark's estimates, so asking for one runs no job.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ _COMPRESSION = 2
 
 
 def task_bytes(spark: SparkSession) -> int:
-    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", spark.conf.get(TASK_SIZE_SETTING).strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return _size_setting(spark, TASK_SIZE_SETTING)
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -29,17 +29,24 @@ def task_rows(spark: SparkSession) -> int:
     return max(1, task_bytes(spark) // _ROW_BYTES)
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the files that ``frame`` reads; huge where Spark does not know it. Runs no job."""
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that ``frame`` reads is no more than a task's worth. An input of unknown size is not."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    size = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+    return size * _COMPRESSION <= task_bytes(frame.sparkSession)
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is no more than a task's worth."""
-    return input_bytes(frame) * _COMPRESSION <= task_bytes(frame.sparkSession)
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark will broadcast ``frame`` in a join of its own accord."""
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= _size_setting(frame.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def materialize_if_large(frame: DataFrame) -> DataFrame:
     """``materialize``, unless the inputs are so small that computing the rows again is cheaper."""
     return frame if is_small(frame) else materialize(frame)
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

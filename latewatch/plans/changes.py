@@ -14,12 +14,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.operators.joins import restrict
 from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources import files
+from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import KeyedTable, Table, Warehouse
+from latewatch.sources.tables import Table
+from latewatch.sources.warehouse import Warehouse
 
 ORDER_COLUMNS = tuple(FEEDS["orders"].names)
 DEFAULT_BATCHES = 3
@@ -85,7 +88,7 @@ def upsert_orders(
     """
     inputs, stored = Warehouse(spark, source), Warehouse(spark, target)
     updates = inputs.read("order_updates")
-    orders = stored.keyed_table("current_orders", "order_id")
+    orders = stored.keyed_table("current_orders")
     orphans = updates.where("order_id IS NULL").distinct()
     preparations = {"rejected": partial(stored.table("rejected_updates").replace, orphans)}
     if not orders.exists():
@@ -109,7 +112,7 @@ def refresh_delivery_incremental(
     """
     inputs, stored = Warehouse(spark, source), Warehouse(spark, target)
     models = Models(inputs.read)
-    mart = stored.keyed_table("current_delivery_performance", "order_id")
+    mart = stored.keyed_table("current_delivery_performance")
     applied = stored.keyed_table("_progress/applied_to_delivery_performance", "order_id")
     log = ChangeLog(inputs.read("order_updates"), stored.table("_progress/current_delivery_performance"))
 
@@ -130,7 +133,7 @@ def _details_of_touched_orders(models: Models, updates: DataFrame) -> Models:
     """The sources cut down to what ``updates`` can touch, so that each is scanned once, not once per batch."""
 
     def touched(feed: str, key: str) -> DataFrame:
-        return models.staged(feed).join(updates.select(key).distinct(), key, "left_semi")
+        return restrict(models.staged(feed), updates, key, models.hot(key, feed))
 
     lines = Models(models.read_raw, stg_order_items=touched("order_items", "order_id"))
     details = {

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from latewatch.errors import DeliveryError
 from latewatch.functions import csv
-from latewatch.functions.parsing import parse_as
+from latewatch.functions.parsing import parse_as, parse_time
+from latewatch.functions.text import quote_name, quote_texts
 from latewatch.operators.frames import union_all
 from latewatch.session import run_together
 from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS, OPTIONAL_COLUMNS, TEXT
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.tables import CSV_READ_OPTIONS
+from latewatch.sources.warehouse import Warehouse
 
 REJECTED_RECORDS = "rejected_records"
 
@@ -35,7 +37,7 @@ def judge_records(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> Da
     Where records carry their file's header, fields are found by name, so a file may order them freely and
     have further ones. A header that lacks a required field stops the load.
     """
-    layouts = " ".join(f"WHEN '{feed}' THEN array{tuple(FEED_FIELDS[feed])}" for feed in feeds)
+    layouts = " ".join(f"WHEN '{feed}' THEN array({quote_texts(FEED_FIELDS[feed])})" for feed in feeds)
     required = F.expr(f"CASE feed {layouts} END")
     records = records.where(F.col("feed").isin(*feeds))
     if "header" in records.columns:
@@ -112,6 +114,8 @@ def ingest_csv_folder(spark: SparkSession, source: str, target: str | None = Non
 
 def ingest_feed(spark: SparkSession, source: str, feed: str, target: str | None = None) -> DataFrame:
     """Replace the raw table of a single feed and return its rows. Bad records go to rejected_<feed>."""
+    if feed not in FEEDS:
+        raise DeliveryError(f"{feed!r} is none of the feeds {', '.join(FEEDS)}")
     records = read_delivery(spark, source)
     stored, _ = load_feeds(records, Warehouse(spark, target), [feed], f"rejected_{feed}")[feed]
     return stored
@@ -127,6 +131,21 @@ def ingest_reviews_csv(spark: SparkSession, source: str, target: str | None = No
     return ingest_feed(spark, source, "order_reviews", target)
 
 
+def ingest_other_csv(spark: SparkSession, path: str, name: str, target: str | None = None) -> DataFrame:
+    """Load CSV files that belong to no feed, such as a lookup table, into the table raw_<name>.
+
+    There is no declared schema, so the header names the columns. Those named like dates become timestamps,
+    null where impossible, and all others stay text. A malformed record stops the load.
+    """
+    texts = spark.read.options(enforceSchema="false", **CSV_READ_OPTIONS).csv(path)
+    times = {column: parse_time(F.col(quote_name(column))) for column in texts.columns if is_named_like_date(column)}
+    return Warehouse(spark, target).table(f"raw_{name}").replace(texts.withColumns(times))
+
+
+def is_named_like_date(column: str) -> bool:
+    return "date" in column or "timestamp" in column
+
+
 def _check_headers(records: DataFrame) -> None:
     headers = records.where("line_no = 1").selectExpr(
         "file_name", "array_except(required, coalesce(header, array())) AS missing"

@@ -14,7 +14,7 @@ from latewatch.operators.frames import union_all
 from latewatch.plans.models import LAYERS, Models
 from latewatch.session import run_together
 from latewatch.sources.schemas import OPTIONAL_COLUMNS, RAW_TABLES
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 
 def check_sources(raw: Warehouse) -> None:

@@ -7,6 +7,7 @@ audit show where that happens. Models that only sum such rows up count the copie
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 
 from latewatch.functions import delay
 from latewatch.functions.arithmetic import exact_mean
-from latewatch.operators.joins import NO_HOT_KEYS, hot_keys, look_up, salted_join
+from latewatch.operators.joins import NO_HOT_KEYS, HotKeys, hot_keys, look_up, salted_join
 from latewatch.operators.sizing import is_small, materialize_if_large
 from latewatch.plans.staging import STAGING, stage
 from latewatch.session import run_together
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 # Every model by layer, in dependency order.
 LAYERS = {
@@ -27,6 +28,7 @@ LAYERS = {
     "intermediate": ("int_orders_with_delivery_delay", "int_order_reviews_joined", "int_order_items_enriched"),
     "marts": ("dim_customers", "dim_sellers", "fct_order_items", "fct_delivery_performance", "fct_seller_performance"),
 }
+MODEL_NAMES = (*(name for names in LAYERS.values() for name in names), "order_item_summary")
 
 BASKET_COLUMNS = (
     "n_items",
@@ -71,7 +73,7 @@ class Models:
     def __init__(self, read_raw: Callable[[str], DataFrame], **stored: DataFrame):
         self.read_raw = cache(read_raw)
         self.stored = stored
-        self._hot_keys: dict[tuple[str, str], frozenset] = {}
+        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, source: str) -> Models:
@@ -89,7 +91,7 @@ class Models:
             return self.stored[name]
         if name in LAYERS["staging"]:
             return self.staged(name.removeprefix("stg_"))
-        if name not in (*LAYERS["intermediate"], *LAYERS["marts"], "order_item_summary"):
+        if name not in MODEL_NAMES:
             raise KeyError(f"there is no model named {name!r}")
         return getattr(self, name)
 
@@ -106,10 +108,10 @@ class Models:
         """The same models for other orders."""
         return Models(self.read_raw, **{**self.stored, "stg_orders": stage("orders", raw_orders)})
 
-    def hot(self, key: str, *feeds: str) -> frozenset:
+    def hot(self, key: str, *feeds: str) -> HotKeys:
         """The values of ``key`` that are hot in any of ``feeds``. Tables are cheaper to search than joins."""
         self._search_hot_keys([(feed, key) for feed in feeds])
-        return NO_HOT_KEYS.union(*(self._hot_keys[feed, key] for feed in feeds))
+        return sum((Counter(self._hot_keys[feed, key]) for feed in feeds), Counter())
 
     def _search_hot_keys(self, columns: Sequence[tuple[str, str]]) -> None:
         searches = {}
@@ -222,7 +224,9 @@ class Models:
     @cached_property
     def deliveries(self) -> DataFrame:
         """The rows of the delivery mart without the basket columns, and so without reading order lines."""
-        facts = self.stored.get("fct_delivery_performance") or self._delivery_facts(basket=False)
+        if "fct_delivery_performance" in self.stored:
+            return self.stored["fct_delivery_performance"].drop(*BASKET_COLUMNS)
+        facts = self._delivery_facts(basket=False)
         return facts.selectExpr(*(name for name in DELIVERY_COLUMNS if name not in BASKET_COLUMNS))
 
     def _delivery_facts(self, basket: bool) -> DataFrame:
@@ -244,7 +248,8 @@ class Models:
         The joins on the order id come first, so that they share one partitioning.
         """
         if basket:
-            orders = look_up(orders, self.named("order_item_summary"), "order_id", hot=self.hot("order_id", *built_from))
+            baskets = self.named("order_item_summary")
+            orders = look_up(orders, baskets, "order_id", hot=self.hot("order_id", *built_from))
         paid = self._join(orders, "order_payments", "order_id", "left", built_from)
         return self._join(paid, "customers", "customer_id", "left", ["orders"])
 

@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.errors import ChecksFailed, RefreshFailed
+from latewatch.ml.models import CANDIDATES, Candidate
 from latewatch.ml.training import train_and_publish
-from latewatch.operators.checks import check_results
+from latewatch.operators.checks import Check, check_results
 from latewatch.operators.frames import literal_rows, union_all
 from latewatch.plans.ingest import load_feeds
 from latewatch.plans.marts import publish_marts
@@ -19,7 +20,7 @@ from latewatch.plans.models import Models
 from latewatch.plans.quality import CHECKS, require_passed
 from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +46,8 @@ def weekly_refresh(
     target: str | None = None,
     strict: bool = False,
     retry_wait: float = 30.0,
+    checks: Sequence[Check] = CHECKS,
+    candidates: Sequence[Candidate] = CANDIDATES,
 ) -> DataFrame:
     """Ingest the CSV folder, build the marts, check them and retrain, stopping at the first failed stage.
 
@@ -62,12 +65,12 @@ def weekly_refresh(
         return publish_marts(warehouse, warehouse).named("fct_delivery_performance").count()
 
     def test() -> int:
-        results = check_results(CHECKS, Models.published(spark, warehouse.location).named)
+        results = check_results(checks, Models.published(spark, warehouse.location).named)
         require_passed(warehouse.table("check_results").replace(results))
         return 0
 
     def train() -> int:
-        return train_and_publish(warehouse.read("fct_delivery_performance"), warehouse).first().n_rows
+        return train_and_publish(warehouse.read("fct_delivery_performance"), warehouse, candidates).first().n_rows
 
     stages = [
         # The files may still be on their way, so ingest waits before it tries again.

@@ -20,7 +20,8 @@ from latewatch.operators.joins import salted_join
 from latewatch.plans.models import Models, seller_sales
 from latewatch.session import run_together
 from latewatch.sources.schemas import BIGINT, INT, TEXT, columns
-from latewatch.sources.tables import CsvTable, Warehouse
+from latewatch.sources.tables import CsvTable
+from latewatch.sources.warehouse import Warehouse
 
 _AMOUNT = DecimalType(18, 2)
 _TOTAL = DecimalType(28, 2)

@@ -17,7 +17,7 @@ from latewatch.functions.parsing import parse_postal_prefix, parse_time
 from latewatch.functions.text import clean_code, clean_name
 from latewatch.operators.frames import union_all
 from latewatch.sources.schemas import FEEDS, OPTIONAL_COLUMNS
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

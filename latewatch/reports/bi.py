@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from latewatch.operators.frames import union_all
 from latewatch.plans.models import Models, delivery_mart
 from latewatch.reports import kpis
 from latewatch.session import run_together
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 SLICERS = ("customer_state", "delay_bucket", "primary_product_category")
 # The relationships of the star schema, as fact, dimension and key.
@@ -37,9 +38,9 @@ def bi_slicer_cube(spark: SparkSession, source: str) -> DataFrame:
 def bi_measures(
     spark: SparkSession,
     source: str,
-    states: list[str] | None = None,
-    buckets: list[str] | None = None,
-    categories: list[str] | None = None,
+    states: Sequence[str] | None = None,
+    buckets: Sequence[str] | None = None,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """Give the measures for one setting of the slicers, each of which may select several values or all."""
     deliveries = delivery_mart(spark, source, basket=bool(categories))

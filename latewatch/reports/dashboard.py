@@ -12,7 +12,7 @@ from latewatch.plans.models import Models
 from latewatch.reports import kpis
 from latewatch.reports.sellers import best_sellers
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 

@@ -20,7 +20,8 @@ from latewatch.plans.models import delivery_mart
 from latewatch.reports import kpis
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import CsvTable, Warehouse
+from latewatch.sources.tables import CsvTable
+from latewatch.sources.warehouse import Warehouse
 
 _QUANTITIES = (
     "delay_days",

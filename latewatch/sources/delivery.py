@@ -14,18 +14,21 @@ from latewatch.functions import csv
 from latewatch.sources import files
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 # A table of this name in the delivery folder holds files that the sender has already cut into records.
 RECORD_TABLE = "csv_lines"
-CSV_FILES = "*.{csv,csv.gz}"
+# A file is named after its feed, as in orders.csv, orders_0007.csv or shop_orders_full.csv.gz.
+CSV_FILES = f"{{,*[_-]}}{{{','.join(FEEDS)}}}{{,[_.-]*}}.{{csv,csv.gz}}"
 
 # Two unpaired quotes this far apart are two damaged records, not the ends of a single one.
 _MAX_LINES_PER_RECORD = 100_000
+_OF_THE_FILE = ("feed", "file_name", "header")
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The records delivered in ``folder``. A folder without CSV files is an error, not an empty delivery."""
+    """The records of the feeds in ``folder``. To have no file of any feed is an error, not an empty delivery."""
     if files.any_match(spark, f"{folder}/{CSV_FILES}"):
         return read_csv_files(spark, [f"{folder}/{CSV_FILES}"])
     tables = Warehouse(spark, folder)
@@ -33,11 +36,10 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
         records = tables.read(RECORD_TABLE)
         if not records.isEmpty():
             return records
-    raise DeliveryError(f"{folder} holds no CSV file")
+    raise DeliveryError(f"{folder} holds no CSV file of the feeds {', '.join(FEEDS)}")
 
 
 def feed_of(file_name: Column) -> Column:
-    """The feed that a file is named after, as in orders.csv, orders_0007.csv or shop_orders_full.csv.gz."""
     return F.regexp_extract(file_name, rf"(?:^|[_-])({'|'.join(FEEDS)})[_.-]", 1)
 
 
@@ -45,42 +47,44 @@ def read_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The records of CSV files. Each has the number of its first line, and its file's ``header`` names."""
     lines = _numbered_lines(spark, paths)
     placed = lines.join(materialize(_continued_lines(lines)), ["file_name", "line_no"], "left")
-    columns = ["file_name", "header", "line_no", "line"]
 
-    gathered = placed.where("first_line IS NOT NULL").groupBy("file_name", "header", "first_line")
+    gathered = placed.where("first_line IS NOT NULL").groupBy(*_OF_THE_FILE, "first_line")
     pieces = gathered.agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("pieces"))
     text = F.array_join("pieces.line", "\n")
     whole = F.array(F.struct(F.col("first_line").alias("line_no"), text.alias("line")))
     # Lines that make no record together stand alone again, so that only the damaged ones are rejected.
     mended = F.when(csv.is_well_quoted(_without_line_end(text)), whole).otherwise(F.col("pieces"))
 
-    records = placed.where("first_line IS NULL").select(*columns)
-    records = records.unionByName(pieces.select("file_name", "header", F.inline(mended)))
-    return records.withColumns({"line": _without_line_end(F.col("line")), "feed": feed_of(F.col("file_name"))})
+    records = placed.where("first_line IS NULL").select(*_OF_THE_FILE, "line_no", "line")
+    records = records.unionByName(pieces.select(*_OF_THE_FILE, F.inline(mended)))
+    return records.withColumn("line", _without_line_end(F.col("line")))
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Each line with its number: its place in its block of the file, plus the lines of earlier blocks."""
+    # Stored with their feed, the lines of other feeds are skipped unread when one feed is loaded.
     lines = materialize(
         spark.read.text(paths, lineSep="\n").select(
-            "_metadata.file_name",
+            feed_of(F.col("_metadata.file_name")).alias("feed"),
+            F.col("_metadata.file_name").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("line"),
             csv.has_unpaired_quote(F.col("value")).alias("unpaired"),
         )
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    header = _without_line_end(F.regexp_replace(F.first("opening").over(in_file), "^﻿", ""))
+    in_file = Window.partitionBy("file").orderBy("block")
+    header = _without_line_end(F.ltrim(F.first("opening").over(in_file), F.lit(_BYTE_ORDER_MARK)))
     blocks = (
-        lines.groupBy("file_name", "block")
+        lines.groupBy("file", "block")
         .agg(F.count("*").alias("n"), F.max("place").alias("last"), F.min_by("line", "place").alias("opening"))
         .withColumns({"shift": F.sum("n").over(in_file) - F.col("last"), "header": header})
-        .select("file_name", "block", "shift", "header")
+        # Spark gives the name as it stands in the file's URI.
+        .selectExpr("file", "block", "shift", "header", "url_decode(replace(file, '+', '%2B')) AS file_name")
         .withColumn("header", F.transform(csv.split_record(F.col("header")), csv.unquote))
     )
-    numbered = lines.join(materialize(blocks), ["file_name", "block"])
-    return numbered.selectExpr("file_name", "header", "place + shift AS line_no", "line", "unpaired")
+    numbered = lines.join(materialize(blocks), ["file", "block"])
+    return numbered.selectExpr(*_OF_THE_FILE, "place + shift AS line_no", "line", "unpaired")
 
 
 def _continued_lines(lines: DataFrame) -> DataFrame:

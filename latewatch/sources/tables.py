@@ -6,8 +6,8 @@ new numbered folder of ordinary Parquet or CSV files, and counts only once its m
     fct_order_items/000001-full/          replaced by the next one
     fct_order_items/000002-full/          the table's rows
     fct_order_items/000003-full/          a stopped write: no marker, ignored
-    scored_requests/000001-part-batch0/   appended parts, read together
-    scored_requests/000002-part-batch1/
+    load_log/000001-part-batch0/          appended parts, read together
+    load_log/000002-part-batch1/
 
 Nothing is ever deleted here; ``Table.superseded`` lists what a retention policy may expire. A table has
 one writer at a time.
@@ -16,24 +16,18 @@ one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latewatch.errors import LostProgressError, MissingTableError
 from latewatch.sources import files
-from latewatch.sources.schemas import INPUT_TABLES
-from latewatch.sources.scratch import scratch_folder
-
-_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-batch(?P<batch>\d+))?")
 
 # RFC 4180 with a header. Null is an empty field and empty text is "", and padding is kept, so that
 # values read back exactly as they were written.
-_CSV_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -41,13 +35,18 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 # Spark would read "" as null too, unless null is given a spelling that no field has.
-_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**CSV_WRITE_OPTIONS, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
+
 # CSV files that are compressed or hold line breaks cannot be split, so each is kept to one task's worth.
 _CSV_RECORDS_PER_FILE = 2_000_000
+_MARKER = "_COMMITTED"
+_VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-batch(?P<batch>\d+))?")
 
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """One write: either the table's full content or a part to add, possibly from a stream's batch."""
+
     number: int
     path: str
     is_full: bool
@@ -69,11 +68,33 @@ class Table:
     def exists(self) -> bool:
         return self.latest() is not None
 
+    def read(self) -> DataFrame:
+        return self.scan(self.folders())
+
+    def scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return a scan of what is stored."""
+        self._write(rows, "full", batch)
+        return self.read()
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        self._write(rows, "part", batch)
+
+    def commit(self, write: Callable[[str], object], kind: str = "full", batch: int | None = None) -> str:
+        """Let ``write`` fill a new folder, then make that folder visible and return its path."""
+        folder = f"{self.path}/{self.next_number():06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
+        write(folder)
+        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        return folder
+
     def latest(self) -> Version | None:
         return next(self._committed(), None)
 
     def versions(self) -> list[Version]:
-        """The committed folders that make up the table: the newest full one and the parts after it."""
+        """The committed writes that make up the table: the newest full one and the parts after it."""
         current = []
         for version in self._committed():
             current.append(version)
@@ -93,29 +114,10 @@ class Table:
         current = self.versions()
         return [old.path for old in self._listed() if current and old < current[-1] and old not in current]
 
-    def read(self) -> DataFrame:
-        return self.scan(self.folders())
-
-    def scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*folders)
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return a scan of what is stored."""
-        self._write(rows, "full", batch)
-        return self.read()
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, "part", batch)
-
-    def commit(self, write: Callable[[str], object], kind: str = "full", batch: int | None = None) -> str:
-        """Let ``write`` fill a new folder, then make that folder visible and return its path."""
-        folder = f"{self.path}/{self.next_number():06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
-        write(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
-        return folder
+    def next_number(self) -> int:
+        return 1 + max((version.number for version in self._listed()), default=0)
 
-    def holds(self, batch: int) -> bool:
+    def _holds(self, batch: int) -> bool:
         """Whether ``batch`` is a replay. A stream only ever replays its last batch."""
         latest = self.latest()
         if latest is None or latest.batch is None:
@@ -124,9 +126,6 @@ class Table:
             raise LostProgressError(f"{self.path} is ahead of its stream, whose saved progress must be lost")
         return latest.batch == batch
 
-    def next_number(self) -> int:
-        return 1 + max((version.number for version in self._listed()), default=0)
-
     def _listed(self) -> list[Version]:
         names = filter(None, map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path)))
         return sorted(
@@ -146,7 +145,7 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
         self.schema = rows.schema
-        if batch is None or not self.holds(batch):
+        if batch is None or not self._holds(batch):
             self.commit(self._writer(rows).save, kind, batch)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -164,119 +163,9 @@ class CsvTable(Table):
         self.compression = compression
 
     def scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).options(enforceSchema="false", **_CSV_READ_OPTIONS)
-        return reader.csv(folders)
+        return self.spark.read.schema(self.schema).options(enforceSchema="false", **CSV_READ_OPTIONS).csv(folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(
-            compression=self.compression, maxRecordsPerFile=_CSV_RECORDS_PER_FILE, **_CSV_OPTIONS
+            compression=self.compression, maxRecordsPerFile=_CSV_RECORDS_PER_FILE, **CSV_WRITE_OPTIONS
         )
-
-
-class KeyedTable:
-    """A table whose rows are replaced key by key, at a cost that follows the size of the change.
-
-    A patch is appended, and hides the older rows of its keys when the table is read. Once ``max_patches``
-    have piled up they are folded into a new full version.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, max_patches: int = 24):
-        self.stored = Table(spark, path)
-        self.key = key
-        self.max_patches = max_patches
-
-    def exists(self) -> bool:
-        return self.stored.exists()
-
-    def replace(self, rows: DataFrame) -> None:
-        self.stored.replace(self._stamped(rows))
-
-    def patch(self, rows: DataFrame, cleared: DataFrame | None = None, batch: int | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows with their keys, or with a key in ``cleared``."""
-        change = self._stamped(rows)
-        if cleared is not None:
-            notes = self._stamped(cleared.select(self.key), is_row=False)
-            change = change.unionByName(notes, allowMissingColumns=True)
-        self.stored.append(change, batch)
-        if len(self.stored.versions()) > self.max_patches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the patches in, so that reading is a plain scan again."""
-        self.stored.commit(self._stamped(self.read()).write.parquet, "full", self.stored.latest().batch)
-
-    def history(self) -> DataFrame:
-        """The current rows and the hidden ones not yet folded away. Cheaper than ``read``: no join."""
-        return self.stored.read().where("_is_row").drop("_is_row", "_version")
-
-    def read(self) -> DataFrame:
-        rows = self.stored.read().where("_is_row")
-        patches = self.stored.folders()[1:]
-        if patches:
-            patched = self.stored.scan(patches).groupBy(F.col(self.key).alias("_key"))
-            newest = patched.agg(F.max("_version").alias("_newest"))
-            rows = rows.join(newest, F.expr(f"{self.key} = _key AND _version < _newest"), "left_anti")
-        return rows.drop("_is_row", "_version")
-
-    def _stamped(self, rows: DataFrame, is_row: bool = True) -> DataFrame:
-        return rows.withColumns({"_is_row": F.lit(is_row), "_version": F.lit(self.stored.next_number())})
-
-
-class Warehouse:
-    """A folder of named tables. Without a ``location`` it lies in scratch space, for trial runs."""
-
-    def __init__(self, spark: SparkSession, location: str | None = None):
-        self.spark = spark
-        self.location = str(location or scratch_folder(spark)).rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.location}/{name}"
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
-
-    def keyed_table(self, name: str, key: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key)
-
-    def has(self, name: str) -> bool:
-        return files.exists(self.spark, self._plain_path(name)) or self.table(name).exists()
-
-    def present(self, names: Sequence[str]) -> list[str]:
-        """Those of ``names`` that can be read here. One look is enough where there are none."""
-        if not files.any_match(self.spark, f"{self.location}/{{{','.join(names)}}}*"):
-            return []
-        return [name for name in names if self.has(name)]
-
-    def read(self, name: str, declared: bool = True) -> DataFrame:
-        """Read a stored table, or the plain file or folder ``<name>.parquet`` if there is one.
-
-        Input tables are read with their declared schema unless ``declared`` is false.
-        """
-        table = Table(self.spark, self.path(name), INPUT_TABLES.get(name) if declared else None)
-        plain = self._plain_path(name)
-        return table.scan([plain]) if files.exists(self.spark, plain) else table.read()
-
-    def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the Parquet files that arrive at ``<name>.parquet``, with the table's declared schema."""
-        if not files.exists(self.spark, self._plain_path(name)):
-            raise MissingTableError(f"there is nothing to follow at {self._plain_path(name)}")
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Written as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self.location}/{{{name}.parquet}}")
-
-    def _plain_path(self, name: str) -> str:
-        return f"{self.path(name)}.parquet"
-
-
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    """Read whatever a user points at: a stored table, or a Parquet or CSV file or folder.
-
-    The columns of CSV files come from their header, and the types are inferred.
-    """
-    stored = Table(spark, path)
-    paths = stored.folders() if stored.exists() else [path]
-    if path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{paths[0]}/*.{{csv,csv.gz}}"):
-        return spark.read.options(inferSchema="true", **_CSV_READ_OPTIONS).csv(paths)
-    return spark.read.parquet(*paths)

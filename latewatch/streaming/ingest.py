@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from latewatch.plans.ingest import REJECTED_RECORDS, judge_records, rejected_records, typed_rows
 from latewatch.session import run_together
 from latewatch.sources.delivery import CSV_FILES, RECORD_TABLE, read_csv_files
+from latewatch.sources.files import escape_glob
 from latewatch.sources.schemas import FEEDS
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse, arrival_options
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 _VERDICTS = ("loaded", "rejected", "skipped")
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def stream_ingest_files(
@@ -39,14 +41,14 @@ def stream_ingest_files(
         load_log.append(counts, batch)
 
     def load_files(arrived: DataFrame, batch: int) -> None:
-        load(read_csv_files(spark, [file.path for file in arrived.collect()]), batch)
+        load(read_csv_files(spark, [escape_glob(file.path) for file in arrived.collect()]), batch)
 
     if inputs.has(RECORD_TABLE):
         run_stream(inputs.read_stream(RECORD_TABLE, pace.files_per_batch), raw, "load_log", load, pace)
     else:
         # The stream delivers only the paths of new files, at most a batch's worth, and none of their content.
-        landing = spark.readStream.format("binaryFile").schema("path string")
-        options = {"pathGlobFilter": CSV_FILES, "maxFilesPerTrigger": pace.files_per_batch}
-        run_stream(landing.options(**options).load(source), raw, "load_log", load_files, pace)
+        landing = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+        options = {"pathGlobFilter": CSV_FILES, **arrival_options(pace.files_per_batch)}
+        run_stream(landing.options(**options).load(source).select("path"), raw, "load_log", load_files, pace)
     files = load_log.read().groupBy("feed", "file_name")
     return files.agg(*(F.sum(f"n_{verdict}").alias(f"n_{verdict}") for verdict in _VERDICTS))

@@ -11,8 +11,10 @@ from latewatch.monitoring.drift import has_drifted
 from latewatch.monitoring.metrics import CONFUSION, with_rates
 from latewatch.monitoring.performance import usable_scores
 from latewatch.operators.distances import cells, count_cells, jensen_shannon_by_group
+from latewatch.operators.joins import NO_HOT_KEYS, restrict
+from latewatch.operators.sizing import materialize_if_large
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 _MODEL_WEEK = ("model_name", "week_start")
@@ -38,7 +40,7 @@ def stream_model_metrics(
         tallies = scores.groupBy("row_id", *_MODEL_WEEK).agg(
             F.sum("warned").alias("warned"), F.sum("cleared").alias("cleared")
         )
-        known = outcomes.read()
+        known = materialize_if_large(restrict(outcomes.read(), scores, "row_id", NO_HOT_KEYS))
         counts = tallies.join(known.where(has_label()), "row_id").selectExpr(
             *_MODEL_WEEK,
             f"warned * {LABEL} AS tp",

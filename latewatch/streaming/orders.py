@@ -10,37 +10,43 @@ from pyspark.sql import functions as F
 from latewatch.functions import delay
 from latewatch.functions.text import clean_name
 from latewatch.operators.frames import union_all
-from latewatch.operators.joins import look_up
+from latewatch.operators.joins import look_up, restrict
+from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.changes import ORDER_COLUMNS, winner
 from latewatch.plans.models import Models
 from latewatch.session import run_together
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def stream_order_state(
-    spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
+def with_delay(updates: DataFrame) -> DataFrame:
+    """Clean the status, and add delay_days and delay_bucket, which are null unless the order is delivered."""
+    return (
+        updates.withColumn("order_status", clean_name("order_status"))
+        .withColumn("delay_days", F.when(delay.is_delivered(), delay.delay_days()))
+        .withColumn("delay_bucket", F.when(delay.is_delivered(), delay.delay_bucket()))
+    )
+
+
+def stream_order_state(spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep ``order_state``: the current status and delay of every order that has changed.
 
     Updates without an order id go to ``live_rejected_updates``.
     """
     outputs = Warehouse(spark, target)
-    orders, rejected = outputs.keyed_table("order_state", "order_id"), outputs.table("live_rejected_updates")
+    orders, rejected = outputs.keyed_table("order_state"), outputs.table("live_rejected_updates")
 
     def store(changed: DataFrame, batch: int) -> None:
-        winners = changed.select("winner.*", "n_updates")
-        cleaned = winners.where("order_id IS NOT NULL").withColumn("order_status", clean_name("order_status")).withColumn("delay_days", delay.delay_days())
-        current = cleaned.select(
+        current = with_delay(changed.where("order_id IS NOT NULL")).selectExpr(
             "order_id",
-            F.col("update_id").alias("last_update_id"),
+            "update_id AS last_update_id",
             "changed_at",
             "n_updates",
             "order_status",
-            F.when(delay.is_delivered(), delay.delay_days()).alias("delay_days"),
-            F.when(delay.is_delivered(), delay.delay_bucket()).alias("delay_bucket"),
+            "delay_days",
+            "delay_bucket",
         )
-        orphans = winners.where("order_id IS NULL").drop("n_updates")
+        orphans = changed.where("order_id IS NULL").drop("n_updates")
         writes = {
             "orders": partial(orders.patch, current, batch=batch),
             "rejected": partial(rejected.append, orphans, batch),
@@ -50,12 +56,12 @@ def stream_order_state(
     updates = Warehouse(spark, source).read_stream("order_updates", pace.files_per_batch)
     # An update without an order is a group of its own, so it comes out exactly once and forms no hot key.
     orphan_id = F.expr("if(order_id IS NULL, update_id, NULL) AS orphan_id")
-    changed = (
+    winners = (
         updates.dropDuplicates(["update_id"])
         .groupBy("order_id", orphan_id)
         .agg(winner("received_at", *ORDER_COLUMNS), F.count("*").alias("n_updates"))
     )
-    run_stream(changed, outputs, "order_state", store, pace, "update")
+    run_stream(winners.select("winner.*", "n_updates"), outputs, "order_state", store, pace, "update")
     return orders.read()
 
 
@@ -67,35 +73,31 @@ def stream_late_rate_by_state(
     A ledger holds what each order last added to the counts. When the order changes, that is taken back and
     its new share added, so the rates are never recounted from all orders.
     """
-    outputs = Warehouse(spark, target)
+    outputs, models = Warehouse(spark, target), Models.at(spark, source)
     rates = outputs.table("live_late_rates")
     ledger = outputs.keyed_table("_progress/late_rate_ledger", "order_id")
-    customers = Models.at(spark, source).staged("customers")
-    states = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    customers, hot_customers = models.staged("customers"), models.hot("customer_id", "customers")
 
     def store(changed: DataFrame, batch: int) -> None:
-        located = look_up(changed.select("order_id", "winner.*"), states, "customer_id")
-        shares = located.select("order_id", "customer_state", "n_delivered", "n_late")
+        addresses = restrict(customers, changed, "customer_id", hot_customers)
+        states = addresses.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+        shares = materialize_if_large(look_up(changed, states, "customer_id").drop("customer_id"))
         entries = [shares.drop("order_id")]
         if ledger.exists():
-            earlier = ledger.read().join(changed, "order_id", "left_semi")
+            earlier = ledger.read(keys_of=changed)
             entries.append(earlier.selectExpr("customer_state", "-n_delivered AS n_delivered", "-n_late AS n_late"))
             entries.append(rates.read().drop("late_rate"))
-        totals = union_all(entries).groupBy("customer_state").agg(
-            F.sum("n_delivered").alias("n_delivered"), F.sum("n_late").alias("n_late")
-        )
+        totals = union_all(entries).groupBy("customer_state")
+        totals = totals.agg(F.sum("n_delivered").alias("n_delivered"), F.sum("n_late").alias("n_late"))
         # The rates go first, because they need the ledger as it was before this batch.
         rates.replace(totals.where("n_delivered > 0").selectExpr("*", "n_late / n_delivered AS late_rate"), batch)
         ledger.patch(shares, batch=batch)
 
     updates = Warehouse(spark, source).read_stream("order_updates", pace.files_per_batch)
-    counted = (
-        updates.where("order_id IS NOT NULL")
-        .withColumn("order_status", clean_name("order_status"))
-        .withColumn("n_delivered", F.when(delay.is_delivered(), 1).otherwise(0))
-        .withColumn("delay_days", delay.delay_days())
-        .withColumn("n_late", F.col("n_delivered") * delay.is_delayed())
+    counted = with_delay(updates.where("order_id IS NOT NULL")).withColumns(
+        {"n_delivered": F.when(delay.is_delivered(), 1).otherwise(0), "n_late": delay.is_delayed()}
     )
-    changed = counted.groupBy("order_id").agg(winner("customer_id", "n_delivered", "n_late"))
-    run_stream(changed, outputs, "live_late_rates", store, pace, "update")
+    winners = counted.groupBy("order_id").agg(winner("customer_id", "n_delivered", "n_late"))
+    changes = winners.select("order_id", "winner.customer_id", "winner.n_delivered", "winner.n_late")
+    run_stream(changes, outputs, "live_late_rates", store, pace, "update")
     return rates.read()

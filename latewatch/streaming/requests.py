@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from latewatch.ml import scoring
 from latewatch.ml.requests import validate
 from latewatch.session import run_together
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 

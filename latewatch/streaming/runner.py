@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.sources.scratch import materialize, scratch_scope
-from latewatch.sources.tables import Warehouse
+from latewatch.sources.warehouse import Warehouse
 
 # No row is ever too late to count, so the streams remember every key. That state belongs on disk.
 _STATE_SETTINGS = {

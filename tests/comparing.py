@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from latewatch import definitions
@@ -54,6 +55,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float | None:
+    """The AUC of (label, probability) rows, by comparing every late row with every other one."""
+    late, on_time = (np.array([chance for label, chance in scored if label == wanted]) for wanted in (1, 0))
+    if not (len(late) and len(on_time)):
+        return None
+    return float(np.mean([(chance > on_time).mean() + (chance == on_time).mean() / 2 for chance in late]))
+
+
 def _sort_key(row: tuple) -> tuple[str, list[float]]:
     exact = [0 if isinstance(value, float) else value for value in row]
     return repr(exact), [round(value, 7) for value in row if isinstance(value, float) and not math.isnan(value)]
