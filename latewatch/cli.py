@@ -118,6 +118,7 @@ JOBS: tuple[Job, ...] = (
     drift.drift_requests_vs_training,
     drift.drift_ks_by_state,
     drift.drift_chi_square,
+    drift.drift_significance,
     drift.approx_drift_numeric,
     live_ingest.stream_ingest_files,
     live_orders.stream_order_state,

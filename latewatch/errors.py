@@ -16,7 +16,7 @@ class DeliveryError(JobError):
 
 
 class SourceError(JobError):
-    """Raw tables are missing or do not have their declared columns."""
+    """Input tables are missing or do not have the columns that the job needs."""
 
 
 class MissingTableError(JobError):

@@ -9,38 +9,30 @@ import math
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.errors import MissingClassError, MissingTableError
+from latewatch.errors import MissingClassError, MissingTableError, TrainingError
 from latewatch.ml.encoding import INPUTS, Encoding
 from latewatch.ml.features import FEATURES, LABEL, NUMERIC, SEED, is_complete
+from latewatch.operators.sizing import task_rows
 from latewatch.session import run_together
 from latewatch.sources.scratch import checkpoint, scratch_folder
 from latewatch.sources.tables import Table
 
 _WEIGHT = "_weight"
-_COLUMNS = {
-    "featuresCol": INPUTS,
-    "labelCol": LABEL,
-    "weightCol": _WEIGHT,
-    "predictionCol": "_prediction",
-}
-# Fitting makes hundreds of short passes. Below the first number of rows per task, starting the tasks
-# costs more than running them; above the second, a task's rows no longer stay in memory with ease.
-_ROWS_PER_TASK = (25_000, 1_000_000)
+_COLUMNS = {"featuresCol": INPUTS, "labelCol": LABEL, "weightCol": _WEIGHT, "predictionCol": "_prediction"}
+# Fitting makes hundreds of short passes. With fewer rows than this, a task costs more to start than to run.
+_MIN_ROWS_PER_TASK = 25_000
+_NUMERIC_BINS = 32
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete, labelled rows laid out for fitting, with what has been learned about them so far.
-
-    Identical rows are merged and weigh as much as all their copies. The rest are placed and ordered by
-    their values alone, so the same rows give the same model wherever they were read from.
-    """
+    """Complete, labelled rows, with what every candidate needs to know about them."""
 
     rows: DataFrame
     class_sizes: dict[int, int]
@@ -48,26 +40,43 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame) -> TrainingSet:
-        spark = rows.sparkSession
-        class_sizes = dict(rows.groupBy(LABEL).count().collect())
-        if set(class_sizes) != {0, 1}:
+        """Fitting reads ``rows`` several times, so they should come straight from stored files."""
+        rows = rows.selectExpr(*FEATURES, LABEL)
+        passes = {
+            "class_sizes": lambda: dict(rows.groupBy(LABEL).count().collect()),
+            "encoding": lambda: Encoding.learn(rows),
+        }
+        training = cls(rows, **run_together(rows.sparkSession, passes))
+        if set(training.class_sizes) != {0, 1}:
             raise MissingClassError("a model needs both late and punctual orders to learn from")
-        fewest, most = (math.ceil(sum(class_sizes.values()) / size) for size in reversed(_ROWS_PER_TASK))
-        tasks = max(fewest, min(most, spark.sparkContext.defaultParallelism))
-        columns = [*FEATURES, LABEL]
-        distinct = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-        laid_out = distinct.repartition(tasks, *columns).sortWithinPartitions(*columns)
-        ready = run_together(spark, {"rows": lambda: checkpoint(laid_out), "encoding": lambda: Encoding.learn(rows)})
-        return cls(class_sizes=class_sizes, **ready)
+        return training
 
     @property
     def size(self) -> int:
         return sum(self.class_sizes.values())
 
-    def weighted(self, balanced: bool) -> DataFrame:
-        """The rows with weights that sum to ``size``. If ``balanced``, each class holds half of that."""
+    def encoded(self, stages: list[Estimator | Transformer], balanced: bool) -> tuple[list[Transformer], DataFrame]:
+        """The fitted encoding ``stages``, and the inputs, label and weight that a classifier is fitted on.
+
+        The weights sum to ``size``; if ``balanced``, each class holds half of that. The rows are checkpointed,
+        so that the many passes neither carry their plan along nor redo it when an executor is lost.
+        """
         late, punctual = (self.size / (2 * self.class_sizes[label]) if balanced else 1.0 for label in (1, 0))
-        return self.rows.withColumn(_WEIGHT, F.col("_copies") * F.when(F.col(LABEL) == 1, late).otherwise(punctual))
+        weight = F.col("_copies") * F.when(F.col(LABEL) == 1, late).otherwise(punctual)
+        encoder = Pipeline(stages=stages).fit(self.rows)
+        inputs = encoder.transform(self._laid_out()).select(INPUTS, LABEL, weight.alias(_WEIGHT))
+        return encoder.stages, checkpoint(inputs)
+
+    def _laid_out(self) -> DataFrame:
+        """Each distinct row with its number of copies.
+
+        They are placed and ordered by their values alone, so the same rows give the same model however stored.
+        """
+        spark, columns = self.rows.sparkSession, self.rows.columns
+        worthwhile = min(math.ceil(self.size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        tasks = max(worthwhile, math.ceil(self.size / max(task_rows(spark), _MIN_ROWS_PER_TASK)))
+        distinct = self.rows.groupBy(columns).agg(F.count("*").alias("_copies"))
+        return distinct.repartition(tasks, *columns).sortWithinPartitions(columns)
 
 
 @dataclass(frozen=True)
@@ -79,15 +88,15 @@ class LogisticBaseline:
     max_iterations: int = 1000
 
     def fit(self, training: TrainingSet) -> PipelineModel:
+        encoders, inputs = training.encoded(training.encoding.indicator_stages(), self.balanced)
         # Spark averages the loss over the weights, so the penalty is divided by their sum as well.
         classifier = LogisticRegression(
             regParam=1 / training.size, standardization=False, maxIter=self.max_iterations, **_COLUMNS
         )
-        *encoders, fitted = _fit(training.encoding.indicator_stages(), classifier, training.weighted(self.balanced)).stages
         # A fresh model carries a training summary, and with it the session, into every task that applies
         # it. That fails once the session has observed any metrics. A reloaded model has no summary.
-        path = f"{scratch_folder(training.rows.sparkSession)}/classifier"
-        fitted.save(path)
+        path = f"{scratch_folder(inputs.sparkSession)}/classifier"
+        _fit(classifier, inputs).save(path)
         return PipelineModel([*encoders, LogisticRegressionModel.load(path)])
 
     @staticmethod
@@ -110,17 +119,20 @@ class GradientBoosting:
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> PipelineModel:
-        most_levels = max(map(len, training.encoding.levels.values()))
+        encoders, inputs = training.encoded(training.encoding.category_stages(), self.balanced)
+        # Every value of a feature needs a bin of its own, and so do the unseen ones together.
+        bins = 1 + max(map(len, training.encoding.levels.values()))
+        if inputs.count() < bins:
+            raise TrainingError("trees cannot be grown on rows that all differ in one categorical feature")
         classifier = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             seed=self.seed,
-            # Every value needs a bin of its own, and so do the unseen ones together.
-            maxBins=max(32, most_levels + 1),
+            maxBins=max(_NUMERIC_BINS, bins),
             **_COLUMNS,
         )
-        return _fit(training.encoding.category_stages(), classifier, training.weighted(self.balanced))
+        return PipelineModel([*encoders, _fit(classifier, inputs)])
 
 
 Candidate = LogisticBaseline | GradientBoosting
@@ -128,9 +140,8 @@ Candidate = LogisticBaseline | GradientBoosting
 CANDIDATES = (LogisticBaseline(), GradientBoosting())
 
 
-def _fit(stages: list, classifier: LogisticRegression | GBTClassifier, rows: DataFrame) -> PipelineModel:
-    classifier.setProbabilityCol("_chances").setRawPredictionCol("_margins")
-    return Pipeline(stages=[*stages, classifier]).fit(rows)
+def _fit(classifier: LogisticRegression | GBTClassifier, inputs: DataFrame) -> Transformer:
+    return classifier.setProbabilityCol("_chances").setRawPredictionCol("_margins").fit(inputs)
 
 
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Does production data still look like the data that the model learned from?
 
 Numbers are compared by the Wasserstein distance in standard deviations of the reference, and categories
-by the Jensen-Shannon distance. On small samples, where distances are noisy, use the two significance tests.
+by the Jensen-Shannon distance. On small samples, where distances are noisy, use the significance tests.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from latewatch.errors import SourceError
+from latewatch.functions.significance import chi_square_p_value, ks_p_value
 from latewatch.ml.features import CATEGORICAL, FEATURES, LABEL, NUMERIC, exported, is_complete
 from latewatch.ml.requests import validate_requests
 from latewatch.operators import distances
@@ -27,6 +29,8 @@ DRIFT_THRESHOLD = 0.1
 DATASET_DRIFT_SHARE = 0.5
 # A numeric column with no more distinct values than this is a set of codes, not a quantity.
 MAX_CODES = 5
+# The limit that makes every numeric column a quantity, even one without values.
+_NO_CODES = -1
 SIGNIFICANCE = 0.05
 # The large-sample factor of the Kolmogorov-Smirnov test at that level, and the sample size it needs.
 KS_FACTOR = 1.358
@@ -40,32 +44,40 @@ def has_drifted(threshold: float = DRIFT_THRESHOLD) -> Column:
     return F.coalesce(F.col("score") > threshold, F.lit(False))
 
 
-def with_verdicts(scores: DataFrame, by: Sequence[str] = (), threshold: float = DRIFT_THRESHOLD) -> DataFrame:
-    """Add drifted and dataset_drift to one row per column, or per ``by`` group and column."""
+def is_significant() -> Column:
+    return F.expr(f"coalesce(p_value < {SIGNIFICANCE}, false)")
+
+
+def with_verdicts(columns: DataFrame, drifted: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``drifted`` and dataset_drift to one row per column, or per ``by`` group and column."""
     share = F.avg(F.col("drifted").cast("int")).over(Window.partitionBy(*by))
-    judged = scores.withColumn("drifted", has_drifted(threshold))
-    return judged.withColumn("dataset_drift", share >= DATASET_DRIFT_SHARE)
+    return columns.withColumn("drifted", drifted).withColumn("dataset_drift", share >= DATASET_DRIFT_SHARE)
 
 
 def measure_drift(
     reference: DataFrame, current: DataFrame, threshold: float = DRIFT_THRESHOLD, max_codes: int = MAX_CODES
 ) -> DataFrame:
     """One row per column that both frames have, with its method, score and the verdicts."""
-    shared = [name for name in reference.columns if name in current.columns]
-    if not shared:
-        raise ValueError("the reference and the current rows have no column in common")
-    sides = (reference.schema, current.schema)
-    numeric = [name for name in shared if all(isinstance(side[name].dataType, NumericType) for side in sides)]
-    compared = _compare(reference, current, numeric, [name for name in shared if name not in numeric])
-    is_quantity = F.col("column_name").isin(numeric) & (F.col("n_values") > max_codes)
-    scores = compared.withColumn("is_quantity", is_quantity).selectExpr(
+    scores = _compare_shared(reference, current, max_codes).selectExpr(
         "column_name",
         "if(is_quantity, 'wasserstein', 'jensen_shannon') AS method",
         "n_reference",
         "n_current",
         "if(is_quantity, wasserstein, jensen_shannon) AS score",
     )
-    return with_verdicts(scores, threshold=threshold)
+    return with_verdicts(scores, has_drifted(threshold))
+
+
+def significance_tests(reference: DataFrame, current: DataFrame, max_codes: int = MAX_CODES) -> DataFrame:
+    """One row per column that both frames have, with its test, statistic, p-value and the verdicts."""
+    tests = _compare_shared(reference, current, max_codes).selectExpr(
+        "*",
+        "if(is_quantity, 'kolmogorov_smirnov', 'chi_square') AS test",
+        "CASE WHEN is_quantity THEN ks_statistic WHEN n_values > 1 THEN chi_square END AS statistic",
+    )
+    of_numbers = ks_p_value("statistic", "n_reference", "n_current")
+    p_value = F.when(F.col("is_quantity"), of_numbers).otherwise(chi_square_p_value("statistic", "(n_values - 1)"))
+    return with_verdicts(tests.select("column_name", "test", "statistic", p_value.alias("p_value")), is_significant())
 
 
 def drift_between_files(
@@ -74,9 +86,14 @@ def drift_between_files(
     current: str,
     target: str | None = None,
     threshold: float = DRIFT_THRESHOLD,
+    small_samples: bool = False,
 ) -> DataFrame:
-    """Publish the drift report for any two Parquet or CSV files, such as ``drift_reference`` and a new export."""
-    report = measure_drift(read_rows(spark, reference), read_rows(spark, current), threshold)
+    """Publish the drift report for any two Parquet or CSV files, such as ``drift_reference`` and a new export.
+
+    With ``small_samples``, say under a thousand rows, significance tests take the place of the distances.
+    """
+    sides = read_rows(spark, reference), read_rows(spark, current)
+    report = significance_tests(*sides) if small_samples else measure_drift(*sides, threshold)
     return _publish(report, Warehouse(spark, target))
 
 
@@ -92,7 +109,7 @@ def drift_requests_vs_training(spark: SparkSession, source: str) -> DataFrame:
     """Check whether the valid scoring requests still look like the mart rows that models train on."""
     trainable = delivery_mart(spark, source).where(is_complete())
     requested = validate_requests(spark, source).where("status = 'valid'")
-    return measure_drift(trainable, requested, max_codes=0).drop("method")
+    return measure_drift(trainable, requested, max_codes=_NO_CODES).drop("method")
 
 
 def drift_by_week(spark: SparkSession, source: str) -> DataFrame:
@@ -105,7 +122,7 @@ def drift_by_week(spark: SparkSession, source: str) -> DataFrame:
 
     quantities = distances.wasserstein_by_group(*counts(NUMERIC, ()))
     categories = distances.jensen_shannon_by_group(*counts((), CATEGORICAL)).drop("n_unseen")
-    return with_verdicts(quantities.unionByName(categories), ["export_date"])
+    return with_verdicts(quantities.unionByName(categories), has_drifted(), ["export_date"])
 
 
 def drift_ks_by_state(spark: SparkSession, source: str) -> DataFrame:
@@ -126,19 +143,22 @@ def drift_chi_square(spark: SparkSession, source: str) -> DataFrame:
     """Test whether the mix of each categorical feature differs significantly from the reference."""
     compared = _compare(*_exported_sides(spark, source), (), CATEGORICAL)
     testable = "n_values > 1 AND chi_square IS NOT NULL"
-    # The tail of the chi-square distribution, from the Commons Math library that ships with Spark.
-    tail = "reflect('org.apache.commons.math3.special.Gamma', 'regularizedGammaQ', degrees / 2, statistic / 2)"
-    return (
-        compared.selectExpr(
-            "column_name",
-            f"if({testable}, chi_square, NULL) AS statistic",
-            f"if({testable}, int(n_values - 1), NULL) AS degrees",
-        )
-        .selectExpr("*", f"if(degrees IS NULL, NULL, double({tail})) AS p_value")
-        .selectExpr("*", f"coalesce(p_value < {SIGNIFICANCE}, false) AS drifted")
+    tests = compared.selectExpr(
+        "column_name",
+        f"if({testable}, chi_square, NULL) AS statistic",
+        f"if({testable}, int(n_values - 1), NULL) AS degrees",
+    )
+    return tests.withColumn("p_value", chi_square_p_value("statistic", "degrees")).withColumn(
+        "drifted", is_significant()
     )
 
 
+def drift_significance(spark: SparkSession, source: str) -> DataFrame:
+    """Judge the drift of every feature, and of the data set, by significance tests instead of distances."""
+    reference, current = (side.selectExpr(*FEATURES) for side in _exported_sides(spark, source))
+    return significance_tests(reference, current, _NO_CODES)
+
+
 def approx_drift_numeric(spark: SparkSession, source: str) -> DataFrame:
     """Estimate numeric drift from a few thousand counts per column, however many distinct values it has.
 
@@ -165,6 +185,17 @@ def _exported_sides(spark: SparkSession, source: str) -> tuple[DataFrame, DataFr
     return exported(spark, source, "reference"), exported(spark, source, "current")
 
 
+def _compare_shared(reference: DataFrame, current: DataFrame, max_codes: int) -> DataFrame:
+    """Compare the columns that both frames have. is_quantity marks numbers with more than ``max_codes`` values."""
+    shared = [name for name in reference.columns if name in current.columns]
+    if not shared:
+        raise SourceError("the reference and the current rows have no column in common")
+    sides = (reference.schema, current.schema)
+    numeric = [name for name in shared if all(isinstance(side[name].dataType, NumericType) for side in sides)]
+    compared = _compare(reference, current, numeric, [name for name in shared if name not in numeric])
+    return compared.withColumn("is_quantity", F.col("column_name").isin(numeric) & (F.col("n_values") > max_codes))
+
+
 def _compare(
     reference: DataFrame,
     current: DataFrame,

@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.ml.models import load_model, with_probability
-from latewatch.ml.splitting import split_rows
+from latewatch.ml.splitting import split_rows, trainable_rows
 from latewatch.ml.training import SELECTED_MODEL, train_and_publish, training_input
 from latewatch.monitoring.metrics import CONFUSION, confusion, rate, with_rates
 from latewatch.monitoring.performance import scored_rows
@@ -84,7 +84,7 @@ def fairness_report(spark: SparkSession, source: str, model: str | None = None,
     """
     mart = training_input(spark, source, snapshot)
     if model is None:
-        scratch = Warehouse(spark)
+        scratch, mart = Warehouse(spark), materialize(trainable_rows(mart))
         train_and_publish(mart, scratch)
         model = scratch.path(SELECTED_MODEL)
     classifier = load_model(spark, model)
@@ -106,5 +106,6 @@ def fairness_report(spark: SparkSession, source: str, model: str | None = None,
     )
     if flagged := report.where("flagged").orderBy("position").take(_MAX_NAMES_IN_ALERT):
         states = ", ".join(f"{row.customer_state} ({row.recall:.0%})" for row in flagged)
+        states += " and any further states flagged in the report" if len(flagged) == _MAX_NAMES_IN_ALERT else ""
         log.warning("recall is far below the overall %.0f%% in %s", 100 * flagged[0].global_recall, states)
     return report

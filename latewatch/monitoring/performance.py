@@ -13,7 +13,7 @@ from latewatch.functions.text import quote_texts
 from latewatch.ml.features import LABEL, has_label
 from latewatch.monitoring.metrics import confusion, evaluate, rate, with_rates
 from latewatch.monitoring.run_log import log_run
-from latewatch.operators.joins import hot_keys, look_up
+from latewatch.operators.joins import look_up
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 
@@ -36,7 +36,8 @@ def scored_rows(spark: SparkSession, source: str, features: Sequence[str] = ())
     tables = Warehouse(spark, source)
     scores = usable_scores(tables.read("model_scores"))
     outcomes = tables.read("feature_exports").where(has_label()).select("row_id", LABEL, *features)
-    return look_up(scores.distinct(), outcomes, "row_id", "inner", hot_keys(scores, "row_id"))
+    # The join brings the copies of a score together, so dropping them afterwards needs no second shuffle.
+    return look_up(scores, outcomes, "row_id", "inner").distinct()
 
 
 def risk_decisions(spark: SparkSession, source: str) -> DataFrame:

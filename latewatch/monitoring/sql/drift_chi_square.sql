@@ -12,7 +12,8 @@ tests AS (
 SELECT
     *,
     list_sum([
-        exp((degrees / 2 - 1) * ln(statistic / 2 + beyond) - statistic / 2 - beyond - lgamma(degrees / 2)) * beyond / 200
+        exp((degrees / 2 - 1) * ln(statistic / 2 + beyond) - statistic / 2 - beyond - lgamma(degrees / 2))
+        * beyond / 200
         FOR beyond IN [exp(step / 200) FOR step IN range(-16000, 3000)]
     ]) AS p_value,
     coalesce(p_value < 0.05, false) AS drifted

@@ -125,10 +125,13 @@ def _run(checks: Sequence[Check], model_named: Callable[[str], DataFrame]) -> tu
     counts = tally.count(model_named, sorted(only_nulls))
     declared = literal_rows(
         counts.sparkSession,
-        [(no, check.model, check.column, check.kind, check.accepted, *places[check]) for no, check in enumerate(places)],
+        [
+            (number, check.model, check.column, check.kind, check.accepted, *place)
+            for number, (check, place) in enumerate(places.items())
+        ],
         "check int, model string, column_name string, check_name string, accepted array<string>, "
         "topic int, slot int, parent_slot int",
     )
-    is_broken = " ".join(f"WHEN '{kind}' THEN {condition}" for kind, condition in _IS_BROKEN.items())
-    failures = counts.join(F.broadcast(declared), "topic").where(f"counts[slot] > 0 AND CASE check_name {is_broken} END")
-    return declared, failures.selectExpr("*", "counts[slot] AS n_rows")
+    by_kind = " ".join(f"WHEN '{kind}' THEN {condition}" for kind, condition in _IS_BROKEN.items())
+    judged = counts.join(F.broadcast(declared), "topic").selectExpr("*", "counts[slot] AS n_rows")
+    return declared, judged.where(f"n_rows > 0 AND CASE check_name {by_kind} END")

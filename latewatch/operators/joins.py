@@ -8,41 +8,14 @@ the plan is an ordinary join, free to broadcast or to reuse a partitioning.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from types import MappingProxyType
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.operators.frames import literal_rows
-from latewatch.operators.sizing import fits_broadcast, is_small, task_rows
-
-# Each hot value of a key, with the number of pieces to cut its rows into.
-HotKeys = Mapping[str | int | None, int]
-NO_HOT_KEYS: HotKeys = MappingProxyType({})
-
-# A key beyond the 10,000 largest has under 0.01% of the rows. It is joined in full, but unsalted.
-_MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_TASK = 100
-# Pieces are hashed to tasks, where several may meet, so each is kept to a part of a task's worth.
-_PIECES_PER_TASK = 4
-
-
-def hot_keys(frame: DataFrame, key: str) -> HotKeys:
-    """The values of ``key``, null included, that hold more than a task's worth of rows.
-
-    They are found in a thin sample of the one column. The answer affects the plan, never the result.
-    """
-    if is_small(frame):
-        return NO_HOT_KEYS
-    spark = frame.sparkSession
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows(spark))
-    in_tasks = (F.count("*") / (fraction * task_rows(spark))).alias("tasks")
-    sizes = frame.select(key).sample(fraction, seed=0).groupBy(key).agg(in_tasks)
-    largest = sizes.where("tasks >= 1").orderBy(F.desc("tasks")).take(_MAX_HOT_KEYS)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {value: math.ceil(_PIECES_PER_TASK * min(tasks, partitions)) for value, tasks in largest}
+from latewatch.operators.sizing import fits_broadcast
+from latewatch.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys
 
 
 def salted_join(
@@ -109,7 +82,7 @@ def _copied(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
 
 def _with_pieces(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
     pieces = literal_rows(frame.sparkSession, hot.items(), f"_hot {dict(frame.dtypes)[key]}, _pieces int")
-    # At most _MAX_HOT_KEYS rows for each table that was searched.
+    # At most MAX_HOT_KEYS rows for each table that was searched.
     return frame.join(F.broadcast(pieces), F.expr(f"{key} <=> _hot"), "left").selectExpr(
         *frame.columns, f"coalesce(_pieces, 1) AS {side}_pieces"
     )

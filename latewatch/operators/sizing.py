@@ -47,6 +47,11 @@ def materialize_if_large(frame: DataFrame) -> DataFrame:
     return frame if is_small(frame) else materialize(frame)
 
 
+def with_true_size(frame: DataFrame) -> DataFrame:
+    """For a join side that is probably far smaller than Spark estimates: stored, it is broadcast if it fits."""
+    return frame if fits_broadcast(frame) else materialize(frame)
+
+
 def _size_setting(spark: SparkSession, name: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

@@ -7,19 +7,19 @@ audit show where that happens. Models that only sum such rows up count the copie
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import cache, cached_property, partial
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.functions import delay
 from latewatch.functions.arithmetic import exact_mean
-from latewatch.operators.joins import NO_HOT_KEYS, HotKeys, hot_keys, look_up, salted_join
-from latewatch.operators.sizing import is_small, materialize_if_large
+from latewatch.operators.joins import look_up, salted_join
+from latewatch.operators.sizing import with_true_size
+from latewatch.operators.skew import HotKeyFinder, inherited_hot_keys, merged
 from latewatch.plans.staging import STAGING, stage
-from latewatch.session import run_together
+from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 
 # Every model by layer, in dependency order.
@@ -61,6 +61,15 @@ DELIVERY_COLUMNS = (
 
 _ITEM_TOTAL = "cast(price + freight_value AS decimal(18,2)) AS item_total_value"
 _SELLER_DETAILS = ("seller_name", "seller_state", "seller_city")
+# The feeds and keys by which the delivery mart is joined.
+_ORDER_JOIN_KEYS = (
+    ("orders", "order_id"),
+    ("order_reviews", "order_id"),
+    ("order_payments", "order_id"),
+    ("orders", "customer_id"),
+    ("customers", "customer_id"),
+)
+_LINE_JOIN_KEYS = (("order_items", "product_id"), ("order_items", "seller_id"))
 
 
 class Models:
@@ -73,7 +82,7 @@ class Models:
     def __init__(self, read_raw: Callable[[str], DataFrame], **stored: DataFrame):
         self.read_raw = cache(read_raw)
         self.stored = stored
-        self._hot_keys: dict[tuple[str, str], HotKeys] = {}
+        self.hot = HotKeyFinder(self.staged)
 
     @classmethod
     def at(cls, spark: SparkSession, source: str) -> Models:
@@ -95,6 +104,12 @@ class Models:
             raise KeyError(f"there is no model named {name!r}")
         return getattr(self, name)
 
+    def for_many_passes(self, name: str) -> DataFrame:
+        """The model as it is stored, or else computed once into scratch space."""
+        if name not in self.stored:
+            self.stored[name] = materialize(self.named(name))
+        return self.stored[name]
+
     def raw(self, feed: str) -> DataFrame:
         return self.read_raw(f"raw_{feed}")
 
@@ -108,22 +123,6 @@ class Models:
         """The same models for other orders."""
         return Models(self.read_raw, **{**self.stored, "stg_orders": stage("orders", raw_orders)})
 
-    def hot(self, key: str, *feeds: str) -> HotKeys:
-        """The values of ``key`` that are hot in any of ``feeds``. Tables are cheaper to search than joins."""
-        self._search_hot_keys([(feed, key) for feed in feeds])
-        return sum((Counter(self._hot_keys[feed, key]) for feed in feeds), Counter())
-
-    def _search_hot_keys(self, columns: Sequence[tuple[str, str]]) -> None:
-        searches = {}
-        for feed, key in set(columns).difference(self._hot_keys):
-            rows = self.staged(feed)
-            if is_small(rows):
-                self._hot_keys[feed, key] = NO_HOT_KEYS
-            else:
-                searches[feed, key] = partial(hot_keys, rows, key)
-        if searches:
-            self._hot_keys.update(run_together(rows.sparkSession, searches))
-
     def _join(self, left: DataFrame, feed: str, key: str, how: str, built_from: Sequence[str]) -> DataFrame:
         """Join a staged feed to rows that were ``built_from`` other feeds, and so have their hot keys."""
         return salted_join(left, self.staged(feed), key, how, self.hot(key, *built_from), self.hot(key, feed))
@@ -212,7 +211,7 @@ class Models:
         # Only the few products that are listed several times matter here. Once Spark sees how few they
         # are, it can broadcast them and spare the order lines a shuffle.
         products = self.staged("products").groupBy("product_id").agg(F.count("*").alias("product_rows"))
-        repeated = materialize_if_large(products.where("product_rows > 1"))
+        repeated = with_true_size(products.where("product_rows > 1"))
         lines = look_up(self.staged("order_items"), repeated, "product_id", hot=self.hot("product_id", "order_items"))
         return seller_sales(lines.selectExpr("*", "coalesce(product_rows, 1) AS copies"), self.staged("sellers"))
 
@@ -230,18 +229,10 @@ class Models:
         return facts.selectExpr(*(name for name in DELIVERY_COLUMNS if name not in BASKET_COLUMNS))
 
     def _delivery_facts(self, basket: bool) -> DataFrame:
-        # Searched all at once here, the keys need not be searched one by one as each join is planned.
-        self._search_hot_keys(
-            [(feed, "order_id") for feed in ("orders", "order_reviews", "order_payments")]
-            + [(feed, "customer_id") for feed in ("orders", "customers")]
-            + [("order_items", key) for key in ("product_id", "seller_id") if basket and self._derives_baskets]
-        )
+        derives_baskets = basket and not self.stored.keys() & {"fct_order_items", "order_item_summary"}
+        self.hot.search(_ORDER_JOIN_KEYS + _LINE_JOIN_KEYS if derives_baskets else _ORDER_JOIN_KEYS)
         return self.with_order_details(self.int_order_reviews_joined, ["orders", "order_reviews"], basket)
 
-    @property
-    def _derives_baskets(self) -> bool:
-        return not self.stored.keys() & {"fct_order_items", "order_item_summary"}
-
     def with_order_details(self, orders: DataFrame, built_from: Sequence[str], basket: bool = True) -> DataFrame:
         """``orders`` once per payment and customer row, with the basket. Each of the three may be missing.
 
@@ -251,7 +242,14 @@ class Models:
             baskets = self.named("order_item_summary")
             orders = look_up(orders, baskets, "order_id", hot=self.hot("order_id", *built_from))
         paid = self._join(orders, "order_payments", "order_id", "left", built_from)
-        return self._join(paid, "customers", "customer_id", "left", ["orders"])
+        return self.with_customers(paid, self.staged("customers"), [*built_from, "order_payments"])
+
+    def with_customers(self, orders: DataFrame, customers: DataFrame, built_from: Sequence[str]) -> DataFrame:
+        """``orders`` once per customer row. An order with very many reviews or payments makes its customer hot."""
+        multiplied = self.hot("order_id", *(feed for feed in built_from if feed != "orders"))
+        inherited = inherited_hot_keys(self.staged("orders"), "customer_id", "order_id", multiplied)
+        hot_buyers = merged([self.hot("customer_id", "orders"), inherited])
+        return salted_join(orders, customers, "customer_id", "left", hot_buyers, self.hot("customer_id", "customers"))
 
 
 def seller_sales(lines: DataFrame, sellers: DataFrame, details: Sequence[str] = _SELLER_DETAILS) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql.types import DecimalType, StructType
 
 from latewatch.functions.arithmetic import to_hundredths
 from latewatch.functions.text import seller_alias, title_case
-from latewatch.operators.joins import salted_join
 from latewatch.plans.models import Models, seller_sales
 from latewatch.session import run_together
 from latewatch.sources.schemas import BIGINT, INT, TEXT, columns
@@ -39,14 +38,8 @@ class Snapshot:
 
 def delivery_rows(models: Models) -> DataFrame:
     """Delivered orders, once per review and customer row, with the delay rounded to two decimals."""
-    located = salted_join(
-        models.int_order_reviews_joined,
-        models.raw("customers"),
-        "customer_id",
-        "left",
-        models.hot("customer_id", "orders"),
-        models.hot("customer_id", "customers"),
-    )
+    reviewed = models.int_order_reviews_joined
+    located = models.with_customers(reviewed, models.raw("customers"), ["orders", "order_reviews"])
     return located.withColumn("delay_days", to_hundredths("delay_days")).selectExpr(*DELIVERY.schema.names)
 
 

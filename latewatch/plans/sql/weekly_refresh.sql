@@ -27,15 +27,20 @@ raw_order_payments (order_id, payment_type, payment_installments, payment_value)
     FROM loaded
     WHERE feed = 'order_payments'
 ),
-failed AS MATERIALIZED (SELECT count(*) AS n FROM ${quality_checks} WHERE NOT passed),
-training AS (SELECT count(*) AS n, count(DISTINCT is_delayed) = 2 AS is_possible FROM ${trainable_rows})
+outcome AS MATERIALIZED (
+    SELECT
+        (SELECT count(*) FROM ${quality_checks} WHERE NOT passed) AS n_failed,
+        count(*) AS n_complete,
+        count(DISTINCT is_delayed) = 2 AS can_train
+    FROM ${trainable_rows}
+)
 SELECT 1 AS stage_no, 'ingest' AS stage, 'ok' AS status, count(*) AS n FROM loaded
 UNION ALL SELECT 2, 'transform', 'ok', count(*) FROM ${fct_delivery_performance}
-UNION ALL SELECT 3, 'test', if(n > 0, 'failed', 'ok'), n FROM failed
+UNION ALL SELECT 3, 'test', if(n_failed > 0, 'failed', 'ok'), n_failed FROM outcome
 UNION ALL
 SELECT
     4,
     'train',
-    CASE WHEN (SELECT n FROM failed) > 0 THEN 'skipped' WHEN is_possible THEN 'ok' ELSE 'failed' END AS status,
-    if(status = 'ok', n, NULL)
-FROM training
+    CASE WHEN n_failed > 0 THEN 'skipped' WHEN can_train THEN 'ok' ELSE 'failed' END AS status,
+    if(status = 'ok', n_complete, NULL)
+FROM outcome

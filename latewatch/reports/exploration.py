@@ -16,7 +16,7 @@ from latewatch.operators import statistics
 from latewatch.operators.frames import union_all
 from latewatch.operators.running import with_position, with_running_totals
 from latewatch.operators.sampling import stratified_sample
-from latewatch.plans.models import delivery_mart
+from latewatch.plans.models import Models, delivery_mart
 from latewatch.reports import kpis
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
@@ -128,8 +128,10 @@ def eda_report(spark: SparkSession, source: str, target: str | None = None, samp
     Each section is a Parquet folder inside one version of ``eda_report``, so readers never mix two runs.
     Returns every published figure as a row of section, item, measure and value.
     """
-    mart = delivery_mart(spark, source)
-    rows = materialize(stratified_sample(mart, LABEL, SAMPLE_SIZE, SEED) if sample else mart)
+    if sample:
+        rows = materialize(stratified_sample(delivery_mart(spark, source), LABEL, SAMPLE_SIZE, SEED))
+    else:
+        rows = Models.published(spark, source).for_many_passes("fct_delivery_performance")
     figures = {}
 
     def publish(name: str, folder: str) -> None:

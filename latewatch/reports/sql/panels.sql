@@ -17,7 +17,11 @@ FROM (
     VALUES (1, 'entregue_adiantado'), (2, 'no_prazo'), (3, 'atraso_leve'), (4, 'atraso_grave')
 ) AS buckets (position, label)
 UNION ALL
-SELECT 'state', row_number() OVER (ORDER BY avg(is_delayed) DESC, customer_state)::INTEGER, customer_state, avg(is_delayed)
+SELECT
+    'state',
+    row_number() OVER (ORDER BY avg(is_delayed) DESC, customer_state)::INTEGER,
+    customer_state,
+    avg(is_delayed)
 FROM deliveries
 WHERE customer_state IS NOT NULL
 GROUP BY customer_state

@@ -11,7 +11,8 @@ WITH best AS (
 SELECT
     position,
     seller_id,
-    if(count(seller_name) OVER () = 0, 'Vendedor ' || seller_id[:6], coalesce(seller_name, seller_id[:6])) AS seller_label,
+    if(count(seller_name) OVER () = 0, 'Vendedor ' || seller_id[:6], coalesce(seller_name, seller_id[:6]))
+        AS seller_label,
     coalesce(seller_state, 'N/D') AS seller_state,
     total_revenue
 FROM best

@@ -52,13 +52,13 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into scratch Parquet files and return a scan of them.
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into scratch Parquet files and scan them, in its own session or in ``spark``.
 
     For rows that several passes need. Unlike a cache, the files survive lost executors, let each pass
     read only its columns, and tell the planner their true size.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

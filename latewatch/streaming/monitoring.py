@@ -11,8 +11,9 @@ from latewatch.monitoring.drift import has_drifted
 from latewatch.monitoring.metrics import CONFUSION, with_rates
 from latewatch.monitoring.performance import usable_scores
 from latewatch.operators.distances import cells, count_cells, jensen_shannon_by_group
-from latewatch.operators.joins import NO_HOT_KEYS, restrict
+from latewatch.operators.joins import restrict
 from latewatch.operators.sizing import materialize_if_large
+from latewatch.operators.skew import NO_HOT_KEYS
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream

@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys, only to report their number, costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -51,8 +53,9 @@ def run_stream(
 
     def handle(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            # This advances the stream's state once, however many tables take or skip the batch.
-            store(materialize(batch), number)
+            # This advances the stream's state once, however many tables take or skip the batch. It is read
+            # back in the caller's session, because that of a stateful stream has adaptive execution off.
+            store(materialize(batch, target.spark), number)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)

@@ -31,7 +31,8 @@ class ExactBaseline:
 
     def objective(self, coefficients: np.ndarray) -> float:
         margins = self.inputs @ coefficients
-        return self.weights @ (np.logaddexp(0, margins) - self.labels * margins) + coefficients[1:] @ coefficients[1:] / 2
+        losses = np.logaddexp(0, margins) - self.labels * margins
+        return self.weights @ losses + coefficients[1:] @ coefficients[1:] / 2
 
     def probabilities(self, rows: Sequence[Mapping]) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -self._inputs(rows) @ self.optimum))

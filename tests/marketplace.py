@@ -144,7 +144,8 @@ class _Dice(Random):
         return self.mostly(f"{prefix}{self.of(hot, self.randrange(size), self.randrange(size))}", None, "", "unknown")
 
     def money(self) -> Decimal | None:
-        return self.mostly(Decimal(self.randrange(1, 40000)) / 100, None, Decimal(0), Decimal(-5), Decimal("9999999.99"))
+        usual = Decimal(self.randrange(1, 40000)) / 100
+        return self.mostly(usual, None, Decimal(0), Decimal(-5), Decimal("9999999.99"))
 
     def state(self) -> str | None:
         return self.mostly(self.of("SP", "SP", "RJ", "AM"), " sp ", "\tSP", "", "ÁB", None)
@@ -205,9 +206,7 @@ def _awkward_facts(dice: _Dice) -> Tables:
 
     orders = [order(f"o{n}", f"c{n}", timedelta(days=n - 2)) for n in range(5)]
     orders += [dice.order(f"o{n}") for n in (*range(5, 150), 8, 9)] + [orders[3], order(None)] * 17
-    updates = [
-        update(n, dice.randrange(4), n // 3, dice.order(dice.key("o", 170, hot=4))) for n in range(150)
-    ]
+    updates = [update(n, dice.randrange(4), n // 3, dice.order(dice.key("o", 170, hot=4))) for n in range(150)]
     return {
         "raw_orders": orders,
         "raw_order_items": [item() for _ in range(450)],
@@ -260,7 +259,11 @@ def _awkward_logs(dice: _Dice) -> Tables:
     exports.append(row("feature_exports", 600, "current", date(2024, 7, 29), is_delayed=0))
     scores = [score(n) for n in range(900)] + [row("model_scores", 900, 600, "one_class", BOUGHT, 0.2)]
     requests = [request(n) for n in range(300)]
-    return {"feature_exports": exports, "model_scores": scores + scores[::11], "score_requests": requests + requests[::7]}
+    return {
+        "feature_exports": exports,
+        "model_scores": scores + scores[::11],
+        "score_requests": requests + requests[::7],
+    }
 
 
 def _awkward_delivery() -> list[dict]:

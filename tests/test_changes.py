@@ -27,7 +27,7 @@ def test_the_number_of_batches_does_not_matter(spark, awkward_data, batches):
     ],
     ids=["orders", "mart"],
 )
-def test_a_stopped_run_leaves_a_readable_table_and_can_be_resumed(spark, awkward_data, tmp_path, job, table, stopped_at):
+def test_a_stopped_run_leaves_a_readable_table_and_resumes(spark, awkward_data, tmp_path, job, table, stopped_at):
     with stopped_before_commit(stopped_at, after=1):
         job(spark, awkward_data, str(tmp_path))
     assert not Warehouse(spark, tmp_path).read(table).isEmpty()
@@ -48,6 +48,7 @@ def test_a_later_run_rewrites_only_the_orders_that_new_updates_change(spark, tmp
     later = [outdated, update(3, 6, 6, order("canceled", order_status="canceled")), update(4, 6, 6, order("new"))]
     marketplace.add_file(tmp_path / "source", "order_updates", later)
     mart = refresh_delivery_incremental(spark, source, target.location, batches=1)
-    assert_same_rows(mart.select("order_id", "delay_days").collect(), [("untouched", 0.0), ("corrected", 8.0), ("new", 0.0)])
+    expected = [("untouched", 0.0), ("corrected", 8.0), ("new", 0.0)]
+    assert_same_rows(mart.select("order_id", "delay_days").collect(), expected)
     last_patch = spark.read.parquet(target.table("current_delivery_performance").latest().path)
     assert {written.order_id for written in last_patch.collect()} == {"canceled", "new"}

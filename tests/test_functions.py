@@ -47,11 +47,11 @@ def test_records_written_by_python_are_split_back_into_their_fields(spark):
     records.append(['"' * 50_000, ",\n" * 50_000, "x"])
 
     def written(fields: list[str]) -> str:
-        buffer = io.StringIO()
-        python_csv.writer(buffer, quoting=random.choice([python_csv.QUOTE_ALL, python_csv.QUOTE_MINIMAL])).writerow(fields)
+        buffer, quoting = io.StringIO(), random.choice([python_csv.QUOTE_ALL, python_csv.QUOTE_MINIMAL])
+        python_csv.writer(buffer, quoting=quoting).writerow(fields)
         return buffer.getvalue().removesuffix("\r\n")
 
-    split = applied(spark, F.transform(csv.split_record(F.col("value")), csv.unquote), [written(fields) for fields in records])
+    split = applied(spark, F.transform(csv.split_record(F.col("value")), csv.unquote), list(map(written, records)))
     assert split == [[field or None for field in fields] for fields in records]
 
 
@@ -101,7 +101,8 @@ def test_exact_halves_go_to_the_even_hundredth(spark):
 
 
 def test_decision_and_risk_level_use_the_unrounded_probability(spark):
-    answers = applied(spark, F.struct(*risk.answer_columns(F.col("value"))), [0.39996, 0.49996, 0.5, 0.69996, 0.7], "double")
+    answer = F.struct(*risk.answer_columns(F.col("value")))
+    answers = applied(spark, answer, [0.39996, 0.49996, 0.5, 0.69996, 0.7], "double")
     assert list(map(tuple, answers)) == [
         (0.4, False, "baixo"),
         (0.5, False, "medio"),

@@ -14,7 +14,7 @@ from latewatch.plans.ingest import FEED_FIELDS, ingest_csv_folder, ingest_other_
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.warehouse import Warehouse
 from tests import marketplace
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_as_defined, assert_same_rows, query
 from tests.stopping import stopped_before_commit
 
 REVIEW_HEADER = ",".join(FEED_FIELDS["order_reviews"])
@@ -31,9 +31,21 @@ def test_a_rerun_after_a_stop_loads_each_feed_as_it_was_written(spark, tmp_path)
         assert_same_rows(Warehouse(spark, target).read(name).collect(), [row.values() for row in rows])
 
 
+def test_files_give_the_same_tables_as_their_records(spark, medium_data, tmp_path):
+    whole_files = """
+        SELECT file_name, string_agg(coalesce(line, '') || chr(10), '' ORDER BY line_no) AS content
+        FROM csv_lines GROUP BY file_name
+    """
+    for file in query(medium_data, whole_files):
+        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
+    raw = Warehouse(spark, tmp_path / "raw")
+    assert_as_defined(ingest_csv_folder(spark, str(tmp_path), raw.location), medium_data, "ingest_csv_folder")
+    assert_as_defined(raw.read("raw_order_reviews"), medium_data, "ingest_reviews_csv")
+
+
 def test_records_of_many_lines_survive_when_a_file_is_split_over_tasks(spark, tmp_path):
-    random = Random(2)
-    comments = ["".join(random.choices(["a", " ", ",", '"', "\\", "\n", "\r\n", "🙂"], k=1 + n % 30)) for n in range(300)]
+    random, pieces = Random(2), ["a", " ", ",", '"', "\\", "\n", "\r\n", "🙂"]
+    comments = ["".join(random.choices(pieces, k=1 + n % 30)) for n in range(300)]
     with open(tmp_path / "order_reviews.csv", "w", newline="", encoding="utf-8") as file:
         file.write(REVIEW_HEADER + "\r\n")
         csv.writer(file).writerows((f"o{n}", "r", 5, "2024-01-01", comment) for n, comment in enumerate(comments))
@@ -70,10 +82,11 @@ def test_a_damaged_record_is_set_aside_without_taking_its_neighbours(spark, tmp_
 
 
 def test_fields_are_found_by_their_header(spark, tmp_path):
-    header = '﻿"seller_state",extra,seller_name,seller_city,seller_zip_code_prefix,seller_id'
+    header = '\ufeff"seller_state",extra,seller_name,seller_city,seller_zip_code_prefix,seller_id'
     (tmp_path / "sellers.csv").write_text(f"{header}\nSP,x,Shop,vila,01234,s1\n", encoding="utf-8")
     ingest_csv_folder(spark, str(tmp_path), str(tmp_path / "raw"))
-    assert_same_rows(Warehouse(spark, tmp_path / "raw").read("raw_sellers").collect(), [("s1", "Shop", "01234", "vila", "SP")])
+    loaded = Warehouse(spark, tmp_path / "raw").read("raw_sellers")
+    assert_same_rows(loaded.collect(), [("s1", "Shop", "01234", "vila", "SP")])
 
 
 def test_a_delivery_that_cannot_be_loaded_changes_nothing(spark, tmp_path):

@@ -60,7 +60,8 @@ def test_sellers_tied_for_fifth_all_stay_and_a_state_without_revenue_has_no_shar
     ranked = sellers.top_sellers_by_state(spark, source).select("seller_id", "rank_in_state", "pct_of_state_revenue")
     expected = [("a", 1, 30.0), ("b", 2, 25.0), ("c", 3, 20.0), ("d", 4, 10.0), ("e", 5, 7.0), ("f", 5, 7.0)]
     assert_same_rows(ranked.collect(), [*expected, ("broke", 1, None)])
-    assert [best.seller_label for best in sellers.top_ten_sellers(spark, source, 2).collect()] == ["Vendedor a", "Vendedor b"]
+    best_two = sellers.top_ten_sellers(spark, source, size=2).collect()
+    assert [seller.seller_label for seller in best_two] == ["Vendedor a", "Vendedor b"]
 
 
 def test_cohort_months_are_calendar_months_across_the_new_year(spark, tmp_path):

@@ -84,7 +84,9 @@ def test_sketches_count_small_cohorts_exactly(spark, any_data):
 
 
 def test_sketches_of_a_large_cohort_are_close_and_ignore_repeats(spark):
-    rows = spark.range(100_000).selectExpr("string(id) AS customer_id", "TIMESTAMP_NTZ '2024-01-05' AS order_purchase_timestamp")
+    rows = spark.range(100_000).selectExpr(
+        "string(id) AS customer_id", "TIMESTAMP_NTZ '2024-01-05' AS order_purchase_timestamp"
+    )
     once, twice = (
         activity_sketches(each).selectExpr("cohort_month", "theta_sketch_estimate(customers)").first()
         for each in (rows, rows.union(rows).repartition(7))
@@ -116,7 +118,8 @@ def test_any_two_files_are_compared_on_the_columns_they_share(spark, tmp_path, c
         (tmp_path / name).write_text("\n".join([header, *(f"{n + shift},{n % 2},x" for n in range(100))]))
         return str(tmp_path / name)
 
-    reference, current = write("old.csv", "unit.price,flag,only_old", 0), write("new.csv", "unit.price,flag,only_new", 10)
+    reference = write("old.csv", "unit.price,flag,only_old", 0)
+    current = write("new.csv", "unit.price,flag,only_new", 10)
     drift.drift_between_files(spark, reference, current, str(tmp_path))
     assert_same_rows(
         Warehouse(spark, tmp_path).read("drift_report").collect(),

@@ -61,7 +61,8 @@ def test_only_a_clean_delivery_replaces_the_model(spark, tmp_path):
     tables, warehouse = marketplace.clean(), Warehouse(spark, tmp_path / "warehouse")
     options = {"target": warehouse.location, "strict": True, "candidates": [LogisticBaseline()]}
     report = weekly_refresh(spark, marketplace.write_csv_delivery(tmp_path / "clean", tables), **options)
-    assert [(stage.status, stage.n) for stage in report.collect()] == [("ok", 1012), ("ok", 200), ("ok", 0), ("ok", 200)]
+    stages = [(stage.status, stage.n) for stage in report.collect()]
+    assert stages == [("ok", 1012), ("ok", 200), ("ok", 0), ("ok", 200)]
     model = warehouse.table("delay_model").folders()
 
     tables["raw_order_payments"].append(tables["raw_order_payments"][0])

@@ -62,8 +62,9 @@ def test_patches_replace_and_clear_whole_keys(spark, tmp_path, max_patches):
 
 
 def test_csv_reads_back_exactly(spark, tmp_path):
-    texts = [None, "", " ", " padded\t", '"', '""', 'a,"b"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#x", "null", "🙂"]
-    rows = [(text, "-1.50" if text else None, text) for text in [*texts, "x" * 100_000]]
+    texts = [None, "", " ", " padded\t", '"', '""', 'a,"b"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
+    texts += ["#x", "null", "🙂", "x" * 100_000]
+    rows = [(text, "-1.50" if text else None, text) for text in texts]
     frame = literal_rows(spark, rows, "first string, amount decimal(18,2), last string")
     stored = CsvTable(spark, str(tmp_path), frame.schema).replace(frame)
     assert_same_rows(stored.collect(), [(first, amount and Decimal(amount), last) for first, amount, last in rows])

@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from latewatch.errors import MissingTableError
 from latewatch.ml import training
