@@ -40,11 +40,14 @@ def validate(requests: DataFrame) -> DataFrame:
     )
 
 
+def logged_requests(spark: SparkSession, source: str) -> DataFrame:
+    """The id and body of each request, once however often it was logged."""
+    return Warehouse(spark, source).read("score_requests").select("request_id", "body").distinct()
+
+
 def validate_requests(spark: SparkSession, source: str) -> DataFrame:
     """Check each logged request once, and give its typed features or the reasons for rejecting it."""
-    requests = Warehouse(spark, source).read("score_requests").select("request_id", "body")
-    # Repeats are dropped afterwards, so that the bodies are never shuffled.
-    return validate(requests).drop("body").distinct()
+    return validate(logged_requests(spark, source)).drop("body")
 
 
 def _with_members(requests: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from latewatch.functions.delay import purchase_features
 from latewatch.functions.risk import ANSWER_COLUMNS, answer_columns
 from latewatch.ml.features import FEATURES, labelled_export
 from latewatch.ml.models import LogisticBaseline, load_model, with_probability
-from latewatch.ml.requests import validate
+from latewatch.ml.requests import logged_requests, validate
 from latewatch.ml.training import fit_on_export
 from latewatch.plans.models import Models
 from latewatch.session import run_together
@@ -54,7 +54,7 @@ def scoring_model(spark: SparkSession, source: str, model: str | None) -> Pipeli
 
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Validated requests. Only the rejected ones keep their body, for the quarantine."""
-    return validate(requests.select("request_id", "body")).withColumn("body", F.expr("nvl2(errors, body, NULL)"))
+    return validate(requests).withColumn("body", F.expr("nvl2(errors, body, NULL)"))
 
 
 def answer(model: PipelineModel, checked: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def score_requests_batch(
 ) -> DataFrame:
     """Answer each logged request once: replaces ``scored_requests`` and ``quarantined_requests``."""
     classifier = scoring_model(spark, source, model)
-    checked = materialize(checked_requests(Warehouse(spark, source).read("score_requests")).distinct())
+    checked = materialize(checked_requests(logged_requests(spark, source)))
     outputs = Warehouse(spark, target)
     writes = {
         "scored": partial(outputs.table("scored_requests").replace, answer(classifier, checked)),
@@ -106,7 +106,7 @@ def score_open_orders(spark: SparkSession, source: str, model: str | None = None
         .agg(F.count("probability").alias("n_candidates"), F.max("probability").alias("probability"))
     )
     answers = riskiest.select("order_id", "n_candidates", *answer_columns(F.col("probability")))
-    return answers.drop("is_delayed_prediction")
+    return answers.drop("is_delayed_prediction").orderBy(F.desc_nulls_last("delay_probability"), "order_id")
 
 
 def score_scenario_grid(

@@ -3,7 +3,7 @@
 A window sorts each group in a single task. Exact quantiles, AUC, drift distances and stratified splits
 all run over a handful of huge groups, so here the sorted rows are cut into equal slices, and each slice is
 walked in its own task, starting from what the slices before it add up to. A plain window is used only
-where the whole input is no more than one task's worth.
+where all the rows together are no more than one task's worth.
 """
 
 from __future__ import annotations
@@ -36,6 +36,10 @@ def with_running_totals(
 
     # Writing the slices fixes their sampled boundaries for both passes and for any retry.
     sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    n_slices = len(sliced.inputFiles())
+    if n_slices <= 1:
+        return _walk(sliced.drop("_slice"), by, order, group_totals, rising)
+
     summaries = sliced.groupBy(*by, "_slice").agg(
         *(F.sum(name).alias(name) for name in amounts), *(F.max(name).alias(name) for name in rising)
     )
@@ -49,7 +53,7 @@ def with_running_totals(
         *(f"{name}_total" for name in amounts),
     )
     opened = sliced.withColumn("_opening", F.lit(False)).unionByName(openings, allowMissingColumns=True)
-    slice_per_task = opened.repartitionById(max(1, len(sliced.inputFiles())), "_slice")
+    slice_per_task = opened.repartitionById(n_slices, "_slice")
     opening_totals = {name: F.max(f"{name}_total") for name in amounts}
     walked = _walk(slice_per_task, [*by, "_slice"], [F.desc("_opening"), *order], opening_totals, rising)
     return walked.where("NOT _opening").drop("_slice", "_opening")

@@ -1,82 +1,89 @@
 """Applying the change log of orders to stored tables, instead of rebuilding them.
 
-Of an order's updates the one changed last wins, and among those the one with the greatest id. An update
-is applied only if it beats what is stored. So neither arrival order nor batching matters, and a batch
-that is applied twice, as after a stop, changes nothing the second time.
+Of an order's updates the one changed last wins, and among those the one with the greatest id. So neither
+arrival order nor batching matters, and a batch that is applied twice changes nothing the second time.
+Each batch is one write, which also notes how far the log has been read. A later run goes on from there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.operators.joins import restrict
+from latewatch.operators.sizing import materialize_if_large
+from latewatch.operators.skew import NO_HOT_KEYS
 from latewatch.plans.models import Models
 from latewatch.session import run_together
-from latewatch.sources import files
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.scratch import materialize
-from latewatch.sources.tables import Table
 from latewatch.sources.warehouse import Warehouse
 
 ORDER_COLUMNS = tuple(FEEDS["orders"].names)
 DEFAULT_BATCHES = 3
 
 
+class Batch(NamedTuple):
+    """The updates that arrived after the batch before, up to and including the time ``reached``."""
+
+    updates: DataFrame
+    reached: datetime
+    # The greatest id in the log so far. It tells apart updates that have yet to arrive in that same instant.
+    last_id: int
+
+    @property
+    def note(self) -> str:
+        return f"{self.reached.isoformat()} {self.last_id}"
+
+
 def winner(*columns: str) -> Column:
     """Aggregate: a struct of changed_at, update_id and ``columns`` from the group's winning update."""
     return F.expr(f"max(struct({', '.join(('changed_at', 'update_id', *columns))})) AS winner")
 
 
-def newer_updates(updates: DataFrame, applied: DataFrame | None) -> DataFrame:
-    """The winning update of each order, unless a row of ``applied`` is at least as recent."""
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Each order as its winning update has it, with that update's changed_at and update_id."""
     details = [name for name in ORDER_COLUMNS if name != "order_id"]
     winners = updates.where("order_id IS NOT NULL").groupBy("order_id").agg(winner(*details))
-    if applied is not None:
-        seen = applied.selectExpr("order_id AS seen_id", "struct(changed_at, update_id) AS seen")
-        beaten = F.expr("order_id = seen_id AND seen >= struct(winner.changed_at, winner.update_id)")
-        winners = winners.join(seen, beaten, "left_anti")
-    return winners.select("order_id", "winner.*")
-
-
-class ChangeLog:
-    """The updates that a job has yet to apply, handed out in batches by time of arrival."""
-
-    def __init__(self, updates: DataFrame, progress: Table):
-        self.progress = progress
-        self.pending = updates
-        if saved := progress.latest():
-            # More updates may have arrived in the very instant that was reached, so it is read again.
-            reached = datetime.fromisoformat(files.read_text(progress.spark, f"{saved.path}/reached"))
-            self.pending = updates.where(f"received_at >= {_literal(reached)}")
-
-    def batches(self, count: int) -> Iterator[DataFrame]:
-        """Up to ``count`` batches that span equal times. Asking for the next marks the last as applied."""
-        if count < 1:
-            raise ValueError("there must be at least one batch")
-        first, last = self.pending.selectExpr("min(received_at)", "max(received_at)").first()
-        if first is None:
-            return
-        remaining = self.pending
-        for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-            yield remaining.where(f"received_at <= {_literal(end)}")
-            self._save(end)
-            remaining = self.pending.where(f"received_at > {_literal(end)}")
-
-    def _save(self, reached: datetime) -> None:
-        spark = self.progress.spark
-        self.progress.commit(lambda folder: files.write_text(spark, f"{folder}/reached", reached.isoformat()))
-
-
-def merge_updates(orders: KeyedTable, updates: DataFrame) -> None:
-    """Merge one batch into the stored orders. Only the changed orders are written."""
-    applied = orders.history().where("update_id IS NOT NULL")
-    orders.patch(newer_updates(updates, applied).selectExpr(*ORDER_COLUMNS, "changed_at", "update_id"))
+    return winners.select("order_id", "winner.*").selectExpr(*ORDER_COLUMNS, "changed_at", "update_id")
+
+
+def pending_updates(updates: DataFrame, table: KeyedTable) -> DataFrame:
+    """The updates that have arrived since the last batch that ``table`` took."""
+    if not (note := table.stored.note()):
+        return updates
+    reached, last_id = note.split()
+    instant = f"TIMESTAMP_NTZ '{reached}'"
+    return updates.where(f"received_at > {instant} OR (received_at = {instant} AND update_id > {last_id})")
+
+
+def by_arrival(updates: DataFrame, count: int) -> list[Batch]:
+    """Cut ``updates`` into up to ``count`` batches that span equal times of arrival."""
+    if count < 1:
+        raise ValueError("there must be at least one batch")
+    first, last, last_id = updates.selectExpr("min(received_at)", "max(received_at)", "max(update_id)").first()
+    if first is None:
+        return []
+    batches = []
+    for reached in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
+        batches.append(Batch(updates.where(_received_by(reached)), reached, last_id))
+        updates = updates.where(~_received_by(reached))
+    return batches
+
+
+def merge_updates(orders: KeyedTable, updates: DataFrame, note: str = "") -> None:
+    """Merge any batch into the stored orders. An update is written only if it beats the one that is stored."""
+    # Hidden rows need not be left out here: they are older than the rows that hide them.
+    applied = orders.stored.read().where("update_id IS NOT NULL")
+    seen = applied.selectExpr("order_id AS seen_id", "struct(changed_at, update_id) AS seen")
+    is_beaten = F.expr("order_id = seen_id AND seen >= struct(changed_at, update_id)")
+    newer = winning_updates(updates).join(seen, is_beaten, "left_anti")
+    orders.patch(newer, note=note or orders.stored.note())
 
 
 def upsert_orders(
@@ -84,48 +91,51 @@ def upsert_orders(
 ) -> DataFrame:
     """Merge the change log into ``current_orders``, which starts as a copy of the raw orders.
 
-    Updates without an order id go to ``rejected_updates``. A later run goes on where this one ended.
+    Updates without an order id go to ``rejected_updates``.
     """
-    inputs, stored = Warehouse(spark, source), Warehouse(spark, target)
-    updates = inputs.read("order_updates")
-    orders = stored.keyed_table("current_orders")
+    inputs, outputs = Warehouse(spark, source), Warehouse(spark, target)
+    updates, orders = inputs.read("order_updates"), outputs.keyed_table("current_orders")
     orphans = updates.where("order_id IS NULL").distinct()
-    preparations = {"rejected": partial(stored.table("rejected_updates").replace, orphans)}
+    preparations = {
+        "rejected": partial(outputs.table("rejected_updates").replace, orphans),
+        "batches": partial(by_arrival, pending_updates(updates, orders), batches),
+    }
     if not orders.exists():
         unchanged = inputs.read("raw_orders").selectExpr(
             "*", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id"
         )
-        preparations["orders"] = partial(orders.replace, unchanged)
-    run_together(spark, preparations)
-    for batch in ChangeLog(updates, stored.table("_progress/current_orders")).batches(batches):
-        merge_updates(orders, batch)
+        preparations["orders"] = partial(orders.stored.replace, unchanged)
+    for batch in run_together(spark, preparations)["batches"]:
+        merge_updates(orders, batch.updates, batch.note)
     return orders.read().selectExpr(*ORDER_COLUMNS, "update_id AS last_update_id")
 
 
 def refresh_delivery_incremental(
     spark: SparkSession, source: str, target: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """Keep ``current_delivery_performance`` equal to a delivery mart built from the updated orders.
+    """Keep the published delivery mart equal to one built from the updated orders.
 
-    The first run stores the mart of the raw orders. After that only changed orders are recomputed: they
-    may enter the mart, change in it or leave it. The other six sources are taken to be unchanged.
+    If there is no mart yet, that of the raw orders is stored first. After that only changed orders are
+    recomputed: they may enter the mart, change in it or leave it. The other six sources are taken to be
+    unchanged. Once the mart is rebuilt in full, the next run applies the change log from its start.
     """
-    inputs, stored = Warehouse(spark, source), Warehouse(spark, target)
-    models = Models(inputs.read)
-    mart = stored.keyed_table("current_delivery_performance")
-    applied = stored.keyed_table("_progress/applied_to_delivery_performance", "order_id")
-    log = ChangeLog(inputs.read("order_updates"), stored.table("_progress/current_delivery_performance"))
-
-    preparations = {"details": partial(_details_of_touched_orders, models, log.pending)}
+    inputs = Warehouse(spark, source)
+    models, updates = Models(inputs.read), inputs.read("order_updates")
+    mart = Warehouse(spark, target).keyed_table("fct_delivery_performance")
+    pending = pending_updates(updates, mart)
+    arrivals = by_arrival(pending, batches)
     if not mart.exists():
-        preparations["mart"] = partial(mart.replace, models.fct_delivery_performance)
-    details = run_together(spark, preparations)["details"]
-
-    for batch in log.batches(batches):
-        changed = materialize(newer_updates(batch, applied.history() if applied.exists() else None))
-        # The mart goes first: after a stop between the two writes, the same orders are simply redone.
-        mart.patch(details.with_orders(changed).fct_delivery_performance, cleared=changed)
-        applied.patch(changed.select("order_id", "changed_at", "update_id"))
+        mart.stored.replace(models.fct_delivery_performance)
+    if not arrivals:
+        return mart.read()
+
+    # The mart does not say which update made a row, so each is weighed against the earlier ones of its order.
+    histories = materialize_if_large(restrict(updates, pending, "order_id"))
+    details = _details_of_touched_orders(models, pending)
+    for batch in arrivals:
+        winners = winning_updates(histories.where(_received_by(batch.reached)))
+        changed = materialize(restrict(winners, batch.updates, "update_id", NO_HOT_KEYS))
+        mart.patch(details.with_orders(changed).fct_delivery_performance, cleared=changed, note=batch.note)
     return mart.read()
 
 
@@ -146,5 +156,5 @@ def _details_of_touched_orders(models: Models, updates: DataFrame) -> Models:
     return Models(models.read_raw, **run_together(updates.sparkSession, writes))
 
 
-def _literal(moment: datetime) -> str:
-    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
+def _received_by(moment: datetime) -> Column:
+    return F.expr(f"received_at <= TIMESTAMP_NTZ '{moment}'")

@@ -17,7 +17,7 @@ from latewatch.functions import delay
 from latewatch.functions.arithmetic import exact_mean
 from latewatch.operators.joins import look_up, salted_join
 from latewatch.operators.sizing import with_true_size
-from latewatch.operators.skew import HotKeyFinder, inherited_hot_keys, merged
+from latewatch.operators.skew import NO_HOT_KEYS, HotKeyFinder, inherited_hot_keys, merged
 from latewatch.plans.staging import STAGING, stage
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
@@ -213,7 +213,29 @@ class Models:
         products = self.staged("products").groupBy("product_id").agg(F.count("*").alias("product_rows"))
         repeated = with_true_size(products.where("product_rows > 1"))
         lines = look_up(self.staged("order_items"), repeated, "product_id", hot=self.hot("product_id", "order_items"))
-        return seller_sales(lines.selectExpr("*", "coalesce(product_rows, 1) AS copies"), self.staged("sellers"))
+        counted = lines.selectExpr("*", "coalesce(product_rows, 1) AS copies")
+        return self.seller_sales(counted, self.staged("sellers"), _SELLER_DETAILS)
+
+    def seller_sales(self, lines: DataFrame, sellers: DataFrame, details: Sequence[str]) -> DataFrame:
+        """Orders, revenue and mean price per seller id and set of ``details``, from lines with their ``copies``.
+
+        A line counts once per row of its seller. The lines are summed up before they meet the sellers, so no
+        task gets all lines of a big seller, and no name is shuffled with every line.
+        """
+        sales = lines.groupBy("seller_id").agg(
+            F.expr("count(DISTINCT order_id) AS total_orders"),
+            F.expr("sum((price + freight_value) * copies) AS revenue"),
+            exact_mean("sum(price * copies)", "sum(nvl2(price, copies, 0))").alias("avg_item_price"),
+        )
+        listings = sellers.groupBy("seller_id", *details).agg(F.count("*").alias("seller_rows"))
+        listed = salted_join(sales, listings, "seller_id", "left", NO_HOT_KEYS, self.hot("seller_id", "sellers"))
+        return listed.selectExpr(
+            "seller_id",
+            *details,
+            "total_orders",
+            "cast(revenue * coalesce(seller_rows, 1) AS decimal(28,2)) AS total_revenue",
+            "avg_item_price",
+        )
 
     @cached_property
     def fct_delivery_performance(self) -> DataFrame:
@@ -252,27 +274,6 @@ class Models:
         return salted_join(orders, customers, "customer_id", "left", hot_buyers, self.hot("customer_id", "customers"))
 
 
-def seller_sales(lines: DataFrame, sellers: DataFrame, details: Sequence[str] = _SELLER_DETAILS) -> DataFrame:
-    """Orders, revenue and mean price per seller id and set of ``details``, from lines with their ``copies``.
-
-    A line counts once per row of its seller. The lines are summed up before they meet the sellers, so no
-    task gets all lines of a big seller, and no name is shuffled with every line.
-    """
-    sales = lines.groupBy("seller_id").agg(
-        F.expr("count(DISTINCT order_id) AS total_orders"),
-        F.expr("sum((price + freight_value) * copies) AS revenue"),
-        exact_mean("sum(price * copies)", "sum(nvl2(price, copies, 0))").alias("avg_item_price"),
-    )
-    listings = sellers.groupBy("seller_id", *details).agg(F.count("*").alias("seller_rows"))
-    return sales.join(listings, "seller_id", "left").selectExpr(
-        "seller_id",
-        *details,
-        "total_orders",
-        "cast(revenue * coalesce(seller_rows, 1) AS decimal(28,2)) AS total_revenue",
-        "avg_item_price",
-    )
-
-
 def delivery_mart(spark: SparkSession, source: str, basket: bool = True) -> DataFrame:
     """The delivery mart published in ``source``, or else the same rows derived from its raw tables.
 

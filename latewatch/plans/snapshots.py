@@ -16,7 +16,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from latewatch.functions.arithmetic import to_hundredths
 from latewatch.functions.text import seller_alias, title_case
-from latewatch.plans.models import Models, seller_sales
+from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.schemas import BIGINT, INT, TEXT, columns
 from latewatch.sources.tables import CsvTable
@@ -46,7 +46,7 @@ def delivery_rows(models: Models) -> DataFrame:
 def seller_rows(models: Models) -> DataFrame:
     """Orders, revenue and mean price per seller and address, with a label made from id and city."""
     lines = models.staged("order_items").withColumn("copies", F.lit(1))
-    return seller_sales(lines, models.raw("sellers"), ["seller_state", "seller_city"]).withColumns(
+    return models.seller_sales(lines, models.raw("sellers"), ["seller_state", "seller_city"]).withColumns(
         {
             "total_revenue": F.expr("coalesce(total_revenue, 0)"),
             "avg_item_price": to_hundredths("avg_item_price"),

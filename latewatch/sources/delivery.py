@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from latewatch.errors import DeliveryError
 from latewatch.functions import csv
+from latewatch.operators.running import with_running_totals
 from latewatch.sources import files
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.scratch import materialize
@@ -95,19 +96,22 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     ends = lines.where("unpaired").select(
-        "file_name", "line_no", csv.opens_record(line).alias("opens"), csv.closes_record(line).alias("closes")
+        "file_name",
+        "line_no",
+        F.lit(1).alias("n"),
+        F.struct("line_no", csv.opens_record(line).alias("opens")).alias("end"),
+        csv.closes_record(line).alias("closes"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
-    is_near = F.col("line_no") - F.lag("line_no").over(in_file) < _MAX_LINES_PER_RECORD
-    linked = ends.withColumns(
-        {
-            "first_line": F.lag("line_no").over(in_file),
-            "is_linked": F.coalesce(F.lag("opens").over(in_file) & F.col("closes") & is_near, F.lit(False)),
-            "number": F.row_number().over(in_file),
-        }
+    is_linked = f"closes AND end_before.opens AND line_no - end_before.line_no < {_MAX_LINES_PER_RECORD}"
+    linked = with_running_totals(ends, ["file_name"], ["line_no"], ["n"], rising=["end"]).selectExpr(
+        "file_name",
+        "line_no",
+        "end_before.line_no AS first_line",
+        "n_through AS number",
+        f"if({is_linked}, NULL, n_through) AS chain_start",
     )
-    chained = linked.withColumn("chain_start", F.max(F.expr("if(is_linked, NULL, number)")).over(in_file))
-    return chained.where("(number - chain_start) % 2 = 1").selectExpr(
+    chained = with_running_totals(linked, ["file_name"], ["line_no"], rising=["chain_start"])
+    return chained.where("chain_start IS NULL AND (number - chain_start_before) % 2 = 1").selectExpr(
         "file_name", "first_line", "explode(sequence(first_line, line_no)) AS line_no"
     )
 

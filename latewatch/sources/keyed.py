@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from latewatch.operators.joins import look_up, restrict
 from latewatch.sources.tables import Table
 
+# Patches alone have these columns. A row that is no ``_is_row`` only says that its key was cleared.
 _BOOKKEEPING = ("_is_row", "_version")
 
 
 class KeyedTable:
     """A table whose rows are replaced key by key, at a cost that follows the size of the change.
 
-    Once ``max_patches`` have piled up they are folded into a new full version.
+    Any table can be patched. Once ``max_patches`` have piled up they are folded into a new full version.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_patches: int = 24):
@@ -29,22 +30,22 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.stored.exists()
 
-    def replace(self, rows: DataFrame) -> None:
-        self.stored.replace(self._stamped(rows))
-
-    def patch(self, rows: DataFrame, cleared: DataFrame | None = None, batch: int | None = None) -> None:
+    def patch(
+        self, rows: DataFrame, cleared: DataFrame | None = None, batch: int | None = None, note: str = ""
+    ) -> None:
         """Put ``rows`` in the place of all stored rows with their keys, or with a key in ``cleared``."""
-        change = self._stamped(rows)
+        version = f"{self.stored.next_number()} AS _version"
+        change = rows.selectExpr("*", "true AS _is_row", version)
         if cleared is not None:
-            notes = self._stamped(cleared.select(self.key), is_row=False)
-            change = change.unionByName(notes, allowMissingColumns=True)
-        self.stored.append(change, batch)
+            clearings = cleared.selectExpr(self.key, "false AS _is_row", version)
+            change = change.unionByName(clearings, allowMissingColumns=True)
+        self.stored.append(change, batch, note)
         if len(self.stored.versions()) > self.max_patches:
             self.compact()
 
     def compact(self) -> None:
         """Fold the patches in, so that reading is a plain scan again."""
-        self.stored.commit(self._stamped(self.read()).write.parquet, "full", self.stored.latest().batch)
+        self.stored.commit(self.read().write.parquet, "full", self.stored.latest().batch, self.stored.note())
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys_of``."""
@@ -53,16 +54,14 @@ class KeyedTable:
             rows = self.stored.scan(folders)
             return rows if keys_of is None else restrict(rows, keys_of, self.key)
 
-        folders = self.stored.folders()
-        rows = scan(folders).where("_is_row")
-        if patches := folders[1:]:
-            newest = scan(patches).groupBy(self.key).agg(F.max("_version").alias("_newest"))
-            rows = look_up(rows, newest, self.key).where("_newest IS NULL OR _version = _newest").select(rows.columns)
-        return rows.drop(*_BOOKKEEPING)
-
-    def history(self) -> DataFrame:
-        """The current rows and the hidden ones not yet folded away. Cheaper than ``read``: no join."""
-        return self.stored.read().where("_is_row").drop(*_BOOKKEEPING)
-
-    def _stamped(self, rows: DataFrame, is_row: bool = True) -> DataFrame:
-        return rows.selectExpr("*", f"{is_row} AS _is_row", f"{self.stored.next_number()} AS _version")
+        versions = self.stored.versions()
+        patches = [version.path for version in versions if not version.is_full]
+        if not patches:
+            return scan(self.stored.folders()[:1]).drop(*_BOOKKEEPING)
+        changes = scan(patches)
+        rows = changes.where("_is_row")
+        if versions[0].is_full:
+            rows = rows.unionByName(scan([versions[0].path]), allowMissingColumns=True)
+        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_newest"))
+        current = look_up(rows, newest, self.key).where("_version <=> _newest")
+        return current.selectExpr(*(name for name in rows.columns if name not in _BOOKKEEPING))

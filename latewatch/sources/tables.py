@@ -80,16 +80,23 @@ class Table:
         self._write(rows, "full", batch)
         return self.read()
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, "part", batch)
+    def append(self, rows: DataFrame, batch: int | None = None, note: str = "") -> None:
+        self._write(rows, "part", batch, note)
 
-    def commit(self, write: Callable[[str], object], kind: str = "full", batch: int | None = None) -> str:
+    def commit(
+        self, write: Callable[[str], object], kind: str = "full", batch: int | None = None, note: str = ""
+    ) -> str:
         """Let ``write`` fill a new folder, then make that folder visible and return its path."""
         folder = f"{self.path}/{self.next_number():06d}-{kind}" + ("" if batch is None else f"-batch{batch}")
         write(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", "")
+        files.write_text(self.spark, f"{folder}/{_MARKER}", note)
         return folder
 
+    def note(self) -> str:
+        """What the latest write has left for the next one, if anything."""
+        latest = self.latest()
+        return files.read_text(self.spark, f"{latest.path}/{_MARKER}") if latest else ""
+
     def latest(self) -> Version | None:
         return next(self._committed(), None)
 
@@ -143,10 +150,10 @@ class Table:
         newest_first = reversed(self._listed())
         return (version for version in newest_first if files.exists(self.spark, f"{version.path}/{_MARKER}"))
 
-    def _write(self, rows: DataFrame, kind: str, batch: int | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, batch: int | None, note: str = "") -> None:
         self.schema = rows.schema
         if batch is None or not self._holds(batch):
-            self.commit(self._writer(rows).save, kind, batch)
+            self.commit(self._writer(rows).save, kind, batch, note)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")

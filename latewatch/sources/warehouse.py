@@ -14,8 +14,8 @@ from latewatch.sources.schemas import INPUT_TABLES
 from latewatch.sources.scratch import scratch_folder
 from latewatch.sources.tables import CSV_READ_OPTIONS, Table
 
-# The published tables that are kept up to date by patches, with their keys.
-KEYED_TABLES = {"current_orders": "order_id", "current_delivery_performance": "order_id", "order_state": "order_id"}
+# The published tables that may be kept up to date by patches, with their keys.
+KEYED_TABLES = {"current_orders": "order_id", "fct_delivery_performance": "order_id", "order_state": "order_id"}
 
 
 class Warehouse:

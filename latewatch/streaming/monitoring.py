@@ -16,6 +16,7 @@ from latewatch.operators.sizing import materialize_if_large
 from latewatch.operators.skew import NO_HOT_KEYS
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
+from latewatch.streaming.repeats import first_arrivals
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 _MODEL_WEEK = ("model_name", "week_start")
@@ -57,16 +58,13 @@ def stream_model_metrics(
         waiting.replace(tallies.join(known, "row_id", "left_anti"), batch)
 
     warned = predicted_late(F.col("probability")).cast("bigint")
-    new_scores = (
-        usable_scores(inputs.read_stream("model_scores", pace.files_per_batch))
-        .dropDuplicates(["score_id"])
-        .select(
-            "row_id",
-            "model_name",
-            F.expr("trunc(date(scored_at), 'week') AS week_start"),
-            warned.alias("warned"),
-            (1 - warned).alias("cleared"),
-        )
+    logged = usable_scores(inputs.read_stream("model_scores", pace.files_per_batch))
+    new_scores = first_arrivals(logged, "score_id").select(
+        "row_id",
+        "model_name",
+        F.expr("trunc(date(scored_at), 'week') AS week_start"),
+        warned.alias("warned"),
+        (1 - warned).alias("cleared"),
     )
     new_outcomes = inputs.read_stream("feature_exports", pace.files_per_batch).select("row_id", LABEL)
     arrivals = new_scores.unionByName(new_outcomes, allowMissingColumns=True)

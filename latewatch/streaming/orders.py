@@ -16,6 +16,7 @@ from latewatch.plans.changes import ORDER_COLUMNS, winner
 from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.warehouse import Warehouse
+from latewatch.streaming.repeats import first_arrivals
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -57,7 +58,7 @@ def stream_order_state(spark: SparkSession, source: str, target: str | None = No
     # An update without an order is a group of its own, so it comes out exactly once and forms no hot key.
     orphan_id = F.expr("if(order_id IS NULL, update_id, NULL) AS orphan_id")
     winners = (
-        updates.dropDuplicates(["update_id"])
+        first_arrivals(updates, "update_id")
         .groupBy("order_id", orphan_id)
         .agg(winner("received_at", *ORDER_COLUMNS), F.count("*").alias("n_updates"))
     )

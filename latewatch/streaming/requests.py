@@ -11,6 +11,7 @@ from latewatch.ml import scoring
 from latewatch.ml.requests import validate
 from latewatch.session import run_together
 from latewatch.sources.warehouse import Warehouse
+from latewatch.streaming.repeats import first_arrivals
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
 
 
@@ -38,7 +39,7 @@ def stream_score_requests(
         run_together(spark, writes)
 
     requests = Warehouse(spark, source).read_stream("score_requests", pace.files_per_batch)
-    new_requests = scoring.checked_requests(requests).dropDuplicates(["request_id"])
+    new_requests = scoring.checked_requests(first_arrivals(requests.select("request_id", "body"), "request_id"))
     run_stream(new_requests, outputs, "live_scored_requests", store, pace)
     return scoring.all_outcomes(scored.read(), quarantined.read())
 
@@ -60,7 +61,7 @@ def stream_request_errors(
         table.replace(totals, batch)
 
     requests = Warehouse(spark, source).read_stream("score_requests", pace.files_per_batch)
-    judged = validate(requests).selectExpr("request_id", "date(requested_at) AS day", "errors")
-    counts = judged.dropDuplicates(["request_id"]).groupBy("day", "errors").count()
+    dated = requests.selectExpr("request_id", "date(requested_at) AS day", "body")
+    counts = validate(first_arrivals(dated, "request_id")).groupBy("day", "errors").count()
     run_stream(counts, outputs, "request_errors", store, pace, "complete")
     return table.read()

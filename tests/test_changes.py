@@ -6,7 +6,9 @@ from datetime import timedelta
 
 import pytest
 
-from latewatch.plans.changes import refresh_delivery_incremental, upsert_orders
+from latewatch.plans.changes import merge_updates, refresh_delivery_incremental, upsert_orders
+from latewatch.plans.marts import fct_delivery_performance
+from latewatch.reports.kpis import headline_kpis
 from latewatch.sources.warehouse import Warehouse
 from tests import marketplace
 from tests.comparing import assert_as_defined, assert_same_rows
@@ -14,41 +16,55 @@ from tests.marketplace import order, row, update
 from tests.stopping import stopped_before_commit
 
 
+@pytest.fixture
+def one_correction(tmp_path) -> str:
+    """Three orders delivered on time, and an update that makes one of them eight days late."""
+    names = ("untouched", "corrected", "canceled", "new")
+    tables = {
+        "raw_orders": [order(name) for name in names[:3]],
+        "raw_order_reviews": [row("raw_order_reviews", name) for name in names],
+        "order_updates": [update(1, 5, 5, order("corrected", late_by=timedelta(days=8)))],
+    }
+    return marketplace.write(tmp_path, tables)
+
+
 @pytest.mark.parametrize("batches", [1, 7])
-def test_the_number_of_batches_does_not_matter(spark, awkward_data, batches):
-    assert_as_defined(upsert_orders(spark, awkward_data, batches=batches), awkward_data, "upsert_orders")
+def test_neither_the_number_of_batches_nor_a_replay_matters(spark, awkward_data, tmp_path, batches):
+    assert_as_defined(upsert_orders(spark, awkward_data, str(tmp_path), batches), awkward_data, "upsert_orders")
+    orders = Warehouse(spark, tmp_path).keyed_table("current_orders")
+    before = orders.read().collect()
+    merge_updates(orders, Warehouse(spark, awkward_data).read("order_updates").where("update_id < 70"))
+    assert_same_rows(orders.read().collect(), before)
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "stopped_at"),
-    [
-        (upsert_orders, "current_orders", "current_orders"),
-        (refresh_delivery_incremental, "current_delivery_performance", "applied_to_delivery_performance"),
-    ],
+    ("job", "table"),
+    [(upsert_orders, "current_orders"), (refresh_delivery_incremental, "fct_delivery_performance")],
     ids=["orders", "mart"],
 )
-def test_a_stopped_run_leaves_a_readable_table_and_resumes(spark, awkward_data, tmp_path, job, table, stopped_at):
-    with stopped_before_commit(stopped_at, after=1):
+def test_a_stopped_run_leaves_a_readable_table_and_resumes(spark, awkward_data, tmp_path, job, table):
+    with stopped_before_commit(table, after=2):
         job(spark, awkward_data, str(tmp_path))
     assert not Warehouse(spark, tmp_path).read(table).isEmpty()
     assert_as_defined(job(spark, awkward_data, str(tmp_path)), awkward_data, job.__name__)
 
 
-def test_a_later_run_rewrites_only_the_orders_that_new_updates_change(spark, tmp_path):
-    names = ("untouched", "corrected", "canceled", "new")
-    tables = {
-        "raw_orders": [order(name) for name in names[:3]],
-        "raw_order_reviews": [row("raw_order_reviews", name) for name in names],
-        "order_updates": [update(1, 5, 5, order("corrected", late_by=timedelta(days=8)))],
-    }
-    source, target = marketplace.write(tmp_path / "source", tables), Warehouse(spark, tmp_path / "target")
-    refresh_delivery_incremental(spark, source, target.location)
-
+def test_a_later_run_rewrites_only_the_orders_that_new_updates_change(spark, one_correction, tmp_path):
+    refresh_delivery_incremental(spark, one_correction, one_correction)
     outdated = update(2, 4, 6, order("corrected", late_by=timedelta(days=1)))
     later = [outdated, update(3, 6, 6, order("canceled", order_status="canceled")), update(4, 6, 6, order("new"))]
-    marketplace.add_file(tmp_path / "source", "order_updates", later)
-    mart = refresh_delivery_incremental(spark, source, target.location, batches=1)
+    marketplace.add_file(tmp_path, "order_updates", later)
+    mart = refresh_delivery_incremental(spark, one_correction, one_correction, batches=1)
     expected = [("untouched", 0.0), ("corrected", 8.0), ("new", 0.0)]
     assert_same_rows(mart.select("order_id", "delay_days").collect(), expected)
-    last_patch = spark.read.parquet(target.table("current_delivery_performance").latest().path)
+    refresh_delivery_incremental(spark, one_correction, one_correction)
+    last_patch = spark.read.parquet(Warehouse(spark, tmp_path).table("fct_delivery_performance").latest().path)
     assert {written.order_id for written in last_patch.collect()} == {"canceled", "new"}
+
+
+def test_reports_see_the_updates_and_a_rebuilt_mart_gets_them_again(spark, one_correction):
+    for _ in range(2):
+        fct_delivery_performance(spark, one_correction, one_correction)
+        assert headline_kpis(spark, one_correction).first().late_rate == 0
+        refresh_delivery_incremental(spark, one_correction, one_correction)
+        assert headline_kpis(spark, one_correction).first().late_rate == pytest.approx(1 / 3)

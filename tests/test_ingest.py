@@ -10,6 +10,7 @@ from random import Random
 import pytest
 
 from latewatch.errors import DeliveryError
+from latewatch.operators.sizing import TASK_SIZE_SETTING
 from latewatch.plans.ingest import FEED_FIELDS, ingest_csv_folder, ingest_other_csv, ingest_reviews_csv
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.warehouse import Warehouse
@@ -43,7 +44,8 @@ def test_files_give_the_same_tables_as_their_records(spark, medium_data, tmp_pat
     assert_as_defined(raw.read("raw_order_reviews"), medium_data, "ingest_reviews_csv")
 
 
-def test_records_of_many_lines_survive_when_a_file_is_split_over_tasks(spark, tmp_path):
+@pytest.mark.parametrize("task_size", ["64m", "1k"])
+def test_records_of_many_lines_survive_when_a_file_is_split_over_tasks(spark, tmp_path, task_size):
     random, pieces = Random(2), ["a", " ", ",", '"', "\\", "\n", "\r\n", "🙂"]
     comments = ["".join(random.choices(pieces, k=1 + n % 30)) for n in range(300)]
     with open(tmp_path / "order_reviews.csv", "w", newline="", encoding="utf-8") as file:
@@ -51,6 +53,8 @@ def test_records_of_many_lines_survive_when_a_file_is_split_over_tasks(spark, tm
         csv.writer(file).writerows((f"o{n}", "r", 5, "2024-01-01", comment) for n, comment in enumerate(comments))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set(TASK_SIZE_SETTING, task_size)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     loaded = ingest_reviews_csv(session, str(tmp_path)).select("order_id", "review_comment_message")
     assert_same_rows(loaded.collect(), [(f"o{n}", comment) for n, comment in enumerate(comments)])
 

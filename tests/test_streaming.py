@@ -12,6 +12,7 @@ from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.ingest import stream_ingest_files
 from latewatch.streaming.monitoring import stream_category_drift, stream_model_metrics
 from latewatch.streaming.orders import stream_late_rate_by_state, stream_order_state
+from latewatch.streaming.repeats import thinned
 from latewatch.streaming.requests import stream_request_errors
 from latewatch.streaming.runner import Pace
 from tests import marketplace
@@ -47,6 +48,12 @@ def test_shuffled_arrival_and_a_stop_within_a_batch_change_nothing(spark, tmp_pa
         assert_as_defined(Warehouse(spark, target).read("raw_orders"), source, "ingest_orders_csv")
 
 
+def test_a_flood_of_repeats_is_thinned_out_but_no_key_is_lost(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    kept = thinned(rows, "key").selectExpr("count(DISTINCT key)", "count_if(key = -1)").first()
+    assert tuple(kept) == (20_001, 3)
+
+
 def test_updates_without_an_order_are_set_aside_once(spark, awkward_data, tmp_path):
     for _ in range(2):
         stream_order_state(spark, awkward_data, str(tmp_path))

@@ -53,7 +53,7 @@ def test_patches_replace_and_clear_whole_keys(spark, tmp_path, max_patches):
         return literal_rows(spark, values, "n int, key string")
 
     table = KeyedTable(spark, str(tmp_path), "key", max_patches)
-    table.replace(rows((1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c"), (5, "c")))
+    table.stored.replace(rows((1, "a"), (2, "a"), (3, "b"), (4, None), (5, "c"), (5, "c")))
     table.patch(rows((6, "a"), (7, "d")))
     table.patch(rows((8, "d"), (9, "d")), cleared=rows((0, "b"), (0, "d")))
     table.patch(rows((10, "a")))
