@@ -12,7 +12,7 @@ from typing import get_args, get_origin, get_type_hints
 from pyspark.sql import DataFrame
 
 from latewatch.errors import JobError, RefreshFailed
-from latewatch.ml import encoding, features, requests, scoring, splitting, training
+from latewatch.ml import encoding, experiments, features, requests, scoring, splitting, training
 from latewatch.monitoring import drift, fairness, performance
 from latewatch.plans import changes, ingest, marts, quality, refresh, snapshots, staging
 from latewatch.reports import adhoc, bi, cohorts, dashboard, exploration, kpis, sellers
@@ -90,10 +90,10 @@ JOBS: tuple[Job, ...] = (
     exploration.eda_value_outliers,
     exploration.eda_stratified_sample,
     training.train_delay_model,
-    training.fit_logistic_baseline,
-    training.fit_gradient_boosting,
-    training.cross_validate_models,
-    training.class_weight_comparison,
+    experiments.fit_logistic_baseline,
+    experiments.fit_gradient_boosting,
+    experiments.cross_validate_models,
+    experiments.class_weight_comparison,
     splitting.split_training_orders,
     features.class_weights,
     encoding.feature_encoder_fit,
@@ -128,6 +128,7 @@ JOBS: tuple[Job, ...] = (
     live_monitoring.stream_model_metrics,
     live_monitoring.stream_category_drift,
     adhoc.run_sql,
+    warehouse.compact_table,
     warehouse.list_published,
 )
 

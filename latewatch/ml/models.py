@@ -150,9 +150,13 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("probability", late).selectExpr(*rows.columns, "probability")
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Make ``model`` the one at ``path``. Until it is wholly written, readers get the earlier one."""
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
+    """Make ``model`` the one at ``path``, and return it as read back from there.
+
+    Until it is wholly written, readers get the earlier one.
+    """
     Table(spark, path).commit(model.save)
+    return load_model(spark, path)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

@@ -6,6 +6,7 @@ at that path. Where no path is given, the logistic baseline is first fitted on t
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -15,15 +16,17 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.delay import purchase_features
 from latewatch.functions.risk import ANSWER_COLUMNS, answer_columns
+from latewatch.ml.experiments import fit_on_export
 from latewatch.ml.features import FEATURES, labelled_export
 from latewatch.ml.models import LogisticBaseline, load_model, with_probability
 from latewatch.ml.requests import logged_requests, validate
-from latewatch.ml.training import fit_on_export
 from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The statuses of orders that are still under way.
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 
@@ -44,11 +47,10 @@ TYPICAL_ORDER = {
 
 
 def scoring_model(spark: SparkSession, source: str, model: str | None) -> PipelineModel:
-    """The model saved at the path ``model``; by default the baseline, freshly fitted and saved."""
+    """The model saved at the path ``model``; by default the baseline, freshly fitted, saved and loaded."""
     if model is None:
-        scratch = Warehouse(spark)
-        fit_on_export(spark, source, scratch, LogisticBaseline())
-        model = scratch.path(LogisticBaseline.name)
+        log.info("no model is named, so the logistic baseline is fitted on the exports first")
+        return fit_on_export(spark, source, Warehouse(spark), LogisticBaseline())
     return load_model(spark, model)
 
 

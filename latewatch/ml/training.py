@@ -1,4 +1,4 @@
-"""The training job, and the experiments that justify how it trains."""
+"""The training job: fit the candidates, compare them on held-out orders, and publish the best."""
 
 from __future__ import annotations
 
@@ -11,104 +11,118 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latewatch.errors import MissingClassError, TrainingError
-from latewatch.ml.features import FEATURES, LABEL, exported, is_complete, labelled_export
-from latewatch.ml.models import (
-    CANDIDATES,
-    Candidate,
-    GradientBoosting,
-    LogisticBaseline,
-    TrainingSet,
-    save_model,
-    with_probability,
-)
-from latewatch.ml.splitting import FOLDS, split_rows, with_folds
+from latewatch.errors import MissingClassError, SourceError, TrainingError
+from latewatch.ml.features import CATEGORICAL, FEATURES, LABEL
+from latewatch.ml.models import CANDIDATES, Candidate, TrainingSet, save_model, with_probability
+from latewatch.ml.splitting import FOLDS, split_rows
 from latewatch.monitoring.metrics import CONFUSION, RATES, evaluate
 from latewatch.monitoring.run_log import log_run
 from latewatch.operators.frames import literal_rows, union_all
 from latewatch.plans.models import delivery_mart
 from latewatch.session import run_together
-from latewatch.sources.scratch import materialize
+from latewatch.sources.scratch import materialize, scratch_scope
 from latewatch.sources.warehouse import Warehouse, read_rows
 
 SELECTED_MODEL = "delay_model"
 DRIFT_REFERENCE = "drift_reference"
 
 
-def training_input(spark: SparkSession, source: str, snapshot: bool = False) -> DataFrame:
-    """The delivery mart of the folder ``source``, or the rows of the training ``snapshot`` at that path."""
-    return read_rows(spark, source) if snapshot else delivery_mart(spark, source)
-
+def train_delay_model(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    snapshot: bool = False,
+    folds: bool = False,
+    candidates: Sequence[Candidate] = CANDIDATES,
+) -> DataFrame:
+    """Train both classifiers on the delivery mart, compare them on held-out orders and save the better one.
 
-def fit_all(rows: DataFrame, candidates: Sequence[Candidate]) -> dict[Candidate, PipelineModel]:
-    """Fit the candidates side by side, on one shared preparation of ``rows``."""
-    training = TrainingSet.of(rows)
-    return run_together(rows.sparkSession, {each: partial(each.fit, training) for each in candidates})
+    Publishes the model as ``delay_model`` and its training rows as ``drift_reference``, and adds each
+    candidate's parameters and metrics to ``model_runs``. With ``snapshot``, ``source`` is the path of a training
+    snapshot. ``folds`` adds five-fold cross-validation on the training side.
+    """
+    return train_and_publish(training_input(spark, source, snapshot), Warehouse(spark, target), candidates, folds)
 
 
-def score_all(models: Mapping[Candidate, PipelineModel], rows: DataFrame) -> DataFrame:
-    """Rows of model_name, weighted, is_delayed and probability: each model's answer to each row."""
-    return union_all(
-        with_probability(model, rows).selectExpr(
-            f"'{candidate.name}' AS model_name", f"{candidate.balanced} AS weighted", LABEL, "probability"
-        )
-        for candidate, model in models.items()
-    )
+def training_input(spark: SparkSession, source: str, snapshot: bool = False) -> DataFrame:
+    """The delivery mart of the folder ``source``, or the rows of the training ``snapshot`` at that path."""
+    if not snapshot:
+        return delivery_mart(spark, source)
+    rows = read_rows(spark, source)
+    if missing := [name for name in (*FEATURES, LABEL) if name not in rows.columns]:
+        raise SourceError(f"{source} lacks {', '.join(missing)}")
+    # A CSV file does not say that a category made of digits is text.
+    return rows.withColumns({name: F.col(name).cast("string") for name in CATEGORICAL})
 
 
+@scratch_scope()
 def train_and_publish(
     mart: DataFrame, target: Warehouse, candidates: Sequence[Candidate] = CANDIDATES, folds: bool = False
 ) -> DataFrame:
     """Fit the candidates on 80% of the orders, test them on the rest, and publish the one with the best F1.
 
     F1 decides because few orders are late: a model that never warns has a fine accuracy, and can have a
-    fine AUC. Also logs the run, and keeps the training rows for drift reports to compare with.
+    fine AUC. Of two with the same F1, the earlier candidate wins.
     """
     spark = target.spark
     rows = materialize(split_rows(mart))
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
-    sizes = rows.selectExpr(
-        "count(*) AS n_rows",
-        f"avg({LABEL}) AS late_rate",
-        "count_if(split = 'train') AS n_train",
-        "count_if(split = 'test') AS n_test",
-    ).first()
-    if not sizes.n_test:
-        raise TrainingError(f"{sizes.n_rows} complete rows are too few to hold any orders out")
+    n_rows, late_rate, n_test = rows.selectExpr("count(*)", f"avg({LABEL})", "count_if(split = 'test')").first()
+    if not n_test:
+        raise TrainingError(f"{n_rows} complete rows are too few to hold any orders out")
 
     models = fit_all(train, candidates)
-    measured = {row.model_name: row for row in evaluate(score_all(models, test), ["model_name"]).collect()}
-    best = max(candidates, key=lambda candidate: measured[candidate.name].f1)
-    figures = {**dict.fromkeys(CONFUSION, "bigint"), **dict.fromkeys((*RATES, "roc_auc"), "double")}
-    report = literal_rows(
-        spark,
-        [
-            (each.name, *sizes, *(measured[each.name][name] for name in figures), each == best, _parameters(each))
-            for each in candidates
-        ],
-        "model_name string, n_rows bigint, late_rate double, n_train bigint, n_test bigint, "
-        + "".join(f"{name} {data_type}, " for name, data_type in figures.items())
-        + "selected boolean, parameters string",
+    measured = evaluate(score_all(models, test), ["model_name"]).selectExpr(
+        "model_name",
+        f"{n_rows}L AS n_rows",
+        f"{late_rate!r}D AS late_rate",
+        f"{n_rows - n_test}L AS n_train",
+        f"{n_test}L AS n_test",
+        *CONFUSION,
+        *RATES,
+        "roc_auc",
     )
     if folds:
         spread = cross_validate(train, candidates).select("model_name", "cv_auc_mean", "cv_auc_std").distinct()
-        report = materialize(report.join(spread, "model_name"))
-
-    run_together(
+        measured = measured.join(spread, "model_name")
+    figures = {row.model_name: row for row in measured.collect()}
+    best = max(candidates, key=lambda candidate: figures[candidate.name].f1)
+    report = literal_rows(
         spark,
-        {
-            "model": partial(save_model, spark, models[best], target.path(SELECTED_MODEL)),
-            "reference": partial(target.table(DRIFT_REFERENCE).replace, train.selectExpr(*FEATURES, LABEL)),
-            "log": partial(log_run, target, "training", report),
-        },
+        [(*figures[each.name], each == best, json.dumps(asdict(each))) for each in candidates],
+        f"{measured.schema.toNullable().toDDL()}, selected boolean, parameters string",
     )
+
+    outputs = {
+        "model": partial(save_model, spark, models[best], target.path(SELECTED_MODEL)),
+        "reference": partial(target.table(DRIFT_REFERENCE).replace, train.selectExpr(*FEATURES, LABEL)),
+        "log": partial(log_run, target, "training", report),
+    }
+    run_together(spark, outputs)
     return report.drop("parameters")
 
 
+def fit_all(rows: DataFrame, candidates: Sequence[Candidate]) -> dict[Candidate, PipelineModel]:
+    """Fit the candidates side by side, on one shared preparation of ``rows``."""
+    training = TrainingSet.of(rows)
+    return run_together(rows.sparkSession, {each: partial(each.fit, training) for each in candidates})
+
+
+def score_all(models: Mapping[Candidate, PipelineModel], rows: DataFrame) -> DataFrame:
+    """Rows of model_name, weighted, is_delayed and probability: each model's answer to each row."""
+    return union_all(
+        with_probability(model, rows).selectExpr(
+            f"'{candidate.name}' AS model_name", f"{candidate.balanced} AS weighted", LABEL, "probability"
+        )
+        for candidate, model in models.items()
+    )
+
+
 def cross_validate(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES) -> DataFrame:
     """Each candidate's AUC on each ``cv_fold`` of ``rows``, with the mean and deviation over the folds.
 
-    Encoding and model are fitted on the other folds, without class weights, which barely move an AUC.
+    Encoding and model are fitted on the other folds, without class weights, which barely move an AUC. It is
+    null for a fold that lacks a class, or whose other folds do.
     """
     spark = rows.sparkSession
     folds = range(1, FOLDS + 1)
@@ -134,89 +148,3 @@ def cross_validate(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES
     return report.withColumns(
         {"cv_auc_mean": F.avg("roc_auc").over(own_folds), "cv_auc_std": F.stddev_pop("roc_auc").over(own_folds)}
     )
-
-
-def train_delay_model(
-    spark: SparkSession,
-    source: str,
-    target: str | None = None,
-    snapshot: bool = False,
-    folds: bool = False,
-    candidates: Sequence[Candidate] = CANDIDATES,
-) -> DataFrame:
-    """Train both classifiers on the delivery mart, compare them on held-out orders and save the better one.
-
-    With ``snapshot``, ``source`` is the path of a training snapshot. ``folds`` adds cross-validation.
-    """
-    return train_and_publish(training_input(spark, source, snapshot), Warehouse(spark, target), candidates, folds)
-
-
-def fit_on_export(spark: SparkSession, source: str, target: Warehouse, candidate: Candidate) -> PipelineModel:
-    """Fit ``candidate`` on the exported training rows, and save it under its name in ``target``."""
-    model = candidate.fit(TrainingSet.of(labelled_export(spark, source)))
-    save_model(spark, model, target.path(candidate.name))
-    return model
-
-
-def fit_logistic_baseline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Fit and save the class-balanced logistic baseline on the exported training set; show its coefficients.
-
-    Without both classes there is no model and no row.
-    """
-    schema = "term string, coefficient double"
-    try:
-        model = fit_on_export(spark, source, Warehouse(spark, target), LogisticBaseline())
-    except MissingClassError:
-        return literal_rows(spark, [], schema)
-    return literal_rows(spark, LogisticBaseline.coefficients(model).items(), schema)
-
-
-def fit_gradient_boosting(
-    spark: SparkSession, source: str, target: str | None = None, trees: int = GradientBoosting.trees
-) -> DataFrame:
-    """Fit and save the class-balanced boosted trees on the exported training set; score the current rows.
-
-    Without both classes there is no model and no row.
-    """
-    try:
-        model = fit_on_export(spark, source, Warehouse(spark, target), GradientBoosting(trees=trees))
-    except MissingClassError:
-        return literal_rows(spark, [], f"row_id bigint, {LABEL} int, probability double")
-    current = exported(spark, source, "current").where(is_complete())
-    return with_probability(model, current).select("row_id", LABEL, "probability")
-
-
-def cross_validate_models(
-    spark: SparkSession, source: str, candidates: Sequence[Candidate] = CANDIDATES
-) -> DataFrame:
-    """Check with five stratified folds that the candidates' quality does not rest on one lucky split."""
-    rows = labelled_export(spark, source).selectExpr("row_id", *FEATURES, LABEL)
-    return cross_validate(materialize(with_folds(rows, "row_id")), candidates)
-
-
-def class_weight_comparison(
-    spark: SparkSession, source: str, candidates: Sequence[Candidate] = CANDIDATES
-) -> DataFrame:
-    """Show that without class weights a model can have a good AUC and still miss nearly every late order."""
-    train, test = labelled_export(spark, source), labelled_export(spark, source, "current")
-    variants = [replace(each, balanced=balanced) for each in candidates for balanced in (True, False)]
-    measured = evaluate(score_all(fit_all(train, variants), test), ["model_name", "weighted"])
-    names = [(each.name, each.balanced) for each in variants]
-    every_variant = literal_rows(spark, names, "model_name string, weighted boolean")
-    report = every_variant.join(measured, ["model_name", "weighted"], "left").selectExpr(
-        "model_name",
-        "weighted",
-        f"{train.count()}L AS n_train",
-        "n_late + n_on_time AS n_test",
-        "n_late AS n_test_late",
-        "tp",
-        "fp",
-        "recall",
-        "f1",
-        "roc_auc",
-    )
-    return report.fillna(0, ["n_test", "n_test_late", "tp", "fp", "recall", "f1"])
-
-
-def _parameters(candidate: Candidate) -> str:
-    return json.dumps(asdict(candidate))

@@ -3,6 +3,9 @@
 Everything starts from counts per distinct value, so a value that fills most of a column is one row. A
 value is held in ``number`` or in ``text``, by the kind of its column. Null, NaN and infinity are not
 counted, but leave a row with zero counts, so that a column without values does not vanish.
+
+Throughout, ``p`` and ``q`` are a value's shares of the reference and of the current sample, and the ``mass``
+of some reference rows is the sum of their values.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from latewatch.operators.running import with_running_totals
 # The Wasserstein distance is measured in deviations of the reference, but never in smaller units than this.
 MIN_DEVIATION = 0.001
 
+# What one value adds to the Jensen-Shannon divergence, in natural units.
+_DIVERGENCE = "(if(p = 0, 0, p * ln(2 * p / (p + q))) + if(q = 0, 0, q * ln(2 * q / (p + q)))) / 2"
+
 
 def cells(frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per row and column of ``frame``: column_name, number, text, and n, which is 0 if missing."""
@@ -30,48 +36,58 @@ def cells(frame: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
 
 
 def count_cells(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``cells`` summed up to one row per ``by`` group, column and value."""
     return values.groupBy(*by, "column_name", "number", "text").agg(F.sum("n").alias("n"))
 
 
 def compare(reference: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Compare two frames of ``cells`` within each ``by`` group and each of ``columns``.
 
-    Gives n_reference, n_current, n_values (distinct, on either side) and four measures, which are null if
-    a side is empty: jensen_shannon and chi_square for any column, wasserstein and ks_statistic for numbers.
-    Spark computes only the measures that the caller goes on to select.
+    Gives n_reference, n_current, n_values (distinct, on either side) and these measures, each of which is null
+    if a side is empty. Spark computes only those that the caller goes on to select.
+
+    - jensen_shannon and chi_square, for any column;
+    - area and ks_statistic, the area and the widest gap between two numbers' distribution functions;
+    - wasserstein, which is that area in standard deviations of the reference.
     """
-    sides = reference.selectExpr("*", "true AS is_reference").union(current.selectExpr("*", "false"))
-    if not by:
-        blanks = literal_rows(sides.sparkSession, [(name,) for name in columns], "column_name string")
-        sides = sides.unionByName(blanks, allowMissingColumns=True)
-    counts = sides.groupBy(*by, "column_name", "number", "text").agg(
-        F.expr("count_if(n = 1 AND is_reference) AS a"), F.expr("count_if(n = 1 AND NOT is_reference) AS b")
-    )
     walked = with_running_totals(
-        counts.selectExpr("*", "coalesce(a * number, 0) AS mass"),
+        _paired_counts(reference, current, columns, by).selectExpr("*", "coalesce(ref * number, 0) AS mass"),
         [*by, "column_name"],
         ["number", "text"],
-        amounts=["a", "b", "mass"],
+        amounts=["ref", "cur", "mass"],
         rising=["number"],
     )
-    # With null sizes for an empty side, every measure comes out as null.
-    steps = walked.selectExpr("*", "nullif(a_total, 0) AS a_size", "nullif(b_total, 0) AS b_size").selectExpr(
+    # With a null size for an empty side, every measure comes out as null.
+    sized = walked.selectExpr("*", "nullif(ref_total, 0) AS ref_size", "nullif(cur_total, 0) AS cur_size")
+    steps = sized.selectExpr(
         "*",
-        "a / a_size AS p",
-        "b / b_size AS q",
-        "abs((a_through - a) / a_size - (b_through - b) / b_size) AS gap_below",
+        "ref / ref_size AS p",
+        "cur / cur_size AS q",
+        "abs((ref_through - ref) / ref_size - (cur_through - cur) / cur_size) AS gap_below",
     )
-    deviation = "sqrt(sum(p * pow(number - mass_total / a_size, 2)))"
+    deviation = "sqrt(sum(p * pow(number - mass_total / ref_size, 2)))"
     area = "sum(gap_below * coalesce(number - number_before, 0))"
     return steps.groupBy(*by, "column_name").agg(
-        F.expr("sum(a) AS n_reference"),
-        F.expr("sum(b) AS n_current"),
-        F.expr("count_if(a + b > 0) AS n_values"),
+        F.expr("sum(ref) AS n_reference"),
+        F.expr("sum(cur) AS n_current"),
+        F.expr("count_if(ref + cur > 0) AS n_values"),
         F.expr(f"{area} AS area"),
         F.expr(f"{area} / greatest({deviation}, {MIN_DEVIATION}) AS wasserstein"),
         F.expr("max(gap_below) AS ks_statistic"),
-        F.expr(f"sqrt(abs(sum({_divergence('p', 'q')}))) AS jensen_shannon"),
-        F.expr("sum(pow(p - q, 2) * a_size * b_size / nullif(a + b, 0)) AS chi_square"),
+        F.expr(f"sqrt(abs(sum({_DIVERGENCE}))) AS jensen_shannon"),
+        # For a table of two rows, Pearson's sum over its cells comes down to this.
+        F.expr("sum(pow(p - q, 2) * ref_size * cur_size / nullif(ref + cur, 0)) AS chi_square"),
+    )
+
+
+def _paired_counts(reference: DataFrame, current: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One row per value, with its count in the reference (ref) and in the current sample (cur)."""
+    sides = reference.selectExpr("*", "true AS is_reference").union(current.selectExpr("*", "false"))
+    if not by:
+        blanks = literal_rows(sides.sparkSession, [(name,) for name in columns], "column_name string")
+        sides = sides.unionByName(blanks, allowMissingColumns=True)
+    return sides.groupBy(*by, "column_name", "number", "text").agg(
+        F.expr("count_if(n = 1 AND is_reference) AS ref"), F.expr("count_if(n = 1 AND NOT is_reference) AS cur")
     )
 
 
@@ -81,20 +97,19 @@ def jensen_shannon_by_group(reference: DataFrame, current: DataFrame, group: str
     Gives n_current, n_unseen and score. The reference is not copied per group: the values that a group
     lacks all contribute in proportion to their share, so only that share's total is needed.
     """
-    sizes = reference.groupBy("column_name").agg(F.expr("nullif(sum(n), 0) AS reference_size"))
-    known = reference.selectExpr("column_name", "text", "n AS known")
+    sizes = reference.groupBy("column_name").agg(F.expr("nullif(sum(n), 0) AS ref_size"))
     shares = (
         with_running_totals(current, [group, "column_name"], ["text"], ["n"])
-        .join(known, ["column_name", "text"], "left")
+        .join(reference.selectExpr("column_name", "text", "n AS ref"), ["column_name", "text"], "left")
         # One row per compared column.
         .join(F.broadcast(sizes), "column_name", "left")
-        .selectExpr("*", "coalesce(known, 0) / reference_size AS p", "try_divide(n, n_total) AS q")
+        .selectExpr("*", "coalesce(ref, 0) / ref_size AS p", "try_divide(n, n_total) AS q")
     )
-    lacking = "(1 - coalesce(sum(known), 0) / max(reference_size)) * ln(2) / 2"
+    of_lacking_values = "(1 - coalesce(sum(ref), 0) / max(ref_size)) * ln(2) / 2"
     return shares.groupBy(group, "column_name").agg(
         F.expr("sum(n) AS n_current"),
-        F.expr("sum(if(known IS NULL, n, 0)) AS n_unseen"),
-        F.expr(f"sqrt(abs(sum({_divergence('p', 'q')}) + {lacking})) AS score"),
+        F.expr("sum(if(ref IS NULL, n, 0)) AS n_unseen"),
+        F.expr(f"sqrt(abs(sum({_DIVERGENCE}) + {of_lacking_values})) AS score"),
     )
 
 
@@ -102,9 +117,25 @@ def wasserstein_by_group(reference: DataFrame, current: DataFrame, group: str) -
     """Compare each ``group`` of the current number counts with the same reference counts.
 
     Gives n_current and score. The reference is not copied per group. The distance is also the area between
-    the two quantile functions, and a current value x is the group's quantile over one span of shares. What
-    it adds, the integral of |reference quantile - x| over that span, follows from the reference's running
-    sum at three places: the two ends of the span, and the share at which the reference passes x.
+    the two quantile functions, and a current value x is its group's quantile over one span of shares. What
+    it adds, the integral of |reference quantile - x| over that span, follows from the reference's mass up to
+    three ranks: those at the two ends of the span, and the one at which the reference passes x.
+    """
+    ends = _span_ends(_spans_among_reference(reference, current, group), group)
+    mass_at_rank = "step_before.mass - (step_before.last_rank - rank) * step_before.number"
+    # From the passing rank to this end of the span; negative if the end comes first.
+    integral = f"sign(rank - passing_rank) * ({mass_at_rank} - passing_mass - number * (rank - passing_rank))"
+    unit = f"greatest(sqrt(max(squares_total / ref_size)), {MIN_DEVIATION})"
+    return ends.groupBy(group, "column_name").agg(
+        F.expr("sum(if(side = 1, n, 0)) AS n_current"),
+        F.expr(f"abs(sum(side * {integral} / ref_size)) / {unit} AS score"),
+    )
+
+
+def _spans_among_reference(reference: DataFrame, current: DataFrame, group: str) -> DataFrame:
+    """The values of both sides in one order, each with the count and mass of the reference at or below it.
+
+    A current value also has its span: the shares of its group that lie below it, and at or below it.
     """
     spans = with_running_totals(current, [group, "column_name"], ["number"], ["n"]).selectExpr(
         group,
@@ -113,46 +144,30 @@ def wasserstein_by_group(reference: DataFrame, current: DataFrame, group: str) -
         "n",
         "try_divide(n_through - n, n_total) AS span_start",
         "try_divide(n_through, n_total) AS span_end",
-        "0L AS weight",
+        "0L AS ref",
     )
-    known = reference.where("n > 0").selectExpr("column_name", "number", "n AS weight")
-    merged = spans.unionByName(known, allowMissingColumns=True).selectExpr(
-        "*", "coalesce(weight * number, 0) AS mass"
-    )
-    # First in order of value: how much of the reference lies at or below each current value?
-    by_value = with_running_totals(merged, ["column_name"], ["number", F.desc("weight")], ["weight", "mass"])
+    known = reference.where("n > 0").selectExpr("column_name", "number", "n AS ref")
+    both = spans.unionByName(known, allowMissingColumns=True).selectExpr("*", "coalesce(ref * number, 0) AS mass")
+    return with_running_totals(both, ["column_name"], ["number", F.desc("ref")], ["ref", "mass"])
+
 
-    # Then in order of rank: within which reference value does each end of a span fall?
-    marks = by_value.selectExpr("*", "explode(if(weight > 0, array(0), array(-1, 1))) AS side").selectExpr(
+def _span_ends(by_value: DataFrame, group: str) -> DataFrame:
+    """The start (side -1) and end (side 1) of each span as a ``rank`` in the reference.
+
+    Sorted by rank among the reference values (side 0), each end learns as ``step_before`` which one it falls in.
+    """
+    marks = by_value.selectExpr("*", "explode(if(ref > 0, array(0), array(-1, 1))) AS side").selectExpr(
         group,
         "column_name",
         "number",
         "n",
         "side",
-        "weight_through AS passing_rank",
+        "ref_through AS passing_rank",
         "mass_through AS passing_mass",
-        "nullif(weight_total, 0) AS size",
-        """CASE side WHEN 0 THEN weight_through - weight WHEN -1 THEN span_start * weight_total
-                     ELSE span_end * weight_total END AS rank""",
-        "if(side = 0, struct(weight_through AS last_rank, mass_through AS mass, number), NULL) AS step",
-        "if(side = 0, weight * pow(number - mass_total / weight_total, 2), 0) AS squares",
+        "nullif(ref_total, 0) AS ref_size",
+        "if(side = 0, ref_through - ref, if(side < 0, span_start, span_end) * ref_total) AS rank",
+        "if(side = 0, struct(ref_through AS last_rank, mass_through AS mass, number), NULL) AS step",
+        "if(side = 0, ref * pow(number - mass_total / ref_total, 2), 0) AS squares",
     )
     by_rank = with_running_totals(marks, ["column_name"], ["rank", F.abs("side")], ["squares"], rising=["step"])
-
-    mass_at_rank = "step_before.mass - (step_before.last_rank - rank) * step_before.number"
-    integral = f"sign(rank - passing_rank) * ({mass_at_rank} - passing_mass - number * (rank - passing_rank))"
-    unit = f"greatest(sqrt(max(squares_total / size)), {MIN_DEVIATION})"
-    return (
-        by_rank.where("side <> 0")
-        .groupBy(group, "column_name")
-        .agg(
-            F.expr("sum(if(side = 1, n, 0)) AS n_current"),
-            F.expr(f"abs(sum(side * {integral} / size)) / {unit} AS score"),
-        )
-    )
-
-
-def _divergence(p: str, q: str) -> str:
-    """What a value with shares ``p`` and ``q`` adds to the Jensen-Shannon divergence, in natural units."""
-    halves = (f"if({own} = 0, 0, {own} * ln(2 * {own} / ({p} + {q})))" for own in (p, q))
-    return f"({' + '.join(halves)}) / 2"
+    return by_rank.where("side <> 0")

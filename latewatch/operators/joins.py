@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from latewatch.operators.frames import literal_rows
 from latewatch.operators.sizing import fits_broadcast
-from latewatch.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys
+from latewatch.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, without_null
 
 
 def salted_join(
@@ -27,7 +27,7 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be salted, not {how!r}")
-    hot_right = {value: pieces for value, pieces in hot_right.items() if value is not None}
+    hot_left, hot_right = hot_left if how == "left" else without_null(hot_left), without_null(hot_right)
     if not (hot_left or hot_right) or fits_broadcast(right):
         return left.join(right, key, how)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.operators.running import with_position
-from latewatch.sources.scratch import materialize
+from latewatch.operators.sizing import with_true_size
 
 _MAX_STRATA = 100
 
@@ -26,28 +26,43 @@ def with_random_position(frame: DataFrame, key: str, stratum: str, seed: int) ->
 def stratified_sample(frame: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
     """Exactly ``size`` rows, or all if there are no more, with each stratum's share kept to within a row.
 
-    Each row draws a number from [0, 1), and the smallest of a stratum win. The copies of a repeated row
-    share that interval out evenly, so they are sampled in proportion and not all together or not at all.
+    Only the hashes of the rows are shuffled, and the winners' rows are fetched in a further pass. So ``frame``
+    should come straight from stored files.
     """
-    distinct = materialize(frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")))
-    sizes = dict(distinct.groupBy(stratum).agg(F.sum("_copies")).orderBy(stratum).take(_MAX_STRATA + 1))
+    sizes = dict(frame.groupBy(stratum).count().orderBy(stratum).take(_MAX_STRATA + 1))
     if len(sizes) > _MAX_STRATA:
         raise ValueError(f"{stratum} has more than {_MAX_STRATA} values, too many to stratify by")
+    # Spark's hash skips nulls, so it has to be told where they are.
+    nulls = [f"{name} IS NULL" for name in frame.columns]
+    hashed = frame.selectExpr("*", f"xxhash64({seed:d}, {', '.join(frame.columns + nulls)}) AS _hash")
+    winners = _draw(hashed.groupBy(stratum, "_hash").agg(F.count("*").alias("_copies")), stratum, sizes, size)
+    return (
+        hashed.join(with_true_size(winners), "_hash")
+        .groupBy("_hash", "_wins")
+        .agg(F.min(F.struct(*frame.columns)).alias("_row"))
+        .selectExpr("inline(array_repeat(_row, int(_wins)))")
+    )
+
+
+def _draw(distinct: DataFrame, stratum: str, sizes: Mapping[Hashable, int], size: int) -> DataFrame:
+    """The hashes of the winning rows, with how many of each one's copies have won.
+
+    Each row draws a number from [0, 1), and the smallest of a stratum win. The copies of a repeated row
+    share that interval out evenly, so they are sampled in proportion and not all together or not at all.
+    """
     quotas = proportional_quotas(sizes, size)
-    quota = _per_stratum(stratum, quotas)
     # Only draws below this limit are ranked. The chance that they do not fill the quota is below 1e-40.
     limit = _per_stratum(stratum, {name: min(1.0, (2 * quotas[name] + 200) / n) for name, n in sizes.items()})
-
-    start = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *frame.columns), 11) / 2.0**53
     candidates = (
-        distinct.withColumn("_start", start)
+        distinct.withColumn("_start", F.shiftrightunsigned("_hash", 11) / 2.0**53)
         .withColumn("_drawn", F.ceil(limit * F.col("_copies") - F.col("_start")))
         .where("_drawn > 0")
         .selectExpr("*", "explode(sequence(0, _drawn - 1)) AS _copy")
     )
-    by_draw = Window.partitionBy(stratum).orderBy(F.expr("(_start + _copy) / _copies"), *frame.columns)
+    by_draw = Window.partitionBy(stratum).orderBy(F.expr("(_start + _copy) / _copies"), "_hash")
     ranked = candidates.withColumn("_rank", F.row_number().over(by_draw))
-    return ranked.where(F.col("_rank") <= quota).select(*frame.columns)
+    won = ranked.where(F.col("_rank") <= _per_stratum(stratum, quotas))
+    return won.groupBy("_hash").agg(F.count("*").alias("_wins"))
 
 
 def proportional_quotas(sizes: Mapping[Hashable, int], wanted: int) -> dict[Hashable, int]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
@@ -20,31 +19,37 @@ NO_HOT_KEYS: HotKeys = MappingProxyType({})
 
 # A key beyond the 10,000 largest has under 0.01% of the rows. It is joined in full, but in one piece.
 MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_TASK = 100
 # Pieces are hashed to tasks, where several may meet, so each is kept to a part of a task's worth.
 _PIECES_PER_TASK = 4
+_SAMPLED_ROWS_PER_PIECE = 50
 
 
 def hot_keys(frame: DataFrame, key: str) -> HotKeys:
-    """The values of ``key``, null included, with more than a task's worth of rows, judged by a thin sample."""
+    """The values of ``key``, null included, with too many rows for one piece, judged by a thin sample."""
     if is_small(frame):
         return NO_HOT_KEYS
     spark = frame.sparkSession
-    fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / task_rows(spark))
-    in_tasks = (F.count("*") / (fraction * task_rows(spark))).alias("tasks")
-    sizes = frame.select(key).sample(fraction, seed=0).groupBy(key).agg(in_tasks)
-    largest = sizes.where("tasks >= 1").orderBy(F.desc("tasks")).take(MAX_HOT_KEYS)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {value: math.ceil(_PIECES_PER_TASK * min(tasks, partitions)) for value, tasks in largest}
+    piece_rows = task_rows(spark) / _PIECES_PER_TASK
+    fraction = min(1.0, _SAMPLED_ROWS_PER_PIECE / piece_rows)
+    in_pieces = F.ceil(F.count("*") / (fraction * piece_rows)).alias("pieces")
+    sizes = frame.select(key).sample(fraction, seed=0).groupBy(key).agg(in_pieces)
+    largest = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_HOT_KEYS)
+    most_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {value: min(pieces, most_pieces) for value, pieces in largest}
 
 
 def inherited_hot_keys(frame: DataFrame, key: str, parent_key: str, hot_parents: HotKeys) -> HotKeys:
     """The values of ``key`` that become hot once a join on ``parent_key`` has multiplied the rows of ``frame``."""
-    parents = [value for value in hot_parents if value is not None]
+    parents = without_null(hot_parents)
     if not parents:
         return NO_HOT_KEYS
-    pairs = frame.where(F.col(parent_key).isin(parents)).select(key, parent_key).distinct()
-    return merged({value: hot_parents[parent]} for value, parent in pairs.take(MAX_HOT_KEYS))
+    pairs = frame.where(F.col(parent_key).isin(*parents)).select(key, parent_key).distinct()
+    return merged({value: parents[parent]} for value, parent in pairs.take(MAX_HOT_KEYS))
+
+
+def without_null(hot: HotKeys) -> HotKeys:
+    """For a side whose null keys never reach the join."""
+    return {value: pieces for value, pieces in hot.items() if value is not None}
 
 
 def merged(found: Iterable[HotKeys]) -> HotKeys:

@@ -21,7 +21,7 @@ from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.schemas import FEEDS
-from latewatch.sources.scratch import materialize
+from latewatch.sources.scratch import materialize, scratch_scope
 from latewatch.sources.warehouse import Warehouse
 
 ORDER_COLUMNS = tuple(FEEDS["orders"].names)
@@ -126,17 +126,21 @@ def refresh_delivery_incremental(
     arrivals = by_arrival(pending, batches)
     if not mart.exists():
         mart.stored.replace(models.fct_delivery_performance)
-    if not arrivals:
-        return mart.read()
+    if arrivals:
+        _patch_mart(mart, models, updates, pending, arrivals)
+    return mart.read()
+
 
+@scratch_scope()
+def _patch_mart(mart: KeyedTable, models: Models, log: DataFrame, pending: DataFrame, batches: list[Batch]) -> None:
+    """For each batch of the ``pending`` part of the change ``log``, redo the orders whose winner it brings."""
     # The mart does not say which update made a row, so each is weighed against the earlier ones of its order.
-    histories = materialize_if_large(restrict(updates, pending, "order_id"))
+    histories = materialize_if_large(restrict(log, pending, "order_id"))
     details = _details_of_touched_orders(models, pending)
-    for batch in arrivals:
+    for batch in batches:
         winners = winning_updates(histories.where(_received_by(batch.reached)))
         changed = materialize(restrict(winners, batch.updates, "update_id", NO_HOT_KEYS))
         mart.patch(details.with_orders(changed).fct_delivery_performance, cleared=changed, note=batch.note)
-    return mart.read()
 
 
 def _details_of_touched_orders(models: Models, updates: DataFrame) -> Models:

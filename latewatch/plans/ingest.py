@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from latewatch.operators.frames import union_all
 from latewatch.session import run_together
 from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS, OPTIONAL_COLUMNS, TEXT
+from latewatch.sources.scratch import scratch_scope
 from latewatch.sources.tables import CSV_READ_OPTIONS
 from latewatch.sources.warehouse import Warehouse
 
@@ -31,6 +33,13 @@ FEED_FIELDS = {
 }
 
 
+class Loaded(NamedTuple):
+    """A feed's rows as written, and how many of their values could not be read."""
+
+    rows: DataFrame
+    n_unreadable: int
+
+
 def judge_records(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> DataFrame:
     """The records of ``feeds`` with their ``fields`` and a ``verdict``: loaded, rejected or skipped.
 
@@ -81,16 +90,17 @@ def rejected_records(judged: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_feeds(
-    records: DataFrame, raw: Warehouse, feeds: Sequence[str], rejects: str = REJECTED_RECORDS
-) -> dict[str, tuple[DataFrame, int]]:
-    """Replace the raw tables of ``feeds``. Gives each one's stored rows and number of unreadable values."""
-    judged = judge_records(records, feeds)
+    source: str, raw: Warehouse, feeds: Sequence[str] = tuple(FEEDS), rejects: str = REJECTED_RECORDS
+) -> dict[str, Loaded]:
+    """Replace the raw tables of ``feeds``, and the table ``rejects``, with the delivery in ``source``."""
+    judged = judge_records(read_delivery(raw.spark, source), feeds)
 
-    def load(feed: str) -> tuple[DataFrame, int]:
+    def load(feed: str) -> Loaded:
         unreadable = Observation()
         stored = raw.table(f"raw_{feed}").replace(typed_rows(judged, feed, unreadable))
-        return stored, unreadable.get["n"]
+        return Loaded(stored, unreadable.get["n"])
 
     set_aside = {rejects: lambda: raw.table(rejects).replace(rejected_records(judged))}
     written = run_together(raw.spark, set_aside | {feed: partial(load, feed) for feed in feeds})
@@ -98,13 +108,14 @@ def load_feeds(
 
 
 def ingest_csv_folder(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace all seven raw tables with the delivery in ``source``, and report what was loaded per feed."""
-    records = read_delivery(spark, source)
+    """Replace all seven raw tables with the delivery in ``source``, and report what was loaded per feed.
+
+    Bad records go to ``rejected_records``. A folder without CSV files is an error, and changes nothing.
+    """
     raw = Warehouse(spark, target)
-    loaded = load_feeds(records, raw, tuple(FEEDS))
     sizes = union_all(
-        stored.selectExpr(f"'{feed}' AS feed", "count(*) AS n_loaded", f"{n_unreadable}L AS n_unreadable")
-        for feed, (stored, n_unreadable) in loaded.items()
+        loaded.rows.selectExpr(f"'{feed}' AS feed", "count(*) AS n_loaded", f"{loaded.n_unreadable}L AS n_unreadable")
+        for feed, loaded in load_feeds(source, raw).items()
     )
     rejected = raw.read(REJECTED_RECORDS).groupBy("feed").count()
     return sizes.join(rejected, "feed", "left").selectExpr(
@@ -116,9 +127,7 @@ def ingest_feed(spark: SparkSession, source: str, feed: str, target: str | None
     """Replace the raw table of a single feed and return its rows. Bad records go to rejected_<feed>."""
     if feed not in FEEDS:
         raise DeliveryError(f"{feed!r} is none of the feeds {', '.join(FEEDS)}")
-    records = read_delivery(spark, source)
-    stored, _ = load_feeds(records, Warehouse(spark, target), [feed], f"rejected_{feed}")[feed]
-    return stored
+    return load_feeds(source, Warehouse(spark, target), [feed], f"rejected_{feed}")[feed].rows
 
 
 def ingest_orders_csv(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from latewatch.functions import delay
 from latewatch.functions.arithmetic import exact_mean
 from latewatch.operators.joins import look_up, salted_join
 from latewatch.operators.sizing import with_true_size
-from latewatch.operators.skew import NO_HOT_KEYS, HotKeyFinder, inherited_hot_keys, merged
+from latewatch.operators.skew import NO_HOT_KEYS, HotKeyFinder, HotKeys, inherited_hot_keys, merged, without_null
 from latewatch.plans.staging import STAGING, stage
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
@@ -123,9 +123,8 @@ class Models:
         """The same models for other orders."""
         return Models(self.read_raw, **{**self.stored, "stg_orders": stage("orders", raw_orders)})
 
-    def _join(self, left: DataFrame, feed: str, key: str, how: str, built_from: Sequence[str]) -> DataFrame:
-        """Join a staged feed to rows that were ``built_from`` other feeds, and so have their hot keys."""
-        return salted_join(left, self.staged(feed), key, how, self.hot(key, *built_from), self.hot(key, feed))
+    def _join(self, left: DataFrame, feed: str, key: str, how: str, hot_left: HotKeys) -> DataFrame:
+        return salted_join(left, self.staged(feed), key, how, hot_left, self.hot(key, feed))
 
     @cached_property
     def int_orders_with_delivery_delay(self) -> DataFrame:
@@ -143,15 +142,17 @@ class Models:
     @cached_property
     def int_order_reviews_joined(self) -> DataFrame:
         """Delivered orders, once per review. Orders without a review drop out."""
-        delivered = self.int_orders_with_delivery_delay
-        return self._join(delivered, "order_reviews", "order_id", "inner", ["orders"]).drop("review_id")
+        delivered, hot_orders = self.int_orders_with_delivery_delay, self.hot("order_id", "orders")
+        return self._join(delivered, "order_reviews", "order_id", "inner", hot_orders).drop("review_id")
 
     @cached_property
     def int_order_items_enriched(self) -> DataFrame:
         """Order lines with their seller, product category and total value."""
         # Products first: the category is all they add, while seller names can be long.
-        lines = self._join(self.staged("order_items"), "products", "product_id", "left", ["order_items"])
-        return self._join(lines, "sellers", "seller_id", "left", ["order_items"]).selectExpr(
+        lines = self.staged("order_items")
+        for feed, key in (("products", "product_id"), ("sellers", "seller_id")):
+            lines = self._join(lines, feed, key, "left", self.hot(key, "order_items"))
+        return lines.selectExpr(
             "order_id",
             "order_item_id",
             "product_id",
@@ -258,12 +259,13 @@ class Models:
     def with_order_details(self, orders: DataFrame, built_from: Sequence[str], basket: bool = True) -> DataFrame:
         """``orders`` once per payment and customer row, with the basket. Each of the three may be missing.
 
-        The joins on the order id come first, so that they share one partitioning.
+        The orders all have an id, and have the hot keys of the feeds that they were ``built_from``. The joins on
+        that id come first, so that they share one partitioning.
         """
+        hot_orders = without_null(self.hot("order_id", *built_from))
         if basket:
-            baskets = self.named("order_item_summary")
-            orders = look_up(orders, baskets, "order_id", hot=self.hot("order_id", *built_from))
-        paid = self._join(orders, "order_payments", "order_id", "left", built_from)
+            orders = look_up(orders, self.named("order_item_summary"), "order_id", hot=hot_orders)
+        paid = self._join(orders, "order_payments", "order_id", "left", hot_orders)
         return self.with_customers(paid, self.staged("customers"), [*built_from, "order_payments"])
 
     def with_customers(self, orders: DataFrame, customers: DataFrame, built_from: Sequence[str]) -> DataFrame:

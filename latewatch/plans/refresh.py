@@ -18,8 +18,6 @@ from latewatch.plans.ingest import load_feeds
 from latewatch.plans.marts import publish_marts
 from latewatch.plans.models import Models
 from latewatch.plans.quality import CHECKS, require_passed
-from latewatch.sources.delivery import read_delivery
-from latewatch.sources.schemas import FEEDS
 from latewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,8 +56,7 @@ def weekly_refresh(
     warehouse = Warehouse(spark, target)
 
     def ingest() -> int:
-        loaded = load_feeds(read_delivery(spark, source), warehouse, tuple(FEEDS))
-        return union_all(stored.select() for stored, _ in loaded.values()).count()
+        return union_all(loaded.rows.select() for loaded in load_feeds(source, warehouse).values()).count()
 
     def transform() -> int:
         return publish_marts(warehouse, warehouse).named("fct_delivery_performance").count()

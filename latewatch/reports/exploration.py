@@ -128,10 +128,9 @@ def eda_report(spark: SparkSession, source: str, target: str | None = None, samp
     Each section is a Parquet folder inside one version of ``eda_report``, so readers never mix two runs.
     Returns every published figure as a row of section, item, measure and value.
     """
+    rows = _stored_mart(spark, source)
     if sample:
-        rows = materialize(stratified_sample(delivery_mart(spark, source), LABEL, SAMPLE_SIZE, SEED))
-    else:
-        rows = Models.published(spark, source).for_many_passes("fct_delivery_performance")
+        rows = materialize(stratified_sample(rows, LABEL, SAMPLE_SIZE, SEED))
     figures = {}
 
     def publish(name: str, folder: str) -> None:
@@ -147,6 +146,10 @@ def eda_report(spark: SparkSession, source: str, target: str | None = None, samp
     return union_all(figures[name] for name in SECTIONS if name in figures)
 
 
+def _stored_mart(spark: SparkSession, source: str) -> DataFrame:
+    return Models.published(spark, source).for_many_passes("fct_delivery_performance")
+
+
 def _figures(section: str, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     numbers = [column.name for column in table.schema if isinstance(column.dataType, NumericType)]
     cells = [f"'{name}', double({name})" for name in numbers if name not in keys]
@@ -206,6 +209,6 @@ def eda_stratified_sample(
     spark: SparkSession, source: str, target: str | None = None, size: int = SAMPLE_SIZE
 ) -> DataFrame:
     """Draw a repeatable sample of mart rows that keeps the late rate, and publish it as CSV for notebooks."""
-    sample = stratified_sample(delivery_mart(spark, source), LABEL, size, SEED)
+    sample = stratified_sample(_stored_mart(spark, source), LABEL, size, SEED)
     path = Warehouse(spark, target).path("delivery_sample")
     return CsvTable(spark, path, sample.schema, compression="none").replace(sample)

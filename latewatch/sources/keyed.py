@@ -41,11 +41,7 @@ class KeyedTable:
             change = change.unionByName(clearings, allowMissingColumns=True)
         self.stored.append(change, batch, note)
         if len(self.stored.versions()) > self.max_patches:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the patches in, so that reading is a plain scan again."""
-        self.stored.commit(self.read().write.parquet, "full", self.stored.latest().batch, self.stored.note())
+            self.stored.rewrite(self.read())
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys_of``."""

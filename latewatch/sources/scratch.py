@@ -46,7 +46,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block, so that a job that runs for weeks leaves no pile."""
+    """Remove the scratch folders made inside the block, or inside the decorated function, when it ends."""
     with ExitStack() as made:
         made.callback(_scope.reset, _scope.set(made))
         yield

@@ -83,6 +83,10 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None = None, note: str = "") -> None:
         self._write(rows, "part", batch, note)
 
+    def rewrite(self, rows: DataFrame) -> None:
+        """Store the table's own ``rows`` as one full version, which takes over its last batch and note."""
+        self.commit(self._writer(rows).save, "full", self.latest().batch, self.note())
+
     def commit(
         self, write: Callable[[str], object], kind: str = "full", batch: int | None = None, note: str = ""
     ) -> str:

@@ -56,11 +56,9 @@ class Warehouse:
 
         Input tables are read with their declared schema unless ``declared`` is false.
         """
-        if name in KEYED_TABLES:
-            return self.keyed_table(name).read()
         table = Table(self.spark, self.path(name), INPUT_TABLES.get(name) if declared else None)
         if table.exists():
-            return table.read()
+            return self.keyed_table(name).read() if name in KEYED_TABLES else table.read()
         if not self._is_supplied(name):
             raise MissingTableError(f"there is no table {name} in {self.location}")
         return table.scan([f"{self.path(name)}.parquet"])
@@ -89,13 +87,28 @@ def read_rows(spark: SparkSession, path: str) -> DataFrame:
     """
     if not files.any_match(spark, path):
         raise MissingTableError(f"there is nothing at {path}")
+    folder, _, name = path.rstrip("/").rpartition("/")
     stored = Table(spark, path)
+    if name in KEYED_TABLES and stored.exists():
+        return Warehouse(spark, folder or ".").read(name)
     paths = stored.folders() if stored.exists() else [path]
     if path.endswith((".csv", ".csv.gz")) or files.any_match(spark, f"{paths[0]}/*.{{csv,csv.gz}}"):
         return spark.read.options(inferSchema="true", **CSV_READ_OPTIONS).csv(paths)
     return spark.read.parquet(*paths)
 
 
+def compact_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Fold the appended parts or patches of a published table into one plain Parquet folder.
+
+    Run it while no other job writes to the table. A stream or refresh goes on afterwards where it left off.
+    """
+    warehouse = Warehouse(spark, source)
+    rows, table = warehouse.read(name), warehouse.table(name)
+    if not all(version.is_full for version in table.versions()):
+        table.rewrite(rows)
+    return warehouse.read(name)
+
+
 def list_published(spark: SparkSession, source: str) -> DataFrame:
     """List the folders of every published table and model: current ones to read, superseded ones to expire."""
     warehouse = Warehouse(spark, source)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,37 +41,46 @@ def stream_model_metrics(
         scores = arrived.where("model_name IS NOT NULL").drop(LABEL)
         if waiting.exists():
             scores = scores.unionByName(waiting.read())
-        tallies = scores.groupBy("row_id", *_MODEL_WEEK).agg(
-            F.sum("warned").alias("warned"), F.sum("cleared").alias("cleared")
-        )
+        tallies = _summed(scores, ("row_id", *_MODEL_WEEK), ("warned", "cleared"))
         known = materialize_if_large(restrict(outcomes.read(), scores, "row_id", NO_HOT_KEYS))
-        counts = tallies.join(known.where(has_label()), "row_id").selectExpr(
-            *_MODEL_WEEK,
-            f"warned * {LABEL} AS tp",
-            f"warned * (1 - {LABEL}) AS fp",
-            f"cleared * {LABEL} AS fn",
-            f"cleared * (1 - {LABEL}) AS tn",
-        )
+        counts = _confusion_counts(tallies.join(known.where(has_label()), "row_id"))
         if metrics.exists():
-            counts = counts.unionByName(metrics.read().select(*_MODEL_WEEK, *CONFUSION))
-        totals = counts.groupBy(*_MODEL_WEEK).agg(*(F.sum(cell).alias(cell) for cell in CONFUSION))
+            counts = counts.unionByName(metrics.read().select(counts.columns))
         # The metrics go first, because they need the scores that waited before this batch.
-        metrics.replace(with_rates(totals, ["precision", "recall", "f1"]), batch)
+        metrics.replace(with_rates(_summed(counts, _MODEL_WEEK, CONFUSION), ["precision", "recall", "f1"]), batch)
         waiting.replace(tallies.join(known, "row_id", "left_anti"), batch)
 
+    new_scores = _decisions(inputs.read_stream("model_scores", pace.files_per_batch))
+    new_outcomes = inputs.read_stream("feature_exports", pace.files_per_batch).select("row_id", LABEL)
+    arrivals = new_scores.unionByName(new_outcomes, allowMissingColumns=True)
+    run_stream(arrivals, outputs, "weekly_model_metrics", store, pace)
+    return metrics.read()
+
+
+def _decisions(scores: DataFrame) -> DataFrame:
+    """Each usable score once, with its week and with a 1 in either ``warned`` or ``cleared``."""
     warned = predicted_late(F.col("probability")).cast("bigint")
-    logged = usable_scores(inputs.read_stream("model_scores", pace.files_per_batch))
-    new_scores = first_arrivals(logged, "score_id").select(
+    return first_arrivals(usable_scores(scores), "score_id").select(
         "row_id",
         "model_name",
         F.expr("trunc(date(scored_at), 'week') AS week_start"),
         warned.alias("warned"),
         (1 - warned).alias("cleared"),
     )
-    new_outcomes = inputs.read_stream("feature_exports", pace.files_per_batch).select("row_id", LABEL)
-    arrivals = new_scores.unionByName(new_outcomes, allowMissingColumns=True)
-    run_stream(arrivals, outputs, "weekly_model_metrics", store, pace)
-    return metrics.read()
+
+
+def _confusion_counts(matched: DataFrame) -> DataFrame:
+    return matched.selectExpr(
+        *_MODEL_WEEK,
+        f"warned * {LABEL} AS tp",
+        f"warned * (1 - {LABEL}) AS fp",
+        f"cleared * {LABEL} AS fn",
+        f"cleared * (1 - {LABEL}) AS tn",
+    )
+
+
+def _summed(rows: DataFrame, by: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(*(F.sum(name).alias(name) for name in amounts))
 
 
 def stream_category_drift(

@@ -6,6 +6,7 @@ so the replay neither loses nor doubles rows. Saved progress lies beside the tab
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _STATE_SETTINGS = {
     # Counting the keys, only to report their number, costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _state_on_disk(target.spark):
+    with _starting, _state_on_disk(target.spark):
         query = writer.option("checkpointLocation", target.path(f"_progress/{name}")).start()
     try:
         query.awaitTermination()

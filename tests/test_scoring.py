@@ -10,9 +10,9 @@ import pytest
 
 from latewatch.errors import MissingTableError
 from latewatch.ml import scoring
+from latewatch.ml.experiments import fit_logistic_baseline
 from latewatch.ml.features import FEATURES
 from latewatch.ml.requests import validate
-from latewatch.ml.training import fit_logistic_baseline
 from latewatch.operators.frames import literal_rows
 from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.requests import stream_score_requests

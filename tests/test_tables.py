@@ -12,7 +12,7 @@ from latewatch.operators.frames import literal_rows
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from latewatch.sources.tables import CsvTable, Table
-from latewatch.sources.warehouse import Warehouse, list_published, read_rows
+from latewatch.sources.warehouse import Warehouse, compact_table, list_published, read_rows
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_before_commit
 
@@ -37,6 +37,15 @@ def test_a_replayed_batch_is_skipped_and_lost_progress_is_refused(spark, tmp_pat
         table.append(spark.range(2), 0)
 
 
+def test_a_compacted_table_still_knows_its_last_batch(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table("numbers")
+    for batch in (0, 1):
+        table.append(spark.range(2), batch, note=f"after {batch}")
+    assert compact_table(spark, str(tmp_path), "numbers").count() == 4
+    table.append(spark.range(2), 1)
+    assert (len(table.folders()), table.read().count(), table.note()) == (1, 4, "after 1")
+
+
 def test_a_published_table_takes_the_place_of_a_supplied_one(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(MissingTableError):

@@ -9,9 +9,16 @@ import numpy as np
 import pytest
 
 from latewatch.errors import MissingTableError
-from latewatch.ml import training
-from latewatch.ml.features import FEATURES, LABEL, exported, is_complete
-from latewatch.ml.models import GradientBoosting, LogisticBaseline, load_model, with_probability
+from latewatch.ml import experiments, training
+from latewatch.ml.features import FEATURES, LABEL, exported, labelled_export
+from latewatch.ml.models import (
+    GradientBoosting,
+    LogisticBaseline,
+    TrainingSet,
+    load_model,
+    save_model,
+    with_probability,
+)
 from latewatch.ml.splitting import assign_orders, split_training_orders
 from latewatch.monitoring.fairness import fairness_report
 from latewatch.plans.snapshots import snapshot_training
@@ -57,7 +64,7 @@ def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark, strained):
 @pytest.mark.parametrize("data", ["small_data", "large_data", "awkward_data"])
 def test_the_baseline_reaches_the_minimum_of_its_objective(spark, request, data):
     folder = request.getfixturevalue(data)
-    exact, fitted = ExactBaseline(folder), dict(training.fit_logistic_baseline(spark, folder).collect())
+    exact, fitted = ExactBaseline(folder), dict(experiments.fit_logistic_baseline(spark, folder).collect())
     assert sorted(fitted) == sorted(exact.terms)
     reached = exact.objective(np.array([fitted[term] for term in exact.terms]))
     assert reached == pytest.approx(exact.objective(exact.optimum), rel=1e-5)
@@ -112,17 +119,24 @@ def test_a_snapshot_can_be_trained_on_with_cross_validation(spark, tmp_path):
     assert model.cv_auc_mean > 0.8
 
 
-def test_saved_trees_give_the_same_probabilities_also_for_unseen_values(spark, awkward_data, tmp_path):
-    scored = training.fit_gradient_boosting(spark, awkward_data, str(tmp_path), trees=3).collect()
+@pytest.mark.parametrize("candidate", QUICK_CANDIDATES, ids=lambda candidate: candidate.name)
+def test_a_saved_model_gives_the_same_probabilities(spark, awkward_data, tmp_path, candidate):
+    fitted = candidate.fit(TrainingSet.of(labelled_export(spark, awkward_data)))
+    save_model(spark, fitted, str(tmp_path))
+    current = exported(spark, awkward_data, "current")
+    before, after = (with_probability(model, current) for model in (fitted, load_model(spark, str(tmp_path))))
+    assert_same_rows(after.collect(), before.collect())
+
+
+def test_trees_score_every_complete_row_even_with_unseen_values(spark, awkward_data, tmp_path):
+    scored = experiments.fit_gradient_boosting(spark, awkward_data, str(tmp_path), trees=3).collect()
     expected = query(awkward_data, "SELECT row_id, is_delayed FROM ${complete_exports} WHERE dataset = 'current'")
     assert_same_rows([each[:2] for each in scored], [each.values() for each in expected])
     assert all(0 <= each.probability <= 1 for each in scored)
-    current = exported(spark, awkward_data, "current").where(is_complete())
-    again = with_probability(load_model(spark, f"{tmp_path}/gradient_boosting"), current)
-    assert_same_rows(again.select("row_id", LABEL, "probability").collect(), scored)
+    assert Warehouse(spark, tmp_path).names() == ["gradient_boosting"]
 
 
-@pytest.mark.parametrize("job", [training.fit_logistic_baseline, training.fit_gradient_boosting])
+@pytest.mark.parametrize("job", [experiments.fit_logistic_baseline, experiments.fit_gradient_boosting])
 def test_one_class_gives_no_model_and_no_rows(spark, tmp_path, job):
     punctual = [row for row in marketplace.awkward()["feature_exports"] if row[LABEL] != 1]
     assert job(spark, marketplace.write(tmp_path, {"feature_exports": punctual}), f"{tmp_path}/models").isEmpty()
@@ -130,7 +144,7 @@ def test_one_class_gives_no_model_and_no_rows(spark, tmp_path, job):
 
 
 def test_cross_validation_shares_even_folds_between_the_candidates(spark, medium_data):
-    folds = training.cross_validate_models(spark, medium_data, QUICK_CANDIDATES).orderBy("model_name", "fold").collect()
+    folds = sorted(experiments.cross_validate_models(spark, medium_data, QUICK_CANDIDATES).collect())
     (sizes,) = query(medium_data, "SELECT count(*), sum(is_delayed) FROM ${complete_exports} WHERE is_training")
     assert [fold[1:4] for fold in folds[:5]] == [fold[1:4] for fold in folds[5:]]
     for own in (folds[:5], folds[5:]):
@@ -141,7 +155,7 @@ def test_cross_validation_shares_even_folds_between_the_candidates(spark, medium
 
 
 def test_without_class_weights_the_baseline_ranks_as_well_but_finds_few_late_orders(spark, large_data):
-    compared = training.class_weight_comparison(spark, large_data, [LogisticBaseline()])
+    compared = experiments.class_weight_comparison(spark, large_data, [LogisticBaseline()])
     plain, weighted = compared.orderBy("weighted").collect()
     tested = query(large_data, "SELECT * FROM ${complete_exports} WHERE dataset = 'current' AND is_delayed IN (0, 1)")
     exact = list(zip((row[LABEL] for row in tested), ExactBaseline(large_data).probabilities(tested)))
