@@ -20,6 +20,7 @@ from latewatch.ml.experiments import fit_on_export
 from latewatch.ml.features import FEATURES, labelled_export
 from latewatch.ml.models import LogisticBaseline, load_model, with_probability
 from latewatch.ml.requests import logged_requests, validate
+from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
@@ -100,7 +101,8 @@ def score_open_orders(spark: SparkSession, source: str, model: str | None = None
     classifier = scoring_model(spark, source, model)
     models = Models.published(spark, source)
     is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.col("order_id").isNotNull()
-    orders = models.staged("orders").where(is_open).withColumns(purchase_features())
+    orders = materialize_if_large(models.staged("orders").where(is_open)).withColumns(purchase_features())
+    models = models.using(order_item_summary=models.baskets_of(orders))
     candidates = models.with_order_details(orders, ["orders"]).selectExpr("order_id", *FEATURES)
     riskiest = (
         with_probability(classifier, candidates)

@@ -18,6 +18,7 @@ from latewatch.operators.joins import restrict
 from latewatch.operators.sizing import materialize_if_large
 from latewatch.operators.skew import NO_HOT_KEYS
 from latewatch.plans.models import Models
+from latewatch.plans.staging import stage
 from latewatch.session import run_together
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.schemas import FEEDS
@@ -140,24 +141,23 @@ def _patch_mart(mart: KeyedTable, models: Models, log: DataFrame, pending: DataF
     for batch in batches:
         winners = winning_updates(histories.where(_received_by(batch.reached)))
         changed = materialize(restrict(winners, batch.updates, "update_id", NO_HOT_KEYS))
-        mart.patch(details.with_orders(changed).fct_delivery_performance, cleared=changed, note=batch.note)
+        rebuilt = details.using(stg_orders=stage("orders", changed)).fct_delivery_performance
+        mart.patch(rebuilt, cleared=changed, note=batch.note)
 
 
 def _details_of_touched_orders(models: Models, updates: DataFrame) -> Models:
     """The sources cut down to what ``updates`` can touch, so that each is scanned once, not once per batch."""
 
     def touched(feed: str, key: str) -> DataFrame:
-        return restrict(models.staged(feed), updates, key, models.hot(key, feed))
+        return materialize(restrict(models.staged(feed), updates, key, models.hot(key, feed)))
 
-    lines = Models(models.read_raw, stg_order_items=touched("order_items", "order_id"))
     details = {
-        "stg_customers": touched("customers", "customer_id"),
-        "stg_order_payments": touched("order_payments", "order_id"),
-        "stg_order_reviews": touched("order_reviews", "order_id"),
-        "order_item_summary": lines.order_item_summary,
+        "stg_customers": partial(touched, "customers", "customer_id"),
+        "stg_order_payments": partial(touched, "order_payments", "order_id"),
+        "stg_order_reviews": partial(touched, "order_reviews", "order_id"),
+        "order_item_summary": lambda: materialize(models.baskets_of(updates)),
     }
-    writes = {name: partial(materialize, rows) for name, rows in details.items()}
-    return Models(models.read_raw, **run_together(updates.sparkSession, writes))
+    return models.using(**run_together(updates.sparkSession, details))
 
 
 def _received_by(moment: datetime) -> Column:

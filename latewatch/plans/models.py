@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from latewatch.functions import delay
 from latewatch.functions.arithmetic import exact_mean
-from latewatch.operators.joins import look_up, salted_join
-from latewatch.operators.sizing import with_true_size
+from latewatch.operators.joins import look_up, restrict, salted_join
+from latewatch.operators.sizing import is_small, with_true_size
 from latewatch.operators.skew import NO_HOT_KEYS, HotKeyFinder, HotKeys, inherited_hot_keys, merged, without_null
 from latewatch.plans.staging import STAGING, stage
 from latewatch.sources.scratch import materialize
@@ -73,7 +73,7 @@ _LINE_JOIN_KEYS = (("order_items", "product_id"), ("order_items", "seller_id"))
 
 
 class Models:
-    """All models over one set of raw tables. Each is planned when first used, and nothing is stored.
+    """All models over one set of raw tables. Each is planned when first used, and nothing is published.
 
     ``read_raw`` returns the raw table of a given name. A model that is already stored can be put in by
     name through ``stored``; the models that depend on it then read it instead of deriving it again.
@@ -104,11 +104,10 @@ class Models:
             raise KeyError(f"there is no model named {name!r}")
         return getattr(self, name)
 
-    def for_many_passes(self, name: str) -> DataFrame:
-        """The model as it is stored, or else computed once into scratch space."""
-        if name not in self.stored:
-            self.stored[name] = materialize(self.named(name))
-        return self.stored[name]
+    def for_many_passes(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Some ``columns`` of a model as it is stored, or else computed once into scratch space."""
+        rows = self.named(name).selectExpr(*columns)
+        return rows if name in self.stored else materialize(rows)
 
     def raw(self, feed: str) -> DataFrame:
         return self.read_raw(f"raw_{feed}")
@@ -119,9 +118,9 @@ class Models:
             self.stored[name] = stage(feed, self.raw(feed))
         return self.stored[name]
 
-    def with_orders(self, raw_orders: DataFrame) -> Models:
-        """The same models for other orders."""
-        return Models(self.read_raw, **{**self.stored, "stg_orders": stage("orders", raw_orders)})
+    def using(self, **stored: DataFrame) -> Models:
+        """The same models, with other rows in the place of some."""
+        return Models(self.read_raw, **{**self.stored, **stored})
 
     def _join(self, left: DataFrame, feed: str, key: str, how: str, hot_left: HotKeys) -> DataFrame:
         return salted_join(left, self.staged(feed), key, how, hot_left, self.hot(key, feed))
@@ -192,6 +191,17 @@ class Models:
             )
         )
 
+    def baskets_of(self, orders: DataFrame) -> DataFrame:
+        """Those rows of ``order_item_summary`` that a few ``orders`` need, and perhaps more.
+
+        Where it pays, the lines of all other orders are dropped before they meet products and sellers.
+        """
+        name = "fct_order_items" if "fct_order_items" in self.stored else "stg_order_items"
+        if is_small(self.named(name)):
+            return self.order_item_summary
+        lines = materialize(restrict(self.named(name), orders, "order_id"))
+        return self.using(**{name: lines}).order_item_summary
+
     def _basket_lines(self) -> DataFrame:
         """The enriched order lines, each standing for as many rows of ``fct_order_items`` as ``copies`` says."""
         if "fct_order_items" in self.stored:

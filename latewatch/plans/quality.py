@@ -18,6 +18,7 @@ from latewatch.operators.checks import (
     unique,
 )
 from latewatch.operators.joins import look_up
+from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.models import Models
 from latewatch.plans.snapshots import delivery_rows
 from latewatch.sources.scratch import materialize
@@ -100,7 +101,7 @@ def quality_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
     addresses = rows_per("customer_id", "customers", "n_addresses")
     delivered = models.int_orders_with_delivery_delay
     addressed = look_up(delivered, addresses, "customer_id", hot=models.hot("customer_id", "orders"))
-    repeated = (
+    repeated = materialize_if_large(
         addressed.groupBy("order_id")
         .agg(F.expr("count(*) AS n_order_rows"), F.expr("sum(coalesce(n_addresses, 1)) AS n_customer_rows"))
         .join(rows_per("order_id", "order_reviews", "n_reviews"), "order_id")
@@ -108,7 +109,7 @@ def quality_fanout_audit(spark: SparkSession, source: str) -> DataFrame:
         .selectExpr("*", "n_customer_rows * n_reviews * coalesce(n_payments, 1) AS n_mart_rows")
         .where("n_mart_rows > 1")
     )
-    return repeated.join(models.order_item_summary, "order_id", "left").selectExpr(
+    return repeated.join(models.baskets_of(repeated), "order_id", "left").selectExpr(
         "order_id",
         "n_mart_rows",
         "n_order_rows",

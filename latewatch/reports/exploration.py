@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ from latewatch.operators import statistics
 from latewatch.operators.frames import union_all
 from latewatch.operators.running import with_position, with_running_totals
 from latewatch.operators.sampling import stratified_sample
-from latewatch.plans.models import Models, delivery_mart
+from latewatch.plans.models import DELIVERY_COLUMNS, Models, delivery_mart
 from latewatch.reports import kpis
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
@@ -146,8 +146,8 @@ def eda_report(spark: SparkSession, source: str, target: str | None = None, samp
     return union_all(figures[name] for name in SECTIONS if name in figures)
 
 
-def _stored_mart(spark: SparkSession, source: str) -> DataFrame:
-    return Models.published(spark, source).for_many_passes("fct_delivery_performance")
+def _stored_mart(spark: SparkSession, source: str, columns: Sequence[str] = DELIVERY_COLUMNS) -> DataFrame:
+    return Models.published(spark, source).for_many_passes("fct_delivery_performance", columns)
 
 
 def _figures(section: str, table: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -167,7 +167,7 @@ def eda_column_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def eda_describe(spark: SparkSession, source: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of the mart's numeric columns."""
-    return statistics.describe(delivery_mart(spark, source), DESCRIBED)
+    return statistics.describe(_stored_mart(spark, source, DESCRIBED), DESCRIBED)
 
 
 def approx_mart_percentiles(spark: SparkSession, source: str) -> DataFrame:

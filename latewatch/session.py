@@ -37,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def run_together(spark: SparkSession, jobs: Mapping[K, Callable[[], V]]) -> dict[K, V]:
     """Submit independent jobs at once, so that one's last tasks do not leave the cluster idle."""
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.session import is_local
 from latewatch.sources.scratch import materialize, scratch_scope
 from latewatch.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def run_stream(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _starting, _state_on_disk(target.spark):
+    with _starting, _state_settings(target.spark):
         query = writer.option("checkpointLocation", target.path(f"_progress/{name}")).start()
     try:
         query.awaitTermination()
@@ -70,11 +71,15 @@ def run_stream(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open. A stream copies them when it starts."""
-    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens stores of its own, and adaptive execution cannot merge them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in settings if spark.conf.get(name, None) is None]
     for name in left_open:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
