@@ -11,6 +11,10 @@ class JobError(Exception):
     """The base of all errors below. The command line reports these without a traceback."""
 
 
+class SettingError(JobError):
+    """The session lacks a setting that the job needs."""
+
+
 class DeliveryError(JobError):
     """A delivery of CSV files cannot be loaded as a whole."""
 

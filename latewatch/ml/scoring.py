@@ -99,7 +99,8 @@ def score_open_orders(spark: SparkSession, source: str, model: str | None = None
     An order with several payments or addresses has several candidates, and the riskiest one counts.
     """
     classifier = scoring_model(spark, source, model)
-    models = Models.published(spark, source)
+    # Open orders are the newest, so they are looked up in the raw tables and not in marts that may lag behind.
+    models = Models.at(spark, source)
     is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.col("order_id").isNotNull()
     orders = materialize_if_large(models.staged("orders").where(is_open)).withColumns(purchase_features())
     models = models.using(order_item_summary=models.baskets_of(orders))

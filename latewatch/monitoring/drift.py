@@ -154,7 +154,7 @@ def drift_chi_square(spark: SparkSession, source: str) -> DataFrame:
 
 
 def drift_significance(spark: SparkSession, source: str) -> DataFrame:
-    """Judge the drift of every feature, and of the data set, by significance tests instead of distances."""
+    """Assess the drift of every feature, and of the data set, by significance tests instead of distances."""
     reference, current = (side.selectExpr(*FEATURES) for side in _exported_sides(spark, source))
     return significance_tests(reference, current, _NO_CODES)
 

@@ -6,7 +6,7 @@ are counted first and then ranked in parallel, so exact quantiles work at any si
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,41 +16,79 @@ from latewatch.functions.arithmetic import bin_of
 from latewatch.operators.frames import literal_rows
 from latewatch.operators.joins import join_groups
 from latewatch.operators.running import with_running_totals
+from latewatch.sources.scratch import materialize
+
+# Bands keep the order of the values and are about 0.4% wide, so that a column seldom has over a few thousand.
+_BAND = "floor(256 * sign(value) * log1p(abs(value)))"
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], value_type: str = "double") -> DataFrame:
-    """Rows of column_name, value and n, from a single pass.
+    """Rows of column_name, value and n, from a single pass. Each column also has a null value with an n of 0."""
+    return _cells(frame, columns, value_type).groupBy("column_name", "value").agg(F.count("value").alias("n"))
 
-    Every column also has a row with a null value and an n of 0, so that a column without values stays.
-    """
+
+def _cells(frame: DataFrame, columns: Sequence[str], value_type: str) -> DataFrame:
+    """A row of column_name and value per cell, and an extra null per column so that one without values stays."""
     cells = ", ".join(f"'{name}', cast({name} AS {value_type})" for name in columns)
     values = frame.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)")
     blanks = [(name, None) for name in columns]
-    values = values.union(literal_rows(frame.sparkSession, blanks, f"column_name string, value {value_type}"))
-    return values.groupBy("column_name", "value").agg(F.count("value").alias("n"))
+    return values.union(literal_rows(frame.sparkSession, blanks, f"column_name string, value {value_type}"))
 
 
 def quantile(share: float, value: str = "value") -> Column:
     """Aggregate over value counts with running totals of n: the exact, linearly interpolated quantile."""
-    place = f"({share}D * (n_total - 1))"
+    place = _place(share)
     below = f"min(if(n_through > floor({place}), {value}, NULL))"
     above = f"min(if(n_through > ceil({place}), {value}, NULL))"
     return F.expr(f"{below} + ({above} - {below}) * max({place} - floor({place}))")
 
 
+def _place(share: float) -> str:
+    """Where a quantile lies among a group's sorted values, counted from 0."""
+    return f"({share}D * (n_total - 1))"
+
+
 def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles. Each column ignores its own nulls."""
-    counts = value_counts(frame, columns).selectExpr("*", "coalesce(value * n, 0) AS mass")
-    ranked = with_running_totals(counts, ["column_name"], ["value"], ["n", "mass"])
-    squares = "if(min(value) = max(value), 0, sum(n * pow(value - try_divide(mass_total, n_total), 2)))"
-    return ranked.groupBy("column_name").agg(
+    """Count, mean, sample deviation, extremes and exact quartiles. Each column ignores its own nulls.
+
+    A first pass sums the values up in narrow bands. That gives all but the quartiles, and shows which bands
+    those lie in. A second pass ranks the values of these few bands alone. So ``frame`` is read twice, and should
+    come straight from stored files, but hardly any of it is shuffled.
+    """
+    cells = _cells(frame, columns, "double").selectExpr("*", f"{_BAND} AS band")
+    summaries = cells.groupBy("column_name", "band").agg(
+        F.expr("count(value) AS n"),
+        F.expr("coalesce(sum(value), 0) AS mass"),
+        F.expr("var_pop(value) AS variance"),
+        F.expr("min(value) AS low"),
+        F.expr("max(value) AS high"),
+    )
+    bands = materialize(with_running_totals(summaries, ["column_name"], ["band"], ["n", "mass"]))
+
+    squares = "sum(n * (variance + pow(try_divide(mass, n) - try_divide(mass_total, n_total), 2)))"
+    moments = bands.groupBy("column_name").agg(
         F.expr("sum(n) AS n"),
         F.expr("try_divide(sum(mass), sum(n)) AS mean"),
-        F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS std"),
-        F.expr("min(value) AS min_value"),
-        *(quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)),
-        F.expr("max(value) AS max_value"),
+        F.expr(f"sqrt(try_divide(if(min(low) = max(high), 0, {squares}), sum(n) - 1)) AS std"),
+        F.expr("min(low) AS min_value"),
+        F.expr("max(high) AS max_value"),
     )
+    quartiles = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    return moments.join(_quantiles_within_bands(cells, bands, quartiles), "column_name").select(
+        "column_name", "n", "mean", "std", "min_value", *quartiles, "max_value"
+    )
+
+
+def _quantiles_within_bands(cells: DataFrame, bands: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles per column. A band that holds none of them counts as so many times its lowest value."""
+    places = map(_place, shares.values())
+    holds_one = " OR ".join(f"(n > 0 AND n_through > floor({at}) AND n_through - n <= ceil({at}))" for at in places)
+    # At most two bands per column and quantile.
+    wanted = F.broadcast(bands.where(holds_one).select("column_name", "band"))
+    near = cells.join(wanted, ["column_name", "band"]).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    far = bands.where(f"NOT ({holds_one})").selectExpr("column_name", "low AS value", "n")
+    ranked = with_running_totals(near.union(far), ["column_name"], ["value"], ["n"])
+    return ranked.groupBy("column_name").agg(*(quantile(share).alias(name) for name, share in shares.items()))
 
 
 def box_statistics(ranked: DataFrame, by: Sequence[str], *extra: Column, value: str = "value") -> DataFrame:

@@ -196,11 +196,10 @@ class Models:
 
         Where it pays, the lines of all other orders are dropped before they meet products and sellers.
         """
-        name = "fct_order_items" if "fct_order_items" in self.stored else "stg_order_items"
-        if is_small(self.named(name)):
+        lines = self.staged("order_items")
+        if is_small(lines):
             return self.order_item_summary
-        lines = materialize(restrict(self.named(name), orders, "order_id"))
-        return self.using(**{name: lines}).order_item_summary
+        return self.using(stg_order_items=materialize(restrict(lines, orders, "order_id"))).order_item_summary
 
     def _basket_lines(self) -> DataFrame:
         """The enriched order lines, each standing for as many rows of ``fct_order_items`` as ``copies`` says."""

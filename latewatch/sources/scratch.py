@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.errors import SettingError
 from latewatch.session import is_local
 from latewatch.sources.files import TemporaryFolder
 
@@ -30,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(_CHECKPOINT_SETTING, None) or in_use
         if not folder:
             if not is_local(spark):
-                raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
+                raise SettingError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
             folder = _new_folder(spark, f"file://{tempfile.gettempdir()}").path
         if in_use is None:
             context.setCheckpointDir(folder)

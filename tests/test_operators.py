@@ -123,6 +123,12 @@ def test_describe_matches_numpy(either_session):
     assert_same_rows(statistics.describe(frame, frame.columns).collect(), [*expected, ("absent", 0, *[None] * 7)])
 
 
+@pytest.mark.parametrize("values", [[5.0, 5.0], [-1e9, 3.0], [-0.001, 0.0, 0.001, 7.0, 70.0, 7e300]])
+def test_quartiles_are_interpolated_between_values_that_lie_far_apart(spark, values):
+    described = statistics.describe(stored(spark, [(value,) for value in values], "x double"), ["x"])
+    assert_same_rows(described.select("p25", "p50", "p75").collect(), [np.quantile(values, [0.25, 0.5, 0.75])])
+
+
 @pytest.mark.parametrize("values", [[0.0, 0.1, 0.3, 0.7, 1.0, 1.0], [4.0, 4.0]], ids=["on_edges", "constant"])
 def test_histogram_matches_numpy(spark, values):
     frame = literal_rows(spark, [(value,) for value in [*values, None]], "value double")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from latewatch.errors import LostProgressError, MissingTableError
+from latewatch.errors import LostProgressError, MissingTableError, SettingError
 from latewatch.operators.frames import literal_rows
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -88,3 +89,9 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         assert materialize(spark.range(3)).count() == 3
     assert outside.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert outside.exists() and not inside.exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(SettingError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)
