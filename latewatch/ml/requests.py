@@ -46,7 +46,11 @@ def logged_requests(spark: SparkSession, source: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, source: str) -> DataFrame:
-    """Check each logged request once, and give its typed features or the reasons for rejecting it."""
+    """Check each logged request once, and give its typed features or the reasons for rejecting it.
+
+    Numbers must be finite and may come in quotes; counts must be whole. Text is taken as sent. Other members are
+    ignored, and of a repeated name the last counts.
+    """
     return validate(logged_requests(spark, source)).drop("body")
 
 

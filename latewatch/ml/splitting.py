@@ -57,5 +57,8 @@ def with_folds(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
 
 
 def split_training_orders(spark: SparkSession, source: str, seed: int = SEED) -> DataFrame:
-    """Split the trainable orders 80/20, stratified by lateness, and deal the training side into five folds."""
+    """Split the trainable orders 80/20, stratified by lateness, and deal the training side into five folds.
+
+    The draw is a hash of ``seed`` and the order id, so any other job can rebuild the same test set.
+    """
     return assign_orders(trainable_rows(delivery_mart(spark, source)), seed)

@@ -100,7 +100,11 @@ def drift_between_files(
 def drift_report(
     spark: SparkSession, source: str, target: str | None = None, threshold: float = DRIFT_THRESHOLD
 ) -> DataFrame:
-    """Compare the exported production rows with the training reference, and publish report and verdict."""
+    """Compare the exported production rows with the training reference, and publish report and verdict.
+
+    A column has drifted if its distance is above ``threshold``, and the data set if half of its columns have.
+    Text, and numbers with at most five values, are compared as categories.
+    """
     reference, current = (side.selectExpr(*FEATURES, LABEL) for side in _exported_sides(spark, source))
     return _publish(measure_drift(reference, current, threshold), Warehouse(spark, target))
 

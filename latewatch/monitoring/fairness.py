@@ -60,7 +60,10 @@ def recall_audit(
 
 
 def fairness_by_state(spark: SparkSession, source: str, min_rows: int = MIN_GROUP_ROWS) -> DataFrame:
-    """Flag customer states where a logged model's recall is far below its overall recall."""
+    """Flag customer states where a logged model's recall is far below its overall recall.
+
+    Far below means under 70% of it. States with fewer than ``min_rows`` scored rows count only in the overall rates.
+    """
     scored = scored_rows(spark, source, ["customer_state"])
     return recall_audit(scored, ["customer_state"], ["model_name"], min_rows).selectExpr(
         "model_name", "value AS customer_state", "position", "n_rows", "recall", "precision", *_GLOBAL_RATES, "flagged"

@@ -1,7 +1,7 @@
 """Descriptive statistics of many columns at once.
 
 Spark's exact ``percentile`` gathers all distinct values of a group in one task's memory. Here the values
-are counted first and then ranked in parallel, so exact quantiles work at any size and under any skew.
+are counted first, and the counts are ranked in parallel, so exact quantiles work at any size and under any skew.
 """
 
 from __future__ import annotations

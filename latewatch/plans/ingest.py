@@ -95,7 +95,7 @@ def load_feeds(
     source: str, raw: Warehouse, feeds: Sequence[str] = tuple(FEEDS), rejects: str = REJECTED_RECORDS
 ) -> dict[str, Loaded]:
     """Replace the raw tables of ``feeds``, and the table ``rejects``, with the delivery in ``source``."""
-    judged = judge_records(read_delivery(raw.spark, source), feeds)
+    judged = judge_records(read_delivery(raw.spark, source, feeds), feeds)
 
     def load(feed: str) -> Loaded:
         unreadable = Observation()

@@ -90,12 +90,19 @@ def fct_order_items(spark: SparkSession, source: str, target: str | None = None)
 
 
 def fct_delivery_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the main fact table: delivered, reviewed orders with delay, customer, basket and payment."""
+    """Publish the main fact table: delivered, reviewed orders with delay, customer, basket and payment.
+
+    An order has a row for each combination of its reviews, payments and customer rows. Only the review is
+    required; the columns of a missing payment, customer or basket are null.
+    """
     return _publish_one(spark, source, target, "fct_delivery_performance")
 
 
 def fct_seller_performance(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish orders, revenue and mean price per seller."""
+    """Publish orders, revenue and mean price per seller.
+
+    Revenue is price plus freight over all order lines, delivered or not. A seller has a row per name and address.
+    """
     return _publish_one(spark, source, target, "fct_seller_performance")
 
 

@@ -72,7 +72,11 @@ def require_passed(results: DataFrame) -> None:
 
 
 def quality_checks(spark: SparkSession, source: str, checks: Sequence[Check] = CHECKS) -> DataFrame:
-    """Run every check and report its violations. To add your own, pass ``[*CHECKS, ...]``."""
+    """Run every check and report its violations. To add your own, pass ``[*CHECKS, ...]``.
+
+    Violations are rows for not_null and relationships, and distinct values for unique and accepted_values.
+    For a single verdict, use ``quality_gate``.
+    """
     return check_results(checks, Models.published(spark, source).named)
 
 

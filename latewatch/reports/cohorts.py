@@ -16,7 +16,11 @@ _SKETCH_SIZE_BITS = 14
 
 
 def customer_ltv_cohort(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each cohort of customer accounts: active customers, revenue and cumulative revenue by month."""
+    """Follow each cohort of customer accounts: active customers, revenue and cumulative revenue by month.
+
+    An account belongs to the month of its first purchase in the delivery mart, and month_number counts calendar
+    months from there. Purchases without a time come last in their cohort, under a null month_number.
+    """
     months = _customer_months(delivery_mart(spark, source), F.sum("order_total_value").alias("revenue"))
     return _lifetime_value(months, "customer_id", "active_customers")
 

@@ -81,7 +81,11 @@ def rank_states(state_totals: DataFrame, min_rows: int = MIN_STATE_ROWS) -> Data
 
 
 def delay_impact_on_review(spark: SparkSession, source: str) -> DataFrame:
-    """Answer the central question: how far do review scores fall as deliveries get later?"""
+    """Answer the central question: how far do review scores fall as deliveries get later?
+
+    One row per delay bucket, from best to worst. The percentages of bad reviews (at most 2 stars) and of
+    five-star reviews are of all its mart rows, also those without a score.
+    """
     deliveries = delivery_mart(spark, source, basket=False)
     # Seconds add up exactly, so a mean that lies on a half is rounded the same way on every run.
     mean_delay = f"double(sum(seconds)) / (count(seconds) * {delay.SECONDS_PER_DAY})"

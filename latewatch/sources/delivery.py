@@ -6,6 +6,8 @@ records that span several lines are put together afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,6 @@ from latewatch.sources.warehouse import Warehouse
 
 # A table of this name in the delivery folder holds files that the sender has already cut into records.
 RECORD_TABLE = "csv_lines"
-# A file is named after its feed, as in orders.csv, orders_0007.csv or shop_orders_full.csv.gz.
-CSV_FILES = f"{{,*[_-]}}{{{','.join(FEEDS)}}}{{,[_.-]*}}.{{csv,csv.gz}}"
 
 # Two unpaired quotes this far apart are two damaged records, not the ends of a single one.
 _MAX_LINES_PER_RECORD = 100_000
@@ -28,16 +28,22 @@ _OF_THE_FILE = ("feed", "file_name", "header")
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the feeds in ``folder``. To have no file of any feed is an error, not an empty delivery."""
-    if files.any_match(spark, f"{folder}/{CSV_FILES}"):
-        return read_csv_files(spark, [f"{folder}/{CSV_FILES}"])
+def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str]) -> DataFrame:
+    """The records in ``folder``. To have no file of any of ``feeds`` is an error, not an empty delivery."""
+    pattern = f"{folder}/{files_of(feeds)}"
+    if files.any_match(spark, pattern):
+        return read_csv_files(spark, [pattern])
     tables = Warehouse(spark, folder)
     if tables.has(RECORD_TABLE):
         records = tables.read(RECORD_TABLE)
         if not records.isEmpty():
             return records
-    raise DeliveryError(f"{folder} holds no CSV file of the feeds {', '.join(FEEDS)}")
+    raise DeliveryError(f"{folder} holds no CSV file of {' or '.join(feeds)}")
+
+
+def files_of(feeds: Iterable[str]) -> str:
+    """A glob for files named after ``feeds``, such as orders.csv, orders_0007.csv or shop_orders_full.csv.gz."""
+    return "{,*[_-]}{" + ",".join(feeds) + "}{,[_.-]*}.{csv,csv.gz}"
 
 
 def feed_of(file_name: Column) -> Column:
@@ -47,18 +53,26 @@ def feed_of(file_name: Column) -> Column:
 def read_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The records of CSV files. Each has the number of its first line, and its file's ``header`` names."""
     lines = _numbered_lines(spark, paths)
-    placed = lines.join(materialize(_continued_lines(lines)), ["file_name", "line_no"], "left")
+    continued = materialize(_continued_lines(lines))
+    records = lines.drop("unpaired")
+    # Usually only the reviews have line breaks in their fields. The other feeds are spared the join.
+    if feeds := [row[0] for row in continued.select(feed_of(F.col("file_name"))).distinct().collect()]:
+        has_breaks = F.col("feed").isin(feeds)
+        records = records.where(~has_breaks).unionByName(_rejoined(records.where(has_breaks), continued))
+    return records.withColumn("line", _without_line_end(F.col("line")))
 
+
+def _rejoined(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """``lines``, with those that ``continued`` assigns to the same record put together."""
+    placed = lines.join(continued, ["file_name", "line_no"], "left")
     gathered = placed.where("first_line IS NOT NULL").groupBy(*_OF_THE_FILE, "first_line")
     pieces = gathered.agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("pieces"))
     text = F.array_join("pieces.line", "\n")
     whole = F.array(F.struct(F.col("first_line").alias("line_no"), text.alias("line")))
     # Lines that make no record together stand alone again, so that only the damaged ones are rejected.
     mended = F.when(csv.is_well_quoted(_without_line_end(text)), whole).otherwise(F.col("pieces"))
-
-    records = placed.where("first_line IS NULL").select(*_OF_THE_FILE, "line_no", "line")
-    records = records.unionByName(pieces.select(*_OF_THE_FILE, F.inline(mended)))
-    return records.withColumn("line", _without_line_end(F.col("line")))
+    single = placed.where("first_line IS NULL").drop("first_line")
+    return single.unionByName(pieces.select(*_OF_THE_FILE, F.inline(mended)))
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

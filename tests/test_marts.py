@@ -129,6 +129,12 @@ def test_slicers_give_the_cell_of_the_cube(spark, medium_data, published):
     assert_same_rows(sliced.collect(), [[cell[name] for name in sliced.columns]])
 
 
+def test_the_star_schema_is_published_for_the_bi_tool(spark, medium_data, published, tmp_path):
+    assert_as_defined(bi.bi_star_export(spark, published, str(tmp_path)), medium_data, "bi_star_export")
+    expected = ["dim_customers", "dim_sellers", "fct_delivery_performance", "fct_seller_performance"]
+    assert Warehouse(spark, tmp_path).names() == expected
+
+
 def test_any_sql_can_name_the_models(spark, medium_data):
     statement = "SELECT customer_state, count(*) FROM {} JOIN raw_orders USING (customer_id) GROUP BY customer_state"
     answer = adhoc.run_sql(spark, medium_data, statement.format("DIM_CUSTOMERS"))
@@ -159,6 +165,11 @@ def test_the_exploration_report_publishes_what_the_single_reports_say(spark, med
     assert late_share == pytest.approx(defined_rows(medium_data, "headline_kpis")[0]["late_rate"])
 
 
+def test_the_exploration_report_can_run_on_the_sample(spark, large_data):
+    figures = exploration.eda_report(spark, large_data, sample=True)
+    assert figures.where("section = 'column_profile' AND measure = 'n_rows'").first().value == 10_000
+
+
 def test_the_sample_resembles_the_mart(spark, large_data, tmp_path):
     sample = [drawn.asDict() for drawn in exploration.eda_stratified_sample(spark, large_data, str(tmp_path)).collect()]
     mart = defined_rows(large_data, "fct_delivery_performance")

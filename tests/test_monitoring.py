@@ -129,6 +129,14 @@ def test_any_two_files_are_compared_on_the_columns_they_share(spark, tmp_path, c
         ],
     )
     assert "has drifted in unit.price" in caplog.text
+    # A hundred rows are too few for such a shift to be significant.
+    assert_same_rows(
+        drift.drift_between_files(spark, reference, current, small_samples=True).collect(),
+        [
+            ("unit.price", "kolmogorov_smirnov", 0.1, 0.699374199131, False, False),
+            ("flag", "chi_square", 0.0, 1.0, False, False),
+        ],
+    )
 
 
 def test_each_selection_is_added_to_the_run_log(spark, small_data, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 
 from latewatch.errors import MissingTableError
 from latewatch.ml import experiments, training
+from latewatch.ml.encoding import encode, feature_encoder_fit
 from latewatch.ml.features import FEATURES, LABEL, exported, labelled_export
 from latewatch.ml.models import (
     GradientBoosting,
@@ -24,7 +25,7 @@ from latewatch.monitoring.fairness import fairness_report
 from latewatch.plans.snapshots import snapshot_training
 from latewatch.sources.warehouse import Warehouse
 from tests import marketplace
-from tests.comparing import assert_same_rows, pairwise_auc, query
+from tests.comparing import assert_as_defined, assert_same_rows, pairwise_auc, query
 from tests.exact_baseline import ExactBaseline
 
 QUICK_CANDIDATES = (LogisticBaseline(), GradientBoosting(trees=3))
@@ -61,6 +62,12 @@ def test_the_split_depends_on_the_seed_but_not_on_the_layout(spark, strained):
     assert np.mean([int(each.order_id) for each in usual if each.split == "test"]) == pytest.approx(500, abs=60)
 
 
+def test_a_saved_encoding_can_be_applied_later(spark, small_data, tmp_path):
+    feature_encoder_fit(spark, small_data, str(tmp_path))
+    rows = Warehouse(spark, small_data).read("feature_exports").select("row_id", *FEATURES)
+    assert_as_defined(encode(rows, Warehouse(spark, tmp_path).read("feature_encoding")), small_data, "feature_matrix")
+
+
 @pytest.mark.parametrize("data", ["small_data", "large_data", "awkward_data"])
 def test_the_baseline_reaches_the_minimum_of_its_objective(spark, request, data):
     folder = request.getfixturevalue(data)
