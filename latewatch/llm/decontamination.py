@@ -30,7 +30,8 @@ from latewatch.sources.scratch import materialize
 # A benchmark with more windows than this is joined by a shuffle instead.
 MAX_BROADCAST_WINDOWS = 5_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks characters that are listed singly up in a table, but tests ranges one by one, several times slower.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
