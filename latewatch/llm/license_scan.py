@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch.llm.corpus import bounded_sample, row_key, text_of
@@ -199,13 +199,12 @@ def _examples(background: DataFrame, notices: Mapping[str, Sequence[str]], seed:
         # Leaving a word out would make a pair of its neighbours, which may belong to another family's notice.
         return F.when(F.pmod(F.xxhash64("example", place), _BLANK_ONE_WORD_IN) > 0, word).otherwise("blank")
 
-    surroundings = background.agg(F.sort_array(F.collect_list("paragraph"))).scalar()
-    copies = copies.withColumn("surroundings", surroundings)
-    # Half of the places lie beyond the list, so half of the copies stand alone.
-    before = F.get("surroundings", F.pmod(F.xxhash64("example"), 2 * F.size("surroundings") + 1).cast("int"))
-    paragraph = F.concat_ws(" ", before, F.transform(_words("sentence"), damaged)).alias("paragraph")
-    unknown = background.select(F.lit(UNKNOWN), F.xxhash64(F.lit(seed), "paragraph"), "paragraph")
-    return copies.select("label", "example", paragraph).union(unknown)
+    # The background is a bounded sample. Half of the numbers drawn lie beyond it, so those copies stand alone.
+    numbered = materialize(background.withColumn("number", F.row_number().over(Window.orderBy("paragraph"))))
+    drawn = copies.withColumn("number", F.pmod(F.xxhash64("example"), 2 * numbered.count() + 1))
+    paragraph = F.concat_ws(" ", "paragraph", F.transform(_words("sentence"), damaged)).alias("paragraph")
+    unknown = numbered.select(F.lit(UNKNOWN), F.xxhash64(F.lit(seed), "paragraph"), "paragraph")
+    return drawn.join(numbered, "number", "left").select("label", "example", paragraph).union(unknown)
 
 
 def _constant(value: list, data_type: str) -> Column:
