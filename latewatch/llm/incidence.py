@@ -10,14 +10,14 @@ Entries cross the shuffles as packed arrays, one cell per task and block, rather
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import from_blobs, look_up, mix, offsets, places_within, runs, to_blobs
@@ -30,6 +30,7 @@ _HOT_IN_SAMPLE = 30
 _MAX_HOT_SHINGLES = 500_000
 # The frequency of the cell that holds a document's size in place of a column's weight.
 _SIZE_CELL = 0
+ROW_SCHEMA = "doc_id long, size long, columns array<long>, weights array<long>"
 
 
 @dataclass(frozen=True)
@@ -55,13 +56,15 @@ class Layout:
         return {"block": pa.array(blocks[starts], pa.int32()), **packed}
 
 
-def incidence_rows(texts: DataFrame, shingle_words: int, layout: Layout | None = None) -> DataFrame:
+def incidence_rows(
+    texts: DataFrame, shingle_words: int, layout: Layout, finish: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """One row for each of ``texts``, which have a ``text`` and a ``doc_id`` that is unique and not null.
 
     ``size`` counts its distinct shingles. ``columns`` names the merged columns that it shares with other
-    documents, rarest first and in the same order in every row, and ``weights`` has the shingles in each.
+    documents, rarest first and in the same order in every row, and ``weights`` has the shingles in each. The task
+    that builds a block of rows applies ``finish`` to it, which gives rows of ``schema`` and spares a second worker.
     """
-    layout = layout or plan_layout(texts, shingle_words)
 
     def deal_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, owners, shingles in _shingled(batches, shingle_words):
@@ -81,14 +84,14 @@ def incidence_rows(texts: DataFrame, shingle_words: int, layout: Layout | None =
         doc, column, frequency, weight = map(np.concatenate, zip(cells, size_cells))
         return pa.table(layout.deal(mix(doc), doc=doc, column=column, frequency=frequency, weight=weight))
 
-    def by_block(frame: DataFrame):
+    def by_block(frame: DataFrame) -> GroupedData:
         return frame.repartitionById(layout.n_blocks, "block").groupBy("block")
 
     entries = texts.mapInArrow(deal_entries, "block int, doc binary, value binary, are_sizes boolean")
     cells = by_block(entries).applyInArrow(
         deal_cells, "block int, doc binary, column binary, frequency binary, weight binary"
     )
-    return by_block(cells).applyInArrow(_rows, "doc_id long, size long, columns array<long>, weights array<long>")
+    return by_block(cells).applyInArrow(lambda block: finish(_rows(block)), schema)
 
 
 def plan_layout(texts: DataFrame, shingle_words: int) -> Layout:

@@ -21,6 +21,7 @@ columns are not looked at.
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +31,14 @@ from pyspark.sql import functions as F
 from latewatch.llm.arrays import mix, offsets
 from latewatch.llm.components import connected_components
 from latewatch.llm.corpus import id_of, one_row_per_id, text_of
-from latewatch.llm.incidence import Layout, incidence_rows
+from latewatch.llm.incidence import ROW_SCHEMA, Layout, incidence_rows, plan_layout
 from latewatch.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 1024
 # A row counts once more towards its block for every so many cells.
 _CELLS_PER_ROW = 512
 _COLUMNS_PER_SLAB = 2048
+_BOUNDS = ("long_prefix", "short_prefix", "neighbourhood")
 
 
 def jaccard_join(
@@ -56,7 +58,10 @@ def jaccard_join(
         raise ValueError("the threshold must be above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(10_000)
     docs = one_row_per_id(docs.select(id_of(docs), text_of(docs)))
-    rows = materialize(_with_prefixes(incidence_rows(docs, shingle_words, layout), bound))
+    layout = layout or plan_layout(docs, shingle_words)
+    schema = ", ".join((ROW_SCHEMA, *(f"{name} long" for name in _BOUNDS)))
+    rows = incidence_rows(docs, shingle_words, layout, partial(_with_prefixes, bound=bound), schema)
+    rows = materialize(_with_twins(rows))
     candidates = rows.where("twins IS NOT NULL")
     blocked = _blocked_representatives(candidates, rows_per_block)
 
@@ -85,31 +90,26 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return firsts.union(docs.where(docs["doc_id"].isNull()))
 
 
-def _with_prefixes(rows: DataFrame, bound: Fraction) -> DataFrame:
-    """Add the prefixes, and name in ``twins`` the rows that may link at all.
+def _with_twins(rows: DataFrame) -> DataFrame:
+    """Name in ``twins`` the rows that may link at all, and empty the others.
 
     Rows of one size with the same columns behave alike towards all others. If they also link with each other,
     which is when their short prefix is not empty, they get the same name.
     """
-
-    @F.arrow_udf("long_prefix long, short_prefix long, neighbourhood long")
-    def prefixes(sizes: pa.Array, columns: pa.Array, weights: pa.Array) -> pa.Array:
-        return _prefixes(sizes.to_numpy(), columns, weights, bound)
-
+    may_link = F.col("long_prefix") > 0
     twins = F.when(F.col("short_prefix") > 0, F.md5(F.to_json(F.struct("size", "columns"))))
-    twins = twins.when(F.col("long_prefix") > 0, F.col("doc_id").cast("string"))
-    bounded = rows.withColumn("found", prefixes("size", "columns", "weights")).select(*rows.columns, "found.*")
-    if_needed = {name: F.when(F.col("long_prefix") > 0, F.col(name)) for name in ("columns", "weights")}
-    return bounded.withColumns({"twins": twins, **if_needed})
+    if_needed = {name: F.when(may_link, F.col(name)) for name in ("columns", "weights")}
+    return rows.withColumns({"twins": twins.when(may_link, F.col("doc_id").cast("string")), **if_needed})
 
 
-def _prefixes(sizes: np.ndarray, columns: pa.Array, weights: pa.Array, bound: Fraction) -> pa.Array:
-    """How many leading columns can be the first that a row has in common with a partner.
+def _with_prefixes(rows: pa.Table, bound: Fraction) -> pa.Table:
+    """Add how many leading columns can be the first that a row has in common with a partner.
 
     The overlap is at most the weight from that column on. Any partner needs ``t * size`` of it, which gives the
     long prefix, and a partner that is no smaller needs ``2t / (1 + t) * size``, which gives the short one. The
     neighbourhood is a weighted min-hash of the commonest columns, which similar rows tend to share.
     """
+    sizes, columns, weights = rows["size"].to_numpy(), *(rows[name].combine_chunks() for name in ("columns", "weights"))
     owners, cells = weights.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
     names, bounds = columns.flatten().to_numpy(), offsets(weights.value_lengths().to_numpy())
     before = offsets(cells)
@@ -122,16 +122,13 @@ def _prefixes(sizes: np.ndarray, columns: pa.Array, weights: pa.Array, bound: Fr
     lots = -np.log((mix(names) % 2**52 + 1) / 2**52) / beyond_prefix
     neighbourhoods = np.append(names[np.lexsort((lots, owners))], 0)[bounds[:-1]]
     lengths = [np.bincount(owners[is_in], minlength=len(sizes)) for is_in in (in_long, in_short)]
-    return pa.StructArray.from_arrays([*lengths, neighbourhoods], ["long_prefix", "short_prefix", "neighbourhood"])
+    return pa.table([*rows.columns, *lengths, neighbourhoods], [*rows.column_names, *_BOUNDS])
 
 
 def _blocked_representatives(candidates: DataFrame, rows_per_block: int) -> DataFrame:
     """One row for each group of twins, in a ``block``: its neighbourhood, or a bounded part of a large one."""
-    alike = ("size", "columns", "weights", "long_prefix", "short_prefix", "neighbourhood")
-    representatives = candidates.groupBy("twins", *alike).agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-    )
-    representatives = materialize(representatives)
+    alike = candidates.groupBy("twins", "size", "columns", "weights", *_BOUNDS)
+    representatives = materialize(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     load = F.sum(1 + F.size("columns") / _CELLS_PER_ROW)
     parts = representatives.groupBy("neighbourhood").agg(F.ceil(load / rows_per_block).alias("n_parts"))
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
