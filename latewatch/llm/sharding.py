@@ -89,7 +89,11 @@ def write_shards(docs: DataFrame, directory: Directory, path: str) -> DataFrame:
     """
     name = unused_name(docs, "shard_id")
     assigned = directory.assign(docs, name)
-    assigned.repartition(name).write.partitionBy(name).parquet(f"{path}/shards")
+    # Nearly all shards have the directory's depth or one more. Their ids are so many numbers in a row, so each gets
+    # a task of its own, where hashing would heap several on one.
+    n_tasks = 3 << directory.depth
+    by_shard = assigned.repartitionById(n_tasks, F.pmod(name, n_tasks).cast("int"))
+    by_shard.write.partitionBy(name).parquet(f"{path}/shards")
     directory.shards.write.parquet(f"{path}/directory")
     return docs.sparkSession.read.schema(assigned.schema).parquet(f"{path}/shards")
 
