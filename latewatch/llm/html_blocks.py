@@ -63,9 +63,12 @@ class Place:
 
 @dataclass(frozen=True, slots=True)
 class Block:
+    """``shared_depth`` counts the elements that hold both this block and the one before it."""
+
     text: str
     link_share: float
     place: Place
+    shared_depth: int
 
 
 def split_blocks(html: str) -> Iterator[Block]:
@@ -102,6 +105,7 @@ class _OpenElements:
     def __init__(self):
         self._stack: list[tuple[str, Place, bool]] = [("", Place(), False)]
         self._n_open = Counter()
+        self._fewest = 0
 
     @property
     def innermost(self) -> tuple[Place, bool]:
@@ -122,19 +126,28 @@ class _OpenElements:
         n_left = self._n_open[tag] - 1
         while self._n_open[tag] > n_left >= 0:
             self._n_open[self._stack.pop()[0]] -= 1
+        self._fewest = min(self._fewest, len(self._stack))
+
+    def stayed_open(self) -> int:
+        """How many elements have been open ever since this was last asked."""
+        fewest, self._fewest = self._fewest, len(self._stack)
+        return fewest
 
 
 class _BlockText:
     """The text gathered since the last block ended. Of boilerplate only the fact is noted."""
 
     def __init__(self):
-        self._parts, self._n_linked, self._place = [], 0, None
+        self._parts, self._n_linked, self._place, self._shared_depth = [], 0, None, 0
 
     def add(self, raw: str, elements: _OpenElements) -> None:
         place, in_link = elements.innermost
         if not raw or raw.isspace():
             self._parts.append(raw)
-        elif place.is_boilerplate or place.in_form:
+            return
+        stayed_open = elements.stayed_open()
+        self._shared_depth = self._shared_depth if self._place else stayed_open
+        if place.is_boilerplate or place.in_form:
             self._place = self._place or place
         else:
             self._parts.append(unescape(raw))
@@ -146,7 +159,7 @@ class _BlockText:
             words = "".join(self._parts).split()
             if words or self._place.is_boilerplate or self._place.in_form:
                 text = " ".join(words)
-                yield Block(text, self._n_linked / (len(text) - len(words) + 1), self._place)
+                yield Block(text, self._n_linked / (len(text) - len(words) + 1), self._place, self._shared_depth)
         self._parts, self._n_linked, self._place = [], 0, None
 
 

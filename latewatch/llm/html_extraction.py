@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import Enum, auto
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -54,11 +55,14 @@ def main_text(html: Column, stop_words: frozenset[str] = STOP_WORDS) -> Column:
 def main_text_of(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
     blocks = list(split_blocks(html))
     mark = _believed_mark(blocks)
-    if mark != UNMARKED:
+    titled = _around_title(blocks, mark) if mark != ARTICLE else []
+    is_marked = mark != UNMARKED or (bool(titled) and all(block.link_share <= MANY_LINKS for block in titled))
+    blocks = titled or blocks
+    if is_marked:
         # An advert set into an article says nothing about the paragraphs beside it.
         blocks = [block for block in blocks if block.text and block.place.mark >= mark]
-    labels = [judge(block, mark != UNMARKED, stop_words) for block in blocks]
-    labels = inherit(blocks, labels, edge=Label.BAD if mark == UNMARKED else Label.GOOD)
+    labels = [judge(block, is_marked, stop_words) for block in blocks]
+    labels = inherit(blocks, labels, edge=Label.GOOD if is_marked else Label.BAD)
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
@@ -112,3 +116,24 @@ def _believed_mark(blocks: Sequence[Block]) -> int:
         if marked and (has_title_and_more or sum(len(block.text) for block in marked) >= enough):
             return mark
     return UNMARKED
+
+
+def _around_title(blocks: Sequence[Block], mark: int) -> Sequence[Block]:
+    """The blocks of the smallest element that holds the page's last title and a fair share of its text.
+
+    That is the article, even on a page that does not say so. There are none if only the whole page qualifies.
+    """
+    titles = [at for at, block in enumerate(blocks) if block.text and block.place.in_title and block.place.mark >= mark]
+    sums = [0, *accumulate(len(block.text) * (block.link_share <= MANY_LINKS) for block in blocks)]
+    depths = [-1, *(block.shared_depth for block in blocks[1:]), -1]
+    start, end = (titles[-1], titles[-1] + 1) if titles else (0, len(blocks))
+    while end - start < len(blocks):
+        # A title with a single paragraph may be just the article's lead, so it takes more to believe it.
+        if sums[end] - sums[start] >= (1 if end - start > 2 else 2) * _MIN_MARKED_SHARE * sums[-1] and end - start > 1:
+            return blocks[start:end]
+        depth = max(depths[start], depths[end])
+        while depths[start] >= depth:
+            start -= 1
+        while depths[end] >= depth:
+            end += 1
+    return []

@@ -29,6 +29,10 @@ LAYOUTS = {
     f'<div class="comments"><div class="comment-content">{ASIDE}</div></div><div id="footer">{ASIDE}</div>',
     "no hints": f"<div>Site</div><div>{MENU}</div><div>Buy now</div><div>{ARTICLE}</div><div>{MENU}</div>"
     "<div>Follow us</div><div>&copy; 2024 by the owners of this site, who are not to be held to account for it.</div>",
+    "meaningless names": f'<div class="k1">{ASIDE}</div><div class="k2"><div>{MENU}</div><div class="k3">{ARTICLE}'
+    f'</div><div class="k4"><h3>Readers say</h3><div><b>Ann</b><p>{ASIDE}</div><div><p>{ASIDE}</div></div></div>',
+    "title apart": "<main><div><div><h1>Late again</h1></div>"
+    f"<div>{ARTICLE.partition('</h1>')[2]}</div></div><div><p>{ASIDE}</p></div></main>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Offers<br><br>{MENU}</table>",
     "wrapped in a form": f"<form>{MENU}<article>{ARTICLE}</article><button>Send</button></form>",
 }
