@@ -32,6 +32,7 @@ from latewatch.llm.arrays import mix, offsets
 from latewatch.llm.components import connected_components
 from latewatch.llm.corpus import id_of, one_row_per_id, text_of
 from latewatch.llm.incidence import ROW_SCHEMA, Layout, incidence_rows, plan_layout
+from latewatch.operators.frames import union_all
 from latewatch.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 1024
@@ -45,14 +46,16 @@ def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.75,
     shingle_words: int = 5,
+    count_links: bool = True,
     rows_per_block: int = ROWS_PER_BLOCK,
     layout: Layout | None = None,
 ) -> DataFrame:
     """Link all documents whose similarity is ``threshold`` or more, and give one row per document.
 
     ``n_shingles`` is the size of its set, ``component_id`` the smallest ``doc_id`` that links lead to, its own
-    included, and ``n_links`` the number of documents that it links with directly. ``rows_per_block`` and ``layout``
-    change how the work is divided, never the result.
+    included, and ``n_links`` the number of documents that it links with directly. Counting those takes every tile of
+    a large group of near copies. Without ``count_links`` the same components are found from a few of them.
+    ``rows_per_block`` and ``layout`` change how the work is divided, never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -63,29 +66,27 @@ def jaccard_join(
     rows = incidence_rows(docs, shingle_words, layout, partial(_with_prefixes, bound=bound), schema)
     rows = materialize(_with_twins(rows))
     candidates = rows.where("twins IS NOT NULL")
-    blocked = _blocked_representatives(candidates, rows_per_block)
-
-    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _tile_links(tile, *(block.as_py() for block in key), bound)
-
-    tiles = _tiles(blocked).groupBy("left_block", "right_block")
-    links = materialize(tiles.applyInArrow(multiply, "node long, root long, n_links long"))
+    representatives = _representatives(candidates)
+    blocked = _in_parts(representatives, "neighbourhood", rows_per_block)
+    grouped, known = (_apart(blocked), []) if count_links else _connect_crowds(blocked, rows_per_block, bound)
+    links = union_all([*known, _product(_meetings(grouped), bound)])
     classes = (
-        blocked.select(F.col("doc_id").alias("node"), "twins", "copies")
+        representatives.select(F.col("doc_id").alias("node"), "twins", "copies")
         .join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .join(connected_components(links.select("node", "root")), "node", "left")
         .selectExpr("twins", "coalesce(component, node) AS component_id", "coalesce(n_links, 0) + copies - 1 AS n")
     )
     linked = candidates.join(classes, "twins").selectExpr("doc_id", "size", "component_id", "n")
     alone = rows.where("twins IS NULL").selectExpr("doc_id", "size", "doc_id AS component_id", "0L AS n")
-    return linked.union(alone).toDF("doc_id", "n_shingles", "component_id", "n_links")
+    groups = linked.union(alone).toDF("doc_id", "n_shingles", "component_id", "n_links")
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """The row with the smallest id of each component, with all its columns, and all rows without an id."""
     named = one_row_per_id(docs)
-    copies = jaccard_join(named, threshold, shingle_words).where("doc_id != component_id").select("doc_id")
-    copies = materialize(copies)
+    groups = jaccard_join(named, threshold, shingle_words, count_links=False)
+    copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
     firsts = named.join(copies, id_of(named) == copies["doc_id"], "left_anti")
     return firsts.union(docs.where(docs["doc_id"].isNull()))
 
@@ -125,35 +126,84 @@ def _with_prefixes(rows: pa.Table, bound: Fraction) -> pa.Table:
     return pa.table([*rows.columns, *lengths, neighbourhoods], [*rows.column_names, *_BOUNDS])
 
 
-def _blocked_representatives(candidates: DataFrame, rows_per_block: int) -> DataFrame:
-    """One row for each group of twins, in a ``block``: its neighbourhood, or a bounded part of a large one."""
+def _representatives(candidates: DataFrame) -> DataFrame:
+    """One row for each group of twins, with the smallest id and the number of ``copies``."""
     alike = candidates.groupBy("twins", "size", "columns", "weights", *_BOUNDS)
-    representatives = materialize(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    return materialize(alike.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+
+
+def _in_parts(rows: DataFrame, key: str, rows_per_block: int) -> DataFrame:
+    """Deal the rows of each ``key``, which becomes their ``group``, into ``n_parts`` blocks of bounded size."""
     load = F.sum(1 + F.size("columns") / _CELLS_PER_ROW)
-    parts = representatives.groupBy("neighbourhood").agg(F.ceil(load / rows_per_block).alias("n_parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
-    parted = representatives.join(materialize(parts.where("n_parts > 1")), "neighbourhood", "left")
-    return parted.withColumn("block", F.xxhash64("neighbourhood", part))
+    crowded = rows.groupBy(key).agg(F.ceil(load / rows_per_block).alias("n_parts")).where("n_parts > 1")
+    sized = rows.join(materialize(crowded), key, "left").fillna(1, "n_parts")
+    return sized.withColumns({"group": F.col(key), "part": F.pmod(F.xxhash64("doc_id"), "n_parts")})
+
+
+def _apart(blocked: DataFrame) -> DataFrame:
+    """Make each block a group of its own, of which nothing is known."""
+    alone = {"part": F.expr("0L"), "n_parts": F.expr("1L"), "is_connected": F.lit(False)}
+    return blocked.withColumns({"group": F.xxhash64("group", "part"), **alone})
+
+
+def _connect_crowds(blocked: DataFrame, rows_per_block: int, bound: Fraction) -> tuple[DataFrame, list[DataFrame]]:
+    """Regroup the rows of crowded neighbourhoods by what a few tiles connect, and give the links that did so.
 
+    Parts are multiplied along the edges of a binary tree, and then one part of each crowd with whatever it meets.
+    That joins up a flood of near copies at a cost in proportion to its size, and the rows of a connected group need
+    not be compared with each other again.
+    """
+    crowded = blocked.where("n_parts > 1")
+    if crowded.isEmpty():
+        return _apart(blocked), []
+    neighbours = "array(if(part > 0, (part - 1) DIV 2, NULL), 2 * part + 1, 2 * part + 2)"
+    sides = crowded.selectExpr("*", "group AS partner", f"explode({neighbours}) AS partner_part")
+    links = [_product(sides.where("partner_part < n_parts"), bound)]
+    first_parts = _by_crowd(blocked, links, rows_per_block).where("part = 0").withColumn("n_parts", F.expr("1L"))
+    links.append(_product(_meetings(first_parts, "one.is_connected OR other.is_connected"), bound))
+    return _by_crowd(blocked, links, rows_per_block), links
+
+
+def _by_crowd(blocked: DataFrame, links: list[DataFrame], rows_per_block: int) -> DataFrame:
+    """Make a group of the rows that ``links`` connect, and of each block's other rows."""
+    reached = connected_components(union_all(links).select("node", "root"))
+    members = materialize(reached.union(reached.select("component", "component").distinct())).toDF("doc_id", "crowd")
+    crowds = _in_parts(blocked.drop("n_parts").join(members, "doc_id"), "crowd", rows_per_block)
+    others = _apart(blocked.join(members, "doc_id", "left_anti"))
+    return materialize(others.unionByName(crowds.drop("crowd").withColumn("is_connected", F.lit(True))))
 
-def _tiles(blocked: DataFrame) -> DataFrame:
-    """Each row once for every tile in which it can have a link.
+
+def _meetings(grouped: DataFrame, wanted: str = "true") -> DataFrame:
+    """Each row once for every block, a ``partner_part`` of a ``partner`` group, with which it can have a new link.
 
     The first column that two linked rows share lies in both long prefixes, and in the smaller row's short one.
+    Only pairs of groups, ``one`` and ``other``, that meet the condition ``wanted`` are considered.
     """
     prefix = F.slice("columns", 1, F.col("long_prefix").cast("int"))
-    held = blocked.select("block", "short_prefix", F.posexplode(prefix).alias("place", "column"))
-    held = held.groupBy("column", "block").agg(
+    held = grouped.select("*", F.posexplode(prefix).alias("place", "column"))
+    held = held.groupBy("column", F.struct("group", "n_parts", "is_connected").alias("one")).agg(
         F.bool_or(F.col("place") < F.col("short_prefix")).alias("in_short"), F.count("*").alias("n_rows")
     )
-    meetings = held.where("in_short").join(held.select("column", F.col("block").alias("partner")), "column")
-    both_ways = meetings.where("block != partner OR n_rows > 1").selectExpr(
-        "column", "stack(2, block, partner, partner, block) AS (own, partner)"
+    met = held.where("in_short").join(held.selectExpr("column", "one AS other"), "column").where(wanted)
+    both_ways = met.where("one != other OR (n_rows > 1 AND NOT one.is_connected)").selectExpr(
+        "column", "stack(2, one.group, other, other.group, one) AS (own, other)"
     )
-    partners = both_ways.groupBy("own", "partner").agg(F.collect_set("column").alias("met"))
-    sides = blocked.join(partners, (F.col("block") == F.col("own")) & F.arrays_overlap(prefix, "met"))
-    tile = (F.least("block", "partner").alias("left_block"), F.greatest("block", "partner").alias("right_block"))
-    return sides.select(*tile, "block", "doc_id", "copies", "size", "columns", "weights")
+    partners = both_ways.groupBy("own", "other").agg(F.collect_set("column").alias("met"))
+    sides = grouped.join(partners, (F.col("group") == F.col("own")) & F.arrays_overlap(prefix, "met"))
+    return sides.selectExpr("*", "other.group AS partner", "explode(sequence(0, other.n_parts - 1)) AS partner_part")
+
+
+def _product(sides: DataFrame, bound: Fraction) -> DataFrame:
+    """Multiply each tile of a row's own block and its partner's. See ``_tile_links`` for the result."""
+
+    def multiply(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return _tile_links(tile, *(block.as_py() for block in key), bound)
+
+    blocks = (F.xxhash64("group", "part"), F.xxhash64("partner", "partner_part"))
+    tile = (F.least(*blocks).alias("left_block"), F.greatest(*blocks).alias("right_block"))
+    rows = sides.select(*tile, blocks[0].alias("block"), "doc_id", "copies", "size", "columns", "weights")
+    tiles = rows.groupBy("left_block", "right_block")
+    return materialize(tiles.applyInArrow(multiply, "node long, root long, n_links long"))
 
 
 def _tile_links(tile: pa.Table, left_block: int, right_block: int, bound: Fraction) -> pa.Table:

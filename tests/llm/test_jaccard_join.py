@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from latewatch.llm import jaccard_join as product
 from latewatch.llm import jobs
 from latewatch.llm.components import connected_components
 from latewatch.llm.incidence import Layout, plan_layout, shingle_sets
@@ -44,10 +45,35 @@ def test_groups_of_the_sample_corpus(spark, medium_data):
 @pytest.mark.parametrize("threshold, size, rows_per_block", [("0.75", 5, 1024), ("0.4", 3, 8), ("1", 2, 3)])
 def test_links_equal_the_brute_force_ones(spark, threshold, size, rows_per_block):
     texts = tangled_corpus()
-    groups = jaccard_join(documents(spark, texts), float(threshold), size, rows_per_block)
+    groups = jaccard_join(documents(spark, texts), float(threshold), size, rows_per_block=rows_per_block)
     assert_same_rows(groups.collect(), brute_force.jaccard_groups(texts, threshold, size))
 
 
+@pytest.mark.parametrize("threshold, size", [("0.75", 5), ("0.5", 3)])
+def test_components_are_the_same_without_counting_links(spark, threshold, size):
+    texts = tangled_corpus()
+    groups = jaccard_join(documents(spark, texts), float(threshold), size, count_links=False, rows_per_block=3)
+    assert_same_rows(groups.collect(), [row[:3] for row in brute_force.jaccard_groups(texts, threshold, size)])
+
+
+def test_a_flood_of_near_copies_is_grouped_from_a_few_tiles_per_block(spark, monkeypatch):
+    rng, texts = random.Random(2), {}
+    for doc_id in range(3000):
+        edited = words(200, "template")
+        for place in rng.sample(range(200), 2):
+            edited[place] = f"own{doc_id}"
+        texts[doc_id] = " ".join(edited)
+    n_multiplied, multiply = [], product._product
+
+    def counting(sides, bound):
+        n_multiplied.append(sides.count())
+        return multiply(sides, bound)
+
+    monkeypatch.setattr(product, "_product", counting)
+    groups = jaccard_join(documents(spark, texts), count_links=False, rows_per_block=50).collect()
+    assert {row.component_id for row in groups} == {0} and sum(n_multiplied) < 6 * len(texts)
+
+
 def test_hot_shingles_and_small_blocks_change_nothing(strained):
     texts = tangled_corpus()
     hot = np.unique(shingle_sets(pa.array(texts.values()), 5)[1])[::3]
