@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.operators.frames import literal_rows
-from latewatch.operators.sizing import fits_broadcast
+from latewatch.operators.sizing import fits_broadcast, is_small, shuffle_partitions
 from latewatch.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, without_null
 
+_MAX_SOUGHT_KEYS = 500
+
 
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str, hot_left: HotKeys, hot_right: HotKeys
@@ -28,7 +30,7 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be salted, not {how!r}")
     hot_left, hot_right = hot_left if how == "left" else without_null(hot_left), without_null(hot_right)
-    if not (hot_left or hot_right) or fits_broadcast(right):
+    if not hot_right and (not hot_left or fits_broadcast(right)):
         return left.join(right, key, how)
 
     salts = []
@@ -39,6 +41,8 @@ def salted_join(
     if hot_right:
         left, right = _copied(left, key, hot_right, "_right"), _dealt(right, key, hot_right, "_right")
         salts += ["_right_pieces", "_right_salt"]
+        # Few rows may make very many. Going by its input, Spark would broadcast one side or merge the tasks.
+        left = left.repartition(shuffle_partitions(left.sparkSession), key, *salts)
     joined = left.join(right, [key, *salts], how)
     if hot_right and how == "left":
         # A copy that met none of its key's rows is no unmatched row: its partners are in other pieces.
@@ -59,6 +63,21 @@ def restrict(rows: DataFrame, keys_of: DataFrame, key: str, hot: HotKeys | None
     return look_up(rows, keys_of.select(key).distinct(), key, "inner", hot).selectExpr(*rows.columns)
 
 
+def seek(rows: DataFrame, keys_of: DataFrame, key: str) -> DataFrame:
+    """Like ``restrict``, for stored ``rows`` that are sorted by a key without hot values.
+
+    The wanted keys, or the range of many, become a filter, by which Parquet skips the pages that hold none.
+    """
+    keys = keys_of.select(key).where(F.col(key).isNotNull()).distinct()
+    if not is_small(rows):
+        values = [value for (value,) in keys.take(_MAX_SOUGHT_KEYS + 1)]
+        if len(values) > _MAX_SOUGHT_KEYS:
+            rows = rows.where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+        else:
+            rows = rows.where(_is_any(F.col(key), values))
+    return rows.join(keys, key, "left_semi").select(rows.columns)
+
+
 def join_groups(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the one summary of its group, where null is a group like any other.
 
@@ -68,10 +87,20 @@ def join_groups(rows: DataFrame, summaries: DataFrame, by: Sequence[str]) -> Dat
     return rows.select("*", group).join(summaries.select("*", group).drop(*by), "_group").drop("_group")
 
 
+def _is_any(column: Column, values: Sequence) -> Column:
+    """A balanced tree of comparisons. Parquet would judge a long ``IN`` list by its two extremes only."""
+    if len(values) < 2:
+        return column == values[0] if values else F.lit(False)
+    return _is_any(column, values[: len(values) // 2]) | _is_any(column, values[len(values) // 2 :])
+
+
 def _dealt(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:
-    """Each row in one piece of its key."""
-    # Salting by input partition also separates identical rows, and a retried task salts the same way.
-    return _with_pieces(frame, key, hot, side).selectExpr("*", f"spark_partition_id() % {side}_pieces AS {side}_salt")
+    """Each row in one piece of its key, also where all rows of the key are equal and lie in one file.
+
+    A row's piece follows from its place in its task. The task sorts its rows first, so a retry deals the same way.
+    """
+    ordered = _with_pieces(frame, key, hot, side).sortWithinPartitions(F.xxhash64(*frame.columns), *frame.columns)
+    return ordered.selectExpr("*", f"int(pmod(xxhash64(monotonically_increasing_id()), {side}_pieces)) AS {side}_salt")
 
 
 def _copied(frame: DataFrame, key: str, hot: HotKeys, side: str) -> DataFrame:

@@ -29,11 +29,19 @@ def task_rows(spark: SparkSession) -> int:
     return max(1, task_bytes(spark) // _ROW_BYTES)
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is no more than a task's worth. An input of unknown size is not."""
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all the files that ``frame`` reads. An input of unknown size counts as huge."""
     inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
-    return size * _COMPRESSION <= task_bytes(frame.sparkSession)
+    return sum(int(inputs.apply(number).stats().sizeInBytes()) for number in range(inputs.size()))
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether all that ``frame`` reads is no more than a task's worth."""
+    return input_bytes(frame) * _COMPRESSION <= task_bytes(frame.sparkSession)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from types import MappingProxyType
@@ -10,7 +11,8 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.sizing import is_small, task_rows
+from latewatch.operators.frames import literal_rows, union_all
+from latewatch.operators.sizing import is_small, shuffle_partitions, task_rows
 from latewatch.session import run_together
 
 # Each hot value of a key, with the number of pieces to cut its rows into.
@@ -22,6 +24,7 @@ MAX_HOT_KEYS = 10_000
 # Pieces are hashed to tasks, where several may meet, so each is kept to a part of a task's worth.
 _PIECES_PER_TASK = 4
 _SAMPLED_ROWS_PER_PIECE = 50
+_SAMPLED_ROWS_PER_FACTOR = 4
 
 
 def hot_keys(frame: DataFrame, key: str) -> HotKeys:
@@ -34,8 +37,30 @@ def hot_keys(frame: DataFrame, key: str) -> HotKeys:
     in_pieces = F.ceil(F.count("*") / (fraction * piece_rows)).alias("pieces")
     sizes = frame.select(key).sample(fraction, seed=0).groupBy(key).agg(in_pieces)
     largest = sizes.where("pieces > 1").orderBy(F.desc("pieces")).take(MAX_HOT_KEYS)
-    most_pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return {value: min(pieces, most_pieces) for value, pieces in largest}
+    return {value: min(pieces, _PIECES_PER_TASK * shuffle_partitions(spark)) for value, pieces in largest}
+
+
+def joint_hot_keys(tables: Mapping[str, DataFrame], key: str) -> dict[str, HotKeys]:
+    """For each of ``tables`` that are joined on ``key``, the values that make too many rows for one piece.
+
+    That is the product of their rows, so a value can be hot although no table holds much of it. A sample finds
+    the values that any table repeats often, and those are then counted exactly in all.
+    """
+    keys = union_all(rows.select(key, F.lit(name).alias("table")) for name, rows in tables.items())
+    spark = keys.sparkSession
+    piece_rows = task_rows(spark) / _PIECES_PER_TASK
+    fraction = min(1.0, _SAMPLED_ROWS_PER_FACTOR / math.sqrt(piece_rows))
+    sampled = keys.sample(fraction, seed=0).groupBy(key, "table").count().where("count > 1")
+    repeated = sampled.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).select(F.col(key).alias("_repeated"))
+    counted = keys.join(F.broadcast(repeated), F.expr(f"{key} <=> _repeated"), "left_semi").groupBy(key, "table")
+    found, made = {name: {} for name in tables}, {}
+    for value, table, n_rows in sorted(counted.count().collect(), key=lambda row: (row["count"], row.table)):
+        # A table is cut up for the rows that it makes with those that have less of the value. Null joins nothing.
+        made[value] = n_rows if value is None else n_rows * made.get(value, 1)
+        pieces = min(math.ceil(made[value] / piece_rows), n_rows, _PIECES_PER_TASK * shuffle_partitions(spark))
+        if pieces > 1:
+            found[table][value] = pieces
+    return found
 
 
 def inherited_hot_keys(frame: DataFrame, key: str, parent_key: str, hot_parents: HotKeys) -> HotKeys:
@@ -43,8 +68,11 @@ def inherited_hot_keys(frame: DataFrame, key: str, parent_key: str, hot_parents:
     parents = without_null(hot_parents)
     if not parents:
         return NO_HOT_KEYS
-    pairs = frame.where(F.col(parent_key).isin(*parents)).select(key, parent_key).distinct()
-    return merged({value: parents[parent]} for value, parent in pairs.take(MAX_HOT_KEYS))
+    schema = f"{parent_key} {dict(frame.dtypes)[parent_key]}, pieces int"
+    # At most MAX_HOT_KEYS rows for each table that was searched.
+    weights = F.broadcast(literal_rows(frame.sparkSession, parents.items(), schema))
+    pairs = frame.select(key, parent_key).join(weights, parent_key).distinct()
+    return dict(pairs.groupBy(key).agg(F.sum("pieces").alias("pieces")).orderBy(F.desc("pieces")).take(MAX_HOT_KEYS))
 
 
 def without_null(hot: HotKeys) -> HotKeys:
@@ -73,13 +101,27 @@ class HotKeyFinder:
         return merged(self._found[table, key] for table in tables)
 
     def search(self, columns: Iterable[tuple[str, str]]) -> None:
-        """Search pairs of table and key side by side, ahead of the joins that will ask for them."""
+        """Search pairs of table and key side by side, ahead of the joins that will ask for them.
+
+        Tables that are named with the same key are taken to be joined on it.
+        """
+        joined = defaultdict(dict)
+        for table, key in columns:
+            joined[key][table] = self._table_named(table)
         searches = {}
-        for table, key in set(columns).difference(self._found):
-            rows = self._table_named(table)
-            if is_small(rows):
-                self._found[table, key] = NO_HOT_KEYS
+        for key, tables in joined.items():
+            if all((table, key) in self._found for table in tables):
+                continue
+            if all(map(is_small, tables.values())):
+                self._found.update({(table, key): NO_HOT_KEYS for table in tables})
             else:
-                searches[table, key] = partial(hot_keys, rows, key)
+                searches[key] = partial(self._search_one, tables, key)
         if searches:
-            self._found.update(run_together(rows.sparkSession, searches))
+            run_together(next(iter(tables.values())).sparkSession, searches)
+
+    def _search_one(self, tables: Mapping[str, DataFrame], key: str) -> None:
+        if len(tables) == 1:
+            found = {table: hot_keys(rows, key) for table, rows in tables.items()}
+        else:
+            found = joint_hot_keys(tables, key)
+        self._found.update({(table, key): hot for table, hot in found.items()})

@@ -141,6 +141,7 @@ class Models:
     @cached_property
     def int_order_reviews_joined(self) -> DataFrame:
         """Delivered orders, once per review. Orders without a review drop out."""
+        self.hot.search([("orders", "order_id"), ("order_reviews", "order_id")])
         delivered, hot_orders = self.int_orders_with_delivery_delay, self.hot("order_id", "orders")
         return self._join(delivered, "order_reviews", "order_id", "inner", hot_orders).drop("review_id")
 
@@ -148,8 +149,9 @@ class Models:
     def int_order_items_enriched(self) -> DataFrame:
         """Order lines with their seller, product category and total value."""
         # Products first: the category is all they add, while seller names can be long.
-        lines = self.staged("order_items")
-        for feed, key in (("products", "product_id"), ("sellers", "seller_id")):
+        lines, details = self.staged("order_items"), (("products", "product_id"), ("sellers", "seller_id"))
+        self.hot.search(_LINE_JOIN_KEYS + details)
+        for feed, key in details:
             lines = self._join(lines, feed, key, "left", self.hot(key, "order_items"))
         return lines.selectExpr(
             "order_id",

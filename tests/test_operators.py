@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators import distances, statistics
+from latewatch.operators import distances, skew, statistics
 from latewatch.operators.frames import literal_rows
-from latewatch.operators.joins import hot_keys, join_groups, look_up, restrict, salted_join
+from latewatch.operators.joins import hot_keys, join_groups, look_up, restrict, salted_join, seek
 from latewatch.operators.running import with_position, with_running_totals
 from latewatch.operators.sampling import proportional_quotas, stratified_sample
-from latewatch.operators.sizing import is_small, task_bytes
+from latewatch.operators.sizing import TASK_SIZE_SETTING, is_small, task_bytes
+from latewatch.operators.skew import inherited_hot_keys, joint_hot_keys
 from latewatch.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 
@@ -29,6 +30,21 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def rows_scanned(computed: DataFrame) -> int:
+    """How many rows came out of Parquet files while the frame was computed."""
+    nodes, total = [computed._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+    return total
+
+
 def area_between(first: np.ndarray, second: np.ndarray) -> float:
     points = np.unique(np.concatenate([first, second]))
     gaps = [abs(np.mean(first <= point) - np.mean(second <= point)) for point in points[:-1]]
@@ -77,6 +93,50 @@ def test_a_hot_key_is_spread_over_tasks(strained, hot_key):
     assert largest_task_share(look_up(rows, table, "key")) < 0.5
 
 
+@pytest.fixture
+def wide(spark):
+    """A session with sixteen tasks, to which a thousand rows are a task's worth."""
+    session = spark.newSession()
+    session.conf.set(TASK_SIZE_SETTING, "64k")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
+def joined_evenly(left: DataFrame, right: DataFrame) -> int:
+    """The rows of the salted join, after checking that no task has three times as many as the median one."""
+    hot = joint_hot_keys({"left": left, "right": right}, "key")
+    joined = salted_join(left, right, "key", "left", hot["left"], hot["right"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 3 * np.median(sizes)
+    return sum(sizes)
+
+
+def test_equal_rows_of_a_hot_key_are_spread_although_they_lie_in_one_file(wide):
+    orders = materialize(wide.range(0, 30_000, 1, 1).toDF("key"))
+    payments = materialize(wide.range(0, 45_000, 1, 1).selectExpr("greatest(id - 15000, 0) AS key", "1 AS amount"))
+    assert joined_evenly(orders, payments) == 45_000
+
+
+def test_a_key_that_is_hot_only_as_a_product_of_two_sides_is_spread(wide):
+    left, right = (materialize(wide.range(-200, 5000, 1, 1).selectExpr("greatest(id, -1) AS key")) for _ in range(2))
+    assert not hot_keys(left, "key")
+    assert joined_evenly(left, right) == 200 * 200 + 5000
+
+
+def test_the_heaviest_inherited_keys_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    orders = spark.range(10).selectExpr("id AS order_id", "id DIV 2 AS customer_id")
+    assert inherited_hot_keys(orders, "customer_id", "order_id", {0: 2, 2: 5, 3: 5, 4: 3, 8: 7}) == {1: 10, 4: 7}
+
+
+@pytest.mark.parametrize("keys", [range(7, 600_000, 200_000), range(300_000, 301_000), range(0)], ids=str)
+def test_seeking_keys_reads_a_small_part_of_a_sorted_table(strained, keys):
+    history = materialize(strained.range(0, 600_000, 1, 2))
+    found = seek(history, strained.range(keys.start, keys.stop, keys.step), "id")
+    assert sorted(row.id for row in found.collect()) == list(keys)
+    assert len(keys) <= rows_scanned(found) <= 60_000
+
+
 def test_restrict_keeps_repeats_and_adds_none(spark):
     rows = literal_rows(spark, [(1, "a"), (1, "a"), (2, "b"), (3, None)], "n int, key string")
     wanted = literal_rows(spark, [("a",), ("a",), (None,)], "key string")
