@@ -6,16 +6,19 @@ Deliveries must have such records set aside, so their quoting is checked here fi
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Every repetition is possessive, so a field of any length is matched without backtracking or recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 
 
 def is_well_quoted(record: Column) -> Column:
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return record.rlike(rf"\A{_RECORD}\z")
 
 
 def split_record(record: Column) -> Column:
@@ -35,11 +38,39 @@ def has_unpaired_quote(line: Column) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
 
 
-def opens_record(line: Column) -> Column:
-    """Whether the line can be the start of a record that goes on, inside quotes, in the next line."""
-    return line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
+def without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def count_fields(record: Column) -> Column:
+    """The number of fields; 0 for an empty record, and for one whose quoting is invalid."""
+    return F.coalesce(F.when(record != "", F.array_size(split_record(record))), F.lit(0))
+
+
+def fields_if_opening(line: Column) -> Column:
+    """The fields that a line begins if its record goes on, inside quotes, in the next line; 0 if it cannot."""
+    return count_fields(F.concat(line, F.lit('"')))
+
+
+def fields_if_inside(line: Column) -> Column:
+    """The fields that a line has a part of if it starts and ends inside quotes; 0 if it cannot."""
+    return count_fields(F.concat(F.lit('"'), line, F.lit('"')))
+
+
+def fields_if_closing(line: Column) -> Column:
+    """The fields that a line ends if the line before left its record inside quotes; 0 if it cannot."""
+    return count_fields(F.concat(F.lit('"'), without_line_end(line)))
+
+
+def count_names(header: Column) -> Column:
+    """The number of a header's names if they are all different and none is empty; else -1."""
+    is_clear = F.array_size(F.array_except(header, F.array(F.lit(None)))) == F.array_size(header)
+    return F.when(is_clear, F.array_size(header)).otherwise(-1)
 
 
-def closes_record(line: Column) -> Column:
-    """Whether the line can be the end of a record that the line before left inside quotes."""
-    return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')
+def texts_of(header: str) -> list[str | None] | None:
+    """What ``split_record`` and ``unquote`` make of a line that is already known, such as a file's header."""
+    if not re.fullmatch(_RECORD, header):
+        return None
+    fields = re.findall(f"({_FIELD}),", f"{header},")
+    return [(field[1:-1].replace('""', '"') if field.startswith('"') else field) or None for field in fields]

@@ -6,7 +6,8 @@ record is loaded, repeats included; a time or number in it that cannot be read b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -15,16 +16,17 @@ from pyspark.sql import functions as F
 
 from latewatch.errors import DeliveryError
 from latewatch.functions import csv
-from latewatch.functions.parsing import parse_as, parse_time
-from latewatch.functions.text import quote_name, quote_texts
-from latewatch.operators.frames import union_all
+from latewatch.functions.parsing import parse_as
+from latewatch.functions.text import quote_texts
+from latewatch.operators.frames import literal_rows, union_all
 from latewatch.session import run_together
 from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS, OPTIONAL_COLUMNS, TEXT
 from latewatch.sources.scratch import scratch_scope
-from latewatch.sources.tables import CSV_READ_OPTIONS
 from latewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REJECTED_RECORDS = "rejected_records"
 
 # The fields that each feed must have, in the order assumed for records that come without their header.
@@ -53,9 +55,15 @@ def judge_records(records: DataFrame, feeds: Sequence[str] = tuple(FEEDS)) -> Da
         _check_headers(records.withColumn("required", required))
     else:
         records = records.withColumn("header", required)
+    return with_verdict(records)
+
+
+def with_verdict(records: DataFrame) -> DataFrame:
+    """Add ``fields`` and ``verdict`` to records with a ``header``. One without a number is known to be sound."""
     return records.withColumn("fields", csv.split_record(F.col("line"))).selectExpr(
         "*",
-        """CASE WHEN line_no = 1 OR line IS NULL OR line = '' THEN 'skipped'
+        """CASE WHEN line_no IS NULL THEN 'loaded'
+                WHEN line_no = 1 OR line IS NULL OR line = '' THEN 'skipped'
                 WHEN array_size(fields) = array_size(header) THEN 'loaded'
                 ELSE 'rejected' END AS verdict""",
     )
@@ -79,15 +87,19 @@ def typed_rows(judged: DataFrame, feed: str, unreadable: Observation | None = No
     return rows.selectExpr(*schema.names)
 
 
-def rejected_records(judged: DataFrame) -> DataFrame:
-    """The records that were not loaded, with what it takes to find and repair them."""
-    return judged.where("verdict = 'rejected'").selectExpr(
+def rejected_records(judged: DataFrame, unread: Mapping[str, str]) -> DataFrame:
+    """The records that were not loaded, with what it takes to repair them, and a row for each ``unread`` file."""
+    for name, reason in unread.items():
+        log.warning("%s was not loaded: %s", name, reason)
+    whole_files = literal_rows(judged.sparkSession, unread.items(), "file_name string, reason string")
+    records = judged.where("verdict = 'rejected'").selectExpr(
         "feed",
         "file_name",
         "bigint(line_no) AS line_no",
         "if(fields IS NULL, 'invalid quoting', 'wrong field count') AS reason",
         "line",
     )
+    return records.unionByName(whole_files, allowMissingColumns=True)
 
 
 @scratch_scope()
@@ -95,14 +107,15 @@ def load_feeds(
     source: str, raw: Warehouse, feeds: Sequence[str] = tuple(FEEDS), rejects: str = REJECTED_RECORDS
 ) -> dict[str, Loaded]:
     """Replace the raw tables of ``feeds``, and the table ``rejects``, with the delivery in ``source``."""
-    judged = judge_records(read_delivery(raw.spark, source, feeds), feeds)
+    delivery = read_delivery(raw.spark, source, feeds)
+    judged = judge_records(delivery.records, feeds)
 
     def load(feed: str) -> Loaded:
         unreadable = Observation()
         stored = raw.table(f"raw_{feed}").replace(typed_rows(judged, feed, unreadable))
         return Loaded(stored, unreadable.get["n"])
 
-    set_aside = {rejects: lambda: raw.table(rejects).replace(rejected_records(judged))}
+    set_aside = {rejects: lambda: raw.table(rejects).replace(rejected_records(judged, delivery.unread))}
     written = run_together(raw.spark, set_aside | {feed: partial(load, feed) for feed in feeds})
     return {feed: written[feed] for feed in feeds}
 
@@ -110,7 +123,8 @@ def load_feeds(
 def ingest_csv_folder(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace all seven raw tables with the delivery in ``source``, and report what was loaded per feed.
 
-    Bad records go to ``rejected_records``. A folder without CSV files is an error, and changes nothing.
+    Bad records go to ``rejected_records``, which also names any CSV file that belongs to no feed; those can be
+    loaded with ``ingest_undeclared_csv``. A folder without files of any feed is an error, and changes nothing.
     """
     raw = Warehouse(spark, target)
     sizes = union_all(
@@ -140,21 +154,6 @@ def ingest_reviews_csv(spark: SparkSession, source: str, target: str | None = No
     return ingest_feed(spark, source, "order_reviews", target)
 
 
-def ingest_other_csv(spark: SparkSession, path: str, name: str, target: str | None = None) -> DataFrame:
-    """Load CSV files that belong to no feed, such as a lookup table, into the table raw_<name>.
-
-    There is no declared schema, so the header names the columns. Those named like dates become timestamps,
-    null where impossible, and all others stay text. A malformed record stops the load.
-    """
-    texts = spark.read.options(enforceSchema="false", **CSV_READ_OPTIONS).csv(path)
-    times = {column: parse_time(F.col(quote_name(column))) for column in texts.columns if is_named_like_date(column)}
-    return Warehouse(spark, target).table(f"raw_{name}").replace(texts.withColumns(times))
-
-
-def is_named_like_date(column: str) -> bool:
-    return "date" in column or "timestamp" in column
-
-
 def _check_headers(records: DataFrame) -> None:
     headers = records.where("line_no = 1").selectExpr(
         "file_name", "array_except(required, coalesce(header, array())) AS missing"

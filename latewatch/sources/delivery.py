@@ -1,134 +1,170 @@
-"""A delivery of CSV files as a DataFrame of records: feed, file_name, line_no and line.
+"""A delivery of CSV files as a DataFrame of records: feed, file_name, header, line_no and line.
 
-Files are read line by line, so that Spark can split even a single huge one over many tasks. The few
-records that span several lines are put together afterwards.
+Files are read line by line, so that Spark can split even a single huge one over many tasks. A first pass finds
+each file's header, and whether any of its records can span several lines. Files where none can are neither copied
+nor shuffled. The lines of the others are stored with their numbers and put together by ``multiline``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch.errors import DeliveryError
 from latewatch.functions import csv
-from latewatch.operators.running import with_running_totals
+from latewatch.operators.frames import literal_rows, union_all
 from latewatch.sources import files
+from latewatch.sources.multiline import whole_records
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 
 # A table of this name in the delivery folder holds files that the sender has already cut into records.
 RECORD_TABLE = "csv_lines"
+CSV_FILES = "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}"
 
-# Two unpaired quotes this far apart are two damaged records, not the ends of a single one.
-_MAX_LINES_PER_RECORD = 100_000
-_OF_THE_FILE = ("feed", "file_name", "header")
-_BYTE_ORDER_MARK = "\ufeff"
+# Each block of a file, usually 128 MB, has a row in a table that is broadcast up to this many rows.
+_MAX_BROADCAST_BLOCKS = 500_000
+_RECORDS = "feed string, file_name string, header array<string>, line_no bigint, line string"
+_BYTE_ORDER_MARK = "﻿"
 
 
-def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str]) -> DataFrame:
-    """The records in ``folder``. To have no file of any of ``feeds`` is an error, not an empty delivery."""
-    pattern = f"{folder}/{files_of(feeds)}"
-    if files.any_match(spark, pattern):
-        return read_csv_files(spark, [pattern])
+class Delivery(NamedTuple):
+    """The ``records`` that were read, and the names of the CSV files that were not, each with the reason."""
+
+    records: DataFrame
+    unread: dict[str, str]
+
+
+def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str] | None) -> Delivery:
+    """The files of ``feeds`` in ``folder``, or all its CSV files. To have none is an error, not an empty delivery.
+
+    Files lie in the folder itself, or in a subfolder with the exact name of their feed.
+    """
+    patterns = (CSV_FILES, f"{{{','.join(FEEDS)}}}/{CSV_FILES}")
+    paths = [path for pattern in patterns for path in files.matching(spark, folder, pattern)]
+    by_feed, unread = sort_files(paths, feeds)
+    if by_feed:
+        return read_csv_files(spark, paths, feeds)
     tables = Warehouse(spark, folder)
     if tables.has(RECORD_TABLE):
         records = tables.read(RECORD_TABLE)
         if not records.isEmpty():
-            return records
-    raise DeliveryError(f"{folder} holds no CSV file of {' or '.join(feeds)}")
-
-
-def files_of(feeds: Iterable[str]) -> str:
-    """A glob for files named after ``feeds``, such as orders.csv, orders_0007.csv or shop_orders_full.csv.gz."""
-    return "{,*[_-]}{" + ",".join(feeds) + "}{,[_.-]*}.{csv,csv.gz}"
-
-
-def feed_of(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, rf"(?:^|[_-])({'|'.join(FEEDS)})[_.-]", 1)
-
-
-def read_csv_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The records of CSV files. Each has the number of its first line, and its file's ``header`` names."""
-    lines = _numbered_lines(spark, paths)
-    continued = materialize(_continued_lines(lines))
-    records = lines.drop("unpaired")
-    # Usually only the reviews have line breaks in their fields. The other feeds are spared the join.
-    if feeds := [row[0] for row in continued.select(feed_of(F.col("file_name"))).distinct().collect()]:
-        has_breaks = F.col("feed").isin(feeds)
-        records = records.where(~has_breaks).unionByName(_rejoined(records.where(has_breaks), continued))
-    return records.withColumn("line", _without_line_end(F.col("line")))
-
-
-def _rejoined(lines: DataFrame, continued: DataFrame) -> DataFrame:
-    """``lines``, with those that ``continued`` assigns to the same record put together."""
-    placed = lines.join(continued, ["file_name", "line_no"], "left")
-    gathered = placed.where("first_line IS NOT NULL").groupBy(*_OF_THE_FILE, "first_line")
-    pieces = gathered.agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("pieces"))
-    text = F.array_join("pieces.line", "\n")
-    whole = F.array(F.struct(F.col("first_line").alias("line_no"), text.alias("line")))
-    # Lines that make no record together stand alone again, so that only the damaged ones are rejected.
-    mended = F.when(csv.is_well_quoted(_without_line_end(text)), whole).otherwise(F.col("pieces"))
-    single = placed.where("first_line IS NULL").drop("first_line")
-    return single.unionByName(pieces.select(*_OF_THE_FILE, F.inline(mended)))
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its number: its place in its block of the file, plus the lines of earlier blocks."""
-    # Stored with their feed, the lines of other feeds are skipped unread when one feed is loaded.
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            feed_of(F.col("_metadata.file_name")).alias("feed"),
-            F.col("_metadata.file_name").alias("file"),
+            return Delivery(records, unread)
+    raise DeliveryError(f"{folder} holds no CSV file" + (f" of {' or '.join(feeds)}" if feeds else ""))
+
+
+def feed_of(path: str) -> str | None:
+    """The feed that a file is named after, as are orders.csv, Orders (1).CSV and shop_orders2.csv.gz, or its folder."""
+    *_, folder, name = f"/{path}".split("/")
+    words = "_".join(re.findall("[a-z]+", name.lower()))
+    named = re.search(rf"(?:^|_)({'|'.join(FEEDS)})_", words)
+    return named[1] if named else folder if folder in FEEDS else None
+
+
+def sort_files(paths: Sequence[str], feeds: Sequence[str] | None) -> tuple[dict[str, list[str]], dict[str, str]]:
+    """The paths to read by feed, and the files that must be reported instead.
+
+    Without ``feeds`` all are read, and a file that belongs to no feed makes one of its own, named after its stem.
+    """
+    by_feed, unread = defaultdict(list), {}
+    for path in sorted(paths):
+        name, feed = path.rpartition("/")[2], feed_of(path)
+        if name.startswith(("_", ".")):
+            unread[name] = "Spark skips files whose name starts with _ or ."
+        elif feeds is None:
+            by_feed[feed or name[: name.lower().rindex(".csv")]].append(path)
+        elif feed is None:
+            unread[name] = "the file belongs to no feed"
+        elif feed in feeds:
+            by_feed[feed].append(path)
+    return by_feed, unread
+
+
+def read_csv_files(spark: SparkSession, paths: Sequence[str], feeds: Sequence[str] | None) -> Delivery:
+    """The records of CSV files. ``line_no`` is that of a record's first line, or null for one known to be sound."""
+    by_feed, unread = sort_files(paths, feeds)
+    plain, tangled = defaultdict(list), defaultdict(list)
+    for feed, path, header_line, can_span in _survey(spark, by_feed):
+        (tangled if can_span else plain)[feed, header_line].append(path)
+    records = [literal_rows(spark, [], _RECORDS).limit(0)]
+    if plain:
+        records += _one_line_records(_lines(spark, plain))
+    if tangled:
+        lines = materialize(_with_place(_lines(spark, tangled)).drop("header_line"))
+        records.append(whole_records(_numbered(lines, lines.withColumn("n", F.lit(1)))))
+    return Delivery(union_all(each.select(records[0].columns) for each in records), unread)
+
+
+def _survey(spark: SparkSession, by_feed: Mapping[str, list[str]]) -> list[tuple[str, str, str, bool]]:
+    """One row per file: its feed, path and first line, and whether a quote that one line opens may close in another."""
+    if not by_feed:
+        return []
+    lines = _with_place(_lines(spark, {(feed, ""): paths for feed, paths in by_feed.items()}))
+    line, readings = F.col("line"), (csv.fields_if_opening, csv.fields_if_closing)
+    opens, closes = (F.when(csv.has_unpaired_quote(line) & (read(line) > 0), F.col("place")) for read in readings)
+    blocks = lines.groupBy("feed", "file", "block").agg(
+        F.min_by("line", "place").alias("opening"), F.min(opens).alias("opens"), F.max(closes).alias("closes")
+    )
+    first_open, last_close = (F.expr(f"if({end} IS NULL, NULL, array(block, {end}))") for end in ("opens", "closes"))
+    surveyed = blocks.groupBy("feed", _decoded("file"))
+    return surveyed.agg(F.min_by("opening", "block"), F.min(first_open) < F.max(last_close)).collect()
+
+
+def _lines(spark: SparkSession, groups: Mapping[tuple[str, str], list[str]]) -> DataFrame:
+    """The lines of files that are grouped by feed and first line. As constants, these two need no join."""
+
+    def scan(feed: str, header_line: str, paths: list[str]) -> DataFrame:
+        names = csv.texts_of(header_line.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r"))
+        return spark.read.text(list(map(files.escape_glob, paths)), lineSep="\n").select(
+            F.lit(feed).alias("feed"),
+            F.col("_metadata.file_path").alias("file"),
+            _decoded("_metadata.file_name").alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
+            F.lit(header_line).alias("header_line"),
+            F.lit(names).cast("array<string>").alias("header"),
             F.col("value").alias("line"),
-            csv.has_unpaired_quote(F.col("value")).alias("unpaired"),
         )
-    )
-    in_file = Window.partitionBy("file").orderBy("block")
-    header = _without_line_end(F.ltrim(F.first("opening").over(in_file), F.lit(_BYTE_ORDER_MARK)))
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.count("*").alias("n"), F.max("place").alias("last"), F.min_by("line", "place").alias("opening"))
-        .withColumns({"shift": F.sum("n").over(in_file) - F.col("last"), "header": header})
-        # Spark gives the name as it stands in the file's URI.
-        .selectExpr("file", "block", "shift", "header", "url_decode(replace(file, '+', '%2B')) AS file_name")
-        .withColumn("header", F.transform(csv.split_record(F.col("header")), csv.unquote))
-    )
-    numbered = lines.join(materialize(blocks), ["file", "block"])
-    return numbered.selectExpr(*_OF_THE_FILE, "place + shift AS line_no", "line", "unpaired")
 
+    return union_all(scan(*key, paths) for key, paths in groups.items())
+
+
+def _one_line_records(lines: DataFrame) -> list[DataFrame]:
+    """The sound records straight from their files, and the few other lines with their numbers."""
+    is_header = F.col("line") == F.col("header_line")
+    records = lines.withColumns({"is_header": is_header, "line": csv.without_line_end(F.col("line"))})
+    is_sound = ~F.col("is_header") & (csv.count_fields(F.col("line")) == csv.count_names(F.col("header")))
+    # The sound lines of a block shrink to one row, which says how many they are and where the block ends.
+    unusual = F.when(~is_sound, F.struct("place", "line")).alias("unusual")
+    counted = _with_place(records).groupBy("feed", "file", "file_name", "header", "block", unusual)
+    counted = materialize(counted.agg(F.count("*").alias("n"), F.max("place").alias("place")))
+    others = _numbered(counted.where("unusual IS NOT NULL").select("*", "unusual.line"), counted)
+    return [records.where(is_sound).withColumn("line_no", F.lit(None).cast("bigint")), others]
 
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """The lines of records that span several, each with the ``first_line`` of its record.
 
-    Such a record runs from a line with an unpaired quote to the next line with one. A line that could end
-    one record as well as start another ends the earlier one, hence every other pair in a chain counts.
+def _with_place(lines: DataFrame) -> DataFrame:
+    """Add numbers that rise by one within a block. They differ from one pass to the next, unless they are stored."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
+def _numbered(lines: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add each line's number: its place in its block, plus the lines of the file's earlier blocks.
+
+    A row of ``counted`` stands for ``n`` lines of a block, the last of them at its ``place``.
     """
-    line = F.col("line")
-    ends = lines.where("unpaired").select(
-        "file_name",
-        "line_no",
-        F.lit(1).alias("n"),
-        F.struct("line_no", csv.opens_record(line).alias("opens")).alias("end"),
-        csv.closes_record(line).alias("closes"),
-    )
-    is_linked = f"closes AND end_before.opens AND line_no - end_before.line_no < {_MAX_LINES_PER_RECORD}"
-    linked = with_running_totals(ends, ["file_name"], ["line_no"], ["n"], rising=["end"]).selectExpr(
-        "file_name",
-        "line_no",
-        "end_before.line_no AS first_line",
-        "n_through AS number",
-        f"if({is_linked}, NULL, n_through) AS chain_start",
-    )
-    chained = with_running_totals(linked, ["file_name"], ["line_no"], rising=["chain_start"])
-    return chained.where("chain_start IS NULL AND (number - chain_start_before) % 2 = 1").selectExpr(
-        "file_name", "first_line", "explode(sequence(first_line, line_no)) AS line_no"
-    )
+    blocks = counted.groupBy("file", "block").agg(F.sum("n").alias("n"), F.max("place").alias("last"))
+    shift = F.sum("n").over(Window.partitionBy("file").orderBy("block")) - F.col("last")
+    shifts = materialize(blocks.select("file", "block", shift.alias("shift")))
+    if shifts.count() <= _MAX_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
+    return lines.join(shifts, ["file", "block"]).withColumn("line_no", F.col("place") + F.col("shift"))
 
 
-def _without_line_end(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _decoded(uri: str) -> Column:
+    """Spark gives paths and names as they stand in a URI."""
+    return F.expr(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -17,12 +19,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same to every session."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether the glob ``pattern`` matches at least one path."""
     file_system, hadoop_path = _resolve(spark, pattern)
     return bool(file_system.globStatus(hadoop_path))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that the glob ``pattern`` matches."""
+    file_system, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
+
+
+def stamps(frame: DataFrame) -> dict[str, str]:
+    """The paths that ``frame`` reads, each under a short stamp that changes whenever its file does."""
+    spark, stamped = frame.sparkSession, {}
+    for path in map(unquote, frame.inputFiles()):
+        file_system, hadoop_path = _resolve(spark, path)
+        status = file_system.getFileStatus(hadoop_path)
+        stamped[_digest(f"{path} {status.getLen()} {status.getModificationTime()}")] = path
+    return stamped
+
+
+def fingerprint(*frames: DataFrame) -> str:
+    """A short text that changes whenever one of the files that ``frames`` read is added, removed or changed."""
+    return _digest(" ".join(sorted(stamp for frame in frames for stamp in stamps(frame))))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:20]
+
+
 def escape_glob(path: str) -> str:
     """A glob that matches ``path`` alone. Spark's readers take every path for a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from latewatch.plans.ingest import REJECTED_RECORDS, judge_records, rejected_records, typed_rows
 from latewatch.session import run_together
-from latewatch.sources.delivery import RECORD_TABLE, files_of, read_csv_files
-from latewatch.sources.files import escape_glob
+from latewatch.sources.delivery import CSV_FILES, RECORD_TABLE, Delivery, read_csv_files
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.warehouse import Warehouse, arrival_options
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
@@ -26,12 +25,13 @@ def stream_ingest_files(
 
     Records are judged as in the batch load, and bad ones go to ``rejected_records``. ``load_log`` counts each
     file's loaded, rejected and skipped records. Files must land whole: write them elsewhere and move them in.
+    The rows of a raw table that was supplied in ``target`` stay.
     """
     inputs, raw = Warehouse(spark, source), Warehouse(spark, target)
     load_log = raw.table("load_log")
 
-    def load(records: DataFrame, batch: int) -> None:
-        judged = judge_records(records)
+    def load(delivery: Delivery, batch: int) -> None:
+        judged = judge_records(delivery.records)
         counts = judged.groupBy("feed", "file_name").agg(
             *(F.expr(f"count_if(verdict = '{verdict}') AS n_{verdict}") for verdict in _VERDICTS)
         )
@@ -39,20 +39,24 @@ def stream_ingest_files(
         def append_feed(feed: str) -> None:
             raw.table(f"raw_{feed}").append(typed_rows(judged, feed), batch)
 
-        writes = {REJECTED_RECORDS: partial(raw.table(REJECTED_RECORDS).append, rejected_records(judged), batch)}
+        rejected = rejected_records(judged, delivery.unread)
+        writes = {REJECTED_RECORDS: partial(raw.table(REJECTED_RECORDS).append, rejected, batch)}
         run_together(spark, writes | {feed: partial(append_feed, feed) for feed in FEEDS})
         # The log comes last, so a file that it lists is wholly loaded.
         load_log.append(counts, batch)
 
+    def load_records(arrived: DataFrame, batch: int) -> None:
+        load(Delivery(arrived, unread={}), batch)
+
     def load_files(arrived: DataFrame, batch: int) -> None:
-        load(read_csv_files(spark, [escape_glob(file.path) for file in arrived.collect()]), batch)
+        load(read_csv_files(spark, [file.path for file in arrived.collect()], tuple(FEEDS)), batch)
 
     if inputs.has(RECORD_TABLE):
-        run_stream(inputs.read_stream(RECORD_TABLE, pace.files_per_batch), raw, "load_log", load, pace)
+        run_stream(inputs.read_stream(RECORD_TABLE, pace.files_per_batch), raw, "load_log", load_records, pace)
     else:
         # The stream delivers only the paths of new files, at most a batch's worth, and none of their content.
         landing = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-        options = {"pathGlobFilter": files_of(FEEDS), **arrival_options(pace.files_per_batch)}
+        options = {"pathGlobFilter": CSV_FILES, **arrival_options(pace.files_per_batch)}
         run_stream(landing.options(**options).load(source).select("path"), raw, "load_log", load_files, pace)
     files = load_log.read().groupBy("feed", "file_name")
     return files.agg(*(F.sum(f"n_{verdict}").alias(f"n_{verdict}") for verdict in _VERDICTS))

@@ -11,9 +11,19 @@ import pytest
 
 from latewatch.errors import DeliveryError
 from latewatch.operators.sizing import TASK_SIZE_SETTING
-from latewatch.plans.ingest import FEED_FIELDS, ingest_csv_folder, ingest_other_csv, ingest_reviews_csv
+from latewatch.plans.ingest import (
+    FEED_FIELDS,
+    ingest_csv_folder,
+    ingest_reviews_csv,
+    judge_records,
+    rejected_records,
+    typed_rows,
+)
+from latewatch.plans.undeclared import ingest_undeclared_csv, table_name
+from latewatch.sources.delivery import read_delivery
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.warehouse import Warehouse
+from latewatch.streaming.ingest import stream_ingest_files
 from tests import marketplace
 from tests.comparing import assert_as_defined, assert_same_rows, query
 from tests.stopping import stopped_before_commit
@@ -105,7 +115,102 @@ def test_a_delivery_that_cannot_be_loaded_changes_nothing(spark, tmp_path):
     assert not (tmp_path / "raw").exists()
 
 
-def test_other_files_get_timestamps_by_column_name(spark, tmp_path):
-    (tmp_path / "limits.csv").write_text("zip,limit.date,seen_at\n007,2024-02-29,2024-01-01\n008,2023-02-29,\n")
-    loaded = ingest_other_csv(spark, str(tmp_path / "limits.csv"), "limits", str(tmp_path / "raw"))
-    assert_same_rows(loaded.collect(), [("007", datetime(2024, 2, 29), "2024-01-01"), ("008", None, None)])
+def load_reviews(job, spark, folder) -> tuple[list, list]:
+    raw = Warehouse(spark, f"{folder}-raw")
+    job(spark, str(folder), raw.location)
+    loaded = raw.read("raw_order_reviews").select("order_id", "review_comment_message")
+    return loaded.collect(), raw.read("rejected_records").select("file_name", "line_no", "reason").collect()
+
+
+@pytest.mark.parametrize("job", [ingest_csv_folder, stream_ingest_files])
+def test_files_lose_no_record_whatever_its_length_neighbours_or_name(spark, tmp_path, job):
+    comment = "\n".join(f"inner{n},r,1,2024-01-01,text" for n in range(150_000))
+    sound = [f"o{n},r,5,2024-01-01,fine" for n in range(500)]
+    contents = {
+        "order_reviews.csv": [f'long,r,5,2024-01-01,"{comment}"'],
+        "order_reviews2.csv": ['cut,r,5,2024-01-01,"cut off', *sound, 'last,r,5,2024-01-01,"', 'after a break"'],
+        "Order_Reviews_03.csv": ["third,r,5,2024-01-01,", "", REVIEW_HEADER],
+        "order_reviews_04.CSV": ["fourth,r,5,2024-01-01,"],
+        "order_reviews (1)+100%.csv": ["fifth,r,5,2024-01-01,", "too,short"],
+        "notes.csv": ["no feed,r,5,2024-01-01,"],
+    }
+    for name, records in contents.items():
+        (tmp_path / name).write_text("\n".join([REVIEW_HEADER, *records]))
+    loaded, rejected = load_reviews(job, spark, tmp_path)
+    expected = [("long", comment), *((f"o{n}", "fine") for n in range(500)), ("last", "\nafter a break")]
+    expected += [("third", None), ("order_id", "review_comment_message"), ("fourth", None), ("fifth", None)]
+    assert_same_rows(loaded, expected)
+    assert sorted(rejected) == [
+        ("notes.csv", None, "the file belongs to no feed"),
+        ("order_reviews (1)+100%.csv", 3, "wrong field count"),
+        ("order_reviews2.csv", 2, "invalid quoting"),
+    ]
+
+
+def test_quotes_are_paired_so_that_most_records_stay_sound(strained, tmp_path):
+    start, sound = "{},r,5,2024-01-01,".format, "sound,r,5,2024-01-01,"
+    contents = {
+        "order_reviews_1.csv": [start("cut") + '"', sound, start("a") + '"', *["word"] * 30, 'end"'],
+        "order_reviews_2.csv": [start("b") + '"x', start("c") + '"', sound, sound, 'stray"'],
+        "order_reviews_3.csv": ['cut,"r', sound, 'stray"'],
+        "order_reviews_4.csv": ['d,"r', 'r",5,2024-01-01,"one', 'two"'],
+        "_order_reviews_5.csv": [sound],
+    }
+    for name, records in contents.items():
+        (tmp_path / name).write_text("\n".join([REVIEW_HEADER, *records]))
+    loaded, rejected = load_reviews(ingest_csv_folder, strained, tmp_path)
+    whole = [("a", "\n" + "word\n" * 30 + "end"), ("b", "x\n" + start("c")), ("d", "one\ntwo")]
+    assert_same_rows(loaded, whole + [("sound", None)] * 4)
+    places = sorted((name[-5], line_no) for name, line_no, _ in rejected)
+    assert places == [("1", 2), ("2", 6), ("3", 2), ("3", 4), ("5", None)]
+
+
+def test_files_without_line_breaks_in_fields_are_loaded_without_a_shuffle(spark, tmp_path):
+    records = ['x,r,5,2024-01-01,"cut' if n % 100 == 0 else f'o{n},r,5,2024-01-01,"a, b"' for n in range(2, 400)]
+    (tmp_path / "order_reviews.csv").write_bytes("\r\n".join([REVIEW_HEADER, *records]).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    judged = judge_records(read_delivery(session, str(tmp_path), tuple(FEEDS)).records)
+    loaded, rejected = typed_rows(judged, "order_reviews"), rejected_records(judged, {})
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (loaded, rejected)]
+    assert "hashpartitioning" not in plans[0] and [plan.count("FileScan text") for plan in plans] == [1, 0]
+    assert (loaded.count(), sorted(row.line_no for row in rejected.collect())) == (395, [100, 200, 300])
+
+
+def test_undeclared_files_get_their_columns_from_headers_and_their_types_from_values(spark, tmp_path):
+    contents = {
+        "Geo Limits.csv": 'zip,limit.date,ZIP,note\n007,2024-02-29,1.5,"a\nb"\n7,2023-02-29,-2,\n1,2\n',
+        "orders_1.csv": "id,empty\n1,\n",
+        "orders_2.csv": "extra,id\nx,99999999999999999999\n",
+        "twice.csv": "a,a\n1,2\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    loaded = Warehouse(spark, tmp_path / "loaded")
+    assert sorted(ingest_undeclared_csv(spark, str(tmp_path), loaded.location).collect()) == [
+        ("Geo Limits", "ZIP", "double", 2, 1, 0, 2),
+        ("Geo Limits", "limit.date", "timestamp", 2, 1, 1, 1),
+        ("Geo Limits", "note", "string", 2, 1, 1, 1),
+        ("Geo Limits", "zip", "bigint", 2, 1, 0, 1),
+        ("orders", "empty", "double", 2, 0, 2, 0),
+        ("orders", "extra", "string", 2, 0, 1, 1),
+        ("orders", "id", "double", 2, 0, 0, 2),
+    ]
+    limits = [(7, datetime(2024, 2, 29), 1.5, "a\nb"), (7, None, -2.0, None)]
+    assert_same_rows(loaded.read(table_name("Geo Limits")).collect(), limits)
+    rejected = loaded.read("rejected_undeclared").select("file_name", "line_no")
+    assert sorted(rejected.collect()) == [("Geo Limits.csv", 5), ("twice.csv", 2)]
+
+
+def test_undeclared_records_need_exactly_one_usable_header(spark, tmp_path):
+    headers = {"good": ["a,b"], "two": ["a,b", "a,c"], "blank": ["a,"], "broken": ['a,"b'], "none": []}
+    lines = [
+        {**marketplace.csv_lines("any/feed", name, [])[0], "line_no": line_no, "line": line}
+        for name, own in headers.items()
+        for line_no, line in [*((1, header) for header in own), (2, "1,x")]
+    ]
+    source = marketplace.write(tmp_path, {"csv_lines": lines})
+    report = ingest_undeclared_csv(spark, source)
+    assert sorted(row[1:5] for row in report.collect()) == [("a", "bigint", 1, 4), ("b", "string", 1, 4)]
+    assert_as_defined(report, source, "ingest_undeclared_csv")
