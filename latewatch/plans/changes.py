@@ -2,26 +2,27 @@
 
 Of an order's updates the one changed last wins, and among those the one with the greatest id. So neither
 arrival order nor batching matters, and a batch that is applied twice changes nothing the second time.
-Each batch is one write, which also notes how far the log has been read. A later run goes on from there.
+Each batch is one write, which also notes the files of the log that the table holds. A later run takes all
+others, however old their updates are.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.operators.frames import union_all
 from latewatch.operators.joins import restrict
-from latewatch.operators.sizing import materialize_if_large
 from latewatch.operators.skew import NO_HOT_KEYS
 from latewatch.plans.models import Models
 from latewatch.plans.staging import stage
 from latewatch.session import run_together
+from latewatch.sources import catalog, files
 from latewatch.sources.keyed import KeyedTable
-from latewatch.sources.schemas import FEEDS
+from latewatch.sources.schemas import FEEDS, INPUT_TABLES
 from latewatch.sources.scratch import materialize, scratch_scope
 from latewatch.sources.warehouse import Warehouse
 
@@ -29,17 +30,27 @@ ORDER_COLUMNS = tuple(FEEDS["orders"].names)
 DEFAULT_BATCHES = 3
 
 
-class Batch(NamedTuple):
-    """The updates that arrived after the batch before, up to and including the time ``reached``."""
+class Progress(NamedTuple):
+    """The fingerprint of the raw tables that a table started from, and the stamps of the log files that it holds."""
 
-    updates: DataFrame
-    reached: datetime
-    # The greatest id in the log so far. It tells apart updates that have yet to arrive in that same instant.
-    last_id: int
+    seed: str
+    consumed: frozenset[str] = frozenset()
+
+    @classmethod
+    def of(cls, table: KeyedTable) -> Progress | None:
+        noted = table.stored.note().split()
+        return cls(noted[0], frozenset(noted[1:])) if noted else None
 
     @property
     def note(self) -> str:
-        return f"{self.reached.isoformat()} {self.last_id}"
+        return "\n".join((self.seed, *sorted(self.consumed)))
+
+
+class Batch(NamedTuple):
+    """Some updates, and how far a table has come once it has taken them and those of all earlier batches."""
+
+    updates: DataFrame
+    progress: Progress
 
 
 def winner(*columns: str) -> Column:
@@ -54,27 +65,25 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return winners.select("order_id", "winner.*").selectExpr(*ORDER_COLUMNS, "changed_at", "update_id")
 
 
-def pending_updates(updates: DataFrame, table: KeyedTable) -> DataFrame:
-    """The updates that have arrived since the last batch that ``table`` took."""
-    if not (note := table.stored.note()):
-        return updates
-    reached, last_id = note.split()
-    instant = f"TIMESTAMP_NTZ '{reached}'"
-    return updates.where(f"received_at > {instant} OR (received_at = {instant} AND update_id > {last_id})")
-
+def pending_batches(log: DataFrame, progress: Progress, count: int) -> list[Batch]:
+    """Cut the files of the ``log`` that are not consumed into up to ``count`` batches of equal arrival time.
 
-def by_arrival(updates: DataFrame, count: int) -> list[Batch]:
-    """Cut ``updates`` into up to ``count`` batches that span equal times of arrival."""
+    They count as consumed only with the last batch, so a run that stops earlier is repeated from their start.
+    """
     if count < 1:
         raise ValueError("there must be at least one batch")
-    first, last, last_id = updates.selectExpr("min(received_at)", "max(received_at)", "max(update_id)").first()
-    if first is None:
+    arrived = files.stamps(log)
+    paths = [files.escape_glob(path) for stamp, path in arrived.items() if stamp not in progress.consumed]
+    if not paths:
         return []
+    updates = log.sparkSession.read.schema(INPUT_TABLES["order_updates"]).parquet(*paths)
+    first, last = updates.selectExpr("min(received_at)", "max(received_at)").first()
     batches = []
-    for reached in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
-        batches.append(Batch(updates.where(_received_by(reached)), reached, last_id))
-        updates = updates.where(~_received_by(reached))
-    return batches
+    for reached in sorted({first + (last - first) * step // count for step in range(1, count) if first != last}):
+        is_received = F.expr(f"received_at <= TIMESTAMP_NTZ '{reached}'")
+        batches.append(Batch(updates.where(is_received), progress))
+        updates = updates.where(~is_received)
+    return [*batches, Batch(updates, Progress(progress.seed, frozenset(arrived)))]
 
 
 def merge_updates(orders: KeyedTable, updates: DataFrame, note: str = "") -> None:
@@ -92,22 +101,21 @@ def upsert_orders(
 ) -> DataFrame:
     """Merge the change log into ``current_orders``, which starts as a copy of the raw orders.
 
-    Updates without an order id go to ``rejected_updates``.
+    Once the raw orders have been reloaded, the table starts anew from them and takes the whole log again. Updates
+    without an order id go to ``rejected_updates``.
     """
     inputs, outputs = Warehouse(spark, source), Warehouse(spark, target)
-    updates, orders = inputs.read("order_updates"), outputs.keyed_table("current_orders")
+    updates, raw_orders = inputs.read("order_updates"), inputs.read("raw_orders")
+    orders, start = outputs.keyed_table("current_orders"), Progress(files.fingerprint(raw_orders))
     orphans = updates.where("order_id IS NULL").distinct()
-    preparations = {
-        "rejected": partial(outputs.table("rejected_updates").replace, orphans),
-        "batches": partial(by_arrival, pending_updates(updates, orders), batches),
-    }
-    if not orders.exists():
-        unchanged = inputs.read("raw_orders").selectExpr(
-            "*", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id"
-        )
-        preparations["orders"] = partial(orders.stored.replace, unchanged)
+    preparations = {"rejected": partial(outputs.table("rejected_updates").replace, orphans)}
+    progress = Progress.of(orders)
+    if progress is None or progress.seed != start.seed:
+        unchanged = raw_orders.selectExpr("*", "cast(NULL AS timestamp_ntz) AS changed_at", "bigint(NULL) AS update_id")
+        progress, preparations["orders"] = start, partial(orders.stored.replace, unchanged, note=start.note)
+    preparations["batches"] = partial(pending_batches, updates, progress, batches)
     for batch in run_together(spark, preparations)["batches"]:
-        merge_updates(orders, batch.updates, batch.note)
+        merge_updates(orders, batch.updates, batch.progress.note)
     return orders.read().selectExpr(*ORDER_COLUMNS, "update_id AS last_update_id")
 
 
@@ -116,33 +124,35 @@ def refresh_delivery_incremental(
 ) -> DataFrame:
     """Keep the published delivery mart equal to one built from the updated orders.
 
-    If there is no mart yet, that of the raw orders is stored first. After that only changed orders are
-    recomputed: they may enter the mart, change in it or leave it. The other six sources are taken to be
-    unchanged. Once the mart is rebuilt in full, the next run applies the change log from its start.
+    If there is no mart yet, or a raw table has changed since the last run, that of the raw tables is stored first.
+    After that only changed orders are recomputed: they may enter the mart, change in it or leave it. Once the mart
+    is rebuilt in full, here or by another job, the change log is applied from its start.
     """
-    inputs = Warehouse(spark, source)
+    inputs, outputs = Warehouse(spark, source), Warehouse(spark, target)
     models, updates = Models(inputs.read), inputs.read("order_updates")
-    mart = Warehouse(spark, target).keyed_table("fct_delivery_performance")
-    pending = pending_updates(updates, mart)
-    arrivals = by_arrival(pending, batches)
-    if not mart.exists():
-        mart.stored.replace(models.fct_delivery_performance)
-    if arrivals:
-        _patch_mart(mart, models, updates, pending, arrivals)
+    mart, start = outputs.keyed_table("fct_delivery_performance"), Progress(files.fingerprint(*map(models.raw, FEEDS)))
+    progress = Progress.of(mart) or start
+    is_current = mart.exists() and progress.seed == start.seed
+    pending = pending_batches(updates, progress if is_current else start, batches)
+    if not is_current:
+        mart.stored.replace(models.fct_delivery_performance, note=start.note)
+    if pending:
+        _patch_mart(mart, models, updates, pending)
+    catalog.refresh(outputs)
     return mart.read()
 
 
 @scratch_scope()
-def _patch_mart(mart: KeyedTable, models: Models, log: DataFrame, pending: DataFrame, batches: list[Batch]) -> None:
-    """For each batch of the ``pending`` part of the change ``log``, redo the orders whose winner it brings."""
-    # The mart does not say which update made a row, so each is weighed against the earlier ones of its order.
-    histories = materialize_if_large(restrict(log, pending, "order_id"))
-    details = _details_of_touched_orders(models, pending)
+def _patch_mart(mart: KeyedTable, models: Models, log: DataFrame, batches: list[Batch]) -> None:
+    """For each of some ``batches`` of the change ``log``, redo the orders whose winning update it brings."""
+    pending = union_all(batch.updates for batch in batches)
+    # The mart does not say which update made a row, so each is weighed against all others of its order.
+    winners = materialize(winning_updates(restrict(log, pending, "order_id")))
+    details = _details_of_touched_orders(models, winners)
     for batch in batches:
-        winners = winning_updates(histories.where(_received_by(batch.reached)))
         changed = materialize(restrict(winners, batch.updates, "update_id", NO_HOT_KEYS))
         rebuilt = details.using(stg_orders=stage("orders", changed)).fct_delivery_performance
-        mart.patch(rebuilt, cleared=changed, note=batch.note)
+        mart.patch(rebuilt, cleared=changed, note=batch.progress.note)
 
 
 def _details_of_touched_orders(models: Models, updates: DataFrame) -> Models:
@@ -158,7 +168,3 @@ def _details_of_touched_orders(models: Models, updates: DataFrame) -> Models:
         "order_item_summary": lambda: materialize(models.baskets_of(updates)),
     }
     return models.using(**run_together(updates.sparkSession, details))
-
-
-def _received_by(moment: datetime) -> Column:
-    return F.expr(f"received_at <= TIMESTAMP_NTZ '{moment}'")

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from latewatch.errors import MissingTableError, SourceError
 from latewatch.operators.frames import union_all
 from latewatch.plans.models import LAYERS, Models
+from latewatch.plans.staging import stage
 from latewatch.session import run_together
+from latewatch.sources import catalog
 from latewatch.sources.schemas import OPTIONAL_COLUMNS, RAW_TABLES
 from latewatch.sources.warehouse import Warehouse
 
@@ -39,13 +41,14 @@ def check_sources(raw: Warehouse) -> None:
         raise SourceError(f"in {raw.location}: " + "; ".join(problems))
 
 
-def publish_marts(raw: Warehouse, target: Warehouse) -> Models:
+def publish_marts(raw: Warehouse, target: Warehouse, orders: DataFrame | None = None) -> Models:
     """Replace the five mart tables, and return the models with the marts read from those tables.
 
-    The delivery mart comes last. It sums up the stored order lines, so their joins run only once.
+    The delivery mart comes last. It sums up the stored order lines, so their joins run only once. ``orders`` may
+    take the place of the raw ones. SQL names move to the new marts once all five are written.
     """
     check_sources(raw)
-    models = Models(raw.read)
+    models = Models(raw.read) if orders is None else Models(raw.read, stg_orders=stage("orders", orders))
     for wave in (
         ("dim_customers", "dim_sellers", "fct_order_items", "fct_seller_performance"),
         ("fct_delivery_performance",),
@@ -53,6 +56,7 @@ def publish_marts(raw: Warehouse, target: Warehouse) -> Models:
         writes = {name: partial(target.table(name).replace, models.named(name)) for name in wave}
         models.stored.update(run_together(raw.spark, writes))
     models.stored["int_order_items_enriched"] = models.stored["fct_order_items"]
+    catalog.refresh(target)
     return models
 
 
@@ -71,7 +75,10 @@ def build_marts(spark: SparkSession, source: str, target: str | None = None) ->
 
 
 def _publish_one(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
-    return Warehouse(spark, target).table(name).replace(Models.at(spark, source).named(name))
+    marts = Warehouse(spark, target)
+    stored = marts.table(name).replace(Models.at(spark, source).named(name))
+    catalog.refresh(marts)
+    return stored
 
 
 def dim_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

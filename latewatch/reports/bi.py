@@ -12,6 +12,7 @@ from latewatch.operators.frames import union_all
 from latewatch.plans.models import Models, delivery_mart
 from latewatch.reports import kpis
 from latewatch.session import run_together
+from latewatch.sources import catalog
 from latewatch.sources.warehouse import Warehouse
 
 SLICERS = ("customer_state", "delay_bucket", "primary_product_category")
@@ -51,10 +52,15 @@ def bi_measures(
 
 
 def bi_star_export(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the two facts and two dimensions, and show whether both relationships are many-to-one."""
+    """Publish the two facts and two dimensions, and show whether both relationships are many-to-one.
+
+    In a ``target`` they get lasting SQL names, so a BI tool sees each new export without being pointed anew.
+    """
     models, exported = Models.published(spark, source), Warehouse(spark, target)
     names = [name for fact, dimension, _ in STAR for name in (fact, dimension)]
     stored = run_together(spark, {name: partial(exported.table(name).replace, models.named(name)) for name in names})
+    if target:
+        catalog.register(exported, names)
     return union_all(
         relationship_profile(stored[fact], stored[dimension], key).selectExpr(
             f"'{fact}' AS fact", f"'{dimension}' AS dimension", "*"

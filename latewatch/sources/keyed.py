@@ -9,23 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.operators.joins import look_up, restrict
-from latewatch.sources.tables import Table
+from latewatch.functions.text import quote_name
+from latewatch.operators.joins import look_up, restrict, seek
+from latewatch.operators.sizing import input_bytes
+from latewatch.sources.tables import Table, select_files
 
 # Patches alone have these columns. A row that is no ``_is_row`` only says that its key was cleared.
 _BOOKKEEPING = ("_is_row", "_version")
+# Up to this size of the patch files their keys are broadcast, so that reading the table does not shuffle it.
+MAX_PATCH_BYTES = 128 << 20
 
 
 class KeyedTable:
     """A table whose rows are replaced key by key, at a cost that follows the size of the change.
 
-    Any table can be patched. Once ``max_patches`` have piled up they are folded into a new full version.
+    Any table can be patched. Once ``max_patches`` have piled up, or they outgrow a broadcast, they are
+    folded into a new full version. A table that is only ever searched is kept ``in_key_order`` instead, which
+    lets a search skip most of it, however large its patches are.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_patches: int = 24):
+    def __init__(self, spark: SparkSession, path: str, key: str, max_patches: int = 24, in_key_order: bool = False):
         self.stored = Table(spark, path)
         self.key = key
         self.max_patches = max_patches
+        self.in_key_order = in_key_order
 
     def exists(self) -> bool:
         return self.stored.exists()
@@ -39,16 +46,18 @@ class KeyedTable:
         if cleared is not None:
             clearings = cleared.selectExpr(self.key, "false AS _is_row", version)
             change = change.unionByName(clearings, allowMissingColumns=True)
-        self.stored.append(change, batch, note)
-        if len(self.stored.versions()) > self.max_patches:
-            self.stored.rewrite(self.read())
+        self.stored.append(self._laid_out(change), batch, note)
+        patches = self._patches()
+        is_bulky = patches and not self.in_key_order and input_bytes(self.stored.scan(patches)) > MAX_PATCH_BYTES
+        if is_bulky or len(patches) >= self.max_patches:
+            self.stored.rewrite(self._laid_out(self.read()))
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys_of``."""
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self.stored.scan(folders)
-            return rows if keys_of is None else restrict(rows, keys_of, self.key)
+            return rows if keys_of is None else (seek if self.in_key_order else restrict)(rows, keys_of, self.key)
 
         versions = self.stored.versions()
         patches = [version.path for version in versions if not version.is_full]
@@ -58,6 +67,30 @@ class KeyedTable:
         rows = changes.where("_is_row")
         if versions[0].is_full:
             rows = rows.unionByName(scan([versions[0].path]), allowMissingColumns=True)
-        newest = changes.groupBy(self.key).agg(F.max("_version").alias("_newest"))
-        current = look_up(rows, newest, self.key).where("_version <=> _newest")
-        return current.selectExpr(*(name for name in rows.columns if name not in _BOOKKEEPING))
+        newest = F.max("_version").alias("_newest")
+        if input_bytes(changes) <= MAX_PATCH_BYTES:
+            dated = rows.join(F.broadcast(changes.coalesce(1).groupBy(self.key).agg(newest)), self.key, "left")
+        else:
+            dated = look_up(rows, changes.groupBy(self.key).agg(newest), self.key)
+        return dated.where("_version <=> _newest").select(rows.drop(*_BOOKKEEPING).columns)
+
+    def as_sql(self) -> str:
+        """A query over the table's present files that gives the rows of ``read``."""
+        full = [version.path for version in self.stored.versions() if version.is_full]
+        if not (patches := self._patches()):
+            return self.stored.as_sql()
+        columns, key = ", ".join(map(quote_name, self.read().columns)), quote_name(self.key)
+        changes = select_files(patches)
+        newest = f"(SELECT {key}, max(_version) AS _version FROM ({changes}) GROUP BY {key}) AS newest"
+        changed = f"SELECT {columns} FROM ({changes}) JOIN {newest} USING ({key}, _version) WHERE _is_row"
+        if not full:
+            return changed
+        hint = "/*+ BROADCAST(newest) */" if input_bytes(self.stored.scan(patches)) <= MAX_PATCH_BYTES else ""
+        unchanged = f"SELECT {hint} {columns} FROM ({select_files(full)}) LEFT ANTI JOIN {newest} USING ({key})"
+        return f"{changed} UNION ALL {unchanged}"
+
+    def _patches(self) -> list[str]:
+        return [version.path for version in self.stored.versions() if not version.is_full]
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(self.key) if self.in_key_order else rows

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT = StringType()
@@ -105,3 +107,18 @@ INPUT_TABLES = {
     # What deployed models said about exported rows.
     "model_scores": columns(score_id=BIGINT, row_id=BIGINT, model_name=TEXT, scored_at=TIME, probability=DOUBLE),
 }
+
+# The log of trainings and selections. It is read with these columns, so entries may predate some of them.
+MODEL_RUNS = columns(
+    run_id=TEXT,
+    logged_at=TimestampType(),
+    job=TEXT,
+    model_name=TEXT,
+    parameters=TEXT,
+    selected=BooleanType(),
+    **dict.fromkeys(("accuracy", "precision", "recall", "f1", "roc_auc", "cv_auc_mean", "cv_auc_std"), DOUBLE),
+    n_rows=BIGINT,
+    n_test=BIGINT,
+    model_path=TEXT,
+)
+DECLARED_TABLES = {**INPUT_TABLES, "model_runs": MODEL_RUNS}

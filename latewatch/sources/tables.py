@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from latewatch.errors import LostProgressError, MissingTableError
+from latewatch.functions.text import quote_name
 from latewatch.sources import files
 
 # RFC 4180 with a header. Null is an empty field and empty text is "", and padding is kept, so that
@@ -43,6 +44,10 @@ _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>full|part)(?:-batch(?P<batch>\d+))?")
 
 
+def select_files(folders: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT * FROM parquet.{quote_name(folder)}" for folder in folders)
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One write: either the table's full content or a part to add, possibly from a stream's batch."""
@@ -75,9 +80,13 @@ class Table:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(*folders)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def as_sql(self) -> str:
+        """A query over the table's present Parquet files that gives the rows of ``read``."""
+        return select_files(self.folders())
+
+    def replace(self, rows: DataFrame, batch: int | None = None, note: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return a scan of what is stored."""
-        self._write(rows, "full", batch)
+        self._write(rows, "full", batch, note)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int | None = None, note: str = "") -> None:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.errors import MissingTableError
-from latewatch.operators.frames import literal_rows
+from latewatch.operators.frames import literal_rows, union_all
 from latewatch.sources import files
 from latewatch.sources.keyed import KeyedTable
-from latewatch.sources.schemas import INPUT_TABLES
+from latewatch.sources.schemas import DECLARED_TABLES, INPUT_TABLES
 from latewatch.sources.scratch import scratch_folder
 from latewatch.sources.tables import CSV_READ_OPTIONS, Table
 
@@ -34,8 +34,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, key: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), key or KEYED_TABLES[name])
+    def keyed_table(self, name: str, key: str | None = None, in_key_order: bool = False) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), key or KEYED_TABLES[name], in_key_order=in_key_order)
 
     def names(self) -> list[str]:
         """The names of all tables that can be read here."""
@@ -52,16 +52,20 @@ class Warehouse:
         return [name for name in names if self.has(name)]
 
     def read(self, name: str, declared: bool = True) -> DataFrame:
-        """Read a table as last published, or else as supplied.
+        """Read a table as last published, or else as supplied, with the parts that were appended since.
 
         Input tables are read with their declared schema unless ``declared`` is false.
         """
-        table = Table(self.spark, self.path(name), INPUT_TABLES.get(name) if declared else None)
-        if table.exists():
-            return self.keyed_table(name).read() if name in KEYED_TABLES else table.read()
-        if not self._is_supplied(name):
+        table = Table(self.spark, self.path(name), DECLARED_TABLES.get(name) if declared else None)
+        versions = table.versions()
+        if versions and name in KEYED_TABLES:
+            return self.keyed_table(name).read()
+        parts = [table.scan([version.path for version in versions])] if versions else []
+        if not (versions and versions[0].is_full) and self._is_supplied(name):
+            parts.insert(0, table.scan([f"{self.path(name)}.parquet"]))
+        if not parts:
             raise MissingTableError(f"there is no table {name} in {self.location}")
-        return table.scan([f"{self.path(name)}.parquet"])
+        return union_all(parts)
 
     def read_stream(self, name: str, files_per_batch: int) -> DataFrame:
         """Follow the Parquet files that arrive at ``<name>.parquet``, with the table's declared schema."""

@@ -13,9 +13,7 @@ from latewatch.monitoring.drift import has_drifted
 from latewatch.monitoring.metrics import CONFUSION, with_rates
 from latewatch.monitoring.performance import usable_scores
 from latewatch.operators.distances import cells, count_cells, jensen_shannon_by_group
-from latewatch.operators.joins import restrict
 from latewatch.operators.sizing import materialize_if_large
-from latewatch.operators.skew import NO_HOT_KEYS
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.repeats import first_arrivals
@@ -31,18 +29,20 @@ def stream_model_metrics(
 
     A join of the two streams would hold every score for ever, and all scores of one row in one task.
     Instead, scores are counted per row, model and week, and wait in a table only until their row arrives.
+    Outcomes are stored in the order of their ids, so a batch reads only the stretch that its scores are about.
     """
     inputs, outputs = Warehouse(spark, source), Warehouse(spark, target)
     metrics = outputs.table("weekly_model_metrics")
-    outcomes, waiting = outputs.table("_progress/outcomes"), outputs.table("_progress/waiting_scores")
+    outcomes = outputs.keyed_table("_progress/outcomes", "row_id", in_key_order=True)
+    waiting = outputs.table("_progress/waiting_scores")
 
     def store(arrived: DataFrame, batch: int) -> None:
-        outcomes.append(arrived.where("model_name IS NULL").select("row_id", LABEL), batch)
+        outcomes.patch(arrived.where("model_name IS NULL").select("row_id", LABEL), batch=batch)
         scores = arrived.where("model_name IS NOT NULL").drop(LABEL)
         if waiting.exists():
             scores = scores.unionByName(waiting.read())
         tallies = _summed(scores, ("row_id", *_MODEL_WEEK), ("warned", "cleared"))
-        known = materialize_if_large(restrict(outcomes.read(), scores, "row_id", NO_HOT_KEYS))
+        known = materialize_if_large(outcomes.read(keys_of=scores))
         counts = _confusion_counts(tallies.join(known.where(has_label()), "row_id"))
         if metrics.exists():
             counts = counts.unionByName(metrics.read().select(counts.columns))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from latewatch.functions import delay
 from latewatch.functions.text import clean_name
 from latewatch.operators.frames import union_all
-from latewatch.operators.joins import look_up, restrict
+from latewatch.operators.joins import look_up, seek
 from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.changes import ORDER_COLUMNS, winner
 from latewatch.plans.models import Models
 from latewatch.session import run_together
+from latewatch.sources import files
 from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.repeats import first_arrivals
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
@@ -72,16 +73,16 @@ def stream_late_rate_by_state(
     """Keep ``live_late_rates`` per customer state, following corrections and cancellations.
 
     A ledger holds what each order last added to the counts. When the order changes, that is taken back and
-    its new share added, so the rates are never recounted from all orders.
+    its new share added, so the rates are never recounted from all orders. The ledger and the customers' states
+    are stored in the order of their ids, so that a small batch reads only a few pages of each.
     """
-    outputs, models = Warehouse(spark, target), Models.at(spark, source)
+    outputs = Warehouse(spark, target)
     rates = outputs.table("live_late_rates")
-    ledger = outputs.keyed_table("_progress/late_rate_ledger", "order_id")
-    customers, hot_customers = models.staged("customers"), models.hot("customer_id", "customers")
+    ledger = outputs.keyed_table("_progress/late_rate_ledger", "order_id", in_key_order=True)
+    all_states = _customer_states(Models.at(spark, source).staged("customers"), outputs)
 
     def store(changed: DataFrame, batch: int) -> None:
-        addresses = restrict(customers, changed, "customer_id", hot_customers)
-        states = addresses.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+        states = seek(all_states, changed, "customer_id")
         shares = materialize_if_large(look_up(changed, states, "customer_id").drop("customer_id"))
         entries = [shares.drop("order_id")]
         if ledger.exists():
@@ -102,3 +103,12 @@ def stream_late_rate_by_state(
     changes = winners.select("order_id", "winner.customer_id", "winner.n_delivered", "winner.n_late")
     run_stream(changes, outputs, "live_late_rates", store, pace, "update")
     return rates.read()
+
+
+def _customer_states(customers: DataFrame, outputs: Warehouse) -> DataFrame:
+    """Each customer's first state in the alphabet, stored by id, and worked out again only if the customers change."""
+    table, seed = outputs.table("_progress/customer_states"), files.fingerprint(customers)
+    if table.note() == seed:
+        return table.read()
+    states = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
+    return table.replace(states.orderBy("customer_id"), note=seed)

@@ -8,7 +8,7 @@ import pytest
 
 from latewatch.plans.changes import merge_updates, refresh_delivery_incremental, upsert_orders
 from latewatch.plans.marts import fct_delivery_performance
-from latewatch.reports.kpis import headline_kpis
+from latewatch.reports.kpis import delay_impact_on_review, headline_kpis
 from latewatch.sources.warehouse import Warehouse
 from tests import marketplace
 from tests.comparing import assert_as_defined, assert_same_rows
@@ -68,3 +68,22 @@ def test_reports_see_the_updates_and_a_rebuilt_mart_gets_them_again(spark, one_c
         assert headline_kpis(spark, one_correction).first().late_rate == 0
         refresh_delivery_incremental(spark, one_correction, one_correction)
         assert headline_kpis(spark, one_correction).first().late_rate == pytest.approx(1 / 3)
+
+
+@pytest.mark.parametrize("job", [upsert_orders, refresh_delivery_incremental])
+def test_later_runs_take_files_that_land_late_and_follow_reloaded_orders(spark, tmp_path, job):
+    tables = marketplace.awkward()
+    log = sorted(tables["order_updates"], key=lambda each: each["received_at"])
+    source = marketplace.write(tmp_path, tables | {"order_updates": log[80:], "raw_orders": tables["raw_orders"][::2]})
+    job(spark, source, source, batches=1)
+    marketplace.add_file(tmp_path, "order_updates", log[:80])
+    assert_as_defined(job(spark, source, source, batches=2), source, job.__name__)
+    marketplace.add_file(tmp_path, "raw_orders", tables["raw_orders"][1::2])
+    assert_as_defined(job(spark, source, source, batches=1), source, job.__name__)
+
+
+def test_a_report_does_not_shuffle_a_patched_mart(spark, strained, one_correction):
+    refresh_delivery_incremental(spark, one_correction, one_correction)
+    report = delay_impact_on_review(strained, one_correction)
+    assert "hashpartitioning(order_id" not in report._jdf.queryExecution().executedPlan().toString()
+    assert report.count() == 2

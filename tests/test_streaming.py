@@ -77,6 +77,26 @@ def test_csv_files_are_loaded_once_however_old_they_are_when_they_land(spark, tm
     assert Warehouse(spark, target).read("raw_sellers").count() == 2
 
 
+def test_loading_into_the_source_keeps_its_supplied_rows(spark, tmp_path):
+    arriving = marketplace.csv_lines("sellers", "sellers.csv", ["new,1,vila,SP"])
+    source = marketplace.write(tmp_path, marketplace.clean(5) | {"csv_lines": arriving})
+    stream_ingest_files(spark, source, source)
+    assert [Warehouse(spark, source).read(name).count() for name in ("raw_sellers", "raw_orders")] == [6, 5]
+
+
+def test_customer_states_are_stored_once_and_again_only_if_the_customers_change(spark, tmp_path):
+    source = marketplace.write(tmp_path, {"raw_customers": [{"customer_id": "c0", "customer_state": "sp"}]})
+    states = Warehouse(spark, source).table("_progress/customer_states")
+    for number, (customer, n_stored) in enumerate([("c0", 1), ("c0", 1), ("c1", 2)]):
+        if customer == "c1":
+            marketplace.add_file(tmp_path, "raw_customers", [{"customer_id": "c1", "customer_state": "RJ"}])
+        changed = marketplace.update(number, 1, 1, marketplace.order(f"o{number}", customer))
+        marketplace.add_file(tmp_path, "order_updates", [changed])
+        rates = stream_late_rate_by_state(spark, source, source)
+        assert states.latest().number == n_stored
+    assert sorted(rates.collect()) == [("RJ", 1, 0, 0.0), ("SP", 2, 0, 0.0)]
+
+
 def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
     source, target = marketplace.write(tmp_path / "source", {}), str(tmp_path / "target")
     session = spark.newSession()

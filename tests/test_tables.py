@@ -10,6 +10,7 @@ import pytest
 
 from latewatch.errors import LostProgressError, MissingTableError, SettingError
 from latewatch.operators.frames import literal_rows
+from latewatch.sources import keyed
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from latewatch.sources.tables import CsvTable, Table
@@ -69,6 +70,24 @@ def test_patches_replace_and_clear_whole_keys(spark, tmp_path, max_patches):
     table.patch(rows((10, "a")))
     assert_same_rows(table.read().collect(), [(10, "a"), (4, None), (5, "c"), (5, "c"), (8, "d"), (9, "d")])
     assert_same_rows(table.read(keys_of=rows((0, "a"), (0, "a"), (0, "b"))).collect(), [(10, "a")])
+    assert_same_rows(spark.sql(table.as_sql()).collect(), table.read().collect())
+
+
+def test_patches_that_outgrow_a_broadcast_are_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_PATCH_BYTES", 20_000)
+    table = KeyedTable(spark, str(tmp_path), "id")
+    table.stored.replace(spark.range(10))
+    table.patch(spark.range(5, 15, 1, 1))
+    assert len(table.stored.folders()) == 2
+    table.patch(spark.range(12, 20_000))
+    assert (len(table.stored.folders()), table.read().count()) == (1, 20_000)
+
+
+def test_appended_parts_add_to_a_supplied_table_also_once_compacted(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    spark.range(5).write.parquet(f"{tmp_path}/numbers.parquet")
+    warehouse.table("numbers").append(spark.range(2))
+    assert warehouse.read("numbers").count() == compact_table(spark, str(tmp_path), "numbers").count() == 7
 
 
 def test_csv_reads_back_exactly(spark, tmp_path):
