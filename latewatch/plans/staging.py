@@ -81,6 +81,11 @@ def stage(feed: str, raw: DataFrame) -> DataFrame:
     return kept.withColumns({name: rule(name) for name, rule in {**staging.cleaned, **staging.converted}.items()})
 
 
+def staged_value(feed: str, column: str) -> Column:
+    """What staging makes of one column of a raw row."""
+    return {**STAGING[feed].cleaned, **STAGING[feed].converted}.get(column, F.col)(column)
+
+
 def conversion_losses(feed: str, raw: DataFrame) -> DataFrame:
     """Per converted column of ``feed``: how many values there are, and how many staging turns into null."""
     counts = [
