@@ -1,7 +1,7 @@
 """Cohorts by month of first purchase: who comes back, and what they spend over time.
 
-Mart rows are first reduced to one per buyer and month. However many orders a reseller places, the windows
-and joins after that step see no more rows for them than there are months.
+For exact counts, mart rows are first reduced to one per buyer and month. However many orders a reseller places,
+the windows and joins after that step see no more rows for them than there are months.
 """
 
 from __future__ import annotations
@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.operators.joins import look_up
+from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.models import Models, delivery_mart
 
 # A sketch keeps 2^14 hashes: it is exact up to that many customers, and off by about 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
+_MONTH = "trunc(date(order_purchase_timestamp), 'month') AS month"
+_MONTH_NUMBER = "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS month_number"
 
 
 def customer_ltv_cohort(spark: SparkSession, source: str) -> DataFrame:
@@ -55,24 +59,21 @@ def activity_sketches(deliveries: DataFrame) -> DataFrame:
     Unlike distinct counts, sketches can be merged into quarters or intersected to measure retention,
     without going back to the mart. Neither repeated rows nor their order change a sketch.
     """
-    dated = deliveries.where("order_purchase_timestamp IS NOT NULL")
-    months = _with_cohort(_customer_months(dated, F.count("*").alias("n_rows")), "customer_id")
+    purchases = materialize_if_large(deliveries.selectExpr("customer_id", _MONTH).dropna())
+    cohorts = purchases.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    placed = look_up(purchases, cohorts, "customer_id", "inner").selectExpr("*", _MONTH_NUMBER)
     # Sketches skip empty text, so the ids go in as hashes.
     sketch = F.theta_sketch_agg(F.xxhash64("customer_id"), _SKETCH_SIZE_BITS)
-    return months.groupBy("cohort_month", "month_number").agg(
-        F.sum("n_rows").alias("n_rows"), sketch.alias("customers")
-    )
+    return placed.groupBy("cohort_month", "month_number").agg(F.count("*").alias("n_rows"), sketch.alias("customers"))
 
 
 def _customer_months(deliveries: DataFrame, measure: Column) -> DataFrame:
-    month = F.expr("trunc(date(order_purchase_timestamp), 'month') AS month")
-    return deliveries.where("customer_id IS NOT NULL").groupBy("customer_id", month).agg(measure)
+    return deliveries.where("customer_id IS NOT NULL").groupBy("customer_id", F.expr(_MONTH)).agg(measure)
 
 
 def _with_cohort(months: DataFrame, buyer: str) -> DataFrame:
-    return months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(buyer))).selectExpr(
-        "*", "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS month_number"
-    )
+    first_month = F.min("month").over(Window.partitionBy(buyer))
+    return months.withColumn("cohort_month", first_month).selectExpr("*", _MONTH_NUMBER)
 
 
 def _lifetime_value(months: DataFrame, buyer: str, active: str) -> DataFrame:
