@@ -5,19 +5,41 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from latewatch.errors import JobError, RefreshFailed
-from latewatch.ml import encoding, experiments, features, requests, scoring, splitting, training
+from latewatch.ml import (
+    encoding,
+    experiments,
+    features,
+    first_runs,
+    release,
+    requests,
+    scoring,
+    splitting,
+    training,
+    what_if,
+)
 from latewatch.monitoring import drift, fairness, performance
-from latewatch.plans import changes, ingest, marts, quality, refresh, snapshots, staging
+from latewatch.plans import (
+    changes,
+    ingest,
+    marts,
+    quality,
+    quarantine,
+    refresh,
+    serving,
+    snapshots,
+    staging,
+    undeclared,
+)
 from latewatch.reports import adhoc, bi, cohorts, dashboard, exploration, kpis, sellers
 from latewatch.session import build_session
-from latewatch.sources import warehouse
+from latewatch.sources import catalog, warehouse
 from latewatch.streaming import ingest as live_ingest
 from latewatch.streaming import monitoring as live_monitoring
 from latewatch.streaming import orders as live_orders
@@ -34,7 +56,7 @@ JOBS: tuple[Job, ...] = (
     ingest.ingest_feed,
     ingest.ingest_orders_csv,
     ingest.ingest_reviews_csv,
-    ingest.ingest_other_csv,
+    undeclared.ingest_undeclared_csv,
     staging.stg_customers,
     staging.stg_sellers,
     staging.stg_products,
@@ -44,6 +66,8 @@ JOBS: tuple[Job, ...] = (
     staging.stg_order_reviews,
     staging.staging_conversion_report,
     marts.build_marts,
+    serving.publish_mart_catalog,
+    catalog.attach_tables,
     marts.dim_customers,
     marts.dim_sellers,
     marts.fct_order_items,
@@ -60,6 +84,7 @@ JOBS: tuple[Job, ...] = (
     quality.quality_failing_values,
     quality.quality_fanout_audit,
     quality.snapshot_mart_reconciliation,
+    quarantine.quarantine_failing_rows,
     snapshots.build_snapshots,
     snapshots.snapshot_delivery,
     snapshots.snapshot_sellers,
@@ -90,6 +115,8 @@ JOBS: tuple[Job, ...] = (
     exploration.eda_value_outliers,
     exploration.eda_stratified_sample,
     training.train_delay_model,
+    release.release_delay_model,
+    release.model_run_history,
     experiments.fit_logistic_baseline,
     experiments.fit_gradient_boosting,
     experiments.cross_validate_models,
@@ -102,6 +129,13 @@ JOBS: tuple[Job, ...] = (
     scoring.score_requests_batch,
     scoring.score_open_orders,
     scoring.score_scenario_grid,
+    what_if.what_if_promised_days,
+    first_runs.fit_and_score_requests,
+    first_runs.fit_and_stream_requests,
+    first_runs.fit_and_score_open_orders,
+    first_runs.fit_and_score_scenarios,
+    first_runs.fit_and_vary_promised_days,
+    first_runs.train_and_audit,
     performance.risk_decisions,
     performance.model_metrics,
     performance.model_roc_auc,
@@ -113,6 +147,7 @@ JOBS: tuple[Job, ...] = (
     fairness.fairness_by_state,
     fairness.fairness_by_segment,
     drift.drift_report,
+    release.drift_of_requests,
     drift.drift_between_files,
     drift.drift_by_week,
     drift.drift_requests_vs_training,
@@ -135,7 +170,8 @@ JOBS: tuple[Job, ...] = (
 _HELP = {
     "source": "the folder to read from",
     "target": "the folder to publish to; without it the run is a trial and keeps nothing",
-    "model": "the path of a saved model; without it one is fitted first",
+    "model": "the path of a saved model; by default the one that training saved in the target or the source",
+    "order": "features of the order, such as n_items=3 order_total_value=99.90",
     "snapshot": "source is the path of a training snapshot",
     "strict": "exit with an error if a stage fails",
 }
@@ -143,9 +179,9 @@ _HELP = {
 _DEFAULTS = {"strict": True}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job and show its result. Returns 0, or 1 if the job stopped with a ``JobError``."""
-    options = build_parser().parse_args(arguments)
+    options = (parser or build_parser()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("latewatch").setLevel(logging.INFO)
 
@@ -172,7 +208,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Sequence[Job] = JOBS, name: str = "latewatch", purpose: str = "Delivery analytics and delay prediction."
+) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     general = shared.add_argument_group("general options")
     general.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -182,9 +220,9 @@ def build_parser() -> argparse.ArgumentParser:
     general.add_argument("--output", metavar="FOLDER", help="write the whole result to a new Parquet folder")
     general.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print (default: 50)")
 
-    parser = argparse.ArgumentParser(prog="latewatch", description="Delivery analytics and delay prediction on Spark.")
+    parser = argparse.ArgumentParser(prog=name, description=purpose)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, parents=[shared], help=summary, description=description)
@@ -196,7 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
-    """Offer text, numbers, switches and lists. Parameters of other types can be set only from Python."""
+    """Offer text, numbers, switches, lists and mappings. Other parameters can be set only from Python."""
     if kind is Pace:
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
         command.add_argument("--interval", help="keep watching, with a batch every '30 seconds' or the like")
@@ -207,6 +245,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         form = {"type": kind}
     elif get_origin(kind) is Sequence and get_args(kind)[0] in (str, int):
         form = {"type": get_args(kind)[0], "nargs": "+"}
+    elif get_origin(kind) is Mapping:
+        form = {"type": _setting, "nargs": "+", "action": _StoreMapping, "metavar": "NAME=VALUE"}
     else:
         return
     name = parameter.name
@@ -218,6 +258,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(f"--{name.replace('_', '-')}", default=default, help=explanation, **form)
 
 
+class _StoreMapping(argparse.Action):
+    def __call__(self, parser, namespace, pairs, option_string=None) -> None:
+        setattr(namespace, self.dest, dict(pairs))
+
+
 def _without_none(kind: type) -> type:
     return next(part for part in get_args(kind) if part is not NoneType) if isinstance(kind, UnionType) else kind
 

@@ -40,6 +40,14 @@ def parse_json_number(text: Column) -> Column:
     return finite(_cast_if(text, _JSON_NUMBER, "double"))
 
 
+def is_whole(text: Column) -> Column:
+    """Whether a JSON number has no fraction. Judged by its digits, since rounding to a double can lose one."""
+    integer, fraction, exponent = (F.regexp_extract(text, r"(\d+)\.?(\d*)[eE]?(.*)", part) for part in (1, 2, 3))
+    n_significant = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    return ~text.rlike("[.eE]") | (n_significant == 0) | (n_significant <= F.length(integer) + shift)
+
+
 def parse_as(text: Column, data_type: DataType) -> Column:
     """A CSV field as ``data_type``; null if it is malformed or too large. Decimals round half up."""
     if isinstance(data_type, StringType):

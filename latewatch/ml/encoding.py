@@ -46,10 +46,10 @@ class Encoding:
     levels: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, rows: DataFrame) -> Encoding:
-        inputs = input_statistics(rows).take(MAX_MODEL_INPUTS + 1)
-        if len(inputs) > MAX_MODEL_INPUTS:
-            raise TrainingError(f"the categorical features have more than {MAX_MODEL_INPUTS:,} values")
+    def learn(cls, rows: DataFrame, max_inputs: int = MAX_MODEL_INPUTS) -> Encoding:
+        inputs = input_statistics(rows).take(max_inputs + 1)
+        if len(inputs) > max_inputs:
+            raise TrainingError(f"the features make more than {max_inputs:,} inputs; raise max_inputs if they should")
         return cls(
             {row.feature: (row.centre, row.scale) for row in inputs if row.feature in NUMERIC},
             {name: sorted(row.level for row in inputs if row.feature == name) for name in CATEGORICAL},

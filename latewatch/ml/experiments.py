@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.errors import MissingClassError
@@ -16,9 +15,11 @@ from latewatch.ml.features import FEATURES, LABEL, exported, is_complete, labell
 from latewatch.ml.models import (
     CANDIDATES,
     Candidate,
+    FitLimits,
     GradientBoosting,
     LogisticBaseline,
     TrainingSet,
+    load_model,
     save_model,
     with_probability,
 )
@@ -30,10 +31,13 @@ from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 
 
-def fit_on_export(spark: SparkSession, source: str, target: Warehouse, candidate: Candidate) -> PipelineModel:
-    """Fit ``candidate`` on the exported training rows, save it under its name in ``target``, and load it."""
-    model = candidate.fit(TrainingSet.of(labelled_export(spark, source)))
-    return save_model(spark, model, target.path(candidate.name))
+def fit_on_export(
+    spark: SparkSession, source: str, target: Warehouse, candidate: Candidate, limits: FitLimits = FitLimits()
+) -> str:
+    """Fit ``candidate`` on the exported training rows, save it under its name in ``target``, and return its path."""
+    model = candidate.fit(TrainingSet.of(labelled_export(spark, source), limits))
+    save_model(spark, model, target.path(candidate.name))
+    return target.path(candidate.name)
 
 
 def fit_logistic_baseline(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -43,21 +47,27 @@ def fit_logistic_baseline(spark: SparkSession, source: str, target: str | None =
     """
     schema = "term string, coefficient double"
     try:
-        model = fit_on_export(spark, source, Warehouse(spark, target), LogisticBaseline())
+        model = load_model(spark, fit_on_export(spark, source, Warehouse(spark, target), LogisticBaseline()))
     except MissingClassError:
         return literal_rows(spark, [], schema)
     return literal_rows(spark, LogisticBaseline.coefficients(model).items(), schema)
 
 
 def fit_gradient_boosting(
-    spark: SparkSession, source: str, target: str | None = None, trees: int = GradientBoosting.trees
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    trees: int = GradientBoosting.trees,
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
     """Fit and save the class-balanced boosted trees on the exported training set; score the current rows.
 
     The model is saved as ``gradient_boosting``. Without both classes there is no model and no row.
+    ``max_fit_rows`` bounds the rows that are fitted on by a stratified sample.
     """
+    candidate, limits = GradientBoosting(trees=trees), FitLimits(max_fit_rows)
     try:
-        model = fit_on_export(spark, source, Warehouse(spark, target), GradientBoosting(trees=trees))
+        model = load_model(spark, fit_on_export(spark, source, Warehouse(spark, target), candidate, limits))
     except MissingClassError:
         return literal_rows(spark, [], f"row_id bigint, {LABEL} int, probability double")
     current = exported(spark, source, "current").where(is_complete())

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latewatch.errors import SettingError
 from latewatch.sources.schemas import ORDER_FEATURES, TEXT
 from latewatch.sources.warehouse import Warehouse
 
@@ -21,6 +24,17 @@ def is_complete() -> Column:
     return F.expr(" AND ".join([*(f"{name} IS NOT NULL" for name in FEATURES), *numbers]))
 
 
+def with_features(rows: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """``rows`` with some features set to the same ``values`` in all. Numbers may be given as text."""
+    if unknown := [name for name in values if name not in FEATURES]:
+        raise SettingError(f"there is no feature {', '.join(unknown)}; there are {', '.join(FEATURES)}")
+    try:
+        typed = {name: float(value) if name in NUMERIC else str(value) for name, value in values.items()}
+    except ValueError as error:
+        raise SettingError(f"a numeric feature needs a number: {error}") from error
+    return rows.withColumns({name: F.lit(value) for name, value in typed.items()})
+
+
 def has_label() -> Column:
     return F.expr(f"{LABEL} IN (0, 1)")
 

@@ -15,13 +15,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.errors import MissingClassError, MissingTableError, TrainingError
-from latewatch.ml.encoding import INPUTS, Encoding
+from latewatch.errors import MissingClassError, MissingTableError
+from latewatch.ml.encoding import INPUTS, MAX_MODEL_INPUTS, Encoding
 from latewatch.ml.features import FEATURES, LABEL, NUMERIC, SEED, is_complete
+from latewatch.operators.sampling import stratified_sample
 from latewatch.operators.sizing import task_rows
 from latewatch.session import run_together
-from latewatch.sources.scratch import checkpoint, scratch_folder
+from latewatch.sources.scratch import checkpoint, materialize, scratch_folder
 from latewatch.sources.tables import Table
+from latewatch.sources.warehouse import Warehouse
+
+SELECTED_MODEL = "delay_model"
 
 _WEIGHT = "_weight"
 _COLUMNS = {"featuresCol": INPUTS, "labelCol": LABEL, "weightCol": _WEIGHT, "predictionCol": "_prediction"}
@@ -30,26 +34,40 @@ _MIN_ROWS_PER_TASK = 25_000
 _NUMERIC_BINS = 32
 
 
+@dataclass(frozen=True)
+class FitLimits:
+    """Bounds on what a model is fitted on. They do not apply to the rows that it is tested on or scores.
+
+    Boosting passes over its rows 600 times, so ``max_rows`` may cut them to a sample with the same share of late
+    orders. Features that make more than ``max_inputs`` inputs stop the fit with an error.
+    """
+
+    max_rows: int | None = None
+    max_inputs: int = MAX_MODEL_INPUTS
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete, labelled rows, with what every candidate needs to know about them."""
+    """Each distinct complete, labelled row with its ``_copies``, and what every candidate needs to know of them."""
 
     rows: DataFrame
     class_sizes: dict[int, int]
     encoding: Encoding
 
     @classmethod
-    def of(cls, rows: DataFrame) -> TrainingSet:
-        """Fitting reads ``rows`` several times, so they should come straight from stored files."""
+    def of(cls, rows: DataFrame, limits: FitLimits = FitLimits()) -> TrainingSet:
+        """This reads ``rows`` several times, so they should come straight from stored files."""
         rows = rows.selectExpr(*FEATURES, LABEL)
+        if limits.max_rows is not None:
+            rows = materialize(stratified_sample(rows, LABEL, limits.max_rows, SEED))
         passes = {
             "class_sizes": lambda: dict(rows.groupBy(LABEL).count().collect()),
-            "encoding": lambda: Encoding.learn(rows),
+            "encoding": lambda: Encoding.learn(rows, limits.max_inputs),
         }
-        training = cls(rows, **run_together(rows.sparkSession, passes))
-        if set(training.class_sizes) != {0, 1}:
+        learned = run_together(rows.sparkSession, passes)
+        if set(learned["class_sizes"]) != {0, 1}:
             raise MissingClassError("a model needs both late and punctual orders to learn from")
-        return training
+        return cls(checkpoint(_laid_out(rows, sum(learned["class_sizes"].values()))), **learned)
 
     @property
     def size(self) -> int:
@@ -64,19 +82,16 @@ class TrainingSet:
         late, punctual = (self.size / (2 * self.class_sizes[label]) if balanced else 1.0 for label in (1, 0))
         weight = F.col("_copies") * F.when(F.col(LABEL) == 1, late).otherwise(punctual)
         encoder = Pipeline(stages=stages).fit(self.rows)
-        inputs = encoder.transform(self._laid_out()).select(INPUTS, LABEL, weight.alias(_WEIGHT))
-        return encoder.stages, checkpoint(inputs)
+        return encoder.stages, checkpoint(encoder.transform(self.rows).select(INPUTS, LABEL, weight.alias(_WEIGHT)))
 
-    def _laid_out(self) -> DataFrame:
-        """Each distinct row with its number of copies.
 
-        They are placed and ordered by their values alone, so the same rows give the same model however stored.
-        """
-        spark, columns = self.rows.sparkSession, self.rows.columns
-        worthwhile = min(math.ceil(self.size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        tasks = max(worthwhile, math.ceil(self.size / max(task_rows(spark), _MIN_ROWS_PER_TASK)))
-        distinct = self.rows.groupBy(columns).agg(F.count("*").alias("_copies"))
-        return distinct.repartition(tasks, *columns).sortWithinPartitions(columns)
+def _laid_out(rows: DataFrame, size: int) -> DataFrame:
+    """The distinct rows, placed and ordered by their values alone: the same rows give the same model however stored."""
+    spark = rows.sparkSession
+    worthwhile = min(math.ceil(size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = max(worthwhile, math.ceil(size / max(task_rows(spark), _MIN_ROWS_PER_TASK)))
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
+    return distinct.repartition(tasks, *rows.columns).sortWithinPartitions(rows.columns)
 
 
 @dataclass(frozen=True)
@@ -123,7 +138,8 @@ class GradientBoosting:
         # Every value of a feature needs a bin of its own, and so do the unseen ones together.
         bins = 1 + max(map(len, training.encoding.levels.values()))
         if inputs.count() < bins:
-            raise TrainingError("trees cannot be grown on rows that all differ in one categorical feature")
+            # Spark allows no more bins than rows. Two halves of each row weigh the same, and are enough.
+            inputs = inputs.union(inputs).withColumn(_WEIGHT, F.col(_WEIGHT) / 2)
         classifier = GBTClassifier(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -150,17 +166,20 @@ def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("probability", late).selectExpr(*rows.columns, "probability")
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
-    """Make ``model`` the one at ``path``, and return it as read back from there.
-
-    Until it is wholly written, readers get the earlier one.
-    """
-    Table(spark, path).commit(model.save)
-    return load_model(spark, path)
+def save_model(spark: SparkSession, model: PipelineModel, path: str, note: str = "") -> None:
+    """Make ``model`` the one at ``path``. Until it is wholly written, readers get the earlier one."""
+    Table(spark, path).commit(model.save, note=note)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    saved = Table(spark, path).latest()
+def load_model(spark: SparkSession, *paths: str) -> PipelineModel:
+    """The model at the first of ``paths`` that has one."""
+    saved = next(filter(None, (Table(spark, path).latest() for path in paths)), None)
     if saved is None:
-        raise MissingTableError(f"there is no model at {path}; train one first")
+        raise MissingTableError(f"there is no model at {' or '.join(paths)}; train one first")
     return PipelineModel.load(saved.path)
+
+
+def serving_model(spark: SparkSession, path: str | None, *folders: str | None) -> PipelineModel:
+    """The model at ``path``, or by default the one that training selected in the first of ``folders`` that has one."""
+    defaults = (Warehouse(spark, folder).path(SELECTED_MODEL) for folder in dict.fromkeys(folders) if folder)
+    return load_model(spark, path) if path else load_model(spark, *defaults)

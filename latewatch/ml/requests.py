@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.functions.parsing import parse_json_number
+from latewatch.functions.parsing import is_whole, parse_json_number
 from latewatch.ml.features import CATEGORICAL, FEATURES, NUMERIC
 from latewatch.sources.schemas import INT, ORDER_FEATURES
 from latewatch.sources.warehouse import Warehouse
@@ -14,11 +14,18 @@ from latewatch.sources.warehouse import Warehouse
 RANGES = {"purchase_month": (1, 12), "purchase_day_of_week": (0, 6)}
 _INT_RANGE = (-(2**31), 2**31 - 1)
 
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 _STRICT_JSON = {
+    **_ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The parser's limit on the length of a name cannot be raised. Names of a fifth of it are far longer than any feature's.
+_LONG_NAME_LENGTH = 10_000
+_LONG_NAME = rf'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_NAME_LENGTH},}}+'
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,}])"
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -26,10 +33,15 @@ def validate(requests: DataFrame) -> DataFrame:
 
     ``errors`` names the failing features, or is 'body' where that is no single, well-formed object.
     """
-    values = [parse_json_number(F.col(f"_members.{name}")).alias(name) for name in NUMERIC]
+    counts = [name for name in NUMERIC if ORDER_FEATURES[name].dataType == INT]
+    texts = {name: F.col(f"_members.{name}") for name in NUMERIC}
+    values = [
+        (F.when(is_whole(text), parse_json_number(text)) if name in counts else parse_json_number(text)).alias(name)
+        for name, text in texts.items()
+    ]
     values += [F.expr(f"if(_marked.` {name}` LIKE ' %', _members.{name}, NULL) AS {name}") for name in CATEGORICAL]
     typed = _with_members(requests).select("*", _once(F.struct(*values)))
-    typed = typed.withColumns({name: _whole_number(name) for name in NUMERIC if ORDER_FEATURES[name].dataType == INT})
+    typed = typed.withColumns({name: _within_range(name) for name in counts})
     failing = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in sorted(FEATURES))
     is_valid = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
     return typed.selectExpr(
@@ -62,12 +74,13 @@ def _with_members(requests: DataFrame) -> DataFrame:
     one of the two. ``_marked`` also gets a space after every quote, so that only its strings start with one.
     """
     members = ", ".join(f"{name} string" for name in FEATURES)
-    in_braces = F.expr("""concat('{"members":', body, '}')""")
+    body = _without_long_names(F.col("body"))
+    in_braces = F.concat(F.lit('{"members":'), _with_exact_fractions(body), F.lit("}"))
     marked = ", ".join(f"` {name}` string" for name in CATEGORICAL)
-    in_brackets = F.expr("""concat('[', replace(body, '"', '" '), ']')""")
+    in_brackets = F.concat(F.lit("["), F.replace(body, F.lit('"'), F.lit('" ')), F.lit("]"))
     readings = F.struct(
         F.from_json(in_braces, f"members struct<{members}>, malformed string", _STRICT_JSON).alias("_first"),
-        F.from_json(in_brackets, f"array<struct<{marked}>>").alias("_second"),
+        F.from_json(in_brackets, f"array<struct<{marked}>>", _ANY_SIZE).alias("_second"),
     )
     is_single = "_first.malformed IS NULL AND array_size(_second) = 1"
     return requests.select("*", _once(readings)).selectExpr(
@@ -77,11 +90,23 @@ def _with_members(requests: DataFrame) -> DataFrame:
     )
 
 
+def _without_long_names(body: Column) -> Column:
+    """The body with every very long, valid name of a member emptied."""
+    emptied = F.regexp_replace(body, rf'("){_LONG_NAME}(")(?=\s*:)|({_STRING})', "$1$2$3")
+    return F.when(F.octet_length(body) > _LONG_NAME_LENGTH, emptied).otherwise(body)
+
+
+def _with_exact_fractions(body: Column) -> Column:
+    """The body with its members' fractions in quotes, if the parser might round one of them to a whole number."""
+    up_to_next = rf'\G((?:[^"]++|{_STRING}(?!\s*:\s*{_FRACTION}))*+{_STRING}\s*:\s*)({_FRACTION})'
+    return F.when(body.rlike("[eE]-|000|999"), F.regexp_replace(body, up_to_next, '$1"$2"')).otherwise(body)
+
+
 def _once(fields: Column) -> Column:
     """A struct's fields as columns. Behind this generator, later filters cannot make Spark compute them again."""
     return F.inline_outer(F.array(fields))
 
 
-def _whole_number(name: str) -> Column:
+def _within_range(name: str) -> Column:
     lowest, highest = RANGES.get(name, _INT_RANGE)
-    return F.expr(f"if({name} = rint({name}) AND {name} BETWEEN {lowest} AND {highest}, int({name}), NULL)")
+    return F.expr(f"if({name} BETWEEN {lowest} AND {highest}, int({name}), NULL)")

@@ -1,12 +1,11 @@
 """Answering "will this order be late?" for logged requests, open orders and what-if scenarios.
 
-Every job takes the path of any saved delay ``model``, and stops before it writes anything if there is none
-at that path. Where no path is given, the logistic baseline is first fitted on the exports in ``source``.
+Every job uses the model that training saved in its target or else its source, unless it is given the path of another
+saved ``model``. If that is missing, the job stops before it writes anything.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -16,18 +15,16 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.delay import purchase_features
 from latewatch.functions.risk import ANSWER_COLUMNS, answer_columns
-from latewatch.ml.experiments import fit_on_export
-from latewatch.ml.features import FEATURES, labelled_export
-from latewatch.ml.models import LogisticBaseline, load_model, with_probability
+from latewatch.ml.features import FEATURES, labelled_export, with_features
+from latewatch.ml.models import serving_model, with_probability
 from latewatch.ml.requests import logged_requests, validate
+from latewatch.ml.training import DRIFT_REFERENCE
 from latewatch.operators.sizing import materialize_if_large
 from latewatch.plans.models import Models
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize
 from latewatch.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 # The statuses of orders that are still under way.
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 
@@ -47,14 +44,6 @@ TYPICAL_ORDER = {
 }
 
 
-def scoring_model(spark: SparkSession, source: str, model: str | None) -> PipelineModel:
-    """The model saved at the path ``model``; by default the baseline, freshly fitted, saved and loaded."""
-    if model is None:
-        log.info("no model is named, so the logistic baseline is fitted on the exports first")
-        return fit_on_export(spark, source, Warehouse(spark), LogisticBaseline())
-    return load_model(spark, model)
-
-
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Validated requests. Only the rejected ones keep their body, for the quarantine."""
     return validate(requests).withColumn("body", F.expr("nvl2(errors, body, NULL)"))
@@ -83,7 +72,7 @@ def score_requests_batch(
     spark: SparkSession, source: str, target: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Answer each logged request once: replaces ``scored_requests`` and ``quarantined_requests``."""
-    classifier = scoring_model(spark, source, model)
+    classifier = serving_model(spark, model, target, source)
     checked = materialize(checked_requests(logged_requests(spark, source)))
     outputs = Warehouse(spark, target)
     writes = {
@@ -98,7 +87,7 @@ def score_open_orders(spark: SparkSession, source: str, model: str | None = None
 
     An order with several payments or addresses has several candidates, and the riskiest one counts.
     """
-    classifier = scoring_model(spark, source, model)
+    classifier = serving_model(spark, model, source)
     # Open orders are the newest, so they are looked up in the raw tables and not in marts that may lag behind.
     models = Models.at(spark, source)
     is_open = F.col("order_status").isin(*OPEN_STATUSES) & F.col("order_id").isNotNull()
@@ -123,13 +112,13 @@ def score_scenario_grid(
     seller_states: Sequence[str] = SCENARIO_SELLER_STATES,
     categories: Sequence[str] | None = None,
     payment_types: Sequence[str] = SCENARIO_PAYMENT_TYPES,
-    order: Mapping[str, float] | None = None,
+    order: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Score every choice of the what-if form at once.
 
     ``categories`` defaults to the four commonest in training; ``order`` overrides parts of the typical order.
     """
-    classifier = scoring_model(spark, source, model)
+    classifier = serving_model(spark, model, source)
     choices = {
         "purchase_month": months,
         "customer_state": customer_states,
@@ -141,10 +130,12 @@ def score_scenario_grid(
     for name, values in choices.items():
         if values is not None:
             grid = grid.withColumn(name, F.explode(F.lit(list(values))))
-    grid = grid.withColumns({name: F.lit(value) for name, value in {**TYPICAL_ORDER, **(order or {})}.items()})
+    grid = with_features(grid, {**TYPICAL_ORDER, **(order or {})})
     return with_probability(classifier, grid).select(*choices, *answer_columns(F.col("probability")))
 
 
 def _commonest_categories(spark: SparkSession, source: str) -> DataFrame:
-    counts = labelled_export(spark, source).groupBy("primary_product_category").count()
+    tables = Warehouse(spark, source)
+    trained_on = tables.read(DRIFT_REFERENCE) if tables.has(DRIFT_REFERENCE) else labelled_export(spark, source)
+    counts = trained_on.groupBy("primary_product_category").count()
     return counts.orderBy(F.desc("count"), "primary_product_category").limit(SCENARIO_CATEGORY_COUNT).drop("count")

@@ -33,11 +33,14 @@ def assign_orders(rows: DataFrame, seed: int = SEED) -> DataFrame:
     tested on an order that it was trained on.
     """
     orders = rows.groupBy("order_id").agg(F.max(LABEL).alias(LABEL), F.count("*").alias("n_rows"))
+    return with_split(orders, "order_id", seed)
+
+
+def with_split(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
+    """Hold out a fifth of each class of rows with a unique ``key``, as ``split``, and deal the rest a ``cv_fold``."""
     is_test = f"position <= round({TEST_SHARE} * group_size)"
-    return with_random_position(orders, "order_id", LABEL, seed).selectExpr(
-        "order_id",
-        LABEL,
-        "n_rows",
+    return with_random_position(rows, key, LABEL, seed).selectExpr(
+        *rows.columns,
         f"if({is_test}, 'test', 'train') AS split",
         f"if({is_test}, NULL, int((group_size - position) % {FOLDS} + 1)) AS cv_fold",
     )

@@ -6,6 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,20 +14,37 @@ from pyspark.sql import functions as F
 
 from latewatch.errors import MissingClassError, SourceError, TrainingError
 from latewatch.ml.features import CATEGORICAL, FEATURES, LABEL
-from latewatch.ml.models import CANDIDATES, Candidate, TrainingSet, save_model, with_probability
+from latewatch.ml.models import (
+    CANDIDATES,
+    SELECTED_MODEL,
+    Candidate,
+    FitLimits,
+    TrainingSet,
+    save_model,
+    with_probability,
+)
 from latewatch.ml.splitting import FOLDS, split_rows
 from latewatch.monitoring.metrics import CONFUSION, RATES, evaluate
-from latewatch.monitoring.run_log import log_run
+from latewatch.monitoring.run_log import log_run, new_run_id
 from latewatch.operators.frames import literal_rows, union_all
 from latewatch.plans.models import delivery_mart
 from latewatch.session import run_together
 from latewatch.sources.scratch import materialize, scratch_scope
 from latewatch.sources.warehouse import Warehouse, read_rows
 
-SELECTED_MODEL = "delay_model"
 DRIFT_REFERENCE = "drift_reference"
 
 
+class Comparison(NamedTuple):
+    """Fitted candidates, the rows that they were fitted and tested on, and a report with a row for each."""
+
+    train: DataFrame
+    test: DataFrame
+    models: dict[Candidate, PipelineModel]
+    best: Candidate
+    report: DataFrame
+
+
 def train_delay_model(
     spark: SparkSession,
     source: str,
@@ -34,14 +52,19 @@ def train_delay_model(
     snapshot: bool = False,
     folds: bool = False,
     candidates: Sequence[Candidate] = CANDIDATES,
+    max_fit_rows: int | None = None,
+    max_inputs: int = FitLimits.max_inputs,
 ) -> DataFrame:
     """Train both classifiers on the delivery mart, compare them on held-out orders and save the better one.
 
-    Publishes the model as ``delay_model`` and its training rows as ``drift_reference``, and adds each
-    candidate's parameters and metrics to ``model_runs``. With ``snapshot``, ``source`` is the path of a training
-    snapshot. ``folds`` adds five-fold cross-validation on the training side.
+    Publishes the model as ``delay_model`` and its training rows as ``drift_reference``. Each candidate's
+    parameters, metrics and own model are kept in ``model_runs``. With ``snapshot``, ``source`` is the path of a
+    training snapshot. ``folds`` adds five-fold cross-validation on the training side. ``max_fit_rows`` bounds the
+    rows that are fitted on by a stratified sample; all held-out rows are tested on in any case. More than
+    ``max_inputs`` categorical values stop the job.
     """
-    return train_and_publish(training_input(spark, source, snapshot), Warehouse(spark, target), candidates, folds)
+    mart, limits = training_input(spark, source, snapshot), FitLimits(max_fit_rows, max_inputs)
+    return train_and_publish(mart, Warehouse(spark, target), candidates, folds, limits)
 
 
 def training_input(spark: SparkSession, source: str, snapshot: bool = False) -> DataFrame:
@@ -57,21 +80,32 @@ def training_input(spark: SparkSession, source: str, snapshot: bool = False) ->
 
 @scratch_scope()
 def train_and_publish(
-    mart: DataFrame, target: Warehouse, candidates: Sequence[Candidate] = CANDIDATES, folds: bool = False
+    mart: DataFrame,
+    target: Warehouse,
+    candidates: Sequence[Candidate] = CANDIDATES,
+    folds: bool = False,
+    limits: FitLimits = FitLimits(),
 ) -> DataFrame:
-    """Fit the candidates on 80% of the orders, test them on the rest, and publish the one with the best F1.
+    """Fit the candidates on 80% of the orders, test them on the rest, and publish the one with the best F1."""
+    comparison = compare_candidates(materialize(split_rows(mart)), candidates, folds, limits)
+    publish_training(comparison, target)
+    return comparison.report.drop("parameters")
+
+
+def compare_candidates(
+    rows: DataFrame, candidates: Sequence[Candidate], folds: bool = False, limits: FitLimits = FitLimits()
+) -> Comparison:
+    """Fit the candidates on the stored ``rows`` whose ``split`` is 'train', and test them on the others.
 
     F1 decides because few orders are late: a model that never warns has a fine accuracy, and can have a
     fine AUC. Of two with the same F1, the earlier candidate wins.
     """
-    spark = target.spark
-    rows = materialize(split_rows(mart))
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     n_rows, late_rate, n_test = rows.selectExpr("count(*)", f"avg({LABEL})", "count_if(split = 'test')").first()
     if not n_test:
         raise TrainingError(f"{n_rows} complete rows are too few to hold any orders out")
 
-    models = fit_all(train, candidates)
+    models = fit_all(train, candidates, limits)
     measured = evaluate(score_all(models, test), ["model_name"]).selectExpr(
         "model_name",
         f"{n_rows}L AS n_rows",
@@ -83,28 +117,50 @@ def train_and_publish(
         "roc_auc",
     )
     if folds:
-        spread = cross_validate(train, candidates).select("model_name", "cv_auc_mean", "cv_auc_std").distinct()
+        spread = cross_validate(train, candidates, limits).select("model_name", "cv_auc_mean", "cv_auc_std").distinct()
         measured = measured.join(spread, "model_name")
     figures = {row.model_name: row for row in measured.collect()}
     best = max(candidates, key=lambda candidate: figures[candidate.name].f1)
     report = literal_rows(
-        spark,
-        [(*figures[each.name], each == best, json.dumps(asdict(each))) for each in candidates],
+        rows.sparkSession,
+        [(*figures[each.name], each == best, json.dumps(asdict(each) | asdict(limits))) for each in candidates],
         f"{measured.schema.toNullable().toDDL()}, selected boolean, parameters string",
     )
+    return Comparison(train, test, models, best, report)
+
 
-    outputs = {
-        "model": partial(save_model, spark, models[best], target.path(SELECTED_MODEL)),
-        "reference": partial(target.table(DRIFT_REFERENCE).replace, train.selectExpr(*FEATURES, LABEL)),
-        "log": partial(log_run, target, "training", report),
+def publish_training(comparison: Comparison, target: Warehouse) -> list[str]:
+    """Save and log every candidate under a new run id, put the best in service, and return the ids.
+
+    The log names only models that are saved, and the model in service changes last, noting its run id.
+    """
+    spark, run_ids = target.spark, {candidate: new_run_id() for candidate in comparison.models}
+    runs = [(candidate.name, run_id, run_path(target, run_id)) for candidate, run_id in run_ids.items()]
+    saves = {
+        candidate: partial(save_model, spark, model, run_path(target, run_ids[candidate]))
+        for candidate, model in comparison.models.items()
     }
-    run_together(spark, outputs)
-    return report.drop("parameters")
+
+    def write_all(folder: str) -> None:
+        run_together(spark, saves | {folder: partial(comparison.models[comparison.best].save, folder)})
+        saved = literal_rows(spark, runs, "model_name string, run_id string, model_path string")
+        log_run(target, "training", comparison.report.join(saved, "model_name"))
+        target.table(DRIFT_REFERENCE).replace(comparison.train.selectExpr(*FEATURES, LABEL))
+
+    target.table(SELECTED_MODEL).commit(write_all, note=run_ids[comparison.best])
+    return list(run_ids.values())
 
 
-def fit_all(rows: DataFrame, candidates: Sequence[Candidate]) -> dict[Candidate, PipelineModel]:
+def run_path(target: Warehouse, run_id: str) -> str:
+    """Where the model of a logged run lies. Any job that takes a ``model`` takes this path."""
+    return target.path(f"models/{run_id}")
+
+
+def fit_all(
+    rows: DataFrame, candidates: Sequence[Candidate], limits: FitLimits = FitLimits()
+) -> dict[Candidate, PipelineModel]:
     """Fit the candidates side by side, on one shared preparation of ``rows``."""
-    training = TrainingSet.of(rows)
+    training = TrainingSet.of(rows, limits)
     return run_together(rows.sparkSession, {each: partial(each.fit, training) for each in candidates})
 
 
@@ -118,7 +174,9 @@ def score_all(models: Mapping[Candidate, PipelineModel], rows: DataFrame) -> Dat
     )
 
 
-def cross_validate(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES) -> DataFrame:
+def cross_validate(
+    rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES, limits: FitLimits = FitLimits()
+) -> DataFrame:
     """Each candidate's AUC on each ``cv_fold`` of ``rows``, with the mean and deviation over the folds.
 
     Encoding and model are fitted on the other folds, without class weights, which barely move an AUC. It is
@@ -130,7 +188,7 @@ def cross_validate(rows: DataFrame, candidates: Sequence[Candidate] = CANDIDATES
 
     def areas(fold: int) -> dict[str, float | None]:
         try:
-            models = fit_all(rows.where(f"cv_fold <> {fold}"), unweighted)
+            models = fit_all(rows.where(f"cv_fold <> {fold}"), unweighted, limits)
         except MissingClassError:
             return {}
         held_out = score_all(models, rows.where(f"cv_fold = {fold}"))

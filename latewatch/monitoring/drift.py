@@ -94,7 +94,7 @@ def drift_between_files(
     """
     sides = read_rows(spark, reference), read_rows(spark, current)
     report = significance_tests(*sides) if small_samples else measure_drift(*sides, threshold)
-    return _publish(report, Warehouse(spark, target))
+    return publish_drift(report, Warehouse(spark, target))
 
 
 def drift_report(
@@ -106,7 +106,7 @@ def drift_report(
     Text, and numbers with at most five values, are compared as categories.
     """
     reference, current = (side.selectExpr(*FEATURES, LABEL) for side in _exported_sides(spark, source))
-    return _publish(measure_drift(reference, current, threshold), Warehouse(spark, target))
+    return publish_drift(measure_drift(reference, current, threshold), Warehouse(spark, target))
 
 
 def drift_requests_vs_training(spark: SparkSession, source: str) -> DataFrame:
@@ -211,7 +211,8 @@ def _compare(
     return distances.compare(*sides, [*numeric, *categorical], by)
 
 
-def _publish(report: DataFrame, target: Warehouse) -> DataFrame:
+def publish_drift(report: DataFrame, target: Warehouse) -> DataFrame:
+    """Replace ``drift_report``, and log a warning if the data set has drifted."""
     stored = target.table("drift_report").replace(report)
     if drifted := stored.where("drifted AND dataset_drift").collect():
         log.warning("the data set has drifted in %s", ", ".join(sorted(row.column_name for row in drifted)))

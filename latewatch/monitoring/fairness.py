@@ -8,9 +8,9 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.ml.models import load_model, with_probability
-from latewatch.ml.splitting import split_rows, trainable_rows
-from latewatch.ml.training import SELECTED_MODEL, train_and_publish, training_input
+from latewatch.ml.models import serving_model, with_probability
+from latewatch.ml.splitting import split_rows
+from latewatch.ml.training import training_input
 from latewatch.monitoring.metrics import CONFUSION, confusion, rate, with_rates
 from latewatch.monitoring.performance import scored_rows
 from latewatch.operators.running import with_running_totals
@@ -24,9 +24,9 @@ ALERT_RATIO = Fraction(7, 10)
 # The recall of a smaller group is mostly noise.
 MIN_GROUP_ROWS = 30
 SEGMENTS = ("primary_seller_state", "primary_product_category", "payment_type")
+FAIRNESS_ALERT = "fairness_alert"
 
 _GLOBAL_RATES = ("global_recall", "global_precision", "global_f1")
-_MAX_NAMES_IN_ALERT = 100
 
 
 def recall_audit(
@@ -79,18 +79,17 @@ def fairness_by_segment(
     )
 
 
-def fairness_report(spark: SparkSession, source: str, model: str | None = None, snapshot: bool = False) -> DataFrame:
+def fairness_report(
+    spark: SparkSession, source: str, model: str | None = None, snapshot: bool = False, target: str | None = None
+) -> DataFrame:
     """Rebuild the test set, apply the saved delay model and flag states where it finds too few late orders.
 
-    ``source`` and ``snapshot`` are as for the training job. It is an error if no model is saved at the path
-    ``model``; without a path, one is trained first. Flagged states are also named in a logged warning.
+    ``source`` and ``snapshot`` are as for the training job. The model is the one that training saved in ``target`` or
+    else ``source``, or the one at the path ``model``; without it the job stops. Every flagged state is published in
+    ``fairness_alert`` and named in a logged warning.
     """
+    classifier = serving_model(spark, model, target, source)
     mart = training_input(spark, source, snapshot)
-    if model is None:
-        scratch, mart = Warehouse(spark), materialize(trainable_rows(mart))
-        train_and_publish(mart, scratch)
-        model = scratch.path(SELECTED_MODEL)
-    classifier = load_model(spark, model)
     scored = with_probability(classifier, split_rows(mart).where("split = 'test'"))
     report = materialize(
         recall_audit(scored, ["customer_state"]).selectExpr(
@@ -107,8 +106,8 @@ def fairness_report(spark: SparkSession, source: str, model: str | None = None,
             *_GLOBAL_RATES,
         )
     )
-    if flagged := report.where("flagged").orderBy("position").take(_MAX_NAMES_IN_ALERT):
-        states = ", ".join(f"{row.customer_state} ({row.recall:.0%})" for row in flagged)
-        states += " and any further states flagged in the report" if len(flagged) == _MAX_NAMES_IN_ALERT else ""
-        log.warning("recall is far below the overall %.0f%% in %s", 100 * flagged[0].global_recall, states)
+    alert = Warehouse(spark, target).table(FAIRNESS_ALERT).replace(report.where("flagged"))
+    for state in alert.toLocalIterator():
+        message = "recall in %s (%.0f%%) is far below the overall %.0f%%"
+        log.warning(message, state.customer_state, 100 * state.recall, 100 * state.global_recall)
     return report

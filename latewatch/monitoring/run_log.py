@@ -5,24 +5,21 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from latewatch.sources.schemas import MODEL_RUNS
 from latewatch.sources.warehouse import Warehouse
 
 RUN_LOG = "model_runs"
 
-_LOGGED = {
-    "model_name": "string",
-    "parameters": "string",
-    "selected": "boolean",
-    **dict.fromkeys(("accuracy", "precision", "recall", "f1", "roc_auc", "cv_auc_mean", "cv_auc_std"), "double"),
-}
+
+def new_run_id() -> str:
+    return uuid.uuid4().hex
 
 
 def log_run(warehouse: Warehouse, job: str, results: DataFrame) -> None:
-    """Append ``results`` under a new run id. What the run did not measure is logged as null."""
-    values = (
-        f"cast({name if name in results.columns else 'NULL'} AS {data_type}) AS {name}"
-        for name, data_type in _LOGGED.items()
-    )
-    run = (f"'{uuid.uuid4().hex}' AS run_id", "current_timestamp() AS logged_at", f"'{job}' AS job")
-    warehouse.table(RUN_LOG).append(results.selectExpr(*run, *values))
+    """Append ``results``, under one new run id unless they bring their own. What they lack is logged as null."""
+    given = {"run_id": F.lit(new_run_id()), "logged_at": F.current_timestamp(), "job": F.lit(job)}
+    given |= {name: results[name] for name in results.columns}
+    values = (given.get(column.name, F.lit(None)).cast(column.dataType).alias(column.name) for column in MODEL_RUNS)
+    warehouse.table(RUN_LOG).append(results.select(*values))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.ml import scoring
+from latewatch.ml.models import serving_model
 from latewatch.ml.requests import validate
 from latewatch.session import run_together
 from latewatch.sources.warehouse import Warehouse
@@ -25,9 +26,9 @@ def stream_score_requests(
     """Answer each request once, however late or often it arrives, and quarantine the invalid ones.
 
     Appends to ``live_scored_requests`` and ``live_quarantined_requests``, and returns the rows of both.
-    ``model`` is the path of a saved model, as for batch scoring.
+    The model is found as for batch scoring.
     """
-    classifier = scoring.scoring_model(spark, source, model)
+    classifier = serving_model(spark, model, target, source)
     outputs = Warehouse(spark, target)
     scored, quarantined = outputs.table("live_scored_requests"), outputs.table("live_quarantined_requests")
 

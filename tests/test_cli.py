@@ -20,6 +20,8 @@ def test_every_job_has_a_help_text(capsys):
 def test_options_follow_the_parameters_of_the_job():
     options = cli.build_parser().parse_args(["score_scenario_grid", "tables", "--months", "1", "12", "--conf", "a=b=c"])
     assert (options.source, options.model, options.months, options.conf) == ("tables", None, [1, 12], [("a", "b=c")])
+    options = cli.build_parser().parse_args(["what_if_promised_days", "x", "--order", "n_items=3", "payment_type=a"])
+    assert options.order == {"n_items": "3", "payment_type": "a"}
 
 
 def test_a_result_is_shown_and_written(spark, small_data, tmp_path, capsys):

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 
-from latewatch.errors import MissingTableError
-from latewatch.ml import scoring
+from latewatch.errors import MissingTableError, SettingError
+from latewatch.ml import first_runs, scoring
 from latewatch.ml.experiments import fit_logistic_baseline
 from latewatch.ml.features import FEATURES
+from latewatch.ml.release import drift_of_requests
 from latewatch.ml.requests import validate
+from latewatch.ml.what_if import what_if_promised_days
+from latewatch.monitoring.fairness import fairness_report
 from latewatch.operators.frames import literal_rows
 from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.requests import stream_score_requests
@@ -23,6 +27,14 @@ from tests.marketplace import VALID_REQUEST, request_body
 from tests.stopping import stopped_before_commit
 
 VALID = request_body()
+TYPICAL_ORDER = {
+    "estimated_delivery_days": 15,
+    "order_total_value": 150,
+    "avg_freight_value": 25,
+    "n_items": 1,
+    "payment_installments": 3,
+    "purchase_day_of_week": 3,
+}
 
 
 def with_member(member: str) -> str:
@@ -37,6 +49,11 @@ ERRORS_BY_BODY = {
     request_body(extra={"n_items": "x", "deep": [[{}]]}, malformed="no", members=1, note="é" * 100_000): None,
     with_member('"purchase_month": 13, "purchase_month": 12, "x": {"a": 1, "a": 2}'): None,
     with_member('"N_ITEMS": "x"'): None,
+    with_member(f'"deep": {"[" * 1100}{"]" * 1100}, "long": {"7" * 1200}, "{"n" * 60_000}": 1'): None,
+    with_member('"n_items": 0.0300e2, "payment_installments": 400e-2, "purchase_day_of_week": -0.0e-400'): None,
+    with_member('"x": "a\\": 1.0001, \\"b", "order_total_value": 1.0005'): None,
+    with_member('"n_items": 1e-400, "purchase_month": 3.00000000000000000001'): "n_items,purchase_month",
+    with_member('"n_items": "2.99999999999999999999", "payment_type": 1.0001'): "n_items,payment_type",
     with_member('"purchase_month": 13'): "purchase_month",
     with_member('"payment_type": null'): "payment_type",
     with_member('"payment_type": {"a": 1, "a": 2}'): "payment_type",
@@ -51,6 +68,7 @@ ERRORS_BY_BODY = {
     **dict.fromkeys([None, "", "null", "7", '"text"', "[]", f"[{VALID}]", VALID[:-1], VALID.replace('"', "'")], "body"),
     **dict.fromkeys([VALID + trailing for trailing in ("x", "}", "]", VALID, f",{VALID}", ', "a": 1')], "body"),
     **dict.fromkeys(map(with_member, ["", '"x": NaN', '"x": 01', '"x": "a\nb"', '"x": "\\q"', "x: 1"]), "body"),
+    **dict.fromkeys(map(with_member, ['"x": 01.0001', '"x": 1.0001.5', f'"{"n" * 60_000}\\q": 1']), "body"),
 }
 
 
@@ -101,6 +119,15 @@ def test_nothing_is_written_without_the_model(spark, small_data, tmp_path, job):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(
+    "job", [scoring.score_requests_batch, stream_score_requests, fairness_report, drift_of_requests]
+)
+def test_no_substitute_is_fitted_for_what_training_has_not_saved(spark, small_data, tmp_path, job):
+    with pytest.raises(MissingTableError, match="no model|no table drift_reference"):
+        job(spark, small_data, target=str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.parametrize(("session", "data"), [("spark", "medium_data"), ("strained", "awkward_data")])
 def test_an_open_order_gets_the_risk_of_its_riskiest_candidate(request, session, data, model, exact):
     folder = request.getfixturevalue(data)
@@ -131,16 +158,54 @@ def test_an_open_order_gets_the_risk_of_its_riskiest_candidate(request, session,
         assert (level is None) == (n_candidates == 0)
 
 
-def test_the_what_if_grid_is_scored_by_a_fresh_baseline_unless_a_model_is_named(spark, medium_data, exact):
-    grid = scoring.score_scenario_grid(spark, medium_data).collect()
-    assert len({each[:5] for each in grid}) == len(grid) == 6720
-    expected = exact.probabilities([{**scoring.TYPICAL_ORDER, **each.asDict()} for each in grid])
+def test_the_what_if_grid_has_every_choice_of_the_form(spark, medium_data, exact):
+    grid = first_runs.fit_and_score_scenarios(spark, medium_data).collect()
+    commonest = """
+        SELECT primary_product_category AS name FROM ${complete_exports} WHERE is_training
+        GROUP BY name ORDER BY count(*) DESC, name LIMIT 4
+    """
+    choices = product(
+        range(1, 13),
+        ["SP", "RJ", "MG", "BA", "PA", "AM", "RS"],
+        ["SP", "RJ", "MG", "SC", "PR"],
+        [each["name"] for each in query(medium_data, commonest)],
+        ["credit_card", "boleto", "voucher", "debit_card"],
+    )
+    assert sorted(each[:5] for each in grid) == sorted(choices) and len(grid) == 6720
+    assert scoring.TYPICAL_ORDER == TYPICAL_ORDER
+    expected = exact.probabilities([{**TYPICAL_ORDER, **each.asDict()} for each in grid])
     assert np.abs(np.array([each.delay_probability for each in grid]) - expected).max() < 0.002
 
 
 def test_the_what_if_grid_takes_its_choices_as_parameters(spark, tmp_path, model, exact):
     choices = {"months": [2, 11], "customer_states": ["unseen"], "seller_states": ["SP"], "categories": ["new"]}
     grid = scoring.score_scenario_grid(spark, str(tmp_path), model, order={"n_items": 5}, **choices).collect()
-    expected = exact.probabilities([{**scoring.TYPICAL_ORDER, "n_items": 5, **each.asDict()} for each in grid])
+    expected = exact.probabilities([{**TYPICAL_ORDER, "n_items": 5, **each.asDict()} for each in grid])
     assert len(grid) == 8
     assert [each.delay_probability for each in grid] == pytest.approx(expected, abs=0.002)
+
+
+@pytest.mark.parametrize("changes", [{}, {"n_items": 9, "order_total_value": 999.5}], ids=["as sent", "changed"])
+def test_risk_by_promised_days_equals_scoring_each_request_by_itself(spark, medium_data, model, exact, changes):
+    by_state = defaultdict(list)
+    for each in defined_rows(medium_data, "validate_requests"):
+        if each["status"] == "valid":
+            by_state[each["customer_state"]].append(each)
+    rows = what_if_promised_days(spark, medium_data, model, order=changes).collect()
+    assert sorted(row[:2] for row in rows) == sorted(product(by_state, range(1, 61)))
+    for state, days, n_requests, mean, n_late, n_low, n_medium, n_high in rows:
+        chances = exact.probabilities([each | changes | {"estimated_delivery_days": days} for each in by_state[state]])
+        assert n_requests == len(chances) == n_low + n_medium + n_high
+        assert mean == pytest.approx(chances.mean(), abs=0.002)
+        for counted, start in ((n_medium + n_high, 0.4), (n_late, 0.5), (n_high, 0.7)):
+            assert sum(chances >= start + 0.002) <= counted <= sum(chances >= start - 0.002)
+
+
+def test_one_order_can_be_asked_about_without_any_requests(spark, tmp_path, model, exact):
+    order = {name: str(value) for name, value in VALID_REQUEST.items() if name != "n_items"}
+    (row,) = what_if_promised_days(spark, str(tmp_path), model, [20], order, one_order=True).collect()
+    (chance,) = exact.probabilities([VALID_REQUEST | {"n_items": 1, "estimated_delivery_days": 20}])
+    assert row[:4] == ("RJ", 20, 1, pytest.approx(chance, abs=0.002))
+    for faulty in ({}, order | {"colour": "red"}, order | {"n_items": "many"}):
+        with pytest.raises(SettingError):
+            what_if_promised_days(spark, str(tmp_path), model, order=faulty, one_order=True)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
 
-from latewatch.errors import MissingTableError
-from latewatch.ml import experiments, training
+from latewatch.errors import MissingClassError, MissingTableError, TrainingError
+from latewatch.ml import experiments, release, training
 from latewatch.ml.encoding import encode, feature_encoder_fit
 from latewatch.ml.features import FEATURES, LABEL, exported, labelled_export
 from latewatch.ml.models import (
+    FitLimits,
     GradientBoosting,
     LogisticBaseline,
     TrainingSet,
@@ -20,12 +22,13 @@ from latewatch.ml.models import (
     save_model,
     with_probability,
 )
+from latewatch.ml.scoring import score_requests_batch
 from latewatch.ml.splitting import assign_orders, split_training_orders
 from latewatch.monitoring.fairness import fairness_report
 from latewatch.plans.snapshots import snapshot_training
 from latewatch.sources.warehouse import Warehouse
 from tests import marketplace
-from tests.comparing import assert_as_defined, assert_same_rows, pairwise_auc, query
+from tests.comparing import assert_as_defined, assert_same_rows, defined_rows, pairwise_auc, query
 from tests.exact_baseline import ExactBaseline
 
 QUICK_CANDIDATES = (LogisticBaseline(), GradientBoosting(trees=3))
@@ -102,7 +105,8 @@ def test_a_training_run_leaves_a_log_and_a_drift_reference(trained):
 def test_the_fairness_report_rebuilds_the_test_set_and_names_flagged_states(spark, large_data, trained, caplog):
     report, warehouse = trained
     (best,) = [model for model in report.values() if model.selected]
-    states = sorted(fairness_report(spark, large_data, warehouse.path("delay_model")).collect())
+    states = sorted(fairness_report(spark, large_data, target=warehouse.location).collect())
+    assert sorted(warehouse.read("fairness_alert").collect()) == [state for state in states if state.flagged]
     assert {state[-4:] for state in states} == {(best.n_test, best.recall, best.precision, best.f1)}
     assert [state.position for state in states] == list(range(1, len(states) + 1))
     assert states == sorted(states, key=lambda state: (state.recall, state.customer_state))
@@ -169,3 +173,90 @@ def test_without_class_weights_the_baseline_ranks_as_well_but_finds_few_late_ord
     assert (weighted.n_test, weighted.roc_auc) == (len(tested), pytest.approx(pairwise_auc(exact), abs=1e-3))
     assert plain.recall <= 0.2 and weighted.recall >= 0.5
     assert plain.roc_auc == pytest.approx(weighted.roc_auc, abs=0.04)
+
+
+def test_boosting_reaches_its_quality_alone_in_folds_and_without_weights(spark, large_data):
+    jobs = (experiments.fit_gradient_boosting, experiments.cross_validate_models, experiments.class_weight_comparison)
+    with ThreadPoolExecutor() as pool:
+        scored, folds, variants = pool.map(lambda job: sorted(job(spark, large_data).collect()), jobs)
+
+    labelled = [each[1:] for each in scored if each.is_delayed in (0, 1)]
+    assert pairwise_auc(labelled) >= 0.72
+    assert np.mean([probability >= 0.5 for label, probability in labelled if label]) >= 0.5
+    least_auc = {"baseline_logistic_regression": 0.66, "gradient_boosting": 0.73}
+    assert len(folds) == 10
+    assert all(fold.cv_auc_mean >= least_auc[fold.model_name] and fold.cv_auc_std <= 0.04 for fold in folds)
+    for plain, weighted in (variants[:2], variants[2:]):
+        assert plain.recall <= 0.2 and weighted.recall >= 0.5
+        assert min(plain.roc_auc, weighted.roc_auc) >= 0.64 and abs(plain.roc_auc - weighted.roc_auc) <= 0.04
+
+
+def test_trees_grow_on_rows_that_all_differ_in_one_category(spark, tmp_path):
+    rows = [
+        {**marketplace.VALID_REQUEST, "row_id": n, "primary_product_category": f"kind_{n % 20}", LABEL: n % 2}
+        | {"dataset": "reference" if n < 20 else "current"}
+        for n in range(40)
+    ]
+    scored = experiments.fit_gradient_boosting(spark, marketplace.write(tmp_path, {"feature_exports": rows}), trees=3)
+    assert [round(each.probability) for each in sorted(scored.collect())] == [0, 1] * 10
+
+
+def test_fitting_can_be_bounded_while_every_held_out_row_is_tested(spark, medium_data):
+    rows = labelled_export(spark, medium_data)
+    whole, bounded = TrainingSet.of(rows), TrainingSet.of(rows, FitLimits(max_rows=500))
+    assert bounded.size == 500 and abs(bounded.class_sizes[1] - 500 * whole.class_sizes[1] / whole.size) < 1
+    model = training.train_delay_model(spark, medium_data, candidates=[LogisticBaseline()], max_fit_rows=99).first()
+    assert model.tp + model.fp + model.fn + model.tn == model.n_test > 500
+    with pytest.raises(TrainingError, match="max_inputs"):
+        TrainingSet.of(rows, FitLimits(max_inputs=20))
+
+
+def test_the_saved_model_serves_by_default_and_tells_states_apart(spark, large_data, trained):
+    answers = score_requests_batch(spark, large_data, trained[1].location).collect()
+    states = {each["request_id"]: each["customer_state"] for each in defined_rows(large_data, "validate_requests")}
+    in_rj, in_sp = (
+        [each.is_delayed_prediction for each in answers if each.status == "valid" and states[each.request_id] == state]
+        for state in ("RJ", "SP")
+    )
+    assert np.mean(in_rj) >= np.mean(in_sp) + 0.15
+
+
+def test_a_release_fits_once_and_joins_answers_audit_and_drift(spark, medium_data, tmp_path, monkeypatch):
+    fits, fit_all = [], training.fit_all
+    monkeypatch.setattr(training, "fit_all", lambda *arguments: fits.append(1) or fit_all(*arguments))
+    published = Warehouse(spark, tmp_path)
+    rows = release.release_delay_model(spark, medium_data, published.location, QUICK_CANDIDATES).collect()
+    audit = fairness_report(spark, medium_data, target=published.location).collect()
+    audited = {each.customer_state: (each.n_rows, each.recall, each.flagged) for each in audit}
+    states = {each["request_id"]: each["customer_state"] for each in defined_rows(medium_data, "validate_requests")}
+    counts = Counter()
+    for request_id, _, is_late, level in published.read("scored_requests").collect():
+        counts.update((states[request_id], what) for what in ("all", level, is_late))
+    name, drift = published.read("model_runs").where("selected").first().model_name, published.read("drift_report")
+    expected = [
+        (state, name, *(counts[state, what] for what in ("all", "baixo", "medio", "alto", True)))
+        + audited.get(state, (None, None, True))
+        for state in {state for state, _ in counts}
+    ]
+    assert_same_rows([row[:-1] for row in rows], expected)
+    assert {row.dataset_drift for row in rows} == {drift.first().dataset_drift}
+    assert (len(fits), drift.count()) == (1, 11)
+
+
+def test_every_run_can_be_reloaded_and_a_failed_training_leaves_the_model_in_service(spark, awkward_data, tmp_path):
+    history = Warehouse(spark, tmp_path / "history")
+    runs = sorted(release.model_run_history(spark, awkward_data, history.location, QUICK_CANDIDATES).collect())
+    assert [run[:2] for run in runs] == [(number, each.name) for number in (1, 2) for each in QUICK_CANDIDATES]
+    labelled = query(awkward_data, "SELECT * FROM ${complete_exports} WHERE is_delayed IN (0, 1)")
+    for run in runs:
+        classes = Counter(each[LABEL] for each in labelled if each["is_training"] or run.training_no == 2)
+        assert (run.n_rows, run.n_test) == (classes.total(), sum(round(size / 5) for size in classes.values()))
+        assert (run.reloaded_f1, run.reloaded_auc) == (run.f1, run.roc_auc)
+        assert run.in_service == (run.selected and run.training_no == 2)
+    assert len({run.run_id for run in runs}) == 4 and sum(run.selected for run in runs) == 2
+
+    punctual = [row for row in marketplace.awkward()["feature_exports"] if row[LABEL] != 1]
+    with pytest.raises(MissingClassError):
+        release.model_run_history(spark, marketplace.write(tmp_path, {"feature_exports": punctual}), history.location)
+    assert [history.table("delay_model").note()] == [run.run_id for run in runs if run.in_service]
+    assert history.read("model_runs").count() == 4
