@@ -11,18 +11,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from latewatch import definitions
-from latewatch.sources.schemas import INPUT_TABLES
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def database(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory database with a view of each input table in ``folder``."""
+    """An in-memory database with a view of each supplied table in ``folder``."""
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
