@@ -34,10 +34,10 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_groups(
-    spark: SparkSession, source: str, threshold: float = 0.75, shingle_words: int = 5
+    spark: SparkSession, source: str, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
 ) -> DataFrame:
     """Group the documents that are linked by the Jaccard similarity of their word shingles."""
-    return jaccard_join(Warehouse(spark, source).read("documents"), threshold, shingle_words)
+    return jaccard_join(Warehouse(spark, source).read("documents"), threshold, shingle_words, count_links)
 
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
@@ -160,3 +160,18 @@ def is_held_out() -> Column:
 def _pieces(docs: DataFrame, tokenizer_folder: str | None) -> DataFrame:
     tokenizer = load_tokenizer(TOKENIZER, tokenizer_folder)
     return token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_word=True)
+
+
+JOBS = (
+    page_texts,
+    document_languages,
+    quality_verdicts,
+    quality_scores,
+    near_duplicate_groups,
+    benchmark_overlap,
+    document_licenses,
+    secret_spans,
+    document_shards,
+    packing_plan,
+    training_sequences,
+)
