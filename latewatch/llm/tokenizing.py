@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from latewatch.errors import SettingError
-from latewatch.llm.arrays import offsets, places_within, to_blobs
+from latewatch.llm.arrays import places_within, to_blobs
 from latewatch.llm.corpus import id_of, text_of
-from latewatch.llm.words import Words, chunks, split_words
+from latewatch.llm.words import chunks, split_words
 
 TOKEN_ID = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 2_000_000
+MAX_REMEMBERED_BYTES = 32 << 20
 
-_CHUNK_BYTES = 8 << 20
-_ENCODED_AT_ONCE_BYTES = 64 << 10
+_CHUNK_BYTES = 4 << 20
+_ENCODED_AT_ONCE_BYTES = 8 << 10
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -52,10 +52,11 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A task has one core, and its Python worker keeps the broadcast, so the next task finds the same encoder.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = shared.value.setdefault("encoder", Encoder(shared.value["tokenizer"], by_word))
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["tokenizer"], by_word)
         for batch in batches:
             for chunk in chunks(batch["text"], _CHUNK_BYTES):
-                ids, counts = encoder.encode(batch["text"][chunk])
+                ids, counts = shared.value["encoder"].encode(batch["text"][chunk])
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 n_pieces = -(-counts // capacity)
                 owners, pieces = np.repeat(np.arange(len(counts)), n_pieces), places_within(n_pieces)
@@ -75,12 +76,12 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer that can remember the ids of the first ``MAX_REMEMBERED_WORDS`` distinct words."""
+    """A tokenizer that can remember the words that it meets first, with their ids, up to ``MAX_REMEMBERED_BYTES``."""
 
     def __init__(self, tokenizer: Tokenizer, by_word: bool):
         self._tokenizer, self._by_word = tokenizer, by_word
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
+        self._ids_type = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(tokenizer.get_vocab().values()))))
+        self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many each has."""
@@ -88,28 +89,25 @@ class Encoder:
             encoded = self._encode_each(texts)
             return encoded.flatten().to_numpy().astype(TOKEN_ID), encoded.value_lengths().to_numpy()
         words = split_words(texts)
-        encoded = self._encode_vocabulary(words)
-        lengths = encoded.value_lengths().to_numpy()
-        in_order = to_blobs(encoded.flatten().to_numpy().astype(TOKEN_ID), lengths).take(words.ids)
-        counts = words.per_text(lengths[words.ids])
-        return np.frombuffer(in_order.buffers()[2], TOKEN_ID, offsets(counts)[-1]), counts
-
-    def _encode_vocabulary(self, words: Words) -> pa.Array:
-        vocabulary = words.vocabulary.cast(pa.large_string())
-        in_vocabulary = pc.index_in(self._known_words, vocabulary)
-        places = np.full(len(vocabulary), -1)
-        places[in_vocabulary.drop_null().to_numpy()] = np.flatnonzero(in_vocabulary.is_valid())
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        all_ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        if len(all_ids) <= MAX_REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
-        return all_ids.take(places)
+        encoded = self._encode_vocabulary(words.vocabulary).take(words.ids)
+        return encoded.flatten().to_numpy().astype(TOKEN_ID), words.per_text(encoded.value_lengths().to_numpy())
+
+    def _encode_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
+        known = pa.Table.from_batches(self._known, pa.schema({"word": vocabulary.type, "ids": self._ids_type}))
+        places = pc.index_in(known["word"], vocabulary)
+        known_places = places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(vocabulary)), known_places)
+        new_words = vocabulary.take(new_places)
+        new_ids = self._encode_each(new_words)
+        if len(new_words) and known.nbytes < MAX_REMEMBERED_BYTES:
+            self._known.append(pa.record_batch({"word": new_words, "ids": new_ids}))
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.concatenate((known_places, new_places))))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encoded = [self._known_ids[:0]]
+        encoded = [pa.array([], self._ids_type)]
         for chunk in chunks(texts, _ENCODED_AT_ONCE_BYTES):
             strings = texts[chunk].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], self._known_ids.type))
+            encoded.append(pa.array([encoding.ids for encoding in encodings], self._ids_type))
         return pa.concat_arrays(encoded)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from latewatch.llm.arrays import chain, offsets, runs
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,10 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that exceed ``max_bytes`` by one text at most, which bounds a task's working memory."""
+    """Runs of whole texts that exceed ``max_bytes`` by one text at most, which bounds a task's working memory.
+
+    Afterwards Arrow is made to give back what it has freed. A worker would otherwise keep its peak for good.
+    """
     starts, lengths = runs(offsets(pc.binary_length(texts).fill_null(0).to_numpy())[:-1] // max_bytes)
-    return map(slice, starts.tolist(), (starts + lengths).tolist())
+    yield from map(slice, starts.tolist(), (starts + lengths).tolist())
+    pa.default_memory_pool().release_unused()
