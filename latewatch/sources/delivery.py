@@ -90,7 +90,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], feeds: Sequence[st
     """The records of CSV files. ``line_no`` is that of a record's first line, or null for one known to be sound."""
     by_feed, unread = sort_files(paths, feeds)
     plain, tangled = defaultdict(list), defaultdict(list)
-    for feed, path, header_line, can_span in _survey(spark, by_feed):
+    for feed, path, header_line, can_span in _inspect(spark, by_feed):
         (tangled if can_span else plain)[feed, header_line].append(path)
     records = [literal_rows(spark, [], _RECORDS).limit(0)]
     if plain:
@@ -101,7 +101,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], feeds: Sequence[st
     return Delivery(union_all(each.select(records[0].columns) for each in records), unread)
 
 
-def _survey(spark: SparkSession, by_feed: Mapping[str, list[str]]) -> list[tuple[str, str, str, bool]]:
+def _inspect(spark: SparkSession, by_feed: Mapping[str, list[str]]) -> list[tuple[str, str, str, bool]]:
     """One row per file: its feed, path and first line, and whether a quote that one line opens may close in another."""
     if not by_feed:
         return []
@@ -112,8 +112,8 @@ def _survey(spark: SparkSession, by_feed: Mapping[str, list[str]]) -> list[tuple
         F.min_by("line", "place").alias("opening"), F.min(opens).alias("opens"), F.max(closes).alias("closes")
     )
     first_open, last_close = (F.expr(f"if({end} IS NULL, NULL, array(block, {end}))") for end in ("opens", "closes"))
-    surveyed = blocks.groupBy("feed", _decoded("file"))
-    return surveyed.agg(F.min_by("opening", "block"), F.min(first_open) < F.max(last_close)).collect()
+    by_file = blocks.groupBy("feed", _decoded("file"))
+    return by_file.agg(F.min_by("opening", "block"), F.min(first_open) < F.max(last_close)).collect()
 
 
 def _lines(spark: SparkSession, groups: Mapping[tuple[str, str], list[str]]) -> DataFrame:
