@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -107,14 +107,21 @@ class _Stock:
         self.lengths = sorted(self.counts)
 
     def best_fit(self, places: Configuration, capacity: int) -> Configuration:
-        """For each place the longest item that leaves room for the later places, and then whatever still fits."""
+        """For each place the longest item that leaves room for the later places, and then whatever still fits.
+
+        The last place but one, unless it is the first, prefers an item after which another fills the bin exactly.
+        """
         chosen, room, reserved = Counter(), capacity, sum(places)
         for place in places:
             reserved -= place
-            if length := self._longest(room - reserved, chosen):
+            length = next(self._fitting(room - reserved, chosen), 0)
+            if chosen and reserved == places[-1]:
+                fitting = self._fitting(length, chosen)
+                length = next((one for one in fitting if self._spare(room - one, chosen) > (2 * one == room)), length)
+            if length:
                 chosen[length] += 1
                 room -= length
-        while length := self._longest(room, chosen):
+        while length := next(self._fitting(room, chosen), 0):
             chosen[length] += 1
             room -= length
         return tuple(sorted(chosen.elements(), reverse=True))
@@ -129,6 +136,10 @@ class _Stock:
                 self.lengths.remove(length)
         return n_bins
 
-    def _longest(self, room: int, chosen: Counter) -> int:
-        fitting = (self.lengths[place] for place in reversed(range(bisect_right(self.lengths, room))))
-        return next((length for length in fitting if self.counts[length] > chosen[length]), 0)
+    def _fitting(self, room: int, chosen: Counter) -> Iterator[int]:
+        """The lengths up to ``room`` of which an item is left, longest first."""
+        lengths = (self.lengths[place] for place in reversed(range(bisect_right(self.lengths, room))))
+        return (length for length in lengths if self._spare(length, chosen))
+
+    def _spare(self, length: int, chosen: Counter) -> int:
+        return self.counts[length] - chosen[length]

@@ -120,3 +120,9 @@ def test_knapsack_equals_trying_every_configuration():
         copies = dearest_configuration(sizes, prices, 29)
         best = max(prices @ own for own in product(*(range(29 // size + 1) for size in sizes)) if sizes @ own <= 29)
         assert sizes @ copies <= 29 and prices @ copies == pytest.approx(best)
+
+
+def test_a_large_histogram_of_every_length_wastes_hardly_any_room():
+    lengths = np.random.default_rng(0).lognormal(6.4, 1, 300_000).astype(int) % 4096 + 1
+    n_bins = sum(pack_histogram(Counter(lengths.tolist()), 4096).values())
+    assert n_bins <= 1.0002 * lengths.sum() / 4096
