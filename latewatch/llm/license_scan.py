@@ -37,6 +37,7 @@ _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|\s*\n)"
 _COPIES_PER_NOTICE = 48
 _BLANK_ONE_WORD_IN = 12
 _HOLD_BACK_ONE_IN = 4
+_MAX_BACKGROUND_BYTES = 10_000
 
 
 @dataclass(frozen=True)
@@ -176,16 +177,17 @@ def _vocabulary(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Vo
 
 
 def _background(docs: DataFrame, vocabulary: Vocabulary, max_documents: int, seed: int) -> DataFrame:
-    """A ``paragraph`` from each sampled document, unless it resembles a notice."""
+    """A ``paragraph`` from each sampled document, unless it resembles a notice or would bloat the sample."""
     ids = bounded_sample(docs.select(row_key(docs).doc_id.alias("chosen")), max_documents, seed)
     # At most max_documents ids.
     sampled = docs.join(F.broadcast(ids), row_key(docs).doc_id == ids["chosen"], "left_semi")
     split = sampled.select(F.split(text_of(sampled), _PARAGRAPH_END).alias("all"))
     one = F.get("all", F.pmod(F.xxhash64("all"), F.size("all")).cast("int")).alias("paragraph")
-    paragraphs = materialize(split.select(one).orderBy(F.xxhash64("paragraph")).limit(max_documents))
-    terms = vocabulary.terms_of(paragraphs.withColumn("text", F.col("paragraph")))
-    related = terms.where(vocabulary.resemblance() >= UNRELATED_SHARE).select(F.col("text").alias("paragraph"))
-    return paragraphs.join(related, "paragraph", "left_anti")
+    keyed = split.select(one).withColumn("key", F.xxhash64("paragraph"))
+    usable = keyed.where(F.octet_length("paragraph") <= _MAX_BACKGROUND_BYTES)
+    paragraphs = materialize(usable.orderBy("key").limit(max_documents))
+    related = vocabulary.terms_of(paragraphs).where(vocabulary.resemblance() >= UNRELATED_SHARE)
+    return paragraphs.join(related, "key", "left_anti").drop("key")
 
 
 def _examples(background: DataFrame, notices: Mapping[str, Sequence[str]], seed: int) -> DataFrame:

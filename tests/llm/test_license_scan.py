@@ -75,6 +75,12 @@ def test_odd_rows_get_the_findings_of_their_own_text(spark, classifier):
     assert_same_rows(found.select("doc_id", "licenses").collect(), expected)
 
 
+def test_one_huge_paragraph_of_known_words_neither_stops_the_fit_nor_is_cut(spark):
+    docs = documents(spark, {1: "mit dem Rad " * 200_000 + "\n\nAll rights reserved.", 2: "mit dem Bus " * 200_000})
+    found = scan_licenses(docs, fit_license_classifier(docs))
+    assert dict(found.select("doc_id", "licenses").collect()) == {1: ["proprietary"], 2: []}
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     assert scan_licenses(nothing, fit_license_classifier(nothing)).collect() == []
