@@ -41,7 +41,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (902, ""),
         (903, " \t\r\n\x0b\x0c"),
         (904, "one"),
-        (905, "ÉCOLE école ΑΣ İx \U0001f600\U0001f600 a\x00b a\x1cb a b Kelvin 漢字"),
+        (905, "ÉCOLE école\u00a0ΑΣ İx \U0001f600\U0001f600 a\x00b a\x1cb a\u2028b \u212aelvin 漢字"),
         (906, prose(60_000, "long")),
         (907, "x" * 200_000),
         (908, "la " * 3000),

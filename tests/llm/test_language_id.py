@@ -73,7 +73,7 @@ def test_odd_rows_and_ties(spark):
     training += [(None, None, "none"), (4, "123", "digits")]
     identifier = fit_language_identifier(with_clashing_columns(table(spark, training, LABELLED)))
     assert identifier.languages == ["aa", "bb", "zh"]
-    rows = [*odd_rows(), (1, "42 + 7 = ́?"), (2, "字")]
+    rows = [*odd_rows(), (1, "42 + 7 = \u0301?"), (2, "字")]
     verdicts = identify_languages(with_clashing_columns(documents(spark, rows)), identifier).collect()
     by_id = {row.doc_id: row for row in verdicts}
     assert len(verdicts) == len(rows) and all(0 <= row.confidence <= 1 for row in verdicts)

@@ -32,7 +32,7 @@ EVEN_LABELS = [(doc_id, int(doc_id in CLEAN)) for doc_id in CLEAN | JUNK if doc_
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("ab É#|\n\r\t\x1c \U0001f600", max_size=60), min_size=1, max_size=6))
+@given(st.lists(st.none() | st.text("ab É#|\n\r\t\x1c\u00a0\U0001f600", max_size=60), min_size=1, max_size=6))
 def test_counts_equal_the_brute_force_ones(texts):
     counted = count_texts(pa.array(["skipped text", *texts], pa.string())[1:]).to_pylist()
     assert [tuple(row[name] for name in COUNTS[:5]) for row in counted] == list(map(brute_force.rule_counts, texts))

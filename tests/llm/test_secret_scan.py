@@ -32,7 +32,7 @@ def test_spans_of_the_sample_corpus(spark, large_data):
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.sampled_from([*"=: \"'\U0001f600", "ToKen", "api_key", "toKen", "AKIA", "0A" * 4, "0f" * 6])))
+@given(st.lists(st.sampled_from([*"=: \"'\U0001f600", "ToKen", "api_key", "to\u212aen", "AKIA", "0A" * 4, "0f" * 6])))
 def test_base_candidates_equal_the_brute_force_ones(parts):
     found = [f"{one['kind']}:{one['start']}:{one['end']}" for one in candidates_in("".join(parts))]
     assert [span for span in found if span.startswith(BASE)] == brute_force.base_secrets("".join(parts))
