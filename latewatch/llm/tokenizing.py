@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from latewatch.errors import SettingError
-from latewatch.llm.arrays import places_within, to_blobs
+from latewatch.llm.arrays import offsets, places_within, to_blobs
 from latewatch.llm.corpus import id_of, text_of
 from latewatch.llm.words import chunks, split_words
 
@@ -20,7 +20,8 @@ TOKEN_ID = np.dtype("<u4")
 MAX_REMEMBERED_BYTES = 32 << 20
 
 _CHUNK_BYTES = 4 << 20
-_ENCODED_AT_ONCE_BYTES = 8 << 10
+_ENCODED_AT_ONCE_BYTES = 2 << 10
+_RARE_WORD = "^"
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -81,12 +82,13 @@ class Encoder:
     def __init__(self, tokenizer: Tokenizer, by_word: bool):
         self._tokenizer, self._by_word = tokenizer, by_word
         self._ids_type = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(max(tokenizer.get_vocab().values()))))
+        self._rare_ids = tokenizer.encode(_RARE_WORD, add_special_tokens=False).ids
         self._known: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and how many each has."""
         if not self._by_word:
-            encoded = self._encode_each(texts)
+            encoded = self._in_chunks(self._encode_each, texts)
             return encoded.flatten().to_numpy().astype(TOKEN_ID), encoded.value_lengths().to_numpy()
         words = split_words(texts)
         encoded = self._encode_vocabulary(words.vocabulary).take(words.ids)
@@ -98,16 +100,26 @@ class Encoder:
         known_places = places.drop_null().to_numpy()
         new_places = np.delete(np.arange(len(vocabulary)), known_places)
         new_words = vocabulary.take(new_places)
-        new_ids = self._encode_each(new_words)
+        new_ids = self._in_chunks(self._encode_together, new_words)
         if len(new_words) and known.nbytes < MAX_REMEMBERED_BYTES:
             self._known.append(pa.record_batch({"word": new_words, "ids": new_ids}))
         ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
         return ids.take(np.argsort(np.concatenate((known_places, new_places))))
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encoded = [pa.array([], self._ids_type)]
-        for chunk in chunks(texts, _ENCODED_AT_ONCE_BYTES):
-            strings = texts[chunk].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], self._ids_type))
-        return pa.concat_arrays(encoded)
+    def _in_chunks(self, encode: Callable[[list[str]], pa.Array], texts: pa.Array) -> pa.Array:
+        parts = (texts[chunk].to_numpy(zero_copy_only=False) for chunk in chunks(texts, _ENCODED_AT_ONCE_BYTES))
+        return pa.concat_arrays([pa.array([], self._ids_type), *(encode(part.tolist()) for part in parts)])
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], self._ids_type)
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode words as one text, which is faster, with a rare word after each to show where its ids end."""
+        text = f" {_RARE_WORD} ".join([*words, ""])
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(np.isin(ids, self._rare_ids, kind="sort"))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        bounds = offsets(np.diff(ends, prepend=-1) - 1)
+        return pa.ListArray.from_arrays(bounds, pa.array(np.delete(ids, ends), self._ids_type.value_type))

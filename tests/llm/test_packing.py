@@ -80,7 +80,7 @@ def test_no_documents_give_no_pieces_and_no_tokenizer_an_error(spark, tmp_path):
 def test_encoding_by_word_equals_encoding_whole_texts_also_once_memory_is_full(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 1000)
     encoder, rng = Encoder(tokenizer, by_word=True), np.random.default_rng(0)
-    parts = ["a", "Σ", "'s", "7", ".", " ", "\n", "́", " ", "\x1c", "İ", "<|endoftext|>", "\U0001f600"]
+    parts = ["a", "Σ", "'s", "7", ".", "^", " ", "\n", "\u0301", "\u00a0", "\x1c", "İ", "<|endoftext|>", "\U0001f600"]
     for _ in range(200):
         texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(rng.integers(1, 4))]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
