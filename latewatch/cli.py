@@ -39,7 +39,7 @@ from latewatch.plans import (
 )
 from latewatch.reports import adhoc, bi, cohorts, dashboard, exploration, kpis, sellers
 from latewatch.session import build_session
-from latewatch.sources import catalog, warehouse
+from latewatch.sources import catalog, upkeep
 from latewatch.streaming import ingest as live_ingest
 from latewatch.streaming import monitoring as live_monitoring
 from latewatch.streaming import orders as live_orders
@@ -163,8 +163,8 @@ JOBS: tuple[Job, ...] = (
     live_monitoring.stream_model_metrics,
     live_monitoring.stream_category_drift,
     adhoc.run_sql,
-    warehouse.compact_table,
-    warehouse.list_published,
+    upkeep.compact_table,
+    upkeep.list_published,
 )
 
 _HELP = {

@@ -18,7 +18,7 @@ from latewatch.operators.sampling import proportional_quotas, stratified_sample
 from latewatch.operators.sizing import TASK_SIZE_SETTING, is_small, task_bytes
 from latewatch.operators.skew import inherited_hot_keys, joint_hot_keys
 from latewatch.sources.scratch import materialize
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_scanned
 
 
 def stored(spark, rows: list, schema: str) -> DataFrame:
@@ -30,21 +30,6 @@ def largest_task_share(frame: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def rows_scanned(computed: DataFrame) -> int:
-    """How many rows came out of Parquet files while the frame was computed."""
-    nodes, total = [computed._jdf.queryExecution().executedPlan()], 0
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "AdaptiveSparkPlan":
-            nodes.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            nodes.append(node.plan())
-        elif node.nodeName().startswith("Scan parquet"):
-            total += node.metrics().apply("numOutputRows").value()
-        nodes += [node.children().apply(number) for number in range(node.children().size())]
-    return total
-
-
 def area_between(first: np.ndarray, second: np.ndarray) -> float:
     points = np.unique(np.concatenate([first, second]))
     gaps = [abs(np.mean(first <= point) - np.mean(second <= point)) for point in points[:-1]]

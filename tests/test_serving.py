@@ -15,6 +15,7 @@ from latewatch.plans.serving import publish_mart_catalog
 from latewatch.reports.bi import bi_star_export
 from latewatch.sources.catalog import attach_tables
 from latewatch.sources.schemas import FEEDS
+from latewatch.sources.upkeep import compact_table
 from latewatch.sources.warehouse import Warehouse
 from tests import marketplace
 from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
@@ -51,6 +52,8 @@ def test_a_name_follows_exports_and_patches_and_outlasts_a_stop(spark, awkward_d
     assert_as_defined(spark.table(name), awkward_data, "fct_delivery_performance")
     refresh_delivery_incremental(spark, awkward_data, target, batches=2)
     assert_as_defined(spark.table(name), awkward_data, "refresh_delivery_incremental")
+    compacted = compact_table(spark, target, "fct_delivery_performance")
+    assert sorted(spark.table(name).inputFiles()) == sorted(compacted.inputFiles())
 
 
 def test_the_quarantine_loses_no_row_and_its_clean_delivery_reaches_training(spark, medium_data, tmp_path):

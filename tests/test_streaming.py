@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from latewatch.operators.joins import seek
+from latewatch.operators.sizing import TASK_SIZE_SETTING
 from latewatch.sources.warehouse import Warehouse
 from latewatch.streaming.ingest import stream_ingest_files
 from latewatch.streaming.monitoring import stream_category_drift, stream_model_metrics
@@ -16,7 +18,7 @@ from latewatch.streaming.repeats import thinned
 from latewatch.streaming.requests import stream_request_errors
 from latewatch.streaming.runner import Pace
 from tests import marketplace
-from tests.comparing import assert_as_defined, assert_same_rows, query
+from tests.comparing import assert_as_defined, assert_same_rows, query, rows_scanned
 from tests.stopping import stopped_before_commit
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -97,6 +99,30 @@ def test_customer_states_are_stored_once_and_again_only_if_the_customers_change(
     assert sorted(rates.collect()) == [("RJ", 1, 0, 0.0), ("SP", 2, 0, 0.0)]
 
 
+def test_a_small_batch_reads_little_of_the_customers_and_of_the_history(spark, tmp_path, monkeypatch):
+    size, session, scanned = 200_000, spark.newSession(), []
+    session.conf.set(TASK_SIZE_SETTING, "256k")
+    tables = {
+        "raw_customers": [{"customer_id": f"c{n}", "customer_state": "SP"} for n in range(size)],
+        "order_updates": [marketplace.update(n, 1, 1, marketplace.order(f"o{n}", f"c{n}")) for n in range(size)],
+    }
+    source = marketplace.write(tmp_path, tables)
+    stream_late_rate_by_state(session, source, source)
+
+    def measured_seek(*arguments):
+        found = seek(*arguments)
+        scanned.append(found.collect() and rows_scanned(found))
+        return found
+
+    for module in ("latewatch.streaming.orders", "latewatch.sources.keyed"):
+        monkeypatch.setattr(f"{module}.seek", measured_seek)
+    canceled = marketplace.update(size, 2, 2, marketplace.order("o77777", "c77777", order_status="canceled"))
+    marketplace.add_file(tmp_path, "order_updates", [canceled])
+    assert stream_late_rate_by_state(session, source, source).collect() == [("SP", size - 1, 0, 0.0)]
+    # Each lookup reads one Parquet page, a tenth of its table, and the one row of the batch.
+    assert len(scanned) == 2 and all(0 < n_rows <= size / 10 + 1 for n_rows in scanned)
+
+
 def test_a_stream_with_an_interval_keeps_watching_until_it_is_stopped(spark, tmp_path):
     source, target = marketplace.write(tmp_path / "source", {}), str(tmp_path / "target")
     session = spark.newSession()

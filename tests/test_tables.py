@@ -14,7 +14,8 @@ from latewatch.sources import keyed
 from latewatch.sources.keyed import KeyedTable
 from latewatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from latewatch.sources.tables import CsvTable, Table
-from latewatch.sources.warehouse import Warehouse, compact_table, list_published, read_rows
+from latewatch.sources.upkeep import compact_table, list_published
+from latewatch.sources.warehouse import Warehouse, read_rows
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_before_commit
 
