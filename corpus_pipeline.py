@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before it kept, and the folder with the tables ``labels`` and
 ``benchmark``. All but the last return those documents' own columns, whatever they are. An empty table passes through
 every stage. The operators' modules say what becomes of nulls, very long texts and repeated rows.
+
+The stages share long-lived executors, whose buffers stay as large as the largest Arrow batch. So a stage that runs
+Python lowers the session's limit on those batches to ``BATCH_BYTES``, unless the session has set its own.
 """
 
 from __future__ import annotations
@@ -14,14 +17,18 @@ from latewatch.llm import decontamination, jaccard_join, jobs, quality_rules, se
 from latewatch.sources.scratch import scratch_scope
 from latewatch.sources.warehouse import Warehouse
 
+BATCH_BYTES = 8 << 20
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, which include all null and empty texts."""
+    _use_small_batches(spark)
     return quality_rules.drop_low_quality(docs, jobs.quality_labels(Warehouse(spark, sf_dir)))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once. Rows without words or an id all stay."""
+    _use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -32,6 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and ``n_chars`` counted anew. Null texts stay null."""
+    _use_small_batches(spark)
     redacted = secret_scan.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -40,6 +48,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence. A null or empty text is its end token alone."""
+    _use_small_batches(spark)
     return jobs.plan_packing(docs)
 
 
@@ -60,3 +69,9 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
         with scratch_scope():
             docs = stored.table(name).replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
