@@ -26,7 +26,9 @@ from latewatch.sources.warehouse import Warehouse
 
 # A table of this name in the delivery folder holds files that the sender has already cut into records.
 RECORD_TABLE = "csv_lines"
-CSV_FILES = "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}"
+_CSV_NAMES = "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}"
+# A glob for the files of a delivery: those in its folder, and those in a subfolder with the exact name of a feed.
+CSV_FILES = "{" + ",".join([_CSV_NAMES, *(f"{feed}/{_CSV_NAMES}" for feed in FEEDS)]) + "}"
 
 # Each block of a file, usually 128 MB, has a row in a table that is broadcast up to this many rows.
 _MAX_BROADCAST_BLOCKS = 500_000
@@ -46,8 +48,7 @@ def read_delivery(spark: SparkSession, folder: str, feeds: Sequence[str] | None)
 
     Files lie in the folder itself, or in a subfolder with the exact name of their feed.
     """
-    patterns = (CSV_FILES, f"{{{','.join(FEEDS)}}}/{CSV_FILES}")
-    paths = [path for pattern in patterns for path in files.matching(spark, folder, pattern)]
+    paths = files.matching(spark, folder, CSV_FILES)
     by_feed, unread = sort_files(paths, feeds)
     if by_feed:
         return read_csv_files(spark, paths, feeds)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from latewatch.plans.ingest import REJECTED_RECORDS, judge_records, rejected_records, typed_rows
 from latewatch.session import run_together
 from latewatch.sources.delivery import CSV_FILES, RECORD_TABLE, Delivery, read_csv_files
+from latewatch.sources.files import escape_glob
 from latewatch.sources.schemas import FEEDS
 from latewatch.sources.warehouse import Warehouse, arrival_options
 from latewatch.streaming.runner import CATCH_UP, Pace, run_stream
@@ -23,9 +24,9 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Append each arriving file to the raw table of its feed, exactly once, and return the load log.
 
-    Records are judged as in the batch load, and bad ones go to ``rejected_records``. ``load_log`` counts each
-    file's loaded, rejected and skipped records. Files must land whole: write them elsewhere and move them in.
-    The rows of a raw table that was supplied in ``target`` stay.
+    Files are found and records judged as in the batch load, and bad ones go to ``rejected_records``. ``load_log``
+    counts each file's loaded, rejected and skipped records. Files must land whole: write them elsewhere, or under a
+    name that starts with _ or a dot, and then rename them. The rows of a raw table supplied in ``target`` stay.
     """
     inputs, raw = Warehouse(spark, source), Warehouse(spark, target)
     load_log = raw.table("load_log")
@@ -56,7 +57,7 @@ def stream_ingest_files(
     else:
         # The stream delivers only the paths of new files, at most a batch's worth, and none of their content.
         landing = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-        options = {"pathGlobFilter": CSV_FILES, **arrival_options(pace.files_per_batch)}
-        run_stream(landing.options(**options).load(source).select("path"), raw, "load_log", load_files, pace)
+        landed = landing.options(**arrival_options(pace.files_per_batch)).load(f"{escape_glob(source)}/{CSV_FILES}")
+        run_stream(landed.select("path"), raw, "load_log", load_files, pace)
     files = load_log.read().groupBy("feed", "file_name")
     return files.agg(*(F.sum(f"n_{verdict}").alias(f"n_{verdict}") for verdict in _VERDICTS))

@@ -147,6 +147,22 @@ def test_files_lose_no_record_whatever_its_length_neighbours_or_name(spark, tmp_
     ]
 
 
+@pytest.mark.parametrize("job", [ingest_csv_folder, stream_ingest_files])
+def test_files_in_the_subfolder_of_a_feed_are_loaded_also_if_it_appears_later(spark, tmp_path, job):
+    def deliver(*names: str) -> None:
+        for name in names:
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            (tmp_path / name).write_text(f"{REVIEW_HEADER}\n{name},r,5,2024-01-01,")
+
+    deliver("order_reviews.csv", "archive/order_reviews.csv")
+    assert load_reviews(job, spark, tmp_path) == ([("order_reviews.csv", None)], [])
+    later = ["order_reviews/monday.csv", "order_reviews/order_reviews.csv", "order_reviews_2.csv"]
+    deliver(*later)
+    loaded, rejected = load_reviews(job, spark, tmp_path)
+    assert_same_rows(loaded, [(name, None) for name in ("order_reviews.csv", *later)])
+    assert not rejected
+
+
 def test_quotes_are_paired_so_that_most_records_stay_sound(strained, tmp_path):
     start, sound = "{},r,5,2024-01-01,".format, "sound,r,5,2024-01-01,"
     contents = {
