@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
@@ -19,11 +18,13 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
 
 
 def thinned(rows: DataFrame, key: str) -> DataFrame:
-    """At most one row per ``key`` from each Arrow batch of some 10,000 rows, without a shuffle."""
+    """At most one row per ``key`` from each Arrow batch of some 10,000 rows. Only the keys leave the JVM."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        marks = np.zeros(len(keys), bool)
+        marks[np.unique(keys.to_numpy(), return_index=True)[1]] = True
+        return pa.array(marks)
 
-    return rows.mapInArrow(thin, rows.schema)
+    # A row's answer depends on its neighbours, so Spark must neither move nor repeat the filter.
+    return rows.where(is_first.asNondeterministic()(key))

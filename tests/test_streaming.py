@@ -56,6 +56,14 @@ def test_a_flood_of_repeats_is_thinned_out_but_no_key_is_lost(spark):
     assert tuple(kept) == (20_001, 3)
 
 
+def test_thinning_hands_only_the_key_to_python(spark):
+    rows = thinned(spark.range(0, 4, 1, 1).selectExpr("id DIV 2 AS key", "string(id) AS body"), "key")
+    assert_same_rows(rows.collect(), [(0, "0"), (1, "2")])
+    steps = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    (in_python,) = (step for step in steps if "Arrow" in step)
+    assert "body" not in in_python
+
+
 def test_updates_without_an_order_are_set_aside_once(spark, awkward_data, tmp_path):
     for _ in range(2):
         stream_order_state(spark, awkward_data, str(tmp_path))
