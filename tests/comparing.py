@@ -62,6 +62,15 @@ def pairwise_auc(scored: Sequence[tuple[int, float]]) -> float | None:
 
 def rows_scanned(computed: DataFrame) -> int:
     """How many rows came out of Parquet files while the frame was computed."""
+    return _metric(computed, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(computed: DataFrame) -> int:
+    """How many rows were written to shuffles while the frame was computed."""
+    return _metric(computed, "Exchange", "shuffleRecordsWritten")
+
+
+def _metric(computed: DataFrame, step: str, name: str) -> int:
     nodes, total = [computed._jdf.queryExecution().executedPlan()], 0
     while nodes:
         node = nodes.pop()
@@ -69,8 +78,8 @@ def rows_scanned(computed: DataFrame) -> int:
             nodes.append(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
-        elif node.nodeName().startswith("Scan parquet"):
-            total += node.metrics().apply("numOutputRows").value()
+        elif node.nodeName().startswith(step):
+            total += node.metrics().apply(name).value()
         nodes += [node.children().apply(number) for number in range(node.children().size())]
     return total
 

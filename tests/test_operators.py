@@ -155,6 +155,17 @@ def test_one_huge_group_is_numbered_by_several_tasks(strained):
     assert largest_task_share(numbered) < 0.6
 
 
+def test_positions_match_a_loop_also_for_tied_rows_and_a_null_group(either_session):
+    random = Random(4)
+    rows = [(random.choice(["a", "a", "b", None]), random.randrange(60)) for _ in range(400)]
+    sizes, seen, expected = Counter(name for name, _ in rows), Counter(), []
+    for name, value in sorted(rows, key=lambda row: -row[1]):
+        seen[name] += 1
+        expected.append((name, value, seen[name], sizes[name]))
+    frame = stored(either_session, rows, "name string, value int")
+    assert_same_rows(with_position(frame, ["name"], [F.desc("value")]).collect(), expected)
+
+
 def test_describe_matches_numpy(either_session):
     random = np.random.default_rng(5)
     columns = {"smooth": random.lognormal(size=501), "tied": random.choice([-1.0, 0.0, 0.0, 9.0], 501)}
@@ -191,6 +202,18 @@ def test_correlation_is_null_for_a_column_that_is_constant_on_the_shared_rows(sp
     assert cells["ac"] == (3, pytest.approx(np.corrcoef([1, 2, 4], [3, 1, 0])[0, 1]))
 
 
+def test_correlation_matches_numpy_where_values_are_missing_in_many_patterns(spark):
+    random = np.random.default_rng(6)
+    values = 1e6 + random.normal(size=(600, 4)).cumsum(axis=1)
+    is_present = random.random(values.shape) < np.where(values[:, :1] > 1e6, 0.9, 0.5)
+    frame = stored(spark, np.where(is_present, values, None).tolist(), "a double, b double, c double, d double")
+    expected = []
+    for one, other in np.ndindex(4, 4):
+        shared = values[is_present[:, one] & is_present[:, other]]
+        expected.append(("abcd"[one], "abcd"[other], len(shared), np.corrcoef(shared.T)[one, other]))
+    assert_same_rows(statistics.correlation_matrix(frame, "abcd").collect(), expected)
+
+
 def test_wasserstein_per_group_matches_the_area_between_distributions(either_session):
     random = np.random.default_rng(8)
     known = random.integers(0, 20, 200).astype(float)
