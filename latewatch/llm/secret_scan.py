@@ -4,7 +4,7 @@ Patterns propose candidates. Over the whole corpus, the hash of each candidate i
 and repositories. A value that many unrelated owners hold was copied from documentation and is an ``example``. One
 that few hold is ``live`` if it looks random, and a ``placeholder`` if not. Candidates of the base kinds are always
 reported. The other kinds cast a wider net, and are reported only if they are live and not already covered. Only
-hashes of the values are counted or stored.
+hashes of the values are counted or stored, and rows without a candidate are never shuffled.
 
 Positions count code points from 0, and ends are exclusive. Null and empty texts have no findings, and texts are
 searched whole, however long. Each row gets the findings of its own text, whatever its id. Repeated rows do not add
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from latewatch.llm.corpus import row_key, text_of, unused_name
+from latewatch.operators.sizing import fits_broadcast
 from latewatch.sources.scratch import materialize
 
 REDACTED = "[REDACTED]"
@@ -58,6 +59,7 @@ WIDER_KINDS = (
     Kind("opaque", r"\b([A-Za-z0-9]{32,})"),
 )
 
+_ANY_KIND = "|".join(kind.pattern for kind in (*BASE_KINDS, *WIDER_KINDS))
 _CANDIDATES = pa.list_(
     pa.struct(
         {
@@ -94,8 +96,9 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     the ``verdict``, and whether it is ``reported``.
     """
     candidates = _candidates(docs, ownership)
-    found = candidates.select("row").join(_findings(candidates, ownership), "row", "left")
-    return found.select("row.doc_id", F.coalesce("findings", F.array()).alias("findings"))
+    found = candidates.where("size(candidates) > 0").select("row").join(_findings(candidates, ownership), "row")
+    clean = candidates.where("size(candidates) = 0").select("row", F.array())
+    return found.union(clean).select("row.doc_id", "findings")
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
@@ -106,13 +109,24 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataF
         pairs = zip(texts, spans.to_pylist())
         return pa.array([_redacted(text.as_py(), own) if own else None for text, own in pairs], pa.string())
 
+    @F.arrow_udf("boolean")
+    def has_candidate(texts: pa.Array) -> pa.Array:
+        return pc.match_substring_regex(texts, _ANY_KIND)
+
+    def masked(rows: DataFrame) -> DataFrame:
+        joined = rows.join(found, row_key(rows) == found["row"], "left").select(rows["*"], found[name])
+        # Only texts with secrets are handed to Python.
+        changed = redact(F.when(F.col(name).isNotNull(), text_of(joined)), F.col(name))
+        return joined.withColumn("text", F.coalesce(changed, joined["text"])).drop(name)
+
     name = unused_name(docs, "secrets")
     found = _findings(_candidates(docs, ownership), ownership)
     found = materialize(found.select("row", reported(F.col("findings")).alias(name)))
-    joined = docs.join(found, row_key(docs) == found["row"], "left").select(docs["*"], found[name])
-    # Only texts with secrets are handed to Python.
-    changed = redact(F.when(F.col(name).isNotNull(), text_of(joined)), F.col(name))
-    return joined.withColumn("text", F.coalesce(changed, joined["text"])).drop(name)
+    if fits_broadcast(found):
+        return masked(docs)
+    # The join would shuffle every text. Matching them again lets all that have no candidate pass it by.
+    is_suspect = has_candidate(text_of(docs))
+    return docs.where(~is_suspect).union(masked(docs.where(is_suspect)))
 
 
 def reported(findings: Column) -> Column:
@@ -149,13 +163,12 @@ def looks_live(value: str) -> bool:
 
 def _candidates(docs: DataFrame, ownership: Ownership) -> DataFrame:
     """Every row's key, origin and candidates, stored so that the texts are searched once."""
-    any_kind = "|".join(kind.pattern for kind in (*BASE_KINDS, *WIDER_KINDS))
 
     @F.arrow_udf(from_arrow_type(_CANDIDATES))
     def search(texts: pa.Array) -> pa.Array:
         # One linear pass of Arrow's matcher clears most texts. It gives no positions, so the rest are searched again.
         found = [[]] * len(texts)
-        for number in np.flatnonzero(pc.match_substring_regex(texts, any_kind)):
+        for number in np.flatnonzero(pc.match_substring_regex(texts, _ANY_KIND)):
             found[number] = candidates_in(texts[number].as_py())
         return pa.array(found, _CANDIDATES)
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from latewatch.llm import jobs
 from latewatch.llm.secret_scan import Ownership, candidates_in, redact_secrets, scan_secrets
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_shuffled
 from tests.llm import brute_force
 from tests.llm.corpora import odd_rows, prose, supplied, table, with_clashing_columns
 
@@ -57,7 +58,9 @@ def test_ownership_separates_examples_from_live_credentials(strained):
     assert judged(501) == [("url_password", 1, 1, "live", True)]
 
 
-def test_redaction_changes_only_the_secrets_of_each_odd_row(spark):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_redaction_changes_only_the_secrets_of_each_odd_row(request, session):
+    spark = request.getfixturevalue(session)
     long_text, digits = prose(40_000, 1), "0f" * 20
     before_and_after = {
         f'\U0001f600 token = "{digits}" and {made_up_token("a")}.': '\U0001f600 token = "[REDACTED]" and [REDACTED].',
@@ -74,6 +77,14 @@ def test_redaction_changes_only_the_secrets_of_each_odd_row(spark):
     assert sorted(n_reported) == [0] * len(odd_rows()) + [1] * 3 + [3] * 3
 
 
+@pytest.mark.parametrize("operator", [scan_secrets, redact_secrets])
+def test_clean_rows_are_not_shuffled_even_without_broadcasts(strained, operator):
+    rows = [(number, "clean" if number % 200 else made_up_token(str(number)), "owner") for number in range(1000)]
+    result = operator(table(strained, rows, OWNED))
+    assert sorted(row.doc_id for row in result.collect()) == list(range(1000))
+    assert 0 < rows_shuffled(result) <= 20
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = table(spark, [], OWNED)
     assert scan_secrets(nothing).collect() == redact_secrets(nothing).collect() == []
