@@ -14,7 +14,7 @@ from html import unescape
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]) .*? (?:</(?P=raw)\s*>|\Z)
+           | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])(?![^>]*["'\s]/>) .*? (?:</(?P=raw)\s*>|\Z)
            | (?P<closes>/?) (?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+) >?
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -36,7 +36,7 @@ _BLOCKS = _PARAGRAPHS | frozenset(
 _ENDS_ITS_LIKE = frozenset("a dd dt li option td th tr".split())
 
 # Elements, and words in classes, ids and roles, with which pages mark what is and is not their content.
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer label menu nav select svg template".split())
+_BOILERPLATE_TAGS = frozenset("aside button dialog footer label menu select svg template".split())
 _BOILERPLATE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus "
@@ -44,6 +44,7 @@ _BOILERPLATE_NAMES = frozenset(
     "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
     "teaser toolbar topbar widget".split()
 )
+_HEADER_NAMES = frozenset("banner header masthead".split())
 _CONTENT_NAMES = frozenset("content main".split())
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
@@ -52,12 +53,15 @@ UNMARKED, CONTENT, ARTICLE = range(3)
 
 @dataclass(frozen=True, slots=True)
 class Place:
-    """What holds inside an element. ``container`` numbers the nearest element that groups paragraphs."""
+    """What holds inside an element. The nearest ``article`` and ``container`` of paragraphs are given by number."""
 
     mark: int = UNMARKED
     container: int = 0
+    article: int = 0
     is_boilerplate: bool = False
     in_form: bool = False
+    in_main: bool = False
+    in_heading: bool = False
     in_title: bool = False
 
 
@@ -71,13 +75,27 @@ class Block:
     shared_depth: int
 
 
-def split_blocks(html: str) -> Iterator[Block]:
-    """The blocks of a page in order, with references decoded and white space reduced to single spaces.
+@dataclass(frozen=True, slots=True)
+class Page:
+    """The ``blocks`` in order, and the numbers of the elements around the last title that was taken for boilerplate."""
+
+    blocks: list[Block]
+    around_lost_title: frozenset[int]
+
+
+def split_page(html: str, wrappers: frozenset[int] = frozenset()) -> Page:
+    """Cut a page into blocks, with references decoded and white space reduced to single spaces.
 
-    One ``<br>`` is white space, and two in a row end a block.
+    One ``<br>`` is white space, and two in a row end a block. The elements numbered in ``wrappers`` only lay the page
+    out, even if they are a form or are named like a sidebar.
     """
-    elements, text = _OpenElements(), _BlockText()
-    position, after_break = 0, False
+    elements = _OpenElements(wrappers)
+    blocks = list(_blocks(html, elements))
+    return Page(blocks, frozenset(elements.around_lost_title()))
+
+
+def _blocks(html: str, elements: _OpenElements) -> Iterator[Block]:
+    text, position, after_break = _BlockText(), 0, False
     for markup in _MARKUP.finditer(html):
         if between := html[position : markup.start()]:
             text.add(between, elements)
@@ -102,15 +120,17 @@ def split_blocks(html: str) -> Iterator[Block]:
 class _OpenElements:
     """The elements around the current position, innermost last."""
 
-    def __init__(self):
-        self._stack: list[tuple[str, Place, bool]] = [("", Place(), False)]
+    def __init__(self, wrappers: frozenset[int]):
+        self._wrappers = wrappers
+        self._stack: list[tuple[str, int, Place, bool]] = [("", 0, Place(), False)]
+        self._parents: dict[int, int] = {}
         self._n_open = Counter()
-        self._fewest = 0
+        self._fewest = self._lost_title = 0
 
     @property
     def innermost(self) -> tuple[Place, bool]:
         """The current place, and whether it is inside a link."""
-        return self._stack[-1][1:]
+        return self._stack[-1][2:]
 
     def open(self, tag: str, attributes: str, number: int) -> None:
         if tag in _BLOCKS:
@@ -119,7 +139,11 @@ class _OpenElements:
             self.close(tag)
         place, in_link = self.innermost
         in_link = in_link or (tag == "a" and "href" in attributes.lower())
-        self._stack.append((tag, _place_inside(place, tag, attributes, number), in_link))
+        if tag == "h1" and (place.is_boilerplate or place.in_form):
+            self._lost_title = number
+        inside = _place_inside(place, tag, attributes, number, number in self._wrappers)
+        self._parents[number] = self._stack[-1][1]
+        self._stack.append((tag, number, inside, in_link))
         self._n_open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -133,6 +157,11 @@ class _OpenElements:
         fewest, self._fewest = self._fewest, len(self._stack)
         return fewest
 
+    def around_lost_title(self) -> Iterator[int]:
+        number = self._lost_title
+        while number := self._parents.get(number):
+            yield number
+
 
 class _BlockText:
     """The text gathered since the last block ended. Of boilerplate only the fact is noted."""
@@ -163,7 +192,7 @@ class _BlockText:
         self._parts, self._n_linked, self._place = [], 0, None
 
 
-def _place_inside(place: Place, tag: str, attributes: str, number: int) -> Place:
+def _place_inside(place: Place, tag: str, attributes: str, number: int, is_wrapper: bool) -> Place:
     if tag in ("html", "body") or (place.is_boilerplate and tag != "main"):
         return place
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -172,18 +201,21 @@ def _place_inside(place: Place, tag: str, attributes: str, number: int) -> Place
         described = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
         names = {part.lower() for part in _NAME_PART.findall(_NOT_A_ROLE.sub("", described))}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    # An article's own header holds its title.
-    is_page_header = (tag == "header" or "header" in names) and place.mark != ARTICLE and not names & _ARTICLE_NAMES
+    # The header of an article, or of the page's main part, holds its title.
+    is_own_header = place.mark == ARTICLE or place.in_main or names & _ARTICLE_NAMES
+    is_page_header = (tag == "header" or names & _HEADER_NAMES) and not is_own_header
+    seems_boilerplate = (tag == "nav" or names & _BOILERPLATE_NAMES) and not is_wrapper
     if tag == "main" and not is_hidden:
-        return Place(max(place.mark, CONTENT), number)
-    if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
+        return Place(max(place.mark, CONTENT), number, place.article, in_main=True)
+    if is_hidden or is_page_header or tag in _BOILERPLATE_TAGS or seems_boilerplate:
         return replace(place, is_boilerplate=True)
     if tag == "article":
         # Some sites wrap their whole page in a form.
-        return Place(ARTICLE, number)
-    if tag == "h1":
-        return replace(place, in_title=True)
+        return Place(ARTICLE, number, number)
+    if tag in _HEADINGS:
+        return replace(place, in_heading=True, in_title=tag == "h1")
     if tag in _PARAGRAPHS or tag not in _BLOCKS:
         return place
     mark = ARTICLE if names & _ARTICLE_NAMES else CONTENT if names & _CONTENT_NAMES else UNMARKED
-    return replace(place, mark=max(place.mark, mark), container=number, in_form=place.in_form or tag == "form")
+    in_form = place.in_form or (tag == "form" and not is_wrapper)
+    return replace(place, mark=max(place.mark, mark), container=number, in_form=in_form)

@@ -11,7 +11,9 @@ Each row is extracted by itself, repeated rows and null ids too. No rows give no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from enum import Enum, auto
 from itertools import accumulate
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.llm.html_blocks import ARTICLE, CONTENT, UNMARKED, Block, split_blocks
+from latewatch.llm.html_blocks import ARTICLE, CONTENT, UNMARKED, Block, split_page
 from latewatch.llm.stop_words import STOP_WORDS
 
 SHORT_LENGTH, LONG_LENGTH = 70, 200
@@ -28,6 +30,12 @@ FEW_STOP_WORDS, MANY_STOP_WORDS = 0.08, 0.15
 FEW_LINKS, MANY_LINKS, NEARLY_ALL_LINKS = 0.25, 0.5, 0.8
 # A marked part without the title is believed if it has this share of the page's text.
 _MIN_MARKED_SHARE = 0.25
+# Headings that open the readers' comments, in the languages that have stop words.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |leave a )?(?:comments?|reply|replies|reacties|commentaires?|kommentare?|commenti"
+    r"|coment[aá]rios?)[ :(\d)]*",
+    re.IGNORECASE,
+)
 
 
 class Label(Enum):
@@ -53,17 +61,29 @@ def main_text(html: Column, stop_words: frozenset[str] = STOP_WORDS) -> Column:
 
 
 def main_text_of(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
-    blocks = list(split_blocks(html))
+    page = split_page(html)
+    content = content_blocks(page.blocks, stop_words)
+    if page.around_lost_title and not any(block.place.in_title for block in content):
+        # What holds the title and most of the prose is no boilerplate, even if it is a form or named "sidebar-left".
+        unwrapped = content_blocks(split_page(html, page.around_lost_title).blocks, stop_words)
+        if _length(unwrapped) >= max(2 * _length(content), SHORT_LENGTH):
+            content = unwrapped
+    return "\n\n".join(block.text for block in content)
+
+
+def content_blocks(blocks: Sequence[Block], stop_words: frozenset[str]) -> list[Block]:
+    """Narrow a page down to the part that holds its article, and apply both passes there."""
+    blocks = list(_without_comments(blocks))
     mark = _believed_mark(blocks)
     titled = _around_title(blocks, mark) if mark != ARTICLE else []
     is_marked = mark != UNMARKED or (bool(titled) and all(block.link_share <= MANY_LINKS for block in titled))
-    blocks = titled or blocks
+    blocks = _own_article(blocks) if mark == ARTICLE else [one for one in titled or blocks if one.place.mark >= mark]
     if is_marked:
         # An advert set into an article says nothing about the paragraphs beside it.
-        blocks = [block for block in blocks if block.text and block.place.mark >= mark]
+        blocks = [block for block in blocks if block.text]
     labels = [judge(block, is_marked, stop_words) for block in blocks]
     labels = inherit(blocks, labels, edge=Label.GOOD if is_marked else Label.BAD)
-    return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
+    return [block for block, label in zip(blocks, labels) if label is Label.GOOD]
 
 
 def judge(block: Block, is_marked: bool, stop_words: frozenset[str]) -> Label:
@@ -106,14 +126,47 @@ def inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> li
     return labels
 
 
+def _length(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
+
+
+def _without_comments(blocks: Sequence[Block]) -> Iterator[Block]:
+    """Empty the blocks of each element outside an article that begins with a heading such as "3 comments"."""
+    depth = container = 0
+    for block, following in zip(blocks, [*blocks[1:], None]):
+        if block.shared_depth < depth:
+            depth = 0
+        place = block.place
+        begins_part = place.in_heading and not place.in_title and place.mark != ARTICLE and place.container != container
+        if begins_part and following and not depth and _COMMENTS_HEADING.fullmatch(block.text):
+            depth = max(following.shared_depth, block.shared_depth + 1)
+        container = place.container
+        yield replace(block, text="") if depth else block
+
+
+def _own_article(blocks: Sequence[Block]) -> list[Block]:
+    """The blocks marked as an article, after their title if that stands just outside.
+
+    Beside or within an ``<article>`` that has a title and a text, those without a title are teasers or comments.
+    """
+    places = [at for at, block in enumerate(blocks) if block.text and block.place.mark == ARTICLE]
+    marked = [blocks[at] for at in places]
+    titled = {block.place.article for block in marked if block.place.in_title}
+    if not titled:
+        before = (block for block in blocks[: places[0]] if block.text and block.place.mark == CONTENT)
+        return [block for block in before if block.place.in_title][-1:] + marked
+    own = [block for block in marked if not block.place.article or block.place.article in titled]
+    return own if _length([block for block in own if not block.place.in_title]) >= SHORT_LENGTH else marked
+
+
 def _believed_mark(blocks: Sequence[Block]) -> int:
     """The most specific way in which the page marks its content, if what it marks is plausible."""
     prose = [block for block in blocks if block.text and block.link_share <= NEARLY_ALL_LINKS]
-    enough = _MIN_MARKED_SHARE * sum(len(block.text) for block in prose)
+    enough = _MIN_MARKED_SHARE * _length(prose)
     for mark in (ARTICLE, CONTENT):
         marked = [block for block in prose if block.place.mark >= mark]
         has_title_and_more = len({block.place.in_title for block in marked}) == 2
-        if marked and (has_title_and_more or sum(len(block.text) for block in marked) >= enough):
+        if marked and (has_title_and_more or _length(marked) >= enough):
             return mark
     return UNMARKED
 
@@ -121,13 +174,18 @@ def _believed_mark(blocks: Sequence[Block]) -> int:
 def _around_title(blocks: Sequence[Block], mark: int) -> Sequence[Block]:
     """The blocks of the smallest element that holds the page's last title and a fair share of its text.
 
-    That is the article, even on a page that does not say so. There are none if only the whole page qualifies.
+    That is the article, even on a page that does not say so. Two long paragraphs right beside the title are enough,
+    however many comments follow. There are no such blocks if only the whole page qualifies.
     """
     titles = [at for at, block in enumerate(blocks) if block.text and block.place.in_title and block.place.mark >= mark]
     sums = [0, *accumulate(len(block.text) * (block.link_share <= MANY_LINKS) for block in blocks)]
     depths = [-1, *(block.shared_depth for block in blocks[1:]), -1]
+    beside_title = [blocks[at].place.container for at in titles[-1:]]
+    n_long = [0, *accumulate(len(one.text) >= LONG_LENGTH and one.place.container in beside_title for one in blocks)]
     start, end = (titles[-1], titles[-1] + 1) if titles else (0, len(blocks))
     while end - start < len(blocks):
+        if n_long[end] - n_long[start] >= 2:
+            return blocks[start:end]
         # A title with a single paragraph may be just the article's lead, so it takes more to believe it.
         if sums[end] - sums[start] >= (1 if end - start > 2 else 2) * _MIN_MARKED_SHARE * sums[-1] and end - start > 1:
             return blocks[start:end]

@@ -20,6 +20,8 @@ ASIDE = " ".join(["We and our partners use cookies so that you can have the best
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us")) + "</ul>"
 ARTICLE = f"<h1>Late again</h1><p>{FIRST}</p><h2>Why?</h2><p>Snow.</p><p>{SECOND}</p><p>The end.</p>"
 BLOCKS = ["Late again", FIRST, "Why?", "Snow.", SECOND, "The end."]
+BODY = ARTICLE.partition("</h1>")[2]
+COMMENT = f"<div><b>Ann</b><p>{ASIDE}</p></div>"
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><div>{ASIDE}</div><main><article>{ARTICLE}"
     f"<footer>Filed under roads</footer></article><section id=comments><article><p>{ASIDE}</article></section></main>"
@@ -31,10 +33,23 @@ LAYOUTS = {
     "<div>Follow us</div><div>&copy; 2024 by the owners of this site, who are not to be held to account for it.</div>",
     "meaningless names": f'<div class="k1">{ASIDE}</div><div class="k2"><div>{MENU}</div><div class="k3">{ARTICLE}'
     f'</div><div class="k4"><h3>Readers say</h3><div><b>Ann</b><p>{ASIDE}</div><div><p>{ASIDE}</div></div></div>',
-    "title apart": "<main><div><div><h1>Late again</h1></div>"
-    f"<div>{ARTICLE.partition('</h1>')[2]}</div></div><div><p>{ASIDE}</p></div></main>",
+    "title apart": f"<main><div><div><h1>Late again</h1></div><div>{BODY}</div></div><div><p>{ASIDE}</p></div></main>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>Offers<br><br>{MENU}</table>",
     "wrapped in a form": f"<form>{MENU}<article>{ARTICLE}</article><button>Send</button></form>",
+    "unmarked in a form": f"<form>{MENU}<div>{ARTICLE}</div><button>Send</button></form>",
+    "wrapper named like a sidebar": f'<div>{ASIDE}</div><div class="page sidebar-left"><article>{ARTICLE}</article>'
+    f'<div class="sidebar">{ASIDE}</div></div>',
+    "article named like comments": f'<div class="widget"><article class="comments-open">{ARTICLE}</article>'
+    f'<div class="comments">{COMMENT}</div></div>',
+    "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article>",
+    "self-closed script": f'<script src="a.js"/><article>{ARTICLE}</article>',
+    "teasers as articles": f"<article><h3>Before</h3><p>{ASIDE}</article><article>{ARTICLE}</article>",
+    "comments as articles": f"<article>{ARTICLE}<section><article>{COMMENT}</article></section></article>",
+    "header of the main part": f"<header>Site</header><main><header><h1>Late again</h1></header>{BODY}</main>",
+    "title before the article": f'<h1>Site</h1><main><h1>Late again</h1><div class="article-body">{BODY}</div></main>',
+    "site name as the title": f'<div id="topbar"><h1>Site</h1></div><div><h2>Late again</h2>{BODY}</div>{MENU}',
+    "comments under a heading": f"{MENU}<div><h2>Late again</h2>{BODY}</div><div><h3>2 Comments</h3>{COMMENT * 2}",
+    "mostly comments": f"{MENU}<div>{ARTICLE}</div><div>{COMMENT * 12}</div>",
 }
 
 
@@ -63,6 +78,10 @@ def test_stop_word_and_link_density_tell_prose_from_lists():
         ('<article><p>See <a href="/x">the full report</a>, page 3.</article>', "See the full report, page 3."),
         ("<article><header><h1>Title</h1></header><p>Дороги закрыты.</article>", "Title\n\nДороги закрыты."),
         (f"<nav>{MENU}</nav><footer>{ASIDE}</footer>", ""),
+        (f'<div class="masthead"><h1>Site</h1><p>{ASIDE}</div>', ""),
+        ("<article><h1>SQL</h1><section><h2>Comments</h2><p>Use --.</article>", "SQL\n\nComments\n\nUse --."),
+        ("<article><h1>Live</h1><p>By Ann<article>Goal</article></article>", "Live\n\nBy Ann\n\nGoal"),
+        (f"{MENU}<div><h1>Title</h1><div><h4>3 comments</h4></div><p>{FIRST}</div>", f"Title\n\n{FIRST}"),
         ("</div></p>stray<![x]><p", "stray"),
     ],
 )
@@ -70,7 +89,7 @@ def test_markup_references_and_white_space(page, text):
     assert main_text_of(page) == text
 
 
-@pytest.mark.parametrize("broken", ["<a ", '<a b="', "<!--", "<div>", "</b>", "<script ", "<p><b>x", "&"])
+@pytest.mark.parametrize("broken", ["<a ", '<a b="', "<!--", "<div>", "</b>", "<script ", "<p><b>x", "&", "<nav><h1>"])
 def test_long_broken_pages_are_read_in_linear_time(broken):
     assert main_text_of(f"<article><p>{FIRST}</p></article>" + broken * 50_000).count(FIRST) <= 1
 
