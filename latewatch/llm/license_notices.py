@@ -22,9 +22,17 @@ NOTICES = {
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met.",
     ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted.",
+    ),
     "GPL": (
         "Licensed under the GNU General Public License, version 3.",
         "Distributed under the terms of the GNU GPL.",
+        "Licensed under GPLv2.",
+        "Licensed under GPLv3.",
         "SPDX-License-Identifier: GPL-2.0-or-later",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
@@ -48,13 +56,20 @@ NOTICES = {
         "SPDX-License-Identifier: MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "EPL": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License.",
+    ),
     "CC-BY": (
         "Licensed under CC BY 4.0.",
+        "SPDX-License-Identifier: CC-BY-4.0",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Available under the Creative Commons Attribution License.",
     ),
     "CC-BY-SA": (
         "Licensed under CC BY-SA 4.0.",
+        "SPDX-License-Identifier: CC-BY-SA-4.0",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Text is available under the Creative Commons Attribution-Share Alike License.",
     ),
@@ -62,11 +77,14 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "Licensed under CC BY-NC-SA 4.0.",
         "Licensed under CC BY-NC-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-NC-4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Available under the Creative Commons Attribution-NonCommercial-ShareAlike License.",
+        "Available under the Creative Commons Attribution-NonCommercial-NoDerivatives License.",
     ),
     "CC-BY-ND": (
         "Licensed under CC BY-ND 4.0.",
+        "SPDX-License-Identifier: CC-BY-ND-4.0",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ),
     "public-domain": (
@@ -76,11 +94,33 @@ NOTICES = {
     ),
     "proprietary": (
         "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
         "Proprietary and confidential. Unauthorized copying is strictly prohibited.",
         "No part of this publication may be reproduced without prior written permission.",
     ),
 }
 
+# The customary wordings around the name of a made-up licence, which show that the wording alone names no family.
+OTHER_LICENSES = (
+    "Released under the Example License.",
+    "This project is licensed under the terms of the Example license.",
+    "SPDX-License-Identifier: Example",
+    "SPDX-License-Identifier: Example-1.0",
+    "SPDX-License-Identifier: Example-1.0-or-later",
+    "Licensed under Example 1.0.",
+    "Licensed under the Example License, Version 1.0.",
+    "Licensed under the Example Public License, version 1.",
+    "Distributed under the Example 1.0 license.",
+    "Distributed under the terms of the Example Software License.",
+    "You may obtain a copy of the License at http://www.example.org/licenses/LICENSE-1.0",
+    "Use of this source code is governed by the Example license.",
+    "This Source Code Form is subject to the terms of the Example Public License, v. 1.0.",
+    "This program and the accompanying materials are made available under the terms of the Example Public License.",
+    "This work is licensed under a Sample 1.0 International License.",
+)
+
 # Made-up everyday sentences that share words with the notices and grant nothing.
 LOOKALIKES = (
     "She renewed her driving license at the public office.",

@@ -1,9 +1,9 @@
 """Licence scans: a logistic regression on word n-grams names the licence family of each paragraph.
 
 The features are the words and word pairs of known notices. The classifier learns from damaged copies of the notices
-set into paragraphs of the corpus, and from such paragraphs alone as the class ``unknown``. On examples held back from
-the fit, the least probability is chosen at which unknown paragraphs do not pass for a licence. A prediction is
-``confirmed`` if the paragraph also holds most n-grams of one of that family's notices. Spark ML fits the weights,
+set into paragraphs of the corpus. Such paragraphs alone, and notices of other licences, are the class ``unknown``. On
+examples held back from the fit, the least probability is chosen at which these do not pass for a family. A prediction
+is ``confirmed`` if the paragraph also holds most n-grams of one of that family's notices. Spark ML fits the weights,
 and built-in functions apply them; only the n-grams that have a weight are shuffled.
 
 A paragraph ends at a blank line, or at a line break after the end of a sentence, so wrapped notices stay whole. Null
@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latewatch.llm.corpus import bounded_sample, row_key, text_of
-from latewatch.llm.license_notices import LOOKALIKES, NOTICES
-from latewatch.llm.stop_words import ENGLISH
+from latewatch.llm.license_notices import LOOKALIKES, NOTICES, OTHER_LICENSES
+from latewatch.llm.stop_words import STOP_WORDS
 from latewatch.operators.frames import literal_rows
 from latewatch.sources.scratch import materialize
 
@@ -163,9 +163,11 @@ def _grams(paragraphs: DataFrame) -> DataFrame:
 
 def _vocabulary(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> Vocabulary:
     """The n-grams of the notices, except those that consist of stop words, single letters and numbers alone."""
+    # The name of a family counts even if it is a stop word, as "mit" is in German.
+    stop_words = sorted(STOP_WORDS - {family.lower() for family in notices})
 
     def is_telling(word: str) -> Column:
-        return ~F.col(word).isin(*ENGLISH) & F.col(word).rlike("[a-z].")
+        return ~F.col(word).isin(stop_words) & F.col(word).rlike("[a-z].")
 
     rows = [(family, text, text) for family, texts in notices.items() for text in texts]
     grams = _grams(literal_rows(spark, rows, "family string, notice string, paragraph string"))
@@ -192,7 +194,8 @@ def _background(docs: DataFrame, vocabulary: Vocabulary, max_documents: int, see
 
 def _examples(background: DataFrame, notices: Mapping[str, Sequence[str]], seed: int) -> DataFrame:
     """Labelled paragraphs: the background, and copies of each sentence that lack words or follow a background."""
-    sentences = [(label, text) for label, texts in {UNKNOWN: LOOKALIKES, **notices}.items() for text in texts]
+    labelled = {UNKNOWN: (*LOOKALIKES, *OTHER_LICENSES), **notices}
+    sentences = [(label, text) for label, texts in labelled.items() for text in texts]
     copies = literal_rows(background.sparkSession, sentences, "label string, sentence string")
     copies = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(_COPIES_PER_NOTICE))))
     copies = copies.withColumn("example", F.xxhash64(F.lit(seed), "sentence", "copy"))

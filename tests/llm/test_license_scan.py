@@ -26,6 +26,8 @@ UNSEEN = {
     "This chapter is licensed under a Creative Commons Attribution 3.0 License.": ["CC-BY"],
     "(c) 2019 A Company. ALL RIGHTS RESERVED.": ["proprietary"],
     "Released under the MIT License.\n\nThe data is dedicated to the public domain.": ["MIT", "public-domain"],
+    "© 2022 Beispiel GmbH, alle Rechte vorbehalten": ["proprietary"],
+    "The plug-in is made available under the Eclipse Public License v1.0": ["EPL"],
     "His fishing license expired, and the general public took no notice.": [],
     "The rights to all of the land were reserved for the tribe under the treaty.": [],
     "Wir fahren mit dem Rad, mit dem Bus oder mit der Bahn.": [],
@@ -62,6 +64,20 @@ def test_unseen_wordings_and_lookalikes(spark, classifier):
     assert {text: found[number] for number, text in enumerate(cases)} == cases
 
 
+def test_a_licence_of_no_known_family_does_not_pass_for_one(spark, classifier):
+    notices = [
+        "SPDX-License-Identifier: Zlib",
+        "// SPDX-License-Identifier: BUSL-1.1",
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Licensed under the Server Side Public License, version 1.",
+        "Licensed under the Elastic License 2.0.",
+        "Released under the Artistic License.",
+        "Use of this source code is governed by a commercial license.",
+    ]
+    found = scan_licenses(documents(spark, enumerate(notices)), classifier).collect()
+    assert {notices[row.doc_id]: row.licenses for row in found} == dict.fromkeys(notices, [])
+
+
 def test_a_prediction_without_a_similar_notice_stays_unconfirmed(spark, classifier):
     row = scan_licenses(documents(spark, {1: "Hello there.\nGNU Affero AGPL"}), classifier).first()
     (finding,) = row.findings
