@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latewatch.operators.sizing import fits_broadcast
+from latewatch.sources.scratch import materialize
+
 _HASH_RANGE = 2**62
 
 
@@ -37,14 +40,23 @@ def unused_name(frame: DataFrame, name: str) -> str:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The rows that have an id. Of rows with the same id, the one whose text sorts last stands for all.
 
-    The ids alone are checked first, so that texts are not shuffled for a table without repeats.
+    The ids alone are checked first. While the repeated ones fit a broadcast, no other row's text is shuffled.
     """
+
+    def last_texts(rows: DataFrame) -> DataFrame:
+        place = unused_name(rows, "place")
+        by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.struct("*").cast("string"))
+        return rows.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
+
     docs = docs.where(docs["doc_id"].isNotNull())
-    if docs.groupBy(id_of(docs)).count().where("count > 1").isEmpty():
+    repeated = materialize(docs.groupBy(id_of(docs)).count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
         return docs
-    place = unused_name(docs, "place")
-    by_text = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.struct("*").cast("string"))
-    return docs.withColumn(place, F.row_number().over(by_text)).where(F.col(place) == 1).drop(place)
+    if not fits_broadcast(repeated):
+        return last_texts(docs)
+    is_repeated = id_of(docs) == repeated["doc_id"]
+    single, several = (docs.join(repeated, is_repeated, how) for how in ("left_anti", "left_semi"))
+    return single.union(last_texts(several))
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:

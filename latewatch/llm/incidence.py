@@ -4,7 +4,8 @@ The matrix is dealt out by blocks of columns, and then by blocks of rows. On the
 are dropped, since they add to no overlap, and columns with the same documents are merged into one whose weight is
 their number. Two copies of a long text then have one cell each, and every overlap is still exact.
 
-Entries cross the shuffles as packed arrays, one cell per task and block, rather than as a row each.
+Entries cross the shuffles as packed arrays, one cell per task and block, rather than as a row each. Where blocks
+are so many that a cell would hold hardly more than one entry, they travel through relays that pack them anew.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from latewatch.llm.arrays import from_blobs, look_up, mix, offsets, places_withi
 from latewatch.llm.words import chunks, split_words
 
 ENTRIES_PER_BLOCK = 1_500_000
+# A chunk of texts has some 300,000 entries. From about a terabyte of text on, that is under three for each block.
+_MAX_DIRECT_BLOCKS = 100_000
+_N_RELAYS = 8192
 # Hot shingles are found in a sample, which decides how entries are dealt out and never what they add up to.
 _SAMPLE_FRACTION = 0.01
 _HOT_IN_SAMPLE = 30
@@ -38,22 +42,34 @@ class Layout:
     """The number of blocks, and the sorted hot shingles with their estimated numbers of documents.
 
     A hot column would overfill its block, so its entries are dealt out by document instead, and stay unmerged.
+    Beyond ``max_tasks`` blocks, a task takes several in turn, which keeps Spark's record of the shuffle bounded.
     """
 
     n_blocks: int
     hot: np.ndarray
     hot_frequencies: np.ndarray
+    n_relays: int = 0
+    max_tasks: int = _MAX_DIRECT_BLOCKS
 
     def hot_frequency(self, shingles: np.ndarray) -> np.ndarray:
         return look_up(self.hot, self.hot_frequencies, shingles, 0)
 
-    def deal(self, keys: np.ndarray, **fields: np.ndarray) -> dict[str, pa.Array]:
-        """The ``fields`` of entries as one packed cell per block, where ``keys`` are hashes that choose the block."""
-        placed = np.sort(keys % self.n_blocks << 32 | np.arange(len(keys)))
-        blocks, order = placed >> 32, placed & 0xFFFFFFFF
-        starts, lengths = runs(blocks)
-        packed = {name: to_blobs(values[order], lengths) for name, values in fields.items()}
-        return {"block": pa.array(blocks[starts], pa.int32()), **packed}
+    def deal(self, keys: np.ndarray, are_sizes: bool = False, **fields: np.ndarray) -> pa.RecordBatch:
+        """The ``fields`` of entries as one packed cell per block or relay. The hashes ``keys`` choose the block."""
+        blocks = keys % self.n_blocks
+        if self.n_relays:
+            return _packed(blocks % self.n_relays, are_sizes, fields | {"onward": blocks})
+        return _packed(blocks, are_sizes, fields)
+
+    def schema(self, *fields: str) -> str:
+        """The columns of what ``deal`` makes of these fields."""
+        packed = (*fields, "onward") if self.n_relays else fields
+        return ", ".join(("block int", "are_sizes boolean", *(f"{name} binary" for name in packed)))
+
+    def by_block(self, dealt: DataFrame) -> GroupedData:
+        if self.n_relays:
+            dealt = dealt.repartitionById(self.n_relays, "block").mapInArrow(_relay, dealt.drop("onward").schema)
+        return dealt.repartitionById(min(self.n_blocks, self.max_tasks), "block").groupBy("block")
 
 
 def incidence_rows(
@@ -69,12 +85,8 @@ def incidence_rows(
     def deal_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, owners, shingles in _shingled(batches, shingle_words):
             keys = np.where(layout.hot_frequency(shingles) > 0, mix(ids)[owners], shingles)
-            sizes = np.bincount(owners, minlength=len(ids))
-            for are_sizes, cells in (
-                (False, layout.deal(keys, doc=ids[owners], value=shingles)),
-                (True, layout.deal(mix(ids), doc=ids, value=sizes)),
-            ):
-                yield pa.record_batch(cells | {"are_sizes": pa.repeat(are_sizes, len(cells["block"]))})
+            yield layout.deal(keys, doc=ids[owners], value=shingles)
+            yield layout.deal(mix(ids), are_sizes=True, doc=ids, value=np.bincount(owners, minlength=len(ids)))
 
     def deal_cells(block: pa.Table) -> pa.Table:
         sizes, entries = block.filter(block["are_sizes"]), block.filter(pc.invert(block["are_sizes"]))
@@ -84,14 +96,9 @@ def incidence_rows(
         doc, column, frequency, weight = map(np.concatenate, zip(cells, size_cells))
         return pa.table(layout.deal(mix(doc), doc=doc, column=column, frequency=frequency, weight=weight))
 
-    def by_block(frame: DataFrame) -> GroupedData:
-        return frame.repartitionById(layout.n_blocks, "block").groupBy("block")
-
-    entries = texts.mapInArrow(deal_entries, "block int, doc binary, value binary, are_sizes boolean")
-    cells = by_block(entries).applyInArrow(
-        deal_cells, "block int, doc binary, column binary, frequency binary, weight binary"
-    )
-    return by_block(cells).applyInArrow(lambda block: finish(_rows(block)), schema)
+    entries = texts.mapInArrow(deal_entries, layout.schema("doc", "value"))
+    cells = layout.by_block(entries).applyInArrow(deal_cells, layout.schema("doc", "column", "frequency", "weight"))
+    return layout.by_block(cells).applyInArrow(lambda block: finish(_rows(block)), schema)
 
 
 def plan_layout(texts: DataFrame, shingle_words: int) -> Layout:
@@ -107,11 +114,13 @@ def plan_layout(texts: DataFrame, shingle_words: int) -> Layout:
     found = largest.orderBy(F.desc("n")).limit(_MAX_HOT_SHINGLES + 1).toArrow()
     n_entries = found["n"].to_numpy().max(initial=0) / _SAMPLE_FRACTION
     n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(n_partitions, math.ceil(n_entries / ENTRIES_PER_BLOCK))
     hot = found.drop_null().sort_by("shingle")
     return Layout(
-        max(n_partitions, math.ceil(n_entries / ENTRIES_PER_BLOCK)),
+        n_blocks,
         hot["shingle"].to_numpy(),
         (hot["n"].to_numpy() / _SAMPLE_FRACTION).astype(np.int64),
+        n_relays=_N_RELAYS if n_blocks > _MAX_DIRECT_BLOCKS else 0,
     )
 
 
@@ -136,6 +145,24 @@ def _shingled(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
             yield batch["doc_id"][chunk].to_numpy(), *shingle_sets(batch["text"][chunk], shingle_words)
 
 
+def _packed(blocks: np.ndarray, are_sizes: bool, fields: dict[str, np.ndarray]) -> pa.RecordBatch:
+    placed = np.sort(blocks << 32 | np.arange(len(blocks)))
+    blocks, order = placed >> 32, placed & 0xFFFFFFFF
+    starts, lengths = runs(blocks)
+    labels = {"block": pa.array(blocks[starts], pa.int32()), "are_sizes": pa.repeat(are_sizes, len(starts))}
+    return pa.record_batch(labels | {name: to_blobs(values[order], lengths) for name, values in fields.items()})
+
+
+def _relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A relay serves few blocks, so the cells that many tasks send it make a well-filled cell for each."""
+    for batch in batches:
+        for are_sizes in (False, True):
+            cells = batch.filter(pc.equal(batch["are_sizes"], are_sizes)).drop_columns(["block", "are_sizes"])
+            fields = {name: from_blobs(cells[name]) for name in cells.column_names}
+            blocks = fields.pop("onward")
+            yield _packed(blocks, are_sizes, fields)
+
+
 def _merge_columns(docs: np.ndarray, shingles: np.ndarray, layout: Layout) -> tuple[np.ndarray, ...]:
     """The document, column, frequency and weight of the cells that one block of columns leaves.
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from latewatch.llm import jaccard_join as product
 from latewatch.llm import jobs
 from latewatch.llm.components import connected_components
+from latewatch.llm.corpus import one_row_per_id
 from latewatch.llm.incidence import Layout, plan_layout, shingle_sets
 from latewatch.llm.jaccard_join import drop_near_duplicates, jaccard_join
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_shuffled
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, supplied, table, with_clashing_columns, words
 
@@ -74,14 +75,27 @@ def test_a_flood_of_near_copies_is_grouped_from_a_few_tiles_per_block(spark, mon
     assert {row.component_id for row in groups} == {0} and sum(n_multiplied) < 6 * len(texts)
 
 
-def test_hot_shingles_and_small_blocks_change_nothing(strained):
+@pytest.mark.parametrize("routes", [{}, {"n_relays": 2, "max_tasks": 3}], ids=["direct", "relayed"])
+def test_hot_shingles_and_small_blocks_change_nothing(strained, routes):
     texts = tangled_corpus()
     hot = np.unique(shingle_sets(pa.array(texts.values()), 5)[1])[::3]
-    layout = Layout(7, hot, np.random.default_rng(1).integers(1, 50, len(hot)))
+    layout = Layout(7, hot, np.random.default_rng(1).integers(1, 50, len(hot)), **routes)
     groups = jaccard_join(documents(strained, texts), rows_per_block=4, layout=layout)
     assert_same_rows(groups.collect(), brute_force.jaccard_groups(texts))
 
 
+@pytest.mark.parametrize("n_relays, n_cells", [(0, 50 * 100), (10, 100)])
+def test_relays_fill_the_cells_where_a_chunk_has_one_entry_for_each_block(spark, n_relays, n_cells):
+    layout = Layout(100, np.arange(0), np.arange(0), n_relays, max_tasks=4)
+
+    def deal_chunks(batches):
+        return (layout.deal(np.arange(100), doc=np.arange(100)) for batch in batches for _ in range(len(batch)))
+
+    dealt = spark.range(0, 50, 1, 2).mapInArrow(deal_chunks, layout.schema("doc"))
+    arrived = dict(layout.by_block(dealt).count().collect())
+    assert (sorted(arrived), sum(arrived.values())) == (list(range(100)), n_cells)
+
+
 def test_a_shingle_in_a_third_of_the_documents_is_found_hot(spark):
     text = F.expr("if(id % 3 = 0, 'the same five words here', concat('text number ', id))")
     layout = plan_layout(spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text")), 5)
@@ -105,6 +119,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 0, 0, 5, 901, 902, 903, *range(905, 911)]
 
 
+@pytest.mark.parametrize("session, most_shuffled", [("spark", 2), ("strained", 501)])
+def test_a_repeated_id_shuffles_only_its_own_rows_if_it_can_be_broadcast(request, session, most_shuffled):
+    texts = dict.fromkeys(range(500), "first")
+    kept = one_row_per_id(documents(request.getfixturevalue(session), [*texts.items(), (7, "last"), (None, "no id")]))
+    assert_same_rows(kept.collect(), (texts | {7: "last"}).items())
+    assert rows_shuffled(kept) <= most_shuffled
+
+
 def test_no_documents_give_no_groups(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
 
