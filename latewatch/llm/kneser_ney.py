@@ -2,15 +2,23 @@
 
 See Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling" (1998). A gram is a row of
 code points, of which the last is predicted from the others.
+
+Models too large for one machine are estimated by Spark into a table of entries. The entries that some grams look up
+form small models, which give those grams the same chances as the whole ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from latewatch.llm.arrays import chain, look_up, mix
+from latewatch.sources.scratch import materialize
 
 # What is left at the lowest order is shared evenly among so many characters.
 ALPHABET_SIZE = 65_536
@@ -49,6 +57,45 @@ class CharacterModel:
         return cls(tuple(reversed(orders)))
 
 
+def estimate_entries(counts: DataFrame, order: int) -> DataFrame:
+    """``CharacterModel.estimate`` for a table with the count ``n`` of each ``gram`` in each numbered ``model``.
+
+    An entry is the ``hash`` of a gram or context and its ``value``. ``part`` numbers the arrays that they belong in:
+    by model, then by length, with grams before contexts. No context has more rows than there are characters.
+    """
+    parts = []
+    for length in range(order, 0, -1):
+        if length < order:
+            shorter = F.substring("gram", 2, length).alias("gram")
+            counts = materialize(counts.groupBy("model", shorter).agg(F.count("*").alias("n")))
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discounts = counts.groupBy("model").agg(((once + 1) / (once + 2 * twice + 2)).alias("discount"))
+        grams = counts.join(F.broadcast(discounts), "model").withColumn("context", F.substring("gram", 1, length - 1))
+        share = (F.col("n") - F.col("discount")) / F.sum("n").over(Window.partitionBy("model", "context"))
+        left_over = F.first("discount") * F.count("*") / F.sum("n")
+        contexts = grams.groupBy("model", "context").agg(left_over.alias("value"))
+        part = 2 * (F.col("model") * order + length - 1)
+        parts.append(grams.withColumn("value", share).select(part, _hashed("gram", length), "value"))
+        parts.append(contexts.select(part + 1, _hashed("context", length - 1), "value"))
+    return materialize(reduce(lambda one, other: one.union(other), parts).toDF("part", "hash", "value"))
+
+
+def needed_hashes(grams: np.ndarray) -> np.ndarray:
+    """The distinct hashes that ``probabilities`` looks up for ``grams``."""
+    endings = [grams[:, start:] for start in range(grams.shape[1])]
+    return np.unique(np.concatenate([gram_hashes(one) for ending in endings for one in (ending, ending[:, :-1])]))
+
+
+def models_of(entries: pa.Table, n_models: int, order: int) -> list[CharacterModel]:
+    """The models that consist of some rows of ``estimate_entries``. Repeated rows do no harm."""
+    parts, hashes, values = (entries[name].to_numpy() for name in ("part", "hash", "value"))
+    ranked = np.lexsort((hashes, parts))
+    places = np.split(ranked, np.searchsorted(parts[ranked], np.arange(1, 2 * n_models * order)))
+    arrays = [(hashes[own], values[own]) for own in places]
+    orders = [Order(*grams, *contexts) for grams, contexts in zip(arrays[::2], arrays[1::2])]
+    return [CharacterModel(tuple(orders[start : start + order])) for start in range(0, len(orders), order)]
+
+
 def probabilities(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray:
     """The chance of each gram's last character, in a row for each model.
 
@@ -73,3 +120,14 @@ def gram_hashes(grams: np.ndarray) -> np.ndarray:
     for characters in grams.T:
         hashes = chain(hashes, mix(characters))
     return hashes
+
+
+def _hashed(column: str, length: int) -> Column:
+    """``gram_hashes`` of a column of strings that all have ``length`` characters."""
+
+    @F.arrow_udf("long")
+    def hashed(grams: pa.Array) -> pa.Array:
+        characters = np.frombuffer("".join(grams.to_pylist()).encode("utf-32-le"), np.uint32)
+        return pa.array(gram_hashes(characters.reshape(len(grams), length)))
+
+    return hashed(column)

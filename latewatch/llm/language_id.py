@@ -4,6 +4,9 @@ Spark counts the character grams of all training texts, and one Kneser-Ney model
 counts. A tenth of the training texts is first scored by models that have not seen it, which shows how many bits a
 language's own texts take. A text that takes more even in its best language is rejected as none of them.
 
+Every gram is kept. Small models are sent whole to each task. Larger ones stay in a table, and each batch of texts is
+joined to the entries that it needs. Both ways give the same verdicts.
+
 Only letters count, in lower case; everything else separates words. A null text or one without letters is ``und``
 with confidence 0, as is every text if nothing was learned. Texts count whole, however long. Training rows without a
 language are skipped. Each row is judged by its own text, whatever its id, and a tie goes to the language that sorts
@@ -13,20 +16,20 @@ first. No rows give no rows. Other columns are not looked at.
 from __future__ import annotations
 
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.llm.arrays import chain, mix
+from latewatch.llm.arrays import chain, mix, runs
 from latewatch.llm.corpus import id_of, text_of
-from latewatch.llm.kneser_ney import CharacterModel, probabilities
+from latewatch.llm.kneser_ney import CharacterModel, estimate_entries, models_of, needed_hashes, probabilities
 from latewatch.llm.words import chunks, split_words
 from latewatch.sources.scratch import materialize
 
@@ -37,7 +40,7 @@ _CALIBRATE_ONE_IN = 10
 _MIN_CALIBRATION_TEXTS = 10
 # Bits per character vary less in longer texts, until from about this length subject matters more than chance.
 _STEADY_LENGTH = 200
-_STEPS_PER_DOUBLING = 16
+_VERDICT = "language string, nearest string, confidence double, rejected boolean, bits double, length long"
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,16 @@ class LanguageIdentifier:
         language's share of the likelihood, among the learned ones and an unknown one at the limit of rejection.
         """
 
-        @F.arrow_udf("language string, nearest string, confidence double, rejected boolean, bits double, length long")
+        @F.arrow_udf(_VERDICT)
         def identify(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._identify(texts[chunk]) for chunk in chunks(texts)])
 
         return identify(text)
 
+    def verdicts(self, texts: DataFrame, key: str) -> DataFrame:
+        """Each row's ``key`` and the fields of ``identify`` for its ``text``. Nothing is shuffled."""
+        return texts.select(key, self.identify(texts["text"]).alias("verdict")).select(key, "verdict.*")
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         grams, gram_of, word_of = character_grams(words.vocabulary, self.order)
@@ -95,29 +102,71 @@ class LanguageIdentifier:
         return pa.record_batch(verdicts).to_struct_array()
 
 
-def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Each row's ``doc_id`` and the fields of ``LanguageIdentifier.identify``. Nothing is shuffled."""
-    return docs.select(id_of(docs), identifier.identify(text_of(docs)).alias("verdict")).select("doc_id", "verdict.*")
+@dataclass(frozen=True)
+class StoredLanguageIdentifier:
+    """A ``LanguageIdentifier`` whose models are a table of ``entries`` in scratch space, which no task holds whole."""
+
+    order: int
+    languages: list[str]
+    entries: DataFrame
+    usual_bits: np.ndarray
+    tolerance: float = 0.0
+
+    def verdicts(self, texts: DataFrame, key: str) -> DataFrame:
+        """As ``LanguageIdentifier.verdicts``, but each batch of texts is shuffled once, to meet its entries.
+
+        A batch asks for each distinct gram rather than for each occurrence, so common grams make no hot keys.
+        """
+        order, languages, usual_bits, tolerance = self.order, self.languages, self.usual_bits, self.tolerance
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                for start, length in zip(*runs(rows["batch"].to_numpy())):
+                    words = split_words(rows["text"].slice(start, length))
+                    hashes = needed_hashes(character_grams(words.vocabulary, order)[0])
+                    yield pa.record_batch({"batch": pa.repeat(rows["batch"][start], len(hashes)), "hash": hashes})
+
+        def identify(rows: pa.Table, entries: pa.Table) -> pa.Table:
+            models = models_of(entries, len(languages), order)
+            identifier = LanguageIdentifier(order, languages, models, usual_bits, tolerance)
+            verdicts = identifier._identify(rows["text"].combine_chunks())
+            return pa.Table.from_struct_array(verdicts).add_column(0, key, rows[key])
+
+        batched = _in_batches(texts.select(key, "text"))
+        needed = batched.select("batch", "text").mapInArrow(ask, "batch long, hash long").join(self.entries, "hash")
+        together = batched.groupBy("batch").cogroup(needed.groupBy("batch"))
+        return together.applyInArrow(identify, f"{texts.select(key).schema.toDDL()}, {_VERDICT}")
+
+
+Identifier = LanguageIdentifier | StoredLanguageIdentifier
+
+
+def identify_languages(docs: DataFrame, identifier: Identifier) -> DataFrame:
+    """Each row's ``doc_id`` and the fields of ``LanguageIdentifier.identify``."""
+    return identifier.verdicts(docs.select(id_of(docs), text_of(docs)), "doc_id")
 
 
 def fit_language_identifier(
-    docs: DataFrame, language: str = "lang", order: int = 4, rejection_rate: float = 0.002, max_grams: int = 200_000
-) -> LanguageIdentifier:
+    docs: DataFrame,
+    language: str = "lang",
+    order: int = 4,
+    rejection_rate: float = 0.002,
+    max_broadcast_grams: int = 1_000_000,
+) -> Identifier:
     """Learn from the ``text`` and ``language`` of all ``docs``, so as to reject ``rejection_rate`` of such texts.
 
-    Every text is counted. A model keeps its language's ``max_grams`` commonest grams, which bounds its size. A
-    language with too few texts to calibrate on is never rejected.
+    Every text is counted and every gram kept. Models with over ``max_broadcast_grams`` grams in all are stored as a
+    table, which changes no verdict. A language with too few texts to calibrate on is never rejected.
     """
     texts = docs.select(docs[language].cast("string").alias("language"), text_of(docs)).where("language IS NOT NULL")
     texts = texts.withColumn("calibrates", F.pmod(F.xxhash64("text"), _CALIBRATE_ONE_IN) == 0)
-    counts = _commonest(materialize(_count_grams(texts, order)), max_grams).toArrow()
-    languages, models = _estimate(counts, "n", order)
-
-    trial_languages, trial_models = _estimate(counts, "n_outside_calibration", order)
-    trial = LanguageIdentifier(order, trial_languages, trial_models, np.full(len(trial_models), np.inf))
+    counts = materialize(_count_grams(texts, order))
+    trial = _estimate(counts, "n_outside_calibration", order, max_broadcast_grams)
     usual_bits, tolerance = _calibrate(texts.where("calibrates"), trial, rejection_rate)
-    usual = np.array([usual_bits.get(name, np.inf) for name in languages])
-    return LanguageIdentifier(order, languages, models, usual, tolerance)
+
+    identifier = _estimate(counts, "n", order, max_broadcast_grams)
+    usual = np.array([usual_bits.get(name, np.inf) for name in identifier.languages])
+    return replace(identifier, usual_bits=usual, tolerance=tolerance)
 
 
 def character_grams(vocabulary: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,36 +223,41 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     return counted.groupBy("language", "gram").agg(F.sum("n").alias("n"), outside)
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> DataFrame:
-    """At most ``max_grams`` of each language, cut off by a histogram of counts so that no task sorts a language."""
-    untied = F.col("n") + F.pmod(F.xxhash64("gram"), 1024) / 1024
-    stepped = counts.withColumn("step", F.floor(F.log2(untied) * _STEPS_PER_DOUBLING))
-    n_kept, is_kept = Counter(), F.lit(True)
-    histogram = stepped.groupBy("step", "language").count().collect()
-    for step, language, n_grams in sorted(histogram, reverse=True):
-        if n_kept[language] <= max_grams < n_kept[language] + n_grams:
-            is_kept &= (F.col("language") != language) | (F.col("step") > step)
-        n_kept[language] += n_grams
-    return stepped.where(is_kept).drop("step")
+def _in_batches(texts: DataFrame) -> DataFrame:
+    """``texts`` with the number of their ``batch``, stored so that every pass sees the same batches."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (rows[chunk] for rows in batches for chunk in chunks(rows["text"]))
+        for batch, rows in enumerate(pieces, TaskContext.get().partitionId() << 32):
+            yield rows.append_column("batch", pa.repeat(batch, len(rows)))
+
+    return materialize(texts.mapInArrow(number, f"{texts.schema.toDDL()}, batch long"))
 
 
-def _estimate(counts: pa.Table, column: str, order: int) -> tuple[list[str], list[CharacterModel]]:
-    counts = counts.filter(pc.field(column) > 0)
-    languages, models = sorted(counts["language"].unique().to_pylist()), []
+def _estimate(counts: DataFrame, column: str, order: int, max_broadcast_grams: int) -> Identifier:
+    """An identifier that rejects nothing, from the counts in ``column``."""
+    counts = counts.select("language", "gram", F.col(column).alias("n")).where("n > 0")
+    n_grams = dict(counts.groupBy("language").count().collect())
+    languages, usual_bits = sorted(n_grams), np.full(len(n_grams), np.inf)
+    if sum(n_grams.values()) > max_broadcast_grams:
+        model = (F.array_position(F.lit(languages), F.col("language")) - 1).cast("int").alias("model")
+        entries = estimate_entries(counts.select(model, "gram", "n"), order)
+        return StoredLanguageIdentifier(order, languages, entries, usual_bits)
+    collected, models = counts.toArrow(), []
     for language in languages:
-        own = counts.filter(pc.field("language") == language)
+        own = collected.filter(pc.field("language") == language)
         grams = own["gram"].to_numpy().astype(f"U{order}").view(np.uint32).reshape(-1, order)
-        models.append(CharacterModel.estimate(grams, own[column].to_numpy()))
-    return languages, models
+        models.append(CharacterModel.estimate(grams, own["n"].to_numpy()))
+    return LanguageIdentifier(order, languages, models, usual_bits)
 
 
-def _calibrate(texts: DataFrame, trial: LanguageIdentifier, rejection_rate: float) -> tuple[dict[str, float], float]:
+def _calibrate(texts: DataFrame, trial: Identifier, rejection_rate: float) -> tuple[dict[str, float], float]:
     """Each language's median bits per character, and the excess in margins that ``rejection_rate`` of texts pass.
 
     Values are rounded before their percentile is taken, so that it holds a bounded number of distinct ones.
     """
-    scored = texts.select(F.col("language").alias("label"), trial.identify(F.col("text")).alias("verdict"))
-    scored = materialize(scored.select("label", "verdict.*")).where("label = nearest AND bits IS NOT NULL")
+    scored = trial.verdicts(texts.select(F.col("language").alias("label"), "text"), "label")
+    scored = materialize(scored).where("label = nearest AND bits IS NOT NULL")
     medians = scored.groupBy("label").agg(F.median(F.round("bits", 3)), F.count("*").alias("n_texts"))
     usual_bits = dict(medians.where(F.col("n_texts") >= _MIN_CALIBRATION_TEXTS).drop("n_texts").collect())
     if not usual_bits:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from latewatch.llm import jobs
 from latewatch.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, probabilities
-from latewatch.llm.language_id import fit_language_identifier, identify_languages
+from latewatch.llm.language_id import StoredLanguageIdentifier, fit_language_identifier, identify_languages
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose, supplied, table, with_clashing_columns
 
@@ -59,10 +60,36 @@ def test_held_out_languages_do_not_reach_the_predictions(spark, small_data, tmp_
     assert_same_rows(*(jobs.document_languages(spark, str(folder)).collect() for folder in (small_data, tmp_path)))
 
 
-def test_a_language_that_was_not_learned_is_rejected_also_by_bounded_models(spark, large_data):
+@pytest.mark.parametrize("settings", [{}, {"max_broadcast_grams": 5000}])
+def test_every_gram_of_a_language_with_very_many_counts(spark, settings):
+    # Random ideographs, made up for the test. The one beyond 16 bits occurs only once.
+    rng, alphabet = random.Random(1), [chr(0x4E00 + number) for number in range(300)]
+    texts = ["".join(rng.choices(alphabet, k=1000)) for _ in range(250)] + ["一\U00020000丁"]
+    grams = [[f"   {text} "[start : start + 4] for start in range(len(text) + 1)] for text in texts]
+    counts = Counter(gram for own in grams for gram in own)
+    assert len(counts) > 240_000
+    whole = CharacterModel.estimate(as_matrix(counts), np.array(list(counts.values())))
+    expected = [-np.log2(probabilities([whole], as_matrix(own))).mean() for own in grams]
+
+    docs = table(spark, [(number, text, "zh") for number, text in enumerate(texts)], LABELLED)
+    verdicts = sorted(identify_languages(docs, fit_language_identifier(docs, **settings)).collect())
+    assert [row.bits for row in verdicts] == pytest.approx(expected, rel=1e-12)
+
+
+def test_stored_models_give_the_same_verdicts(spark, medium_data):
+    docs = spark.read.parquet(f"{medium_data}/documents.parquet")
+    sent, stored = fit_language_identifier(docs), fit_language_identifier(docs, max_broadcast_grams=0)
+    assert isinstance(stored, StoredLanguageIdentifier) and not isinstance(sent, StoredLanguageIdentifier)
+    mixed = with_clashing_columns(docs.select("doc_id", "text").union(documents(spark, odd_rows())).repartition(5))
+    for rows in (mixed, documents(spark, {1: None, 2: "42"}), documents(spark, [])):
+        assert_same_rows(*(identify_languages(rows, identifier).collect() for identifier in (stored, sent)))
+
+
+def test_a_language_that_was_not_learned_is_rejected_also_by_stored_models(spark, large_data):
     docs = spark.read.parquet(f"{large_data}/documents.parquet")
-    identifier = fit_language_identifier(docs.where("lang != 'es'"), max_grams=5000)
-    assert all(4000 < len(model.orders[-1].grams) <= 5000 for model in identifier.models)
+    identifier = fit_language_identifier(docs.where("lang != 'es'"), max_broadcast_grams=5000)
+    orders = [order for model in fit_language_identifier(docs.where("lang != 'es'")).models for order in model.orders]
+    assert identifier.entries.count() == sum(len(order.grams) + len(order.contexts) for order in orders)
     verdicts = identify_languages(docs.where("lang = 'es' AND n_chars > 300"), identifier).collect()
     assert np.mean([row.language == "und" and row.confidence < 0.5 for row in verdicts]) >= 0.95
     assert {row.nearest for row in verdicts} <= {"de", "en", "fr"}
