@@ -5,6 +5,9 @@ links and whatever the markup calls a menu, advert, form or comment are not. Tha
 undecided. In the second pass they take the label of their nearest decided neighbours. See Pomikálek, "Removing
 Boilerplate and Duplicate Content from Web Corpora" (2011). Pages are independent, so nothing is shuffled.
 
+Class names and the element around the title are hints: blocks there are judged leniently, and all others by the rules.
+Only an ``<article>`` or ``<main>`` that holds the title and most of the prose says where the content ends.
+
 Null or empty HTML, and a page without content, give an empty text. Pages are read whole, however long or broken.
 Each row is extracted by itself, repeated rows and null ids too. No rows give no rows.
 """
@@ -12,10 +15,12 @@ Each row is extracted by itself, repeated rows and null ids too. No rows give no
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Container, Iterable, Iterator, Sequence
 from dataclasses import replace
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -36,6 +41,9 @@ _COMMENTS_HEADING = re.compile(
     r"|coment[aá]rios?)[ :(\d)]*",
     re.IGNORECASE,
 )
+# The line with which a comment names its author.
+_SIGNATURE = re.compile(r"[A-Z][^\W\d]+(?: [A-Z][^\W\d]*\.?){0,2}|.{1,40} (?:says|said|wrote):?")
+_COOKIE_NOTICE = re.compile(r"\b(?:uses?|accept|gebruik|utili[sz]|verwende|usa)\w{0,6} (?:\w+ )?cookie", re.IGNORECASE)
 
 
 class Label(Enum):
@@ -72,22 +80,31 @@ def main_text_of(html: str, stop_words: frozenset[str] = STOP_WORDS) -> str:
 
 
 def content_blocks(blocks: Sequence[Block], stop_words: frozenset[str]) -> list[Block]:
-    """Narrow a page down to the part that holds its article, and apply both passes there."""
-    blocks = list(_without_comments(blocks))
+    """Apply both passes to all blocks, working outwards from the core that the markup or the title points to."""
+    blocks = _within_content_element(_without_teasers(list(_without_comments(blocks))))
     mark = _believed_mark(blocks)
-    titled = _around_title(blocks, mark) if mark != ARTICLE else []
-    is_marked = mark != UNMARKED or (bool(titled) and all(block.link_share <= MANY_LINKS for block in titled))
-    blocks = _own_article(blocks) if mark == ARTICLE else [one for one in titled or blocks if one.place.mark >= mark]
+    core = _own_article(blocks) if mark == ARTICLE else _around_title(blocks, mark)
+    if mark == CONTENT:
+        core = [at for at in core or range(len(blocks)) if blocks[at].place.mark >= mark]
+    is_marked = mark != UNMARKED or all(blocks[at].link_share <= MANY_LINKS for at in core)
     if is_marked:
         # An advert set into an article says nothing about the paragraphs beside it.
-        blocks = [block for block in blocks if block.text]
-    labels = [judge(block, is_marked, stop_words) for block in blocks]
-    labels = inherit(blocks, labels, edge=Label.GOOD if is_marked else Label.BAD)
+        core = [at for at in core if blocks[at].text]
+    blocks = _emptied(blocks, {*_preamble(blocks, core), *_notices(blocks, core), *_threads(blocks, core)})
+    lenient = {*(core if is_marked else []), *_marked_from_title_on(blocks, core)}
+
+    labels = [judge(block, at in lenient, stop_words) for at, block in enumerate(blocks)]
+    labels = _judge_sections(blocks, labels, core, stop_words)
+    scopes = (core, is_marked), (sorted(lenient), True), (range(len(blocks)), False)
+    for places, is_lenient in scopes:
+        edge = Label.GOOD if is_lenient else Label.BAD
+        for at, label in zip(places, inherit([blocks[at] for at in places], [labels[at] for at in places], edge)):
+            labels[at] = label
     return [block for block, label in zip(blocks, labels) if label is Label.GOOD]
 
 
-def judge(block: Block, is_marked: bool, stop_words: frozenset[str]) -> Label:
-    """The first pass: a block's label from its link density, length and stop-word density."""
+def judge(block: Block, is_marked: bool, stop_words: frozenset[str] | None) -> Label:
+    """The first pass: a block's label from its link density, length and, given ``stop_words``, their density."""
     too_many_links = block.link_share > (NEARLY_ALL_LINKS if is_marked else MANY_LINKS)
     if not block.text or (too_many_links and not (is_marked and block.place.in_title)):
         return Label.BAD
@@ -96,7 +113,7 @@ def judge(block: Block, is_marked: bool, stop_words: frozenset[str]) -> Label:
     if len(block.text) < SHORT_LENGTH:
         return Label.UNSURE
     words = block.text.lower().split()
-    density = sum(map(stop_words.__contains__, words)) / len(words)
+    density = 1 if stop_words is None else sum(map(stop_words.__contains__, words)) / len(words)
     if len(block.text) >= LONG_LENGTH and density >= MANY_STOP_WORDS and block.link_share <= FEW_LINKS:
         return Label.GOOD
     return Label.LIKELY if density >= FEW_STOP_WORDS else Label.UNSURE
@@ -130,6 +147,109 @@ def _length(blocks: Sequence[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
+def _is_paragraph(block: Block) -> bool:
+    return len(block.text) >= SHORT_LENGTH and block.link_share <= MANY_LINKS and not block.place.in_title
+
+
+def _emptied(blocks: Sequence[Block], places: Container[int]) -> list[Block]:
+    return [replace(block, text="") if block.text and at in places else block for at, block in enumerate(blocks)]
+
+
+def _sections(blocks: Sequence[Block], core: Sequence[int]) -> list[list[int]]:
+    """The runs of blocks outside the core that share a container. Without a core there are none."""
+    outside = sorted({at for at, block in enumerate(blocks) if block.text}.difference(core)) if core else []
+    return [list(run) for _, run in groupby(outside, lambda at: blocks[at].place.container)]
+
+
+def _elements_after(blocks: Sequence[Block], core: Sequence[int]) -> list[list[int]]:
+    """The blocks of each outermost element that follows the core."""
+    elements, depth = [], 0
+    for at in range(core[-1] + 1, len(blocks)) if core else []:
+        if not elements or blocks[at].shared_depth <= depth:
+            elements.append([])
+            depth = blocks[at].shared_depth
+        if blocks[at].text:
+            elements[-1].append(at)
+    return elements
+
+
+def _judge_sections(
+    blocks: Sequence[Block], labels: Sequence[Label], core: Sequence[int], stop_words: frozenset[str]
+) -> list[Label]:
+    """The first pass for each section outside the core as a whole, so that short paragraphs count together.
+
+    Text under a heading is likely content. Stop words are not asked for if the core is not rich in them either.
+    """
+
+    def joined(places: Iterable[int], stop_words: frozenset[str] | None) -> Label:
+        own = [blocks[at] for at in places if labels[at] is not Label.BAD]
+        if not own:
+            return Label.BAD
+        link_share = sum(block.link_share * len(block.text) for block in own) / _length(own)
+        whole = replace(own[0], text=" ".join(block.text for block in own), link_share=link_share)
+        return judge(whole, False, stop_words)
+
+    labels, sections = list(labels), _sections(blocks, core)
+    if not sections:
+        return labels
+    expected = stop_words if joined(core, stop_words) in (Label.GOOD, Label.LIKELY) else None
+    verdicts = [(section, joined(section, expected)) for section in sections]
+    for places in (*sections, *_elements_after(blocks, core)):
+        if len(places) > 1 and blocks[places[0]].place.in_heading and all(labels[at] is not Label.BAD for at in places):
+            verdicts.append((places, Label.LIKELY))
+    for places, verdict in verdicts:
+        for at in places:
+            if verdict in (Label.GOOD, Label.LIKELY) and labels[at] in (Label.LIKELY, Label.UNSURE):
+                labels[at] = verdict
+    return labels
+
+
+def _marked_from_title_on(blocks: Sequence[Block], core: Sequence[int]) -> list[int]:
+    """The blocks that the page marks as content, from the core or from an earlier title among them."""
+    marked = [at for at, block in enumerate(blocks) if block.text and block.place.mark != UNMARKED]
+    start = min([core[0], *(at for at in marked if blocks[at].place.in_title)]) if core else len(blocks)
+    return [at for at in marked if at >= start]
+
+
+def _preamble(blocks: Sequence[Block], core: Sequence[int]) -> list[int]:
+    """The unmarked blocks above a titled core that are no earlier section of the article.
+
+    Those are a site's name without prose, a few lines above the first title, or one paragraph beyond a menu from it.
+    """
+    titles = [at for at, block in enumerate(blocks) if block.text and block.place.in_title]
+    if set(titles).isdisjoint(core):
+        return []
+    end = min(titles[0], core[0]) if any(map(_is_paragraph, blocks[: core[0]])) else core[0]
+    if _length(list(filter(_is_paragraph, blocks[:end]))) >= LONG_LENGTH:
+        end = max((at for at in range(end) if not blocks[at].text or blocks[at].link_share > MANY_LINKS), default=0)
+        if sum(map(_is_paragraph, blocks[:end])) > 1:
+            return []
+    return [at for at in range(end) if blocks[at].place.mark == UNMARKED]
+
+
+def _notices(blocks: Sequence[Block], core: Sequence[int]) -> Iterator[int]:
+    """The sections outside the core that only tell of the site's cookies, unless those are the page's subject."""
+    sections = _sections(blocks, core)
+    if not sections or any("cookie" in blocks[at].text.lower() for at in core):
+        return
+    for section in sections:
+        paragraphs = [blocks[at].text for at in section if _is_paragraph(blocks[at])]
+        if paragraphs and all(map(_COOKIE_NOTICE.search, paragraphs)):
+            yield from section
+
+
+def _threads(blocks: Sequence[Block], core: Sequence[int]) -> Iterator[int]:
+    """Unmarked comments: after the article's text, an element with several entries of which half begin with a name."""
+    if _length([blocks[at] for at in core]) < LONG_LENGTH:
+        return
+    for element in _elements_after(blocks, core):
+        runs = (list(run) for _, run in groupby((blocks[at] for at in element), attrgetter("place.container")))
+        openings = [run[0] for run in runs if any(map(_is_paragraph, run))]
+        n_signed = sum(not block.place.in_heading and bool(_SIGNATURE.fullmatch(block.text)) for block in openings)
+        if 2 * n_signed >= len(openings) > 1:
+            yield from element
+
+
 def _without_comments(blocks: Sequence[Block]) -> Iterator[Block]:
     """Empty the blocks of each element outside an article that begins with a heading such as "3 comments"."""
     depth = container = 0
@@ -144,19 +264,41 @@ def _without_comments(blocks: Sequence[Block]) -> Iterator[Block]:
         yield replace(block, text="") if depth else block
 
 
-def _own_article(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks marked as an article, after their title if that stands just outside.
+def _without_teasers(blocks: Sequence[Block]) -> Sequence[Block]:
+    """Beside or within an ``<article>`` that has a title and a text, those without a title are teasers or comments.
 
-    Beside or within an ``<article>`` that has a title and a text, those without a title are teasers or comments.
+    A titled part that is only named like an article may be a header, so an ``<article>`` with more text stays.
     """
-    places = [at for at, block in enumerate(blocks) if block.text and block.place.mark == ARTICLE]
-    marked = [blocks[at] for at in places]
+    marked = [block for block in blocks if block.text and block.place.mark == ARTICLE]
     titled = {block.place.article for block in marked if block.place.in_title}
-    if not titled:
-        before = (block for block in blocks[: places[0]] if block.text and block.place.mark == CONTENT)
-        return [block for block in before if block.place.in_title][-1:] + marked
-    own = [block for block in marked if not block.place.article or block.place.article in titled]
-    return own if _length([block for block in own if not block.place.in_title]) >= SHORT_LENGTH else marked
+    lengths = Counter()
+    for block in marked:
+        lengths[block.place.article] += 0 if block.place.in_title else len(block.text)
+    own_length = sum(lengths.pop(article, 0) for article in {0, *titled})
+    if not titled or own_length < SHORT_LENGTH:
+        return blocks
+    others = {article for article, length in lengths.items() if any(titled) or length < own_length}
+    return _emptied(blocks, {at for at, block in enumerate(blocks) if block.place.article in others})
+
+
+def _within_content_element(blocks: Sequence[Block]) -> Sequence[Block]:
+    """Empty what is less marked than a ``<main>`` or ``<article>`` with most of the prose and the title, if any."""
+    for is_inside, mark in ((attrgetter("place.in_main"), CONTENT), (attrgetter("place.article"), ARTICLE)):
+        titles = [block for block in blocks if block.text and block.place.in_title]
+        prose = [block for block in blocks if block.link_share <= NEARLY_ALL_LINKS and not block.place.in_title]
+        has_most = _length(list(filter(is_inside, prose))) >= max(_length(prose) / 2, SHORT_LENGTH)
+        if has_most and (not titles or any(map(is_inside, titles))):
+            blocks = _emptied(blocks, {at for at, block in enumerate(blocks) if block.place.mark < mark})
+    return blocks
+
+
+def _own_article(blocks: Sequence[Block]) -> list[int]:
+    """The places of the blocks marked as an article, after their title if that stands just outside."""
+    marked = [at for at, block in enumerate(blocks) if block.text and block.place.mark == ARTICLE]
+    if any(blocks[at].place.in_title for at in marked):
+        return marked
+    before = (at for at in range(marked[0]) if blocks[at].text and blocks[at].place.mark == CONTENT)
+    return [at for at in before if blocks[at].place.in_title][-1:] + marked
 
 
 def _believed_mark(blocks: Sequence[Block]) -> int:
@@ -171,11 +313,11 @@ def _believed_mark(blocks: Sequence[Block]) -> int:
     return UNMARKED
 
 
-def _around_title(blocks: Sequence[Block], mark: int) -> Sequence[Block]:
-    """The blocks of the smallest element that holds the page's last title and a fair share of its text.
+def _around_title(blocks: Sequence[Block], mark: int) -> Sequence[int]:
+    """The places of the blocks in the smallest element that holds the page's last title and a fair share of its text.
 
-    That is the article, even on a page that does not say so. Two long paragraphs right beside the title are enough,
-    however many comments follow. There are no such blocks if only the whole page qualifies.
+    That is part of the article, even on a page that does not say so. Two long paragraphs right beside the title are
+    enough, however much follows. There are no such blocks if only the whole page qualifies.
     """
     titles = [at for at, block in enumerate(blocks) if block.text and block.place.in_title and block.place.mark >= mark]
     sums = [0, *accumulate(len(block.text) * (block.link_share <= MANY_LINKS) for block in blocks)]
@@ -185,10 +327,10 @@ def _around_title(blocks: Sequence[Block], mark: int) -> Sequence[Block]:
     start, end = (titles[-1], titles[-1] + 1) if titles else (0, len(blocks))
     while end - start < len(blocks):
         if n_long[end] - n_long[start] >= 2:
-            return blocks[start:end]
+            return range(start, end)
         # A title with a single paragraph may be just the article's lead, so it takes more to believe it.
         if sums[end] - sums[start] >= (1 if end - start > 2 else 2) * _MIN_MARKED_SHARE * sums[-1] and end - start > 1:
-            return blocks[start:end]
+            return range(start, end)
         depth = max(depths[start], depths[end])
         while depths[start] >= depth:
             start -= 1

@@ -16,6 +16,7 @@ from tests.llm.corpora import plan_of, supplied, table, with_clashing_columns
 
 FIRST = " ".join(["The parcel was late because the road to the north had been closed for a week."] * 3)
 SECOND = " ".join(["Die Ware kam mit der Bahn, und der Kunde war mit dem Ergebnis nicht zufrieden."] * 3)
+RUSSIAN = " ".join(["Дороги на север были закрыты целую неделю."] * 6)
 ASIDE = " ".join(["We and our partners use cookies so that you can have the best of this site."] * 3)
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us")) + "</ul>"
 ARTICLE = f"<h1>Late again</h1><p>{FIRST}</p><h2>Why?</h2><p>Snow.</p><p>{SECOND}</p><p>The end.</p>"
@@ -58,6 +59,39 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text_of(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("text", [FIRST, RUSSIAN], ids=["en", "ru"])
+def test_every_section_of_an_article_is_kept(wrapper, tag, heading, text):
+    sections = [f"<h1>Title</h1><p>{text}</p><p>{text}</p>", f"<p>{text}</p>"]
+    sections += [f"<{heading}>Why?</{heading}><p>{text}</p><p>{text}</p>", "<h2>Outlook</h2><p>Snow.</p>"]
+    first, *others = (f"<{tag}>{section}</{tag}>" for section in sections)
+    page = MENU + wrapper.format(f'{first}<div class="ad">Buy now</div>{"".join(others)}') + MENU
+    assert main_text_of(page).split("\n\n") == ["Title", text, text, text, "Why?", text, text, "Outlook", "Snow."]
+
+
+@pytest.mark.parametrize("body", ['<div class="content">{}</div>', "<div>{}</div>", "<article>{}</article>"])
+@pytest.mark.parametrize("lead", ["By Ann", FIRST], ids=["byline", "lead"])
+@pytest.mark.parametrize("blocks", [BLOCKS[1:], ["The road was closed."] * 20], ids=["prose", "short lines"])
+def test_the_body_after_a_separate_header_is_kept(body, lead, blocks):
+    header = f'<div class="post-header"><h1>Title</h1><p>{lead}</p></div>'
+    page = MENU + header + body.format("".join(f"<p>{block}</p>" for block in blocks)) + MENU
+    assert main_text_of(page).split("\n\n") == ["Title", lead, *blocks]
+
+
+def test_an_article_element_stays_among_longer_sections_of_the_main_part():
+    page = f"<main><h1>Title</h1><article><p>{SECOND}</p></article><div><p>{FIRST}</p><p>{FIRST}</p></div></main>"
+    assert main_text_of(page).split("\n\n") == ["Title", SECOND, FIRST, FIRST]
+
+
+def test_later_sections_are_told_from_unmarked_comments_and_announcements():
+    # The comments are made up for the test.
+    comments = f"<div><b>Ann</b><p>{FIRST}</p></div><div>bo7 says:<p>{SECOND}</p></div>"
+    page = f"<div>{SECOND}</div>{MENU}<div>{ARTICLE}</div><div><h2>More</h2><p>{FIRST}</p></div><div>{comments}</div>"
+    assert main_text_of(page).split("\n\n") == [*BLOCKS, "More", FIRST]
+
+
 def test_short_blocks_follow_their_nearest_decided_neighbours():
     page = f"{MENU}<div>Between menus</div>{MENU}<div><p>{FIRST}</div><div>Between texts</div><div><p>{SECOND}</div>"
     assert main_text_of(f"{page}<div>After the text</div>{MENU}").split("\n\n") == [FIRST, "Between texts", SECOND]
