@@ -6,7 +6,7 @@ undecided. In the second pass they take the label of their nearest decided neigh
 Boilerplate and Duplicate Content from Web Corpora" (2011). Pages are independent, so nothing is shuffled.
 
 Class names and the element around the title are hints: blocks there are judged leniently, and all others by the rules.
-Only an ``<article>`` or ``<main>`` that holds the title and most of the prose says where the content ends.
+An ``<article>`` or ``<main>`` with the title and most of the prose rules out only what nothing marks as content.
 
 Null or empty HTML, and a page without content, give an empty text. Pages are read whole, however long or broken.
 Each row is extracted by itself, repeated rows and null ids too. No rows give no rows.
@@ -282,13 +282,19 @@ def _without_teasers(blocks: Sequence[Block]) -> Sequence[Block]:
 
 
 def _within_content_element(blocks: Sequence[Block]) -> Sequence[Block]:
-    """Empty what is less marked than a ``<main>`` or ``<article>`` with most of the prose and the title, if any."""
+    """Empty the unmarked blocks around a ``<main>`` or ``<article>`` with most of the prose and the title, if any.
+
+    Blocks with a weaker mark than that element lose only their mark, so that the rules decide on them.
+    """
     for is_inside, mark in ((attrgetter("place.in_main"), CONTENT), (attrgetter("place.article"), ARTICLE)):
         titles = [block for block in blocks if block.text and block.place.in_title]
         prose = [block for block in blocks if block.link_share <= NEARLY_ALL_LINKS and not block.place.in_title]
         has_most = _length(list(filter(is_inside, prose))) >= max(_length(prose) / 2, SHORT_LENGTH)
         if has_most and (not titles or any(map(is_inside, titles))):
-            blocks = _emptied(blocks, {at for at, block in enumerate(blocks) if block.place.mark < mark})
+            blocks = _emptied(blocks, {at for at, block in enumerate(blocks) if block.place.mark == UNMARKED})
+            for at, block in enumerate(blocks):
+                if block.text and block.place.mark < mark:
+                    blocks[at] = replace(block, place=replace(block.place, mark=UNMARKED))
     return blocks
 
 

@@ -85,6 +85,12 @@ def test_an_article_element_stays_among_longer_sections_of_the_main_part():
     assert main_text_of(page).split("\n\n") == ["Title", SECOND, FIRST, FIRST]
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", '<div class="content">{}</div>'])
+def test_the_rules_decide_on_content_beside_an_article_element(wrapper):
+    beside = f"<section><p>{FIRST}</p></section><div>{'parcel freight courier depot ' * 7}</div><div>Follow us</div>"
+    assert main_text_of(wrapper.format(f"<article>{ARTICLE}</article>{beside}")).split("\n\n") == [*BLOCKS, FIRST]
+
+
 def test_later_sections_are_told_from_unmarked_comments_and_announcements():
     # The comments are made up for the test.
     comments = f"<div><b>Ann</b><p>{FIRST}</p></div><div>bo7 says:<p>{SECOND}</p></div>"
@@ -147,6 +153,12 @@ def test_sample_pages_give_exactly_their_article(spark, large_data):
     assert_same_rows(extracted.collect(), expected)
 
 
+def test_the_rules_find_the_article_of_sample_pages_without_marks(large_data):
+    pages = [page["html"] for page in supplied(large_data, "pages")]
+    bare = [re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page) for page in pages]
+    assert sum(main_text_of(one) != main_text_of(page) for one, page in zip(bare, pages)) <= len(pages) // 100
+
+
 def test_odd_pages_and_no_pages(spark):
     rows = [(1, None, "old"), (2, "", None), (None, "<p>x", "old"), *[(3, f"<p>{FIRST}" * 2000, "old")] * 2]
     pages = with_clashing_columns(table(spark, rows, "page_id long, html string, text string"))
