@@ -73,14 +73,14 @@ def contamination(text: str | None, windows: Mapping[tuple, set]) -> tuple[int,
     return len(words), hit, sorted(map(str, items - {None}))
 
 
-def base_secrets(text: str | None) -> list[str]:
-    """The base spans as kind:start:end, by start and then by kind."""
+def base_secrets(text: str | None, whole: bool = False) -> list[str]:
+    """The base values, or their ``whole`` matches, as kind:start:end, by start and then by kind."""
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = (("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     spans = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(0 if whole else group), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
     )
-    return [span for _, _, span in spans]
+    return [f"{kind}:{start}:{end}" for start, _, kind, end in spans]

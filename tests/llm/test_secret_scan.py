@@ -25,13 +25,23 @@ def made_up_token(seed: str) -> str:
 def test_spans_of_the_sample_corpus(spark, large_data):
     expected = []
     for doc in supplied(large_data):
-        spans = brute_force.base_secrets(doc["text"])
+        spans = brute_force.base_secrets(doc["text"], whole=True)
         counts = (sum(span.startswith(kind) for span in spans) for kind in BASE)
         expected.append((doc["doc_id"], *counts, hashlib.sha256(",".join(spans).encode()).hexdigest(), ",".join(spans)))
     assert any(row[-1] for row in expected)
     assert_same_rows([row[:6] for row in jobs.secret_spans(spark, large_data).collect()], expected)
 
 
+def test_an_assignment_is_listed_from_its_name_and_ordered_by_it(spark, tmp_path):
+    texts = [f'\U0001f600 Token = "{"0f" * 12}"', f"secret=AKIA{'Z' * 16} passwd=short", "Bearer token=Zq8vLm20Rt5w"]
+    docs = table(spark, [(number, text, "owner") for number, text in enumerate(texts)], OWNED)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    base = ["assign:2:35,hex:11:35", "assign:0:27,access:7:27", "assign:7:25"]
+    rows = sorted(jobs.secret_spans(spark, str(tmp_path)).collect())
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in base]
+    assert [row.spans for row in rows] == [*base[:2], "assign:7:25,bearer:7:25"]
+
+
 @settings(deadline=None, database=None, max_examples=400)
 @given(st.lists(st.sampled_from([*"=: \"'\U0001f600", "ToKen", "api_key", "to\u212aen", "AKIA", "0A" * 4, "0f" * 6])))
 def test_base_candidates_equal_the_brute_force_ones(parts):
