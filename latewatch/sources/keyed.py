@@ -16,8 +16,10 @@ from latewatch.sources.tables import Table, select_files
 
 # Patches alone have these columns. A row that is no ``_is_row`` only says that its key was cleared.
 _BOOKKEEPING = ("_is_row", "_version")
-# Up to this size of the patch files their keys are broadcast, so that reading the table does not shuffle it.
+# Up to this size of the patches their keys are broadcast, so that reading the table does not shuffle it.
 MAX_PATCH_BYTES = 128 << 20
+# A key may take a few bytes in a file, but takes hundreds in the one task that gathers the broadcast.
+MAX_PATCH_ROWS = 500_000
 
 
 class KeyedTable:
@@ -48,7 +50,7 @@ class KeyedTable:
             change = change.unionByName(clearings, allowMissingColumns=True)
         self.stored.append(self._laid_out(change), batch, note)
         patches = self._patches()
-        is_bulky = patches and not self.in_key_order and input_bytes(self.stored.scan(patches)) > MAX_PATCH_BYTES
+        is_bulky = patches and not self.in_key_order and not self._fit_broadcast(patches)
         if is_bulky or len(patches) >= self.max_patches:
             self.stored.rewrite(self._laid_out(self.read()))
 
@@ -65,10 +67,13 @@ class KeyedTable:
             return scan(self.stored.folders()[:1]).drop(*_BOOKKEEPING)
         changes = scan(patches)
         rows = changes.where("_is_row")
+        if len(versions) == 1:
+            # A lone patch has no older rows to hide.
+            return rows.where(F.col(self.key).isNotNull()).drop(*_BOOKKEEPING)
         if versions[0].is_full:
             rows = rows.unionByName(scan([versions[0].path]), allowMissingColumns=True)
         newest = F.max("_version").alias("_newest")
-        if input_bytes(changes) <= MAX_PATCH_BYTES:
+        if input_bytes(changes) <= MAX_PATCH_BYTES and self._fit_broadcast(patches):
             dated = rows.join(F.broadcast(changes.coalesce(1).groupBy(self.key).agg(newest)), self.key, "left")
         else:
             dated = look_up(rows, changes.groupBy(self.key).agg(newest), self.key)
@@ -85,12 +90,16 @@ class KeyedTable:
         changed = f"SELECT {columns} FROM ({changes}) JOIN {newest} USING ({key}, _version) WHERE _is_row"
         if not full:
             return changed
-        hint = "/*+ BROADCAST(newest) */" if input_bytes(self.stored.scan(patches)) <= MAX_PATCH_BYTES else ""
+        hint = "/*+ BROADCAST(newest) */" if self._fit_broadcast(patches) else ""
         unchanged = f"SELECT {hint} {columns} FROM ({select_files(full)}) LEFT ANTI JOIN {newest} USING ({key})"
         return f"{changed} UNION ALL {unchanged}"
 
     def _patches(self) -> list[str]:
         return [version.path for version in self.stored.versions() if not version.is_full]
 
+    def _fit_broadcast(self, patches: list[str]) -> bool:
+        changes = self.stored.scan(patches)
+        return input_bytes(changes) <= MAX_PATCH_BYTES and changes.count() <= MAX_PATCH_ROWS
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows.orderBy(self.key) if self.in_key_order else rows

@@ -84,6 +84,16 @@ def test_patches_that_outgrow_a_broadcast_are_folded_in(spark, tmp_path, monkeyp
     assert (len(table.stored.folders()), table.read().count()) == (1, 20_000)
 
 
+def test_many_keys_in_small_files_are_not_gathered_in_one_task(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", in_key_order=True)
+    for number, start in enumerate((0, 500_000)):
+        table.patch(spark.range(start, start + 600_000).selectExpr("id", f"{number} AS n"))
+        rows = table.read()
+        assert "Coalesce 1" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert "BROADCAST" not in table.as_sql()
+        assert tuple(rows.selectExpr("count(*)", "sum(n)").first()) == (start + 600_000, number * 600_000)
+
+
 def test_appended_parts_add_to_a_supplied_table_also_once_compacted(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     spark.range(5).write.parquet(f"{tmp_path}/numbers.parquet")
