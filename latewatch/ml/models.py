@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latewatch.errors import MissingClassError, MissingTableError
+from latewatch.ml.boosting import boost
 from latewatch.ml.encoding import INPUTS, MAX_MODEL_INPUTS, Encoding
-from latewatch.ml.features import FEATURES, LABEL, NUMERIC, SEED, is_complete
+from latewatch.ml.features import CATEGORICAL, FEATURES, LABEL, NUMERIC, SEED, is_complete
 from latewatch.operators.sampling import stratified_sample
 from latewatch.operators.sizing import task_rows
 from latewatch.session import run_together
@@ -32,6 +33,8 @@ _COLUMNS = {"featuresCol": INPUTS, "labelCol": LABEL, "weightCol": _WEIGHT, "pre
 # Fitting makes hundreds of short passes. With fewer rows than this, a task costs more to start than to run.
 _MIN_ROWS_PER_TASK = 25_000
 _NUMERIC_BINS = 32
+# Boosting on arrays costs less per row than Spark ML's, but more per task. It pays from this many distinct rows.
+MIN_ROWS_FOR_ARRAYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -136,8 +139,12 @@ class GradientBoosting:
     def fit(self, training: TrainingSet) -> PipelineModel:
         encoders, inputs = training.encoded(training.encoding.category_stages(), self.balanced)
         # Every value of a feature needs a bin of its own, and so do the unseen ones together.
-        bins = 1 + max(map(len, training.encoding.levels.values()))
-        if inputs.count() < bins:
+        category_bins = [1 + len(training.encoding.levels[name]) for name in CATEGORICAL]
+        bins, n_rows = max(_NUMERIC_BINS, *category_bins), inputs.count()
+        if n_rows >= MIN_ROWS_FOR_ARRAYS:
+            settings = (self.trees, self.depth, self.learning_rate, self.seed)
+            return PipelineModel([*encoders, boost(inputs, [bins] * len(NUMERIC), category_bins, *settings)])
+        if n_rows < max(category_bins):
             # Spark allows no more bins than rows. Two halves of each row weigh the same, and are enough.
             inputs = inputs.union(inputs).withColumn(_WEIGHT, F.col(_WEIGHT) / 2)
         classifier = GBTClassifier(
@@ -145,7 +152,7 @@ class GradientBoosting:
             maxDepth=self.depth,
             stepSize=self.learning_rate,
             seed=self.seed,
-            maxBins=max(_NUMERIC_BINS, bins),
+            maxBins=bins,
             **_COLUMNS,
         )
         return PipelineModel([*encoders, _fit(classifier, inputs)])
