@@ -12,16 +12,17 @@ from latewatch.functions.risk import RISK_LEVELS
 from latewatch.ml.features import FEATURES, LABEL, labelled_export
 from latewatch.ml.models import CANDIDATES, SELECTED_MODEL, Candidate, load_model, with_probability
 from latewatch.ml.requests import validate_requests
-from latewatch.ml.scoring import score_requests_batch
-from latewatch.ml.splitting import with_split
+from latewatch.ml.scoring import check_logged_requests, score_requests_batch
+from latewatch.ml.splitting import trainable_rows, with_split
 from latewatch.ml.training import DRIFT_REFERENCE, compare_candidates, publish_training, run_path, train_delay_model
 from latewatch.monitoring.drift import measure_drift, publish_drift
 from latewatch.monitoring.fairness import fairness_report
 from latewatch.monitoring.metrics import evaluate
 from latewatch.monitoring.run_log import RUN_LOG
 from latewatch.operators.frames import literal_rows, union_all
+from latewatch.plans.models import delivery_mart
 from latewatch.session import run_together
-from latewatch.sources.scratch import materialize
+from latewatch.sources.scratch import materialize, scratch_folder
 from latewatch.sources.warehouse import Warehouse
 
 
@@ -32,15 +33,24 @@ def release_delay_model(
 
     They do where the audit flagged the state, or had too few orders from there to judge. Each step finds what
     training saved in ``target`` by itself. If training fails, the earlier model stays in service.
+    The mart is built and the requests are parsed once, for all the steps that need them.
     """
-    published = Warehouse(spark, target)
-    trained = train_delay_model(spark, source, published.location, candidates=candidates)
-    steps = (fairness_report, score_requests_batch, drift_of_requests)
-    audit, answers, drift = run_together(
-        spark, {step: partial(step, spark, source, target=published.location) for step in steps}
-    ).values()
-
-    states = _valid_requests(spark, source).select("request_id", "customer_state").join(answers, "request_id")
+    published, orders = Warehouse(spark, target), f"{scratch_folder(spark)}/orders"
+
+    def train() -> DataFrame:
+        trainable_rows(delivery_mart(spark, source)).write.parquet(orders)
+        return train_delay_model(spark, orders, published.location, snapshot=True, candidates=candidates)
+
+    first_steps = {"trained": train, "checked": partial(check_logged_requests, spark, source)}
+    trained, checked = run_together(spark, first_steps).values()
+    steps = {
+        "audit": partial(fairness_report, spark, orders, snapshot=True, target=published.location),
+        "answers": partial(score_requests_batch, spark, source, published.location, checked=checked),
+        "drift": partial(drift_of_requests, spark, source, published.location, checked),
+    }
+    audit, answers, drift = run_together(spark, steps).values()
+
+    states = _valid(checked).select("request_id", "customer_state").join(answers, "request_id")
     served = states.groupBy("customer_state").agg(
         F.lit(trained.where("selected").first().model_name).alias("model_name"),
         F.count("*").alias("n_requests"),
@@ -56,14 +66,18 @@ def release_delay_model(
     )
 
 
-def drift_of_requests(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def drift_of_requests(
+    spark: SparkSession, source: str, target: str | None = None, checked: DataFrame | None = None
+) -> DataFrame:
     """Publish the drift report of the valid logged requests against the rows that the model was trained on.
 
     Those are the ``drift_reference`` in ``target``, or else in ``source``. Without it the job stops.
+    A caller that has validated the requests already may hand them in as ``checked``.
     """
     folders = (Warehouse(spark, folder) for folder in (target, source) if folder)
     reference = next((each for each in folders if each.has(DRIFT_REFERENCE)), Warehouse(spark, source))
-    report = measure_drift(reference.read(DRIFT_REFERENCE), _valid_requests(spark, source))
+    trained_on = reference.read(DRIFT_REFERENCE)
+    report = measure_drift(trained_on, _valid(validate_requests(spark, source) if checked is None else checked))
     return publish_drift(report, Warehouse(spark, target))
 
 
@@ -98,5 +112,5 @@ def model_run_history(
     return logged.join(reloaded, "run_id").select("training_no", "model_name", "run_id", *figures, in_service)
 
 
-def _valid_requests(spark: SparkSession, source: str) -> DataFrame:
-    return validate_requests(spark, source).where("status = 'valid'")
+def _valid(checked: DataFrame) -> DataFrame:
+    return checked.where("status = 'valid'")

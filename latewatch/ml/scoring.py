@@ -49,6 +49,11 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     return validate(requests).withColumn("body", F.expr("nvl2(errors, body, NULL)"))
 
 
+def check_logged_requests(spark: SparkSession, source: str) -> DataFrame:
+    """Each logged request once, validated and stored, so that its body need not be parsed again."""
+    return materialize(checked_requests(logged_requests(spark, source)))
+
+
 def answer(model: PipelineModel, checked: DataFrame) -> DataFrame:
     """The rows for the scored table: probability, decision and risk level of each valid request."""
     scored = with_probability(model, checked.where("status = 'valid'"))
@@ -69,11 +74,18 @@ def all_outcomes(scored: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def score_requests_batch(
-    spark: SparkSession, source: str, target: str | None = None, model: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    model: str | None = None,
+    checked: DataFrame | None = None,
 ) -> DataFrame:
-    """Answer each logged request once: replaces ``scored_requests`` and ``quarantined_requests``."""
+    """Answer each logged request once: replaces ``scored_requests`` and ``quarantined_requests``.
+
+    A caller that has the result of ``check_logged_requests`` may hand it in as ``checked``.
+    """
     classifier = serving_model(spark, model, target, source)
-    checked = materialize(checked_requests(logged_requests(spark, source)))
+    checked = check_logged_requests(spark, source) if checked is None else checked
     outputs = Warehouse(spark, target)
     writes = {
         "scored": partial(outputs.table("scored_requests").replace, answer(classifier, checked)),

@@ -243,6 +243,20 @@ def test_a_release_fits_once_and_joins_answers_audit_and_drift(spark, medium_dat
     assert (len(fits), drift.count()) == (1, 11)
 
 
+def test_a_release_builds_the_mart_and_parses_the_requests_once(spark, small_data, monkeypatch):
+    reads, read = Counter(), Warehouse.read
+
+    def counted_read(warehouse, name, *arguments, **options):
+        reads[name] += 1
+        return read(warehouse, name, *arguments, **options)
+
+    monkeypatch.setattr(Warehouse, "read", counted_read)
+    training.training_input(spark, small_data)
+    for_one_mart = reads.pop("raw_order_items")
+    assert release.release_delay_model(spark, small_data, candidates=[LogisticBaseline()]).collect()
+    assert (reads["raw_order_items"], reads["score_requests"]) == (for_one_mart, 1)
+
+
 def test_every_run_can_be_reloaded_and_a_failed_training_leaves_the_model_in_service(spark, awkward_data, tmp_path):
     history = Warehouse(spark, tmp_path / "history")
     runs = sorted(release.model_run_history(spark, awkward_data, history.location, QUICK_CANDIDATES).collect())
